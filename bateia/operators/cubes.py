@@ -1,0 +1,30 @@
+"""Exact distinct counts for every cell of a cube, at the cost of two shuffles of the distinct rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def cube_distinct_count(rows: DataFrame, dimensions: Sequence[str], column: str, name: str) -> DataFrame:
+    """The number of distinct non-null `column` values in each cell of the cube that has one, as `name`.
+
+    `rolled_up` is the cell's `grouping_id`. Spark's own cube would copy each row once per cell and per
+    distinct count before it shuffles. Here a value's rows are first reduced to its distinct combinations
+    of dimensions, at most one per cell even for a hot value, and brought together; the copies are made and
+    deduplicated where they lie.
+    """
+    bits = {dimension: 1 << place for place, dimension in enumerate(reversed(dimensions))}
+    rolled_up = F.col("rolled_up")
+    cells = {name: F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+    return (
+        rows.where(F.col(column).isNotNull())
+        .select(column, *dimensions)
+        .distinct()
+        .repartition(column)
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(cells)
+        .distinct()
+        .groupBy("rolled_up", *dimensions)
+        .agg(F.count("*").alias(name))
+    )
