@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _SECONDS_PER_DAY = 86_400
+_EPOCH = datetime(1970, 1, 1)
 
 
 def assemble_date(year: Column, month: Column, day: Column, *, strict: bool = False) -> Column:
@@ -15,15 +16,14 @@ def assemble_date(year: Column, month: Column, day: Column, *, strict: bool = Fa
     Null parts are skipped and the others move up, with 1 for what is then missing: (2024, 3, null) is
     1 March and (2024, null, 7) is 1 July. With `strict`, a null part gives null instead.
     """
-    if not strict:
-        one = F.lit(1)
-        year, month, day = (
-            F.coalesce(year, month, day),
-            F.coalesce(F.when(year.isNotNull(), month), F.when(year.isNotNull() | month.isNotNull(), day), one),
-            F.coalesce(F.when(year.isNotNull() & month.isNotNull(), day), one),
-        )
-    first = F.make_date(_within(year, 1000, 9999), _within(month, 1, 12), F.lit(1))
-    return F.date_add(first, _within(day, 1, F.dayofmonth(F.last_day(first))) - 1)
+    # Numbers that make a date in any month are converted directly. The few others are tried as text.
+    certain = year.between(1000, 9999) & month.between(1, 12) & day.between(1, 28)
+    if strict:
+        four_digit_year = year.between(1000, 9999) & month.isNotNull() & day.isNotNull()
+    else:
+        four_digit_year = F.coalesce(year, month, day).between(1000, 9999)
+    direct = F.make_date(year.cast("int"), month.cast("int"), day.cast("int"))
+    return F.when(certain, direct).when(four_digit_year, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def parse_time(text: Column) -> Column:
@@ -39,12 +39,12 @@ def sale_instant(day: Column, time_of_day: Column) -> Column:
 
 def utc_wall_clock(instant: Column) -> Column:
     """What a UTC clock shows at `instant`, as a timestamp without time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(_EPOCH))
 
 
 def utc_instant(clock: Column) -> Column:
     """The instant at which a UTC clock shows `clock`; the inverse of `utc_wall_clock`."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(datetime(1970, 1, 1)), clock))
+    return F.timestamp_seconds((clock - wall_clock(_EPOCH)).cast("decimal(18, 6)"))
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -60,7 +60,3 @@ def month_of(day: Column | str) -> Column:
 def month_number(day: Column | str) -> Column:
     """A count of calendar months, so that the difference of two is the months between them."""
     return F.year(day) * 12 + F.month(day)
-
-
-def _within(number: Column, low: int, high: Column | int) -> Column:
-    return F.when(number.between(low, high), number).cast("int")

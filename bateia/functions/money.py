@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 def revenue() -> Column:
     """Aggregate: units times unit price, summed over sale lines. Null if no line has both."""
-    return F.sum(_line_cents()) / 100
+    return F.sum(line_cents()) / 100
 
 
 def line_revenue() -> Column:
     """Units times unit price of one sale line."""
-    return _line_cents() / 100
+    return line_cents() / 100
 
 
 def sum_money(amount: Column | str, over: WindowSpec | None = None) -> Column:
@@ -38,5 +38,6 @@ def to_cents(amount: Column | str) -> Column:
     return F.when(whole / 100 == amount, whole).otherwise(amount * 100)
 
 
-def _line_cents() -> Column:
+def line_cents() -> Column:
+    """Units times unit price of one sale line, in cents."""
     return F.col("quantidade") * to_cents("preco_unitario")

@@ -46,9 +46,10 @@ def run_etl(
     """
     with logged(job_name):
         bronze = _read_source(silver, source_table)
-        sales = clean_sales(bronze, lookups)
+        keep = _evolved_columns(bronze, silver)
+        sales = clean_sales(bronze, lookups, keep=keep)
         log.info("Writing Silver to %s", silver.name)
-        silver.overwrite(enforce_schema(sales, SILVER_SCHEMA))
+        silver.overwrite(enforce_schema(sales, SILVER_SCHEMA, keep=keep))
         if limits is not None:
             log.info("Running the quality gate")
             run_gate(bronze, silver.read(), today or date.today(), limits, stop_on_failure=True)
@@ -59,7 +60,8 @@ def run_etl(
 def load_silver(source_table: str, silver: Table, lookups: Lookups, *, strict: bool = False) -> None:
     """Clean all of Bronze into Silver. With `strict`, a source that has changed its layout stops the job."""
     with logged("load Silver"):
-        silver.overwrite(to_silver(_read_source(silver, source_table), lookups, strict=strict))
+        bronze = _read_source(silver, source_table)
+        silver.overwrite(to_silver(bronze, lookups, keep=_evolved_columns(bronze, silver), strict=strict))
 
 
 def publish_gold(silver: Table, gold: Table, verdicts: Table, max_null_share: float = 0.25) -> None:
@@ -81,7 +83,8 @@ def publish_gold(silver: Table, gold: Table, verdicts: Table, max_null_share: fl
         log.info("Holding back %d dates", len(held))
         gold.overwrite(daily_kpis(sales.where(~silver.in_partitions(held))))
 
-        stored = gold.read().groupBy("data").agg(F.count("*").alias("gold_rows"), sum_money("faturamento_total").alias("revenue"))
+        totals = [F.count("*").alias("gold_rows"), sum_money("faturamento_total").alias("revenue")]
+        stored = gold.read().groupBy("data").agg(*totals)
         verdicts.overwrite(join_null_safe(dates, stored, ["data"], "left").fillna(0, ["gold_rows"]))
 
 
@@ -99,7 +102,7 @@ def load_previous_day(source_table: str, silver: Table, gold: Table, lookups: Lo
         if bronze.isEmpty():
             log.warning("%s has no rows for %s; nothing was written", source_table, yesterday.start)
             return False
-        store_layers(to_silver(bronze, lookups), silver, gold, yesterday)
+        store_layers(to_silver(bronze, lookups, keep=_evolved_columns(bronze, silver)), silver, gold, yesterday)
         return True
 
 
@@ -107,7 +110,7 @@ def reload_dates(source_table: str, silver: Table, gold: Table, lookups: Lookups
     """Backfill: rebuild the dates of `period` in both layers from Bronze, however late their rows came."""
     with logged(f"reload of {period}"):
         bronze = bronze_dated_in(_read_source(silver, source_table), period)
-        store_layers(to_silver(bronze, lookups), silver, gold, period)
+        store_layers(to_silver(bronze, lookups, keep=_evolved_columns(bronze, silver)), silver, gold, period)
 
 
 def store_layers(sales: DataFrame, silver: Table, gold: Table, period: Period | None = None) -> None:
@@ -128,6 +131,12 @@ def append_with_new_columns(batch_id: str, bronze: DataFrame, silver: Table, loo
         silver.append_once(batch_id, to_silver(bronze, lookups, keep=source_drift(bronze).added))
 
 
+def _evolved_columns(bronze: DataFrame, silver: Table) -> list[str]:
+    """The source's added columns that Silver has taken on, which a reload must not wipe."""
+    added = [name for name in source_drift(bronze).added if name not in SILVER_SCHEMA.names]
+    return [name for name in added if silver.exists() and name in silver.read().columns]
+
+
 def _read_source(target: Table, source_table: str) -> DataFrame:
     log.info("Reading Bronze from %s", source_table)
     return require_non_empty(target.spark.table(source_table), source_table)

@@ -16,7 +16,7 @@ from bateia.plans.identities import first_arrivals
 from bateia.quality.rules import SILVER_RULES, failures_per_rule, with_failed_rules
 from bateia.reports.sketches import daily_customer_sketches
 from bateia.sources.lakehouse import Lakehouse
-from bateia.sources.tables import BY_DATE, Table
+from bateia.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -62,19 +62,18 @@ def validate_rows(
         return failures
 
 
-def publish_star_schema(silver: DataFrame, lakehouse: Lakehouse) -> dict[str, Table]:
-    """Store `fact_sales` and one `dim_<name>` table per dimension. Returns them by those names.
-
-    The dimensions go first, and the facts only if every dimension's key is unique.
-    """
+def publish_star_schema(silver: DataFrame, lakehouse: Lakehouse) -> None:
+    """Store the dimensions and then, if no two rows of one hash to the same key, the facts."""
     with logged("publication of the star schema"):
         require_non_empty(silver, "Silver")
-        tables = {}
         for name, rows in star.dimensions(silver).items():
-            table = tables[f"dim_{name}"] = lakehouse.table(f"dim_{name}")
+            table = getattr(lakehouse, f"dim_{name}")
             table.overwrite(rows)
-            if name in star.HASHED_DIMENSIONS and not table.read().groupBy(f"{name}_key").count().where("count > 1").isEmpty():
-                raise RuntimeError(f"Two rows of {table.name} have the same key")
-        tables["fact_sales"] = lakehouse.table("fact_sales", BY_DATE)
-        tables["fact_sales"].overwrite(star.fact_sales(silver))
-        return tables
+            if name in star.HASHED_DIMENSIONS:
+                _require_unique(table, f"{name}_key")
+        lakehouse.fact_sales.overwrite(star.fact_sales(silver))
+
+
+def _require_unique(table: Table, key: str) -> None:
+    if not table.read().groupBy(key).count().where("count > 1").isEmpty():
+        raise RuntimeError(f"Two rows of {table.name} have the same {key}")

@@ -37,7 +37,7 @@ def bronze_to_silver_load(spark: SparkSession, folder: str) -> DataFrame:
 def silver_to_gold_gated_load(spark: SparkSession, folder: str, max_null_share: float = 0.25) -> DataFrame:
     """The verdict on each date, after both chained jobs have run."""
     data, lakehouse, source = _start(spark, folder)
-    verdicts = lakehouse.table("gold_verdicts")
+    verdicts = lakehouse.verdicts
     layers.load_silver(source, lakehouse.silver, data.lookups)
     layers.publish_gold(lakehouse.silver, lakehouse.gold, verdicts, max_null_share)
     return verdicts.read()
@@ -88,14 +88,14 @@ def gold_customers_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_redelivered_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze without the copies of repeated uploads."""
-    deduplicated = Lakehouse.scratch(spark).table("bronze_first_arrivals")
+    deduplicated = Lakehouse.scratch(spark).first_arrivals
     marts.load_first_arrivals(SalesData(spark, folder).bronze, deduplicated)
     return deduplicated.read()
 
 
 def gold_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every daily version of each Gold row."""
-    history = Lakehouse.scratch(spark).table("gold_history")
+    history = Lakehouse.scratch(spark).gold_history
     marts.load_gold_history(SalesData(spark, folder).silver_with_arrival, history)
     return history.read()
 
@@ -103,15 +103,17 @@ def gold_version_history(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver lines that break a validation rule, with the rules they break."""
     lakehouse = Lakehouse.scratch(spark)
-    quarantine = lakehouse.table("silver_quarantine")
-    marts.validate_rows(SalesData(spark, folder).silver, lakehouse.table("silver_valid"), quarantine)
+    quarantine = lakehouse.quarantined_lines
+    marts.validate_rows(SalesData(spark, folder).silver, lakehouse.valid_lines, quarantine)
     return quarantine.read()
 
 
 def bi_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the fact and dimension tables, and returns a dashboard query that joins them."""
-    tables = marts.publish_star_schema(SalesData(spark, folder).silver, Lakehouse.scratch(spark))
-    return revenue_by_month_category_and_channel({name: table.read() for name, table in tables.items()})
+    lakehouse = Lakehouse.scratch(spark)
+    marts.publish_star_schema(SalesData(spark, folder).silver, lakehouse)
+    tables = (lakehouse.fact_sales, lakehouse.dim_date, lakehouse.dim_product, lakehouse.dim_channel)
+    return revenue_by_month_category_and_channel(*(table.read() for table in tables))
 
 
 def layer_storage_report(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:

@@ -4,20 +4,18 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.text import fold, has_text
 from bateia.operators.guards import require_non_empty
-from bateia.operators.lookups import look_up
+from bateia.operators.lookups import Lookup, as_table, look_up
 
 
-def fit_category_model(categories: DataFrame) -> PipelineModel:
+def fit_category_model(spark: SparkSession, categories: Lookup) -> PipelineModel:
     """Naive Bayes on the words of the lookup's names, with case and accents removed."""
-    product, category = categories.columns[:2]
-    examples = require_non_empty(categories, "of product categories").select(
-        fold(product).alias("name"), F.col(category).alias("category")
-    )
+    entries = require_non_empty(as_table(spark, categories), "of product categories")
+    examples = entries.select(fold("key").alias("name"), F.col("value").alias("category"))
     labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     stages = [
         RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False, toLowercase=False),
@@ -36,7 +34,7 @@ def predict_categories(model: PipelineModel, products: DataFrame) -> DataFrame:
     return predicted.select(*products.columns, "predicted_category", confidence.alias("confidence"))
 
 
-def unlisted_products(bronze: DataFrame, categories: DataFrame) -> DataFrame:
+def unlisted_products(bronze: DataFrame, categories: Lookup) -> DataFrame:
     """The number of `lines` for each product name that the lookup lacks and each category it was sold under."""
     counts = bronze.where(has_text("produto")).groupBy("produto", "categoria_produto").agg(F.count("*").alias("lines"))
     return look_up(counts, "produto", categories, "listed").where(F.col("listed").isNull()).drop("listed")

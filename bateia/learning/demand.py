@@ -14,10 +14,11 @@ from bateia.session import checkpoint
 
 FORECASTS = ("forecast_units", "last_week_units", "mean_units")
 
+# The level is the mean of a short memory, which follows trends, and a long one, which steadies rare products.
+_HALF_LIVES_IN_DAYS = (21, 180)
 
-def forecast_demand(
-    silver: DataFrame, products: DataFrame, history: Period, horizon: int = 14, half_life_days: float = 21
-) -> DataFrame:
+
+def forecast_demand(silver: DataFrame, products: DataFrame, history: Period, horizon: int = 14) -> DataFrame:
     """For each `produto` in `products` and each of the `horizon` days after `history`, the forecast units.
 
     Beside it stand the actual units, which take no part in the forecast, and two baselines: the same weekday
@@ -31,11 +32,9 @@ def forecast_demand(
     )
     past = daily.where(history.contains())
     age, units = F.datediff(F.lit(history.end), "data"), F.col("units")
-    decay = 0.5 ** (1 / half_life_days)
-    # Days without sales count as zeros from the first sale on, and for at least two half-lives.
-    days_on_sale = F.greatest(F.max(age) + 1, F.lit(min(2 * half_life_days, history.days)))
+    smoothed = [_smoothed(units, age, half_life, history.days) for half_life in _HALF_LIVES_IN_DAYS]
     levels = past.groupBy("produto").agg(
-        (F.sum(units * F.pow(decay, age)) * (1 - decay) / (1 - F.pow(decay, days_on_sale))).alias("level"),
+        (sum(smoothed) / len(smoothed)).alias("level"),
         (F.sum(units) / history.days).alias("mean_units"),
         F.array(*(F.sum(F.when((age < 7) & (F.weekday("data") == day), units)) for day in range(7))).alias("last_week"),
     )
@@ -63,6 +62,16 @@ def squared_errors(forecast: DataFrame) -> dict[str, float]:
     return forecast.agg(*errors).first().asDict()
 
 
+def _smoothed(units: Column, age: Column, half_life: int, history_days: int) -> Column:
+    """Aggregate: mean daily units with exponential weights.
+
+    Days without sales count as zeros from the first sale on, and for at least two half-lives.
+    """
+    decay = 0.5 ** (1 / half_life)
+    days_on_sale = F.greatest(F.max(age) + 1, F.lit(min(2 * half_life, history_days)))
+    return F.sum(units * F.pow(decay, age)) * (1 - decay) / (1 - F.pow(decay, days_on_sale))
+
+
 def _weekday_factor(past: DataFrame) -> Column:
     """How a date's weekday compares with the average one. Medians keep a sales peak or an outage out of it."""
     totals = past.groupBy("data").agg(F.sum("units").alias("units"))

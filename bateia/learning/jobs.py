@@ -12,6 +12,7 @@ from bateia.jobs.logs import logged
 from bateia.learning import categories, demand, recommendations, repeat_purchase
 from bateia.learning.features import customer_features
 from bateia.learning.segments import FEATURES, fit_segments
+from bateia.operators.lookups import Lookup
 from bateia.operators.periods import Period
 from bateia.session import checkpoint
 from bateia.sources.tables import Table
@@ -36,17 +37,19 @@ def segment_customers(features: DataFrame, segments: Table, model_table: Table)
         segments.overwrite(model.assign(customers))
 
 
-def suggest_categories(bronze: DataFrame, lookup: DataFrame, suggestions: Table, model_path: str) -> Metrics:
+def suggest_categories(bronze: DataFrame, lookup: Lookup, suggestions: Table, model_path: str) -> Metrics:
     """Store a category for each product name that the lookup lacks. Reports how many agree with their sales."""
     with logged("category prediction"):
-        model = categories.fit_category_model(lookup)
+        model = categories.fit_category_model(bronze.sparkSession, lookup)
         model.save(model_path)
         unlisted = checkpoint(categories.unlisted_products(bronze, lookup))
         suggestions.overwrite(categories.predict_categories(model, categories.rows_to_fill(unlisted)))
         return _reported("Category prediction", {"agreeing_share": categories.agreement(model, unlisted)})
 
 
-def forecast_products(silver: DataFrame, products: DataFrame, history: Period, horizon: int, forecasts: Table) -> Metrics:
+def forecast_products(
+    silver: DataFrame, products: DataFrame, history: Period, horizon: int, forecasts: Table
+) -> Metrics:
     """Store the demand forecast. Reports its squared error beside those of two baselines."""
     with logged("demand forecast"):
         forecasts.overwrite(demand.forecast_demand(silver, products, history, horizon))

@@ -13,7 +13,7 @@ from bateia.sources.lakehouse import Lakehouse
 
 def customer_feature_table(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each customer's recency, frequency, spend and taste as of today."""
-    features = Lakehouse.scratch(spark).table("customer_features")
+    features = Lakehouse.scratch(spark).customer_features
     jobs.load_features(SalesData(spark, folder).silver, Period(FIRST_DAY, today), features)
     return features.read()
 
@@ -21,16 +21,16 @@ def customer_feature_table(spark: SparkSession, folder: str, today: date = TODAY
 def customer_segments(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Five segments of customers with similar recency, frequency and spend."""
     lakehouse = Lakehouse.scratch(spark)
-    segments = lakehouse.table("customer_segments")
+    segments = lakehouse.customer_segments
     features = customer_features(SalesData(spark, folder).silver, Period(FIRST_DAY, today))
-    jobs.segment_customers(features, segments, lakehouse.table("segment_model"))
+    jobs.segment_customers(features, segments, lakehouse.segment_model)
     return segments.read()
 
 
 def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
     """A likely category for each product name that the lookup lacks."""
     data, lakehouse = SalesData(spark, folder), Lakehouse.scratch(spark)
-    suggestions = lakehouse.table("category_suggestions")
+    suggestions = lakehouse.category_suggestions
     jobs.suggest_categories(data.bronze, data.categories, suggestions, lakehouse.path("category_model"))
     return suggestions.read()
 
@@ -39,7 +39,7 @@ def forecast_product_demand(
     spark: SparkSession, folder: str, last_training_day: date = Period.previous_month(TODAY).end, horizon: int = 14
 ) -> DataFrame:
     """Each listed product's forecast and actual units for the days after `last_training_day`."""
-    data, forecasts = SalesData(spark, folder), Lakehouse.scratch(spark).table("demand_forecast")
+    data, forecasts = SalesData(spark, folder), Lakehouse.scratch(spark).demand_forecast
     jobs.forecast_products(data.silver, data.categories, Period(FIRST_DAY, last_training_day), horizon, forecasts)
     return forecasts.read(["produto", "data", "actual_units", "forecast_units"])
 
@@ -47,7 +47,7 @@ def forecast_product_demand(
 def predict_repeat_purchase(spark: SparkSession, folder: str, today: date = TODAY, horizon: int = 60) -> DataFrame:
     """For last year's customers, the chance of a purchase in this year's first `horizon` days, and the outcome."""
     lakehouse = Lakehouse.scratch(spark)
-    scores = lakehouse.table("repeat_purchase_scores")
+    scores = lakehouse.repeat_scores
     silver = SalesData(spark, folder).silver
     jobs.score_repeat_purchases(silver, _last_year(today), horizon, scores, lakehouse.path("repeat_purchase_model"))
     return scores.read()
@@ -55,7 +55,7 @@ def predict_repeat_purchase(spark: SparkSession, folder: str, today: date = TODA
 
 def recommend_products(spark: SparkSession, folder: str, today: date = TODAY, k: int = 5) -> DataFrame:
     """For last year's customers, `k` products that they have not bought."""
-    recommended = Lakehouse.scratch(spark).table("recommendations")
+    recommended = Lakehouse.scratch(spark).recommendations
     jobs.recommend_to_customers(SalesData(spark, folder).silver, _last_year(today), recommended, k)
     return recommended.read()
 

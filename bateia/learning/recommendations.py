@@ -19,7 +19,7 @@ from bateia.operators.periods import Period
 from bateia.operators.ranking import running_totals, top_k_per_group
 from bateia.operators.skew import join_per_key
 from bateia.plans.customers import identified
-from bateia.session import cached, checkpoint
+from bateia.session import checkpoint
 
 # Products are hashed into this many terms, which bounds a customer's vector and the cluster centres.
 _TERMS = 2**16
@@ -27,6 +27,9 @@ _TERMS = 2**16
 # A customer with fewer products says little about which products go together.
 _TELLING_PRODUCTS = 4
 
+# A customer weighs as much as their number of products, but a reseller no more than this.
+_MAX_WEIGHT = 20
+
 # A cluster's counts are smoothed with this many imaginary purchases, spread like everyone's.
 _PRIOR_PURCHASES = 50
 
@@ -71,10 +74,9 @@ def _taste_clusters(purchases: DataFrame, clusters: int) -> DataFrame:
 
     is_telling = F.col("bought") >= _TELLING_PRODUCTS
     everyone, telling = baskets.agg(F.count("*"), F.count_if(is_telling)).first()
-    training = in_fixed_order(vectors.where(is_telling), telling) if telling >= clusters else in_fixed_order(vectors, everyone)
-    with cached(training.select("features", F.least("bought", F.lit(20)).alias("weight"))) as weighted:
-        kmeans = KMeans(k=clusters, distanceMeasure="cosine", weightCol="weight", initMode="random", maxIter=12, seed=0)
-        model = kmeans.fit(weighted)
+    examples, count = (vectors.where(is_telling), telling) if telling >= clusters else (vectors, everyone)
+    kmeans = KMeans(k=clusters, distanceMeasure="cosine", weightCol="weight", initMode="random", maxIter=12, seed=0)
+    model = kmeans.fit(in_fixed_order(examples, count).withColumn("weight", F.least("bought", F.lit(_MAX_WEIGHT))))
     return model.transform(vectors).select("id_cliente", "bought", F.col("prediction").alias("cluster"))
 
 
@@ -88,15 +90,16 @@ def _cluster_scores(purchases: DataFrame, customers: DataFrame, as_of: date, clu
         .agg(F.array(*buyers).alias("buyers"), F.count("*").alias("all_buyers"), F.avg(recency).alias("trend"))
     )
     prior = _PRIOR_PURCHASES * F.col("all_buyers") / purchases.select(F.count("*")).scalar()
-    return products.select("id_produto", "trend", prior.alias("prior"), F.posexplode("buyers").alias("cluster", "here")).select(
-        "cluster", "id_produto", F.round((F.col("here") + F.col("prior")) * F.col("trend"), 9).alias("score")
-    )
+    per_cluster = products.withColumn("prior", prior).select("*", F.posexplode("buyers").alias("cluster", "here"))
+    score = F.round((F.col("here") + F.col("prior")) * F.col("trend"), 9)
+    return per_cluster.select("cluster", "id_produto", score.alias("score"))
 
 
 def _best_unbought(customers: DataFrame, scores: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
     best_first = [F.desc("score"), F.col("id_produto")]
     ranking = running_totals(scores, ["cluster"], best_first, {"place": F.lit(1)}).drop("place_overall")
-    wanted = customers.select("id_cliente", "cluster", F.explode(F.sequence(F.lit(1), F.col("bought") + k)).alias("place"))
+    places = F.explode(F.sequence(F.lit(1), F.col("bought") + k))
+    wanted = customers.select("id_cliente", "cluster", places.alias("place"))
     candidates = join_per_key(wanted, ranking, ["cluster", "place"], -F.col("place"))
     unbought = candidates.join(purchases, ["id_cliente", "id_produto"], "left_anti")
     best = top_k_per_group(unbought, ["id_cliente"], [F.col("place")], k, "product_rank")

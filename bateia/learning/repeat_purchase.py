@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from bateia.operators.guards import require_non_empty
 from bateia.operators.periods import Period
 from bateia.plans.customers import identified
-from bateia.session import cached
 
 _RECENT_DAYS = (30, 90, 180)
 _FEATURES = ("recency", "tenure", "visits", *(f"visits_{days}" for days in _RECENT_DAYS))
@@ -31,10 +30,10 @@ def purchase_days(silver: DataFrame, period: Period) -> DataFrame:
 def fit_repeat_model(days: DataFrame, history_end: date, horizon: int = 60) -> PipelineModel:
     """Learn from the `purchase_days` up to `history_end`."""
     examples = _describe(days, history_end - timedelta(days=horizon), horizon)
-    with cached(examples.withColumn("label", F.col("bought_again").cast("double"))) as labelled:
-        require_non_empty(labelled, f"of customers with a purchase more than {horizon} days before {history_end}")
-        stages = [VectorAssembler(inputCols=list(_FEATURES), outputCol="features"), LogisticRegression(regParam=0.001, tol=1e-5)]
-        return Pipeline(stages=stages).fit(labelled)
+    require_non_empty(examples, f"of customers with a purchase more than {horizon} days before {history_end}")
+    features = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    pipeline = Pipeline(stages=[features, LogisticRegression(regParam=0.001, tol=1e-5)])
+    return pipeline.fit(examples.withColumn("label", F.col("bought_again").cast("double")))
 
 
 def score_customers(model: PipelineModel, days: DataFrame, as_of: date, horizon: int = 60) -> DataFrame:

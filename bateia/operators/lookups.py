@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.text import quoted
@@ -22,21 +22,27 @@ def look_up(rows: DataFrame, key: str, lookup: Lookup, into: str) -> DataFrame:
     then unique, it drops the whole join from any query that does not use `into`.
     """
     if isinstance(lookup, Mapping):
-        keys, values = (F.lit(list(part)).cast("array<string>") for part in (lookup.keys(), lookup.values()))
-        return rows.withColumn(into, F.try_element_at(F.map_from_arrays(keys, values), key))
+        return rows.withColumn(into, F.try_element_at(_map_literal(lookup), key))
 
-    lookup_key, lookup_value = map(quoted, lookup.columns[:2])
+    lookup = as_table(rows.sparkSession, lookup)
     small = estimated_bytes(lookup) <= MAX_BROADCAST_BYTES
     entries = (
         (lookup.coalesce(1) if small else lookup)
-        .groupBy(F.col(lookup_key).alias("_lookup_key"))
-        .agg(F.min(lookup_value).alias(into))
+        .groupBy(F.col("key").alias("_lookup_key"))
+        .agg(F.min("value").alias(into))
     )
     # A shuffle of its own lets adaptive execution split the hot keys of the other side.
     entries = F.broadcast(entries) if small else entries.hint("rebalance")
     return rows.join(entries, F.col(key) == F.col("_lookup_key"), "left").drop("_lookup_key")
 
 
+def as_table(spark: SparkSession, lookup: Lookup) -> DataFrame:
+    """The lookup's entries as the columns `key` and `value`."""
+    if isinstance(lookup, Mapping):
+        return spark.range(1, numPartitions=1).select(F.explode(_map_literal(lookup)))
+    return lookup.select(*map(quoted, lookup.columns[:2])).toDF("key", "value")
+
+
 def translate(rows: DataFrame, column: str, lookup: Lookup, *, keep_unmatched: bool = False) -> DataFrame:
     """Replace each value of `column` by its lookup value. A miss becomes null unless `keep_unmatched`."""
     value = F.coalesce("_found", column) if keep_unmatched else F.col("_found")
@@ -46,3 +52,8 @@ def translate(rows: DataFrame, column: str, lookup: Lookup, *, keep_unmatched: b
 def fill_missing(rows: DataFrame, column: str, key: str, lookup: Lookup) -> DataFrame:
     """Fill the nulls of `column` with the lookup value of `key`. Other values stay, even empty ones."""
     return look_up(rows, key, lookup, "_found").withColumn(column, F.coalesce(column, "_found")).drop("_found")
+
+
+def _map_literal(lookup: Mapping[str, str]) -> Column:
+    keys, values = (F.lit(list(part)).cast("array<string>") for part in (lookup.keys(), lookup.values()))
+    return F.map_from_arrays(keys, values)

@@ -3,9 +3,9 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from bateia.functions.casts import convert
 from bateia.functions.text import quoted
@@ -62,13 +62,16 @@ def enforce_schema(rows: DataFrame, schema: StructType, *, keep: Sequence[str] =
     rows = standardise_names(rows)
     if strict and (drift := find_drift(rows.schema, schema, ignore=keep)):
         raise SchemaDriftError(f"The source changed its layout; {drift}")
-    types = {field.name: field.dataType for field in rows.schema}
-    columns = []
-    for field in schema:
-        if field.name not in types:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif types[field.name] != field.dataType:
-            columns.append(convert(F.col(field.name), types[field.name], field.dataType).alias(field.name))
-        else:
-            columns.append(field.name)
+    found = {field.name: field.dataType for field in rows.schema}
+    columns = (
+        field.name if found.get(field.name) == field.dataType else as_declared(rows, field).alias(field.name)
+        for field in schema
+    )
     return rows.select(*columns, *map(quoted, keep))
+
+
+def as_declared(rows: DataFrame, field: StructField) -> Column:
+    """The column of `rows` that has the field's name, in the field's type; null if there is no such column."""
+    if field.name not in rows.columns:
+        return F.lit(None).cast(field.dataType)
+    return convert(F.col(field.name), rows.schema[field.name].dataType, field.dataType)

@@ -1,30 +1,55 @@
-"""Exact distinct counts for every cell of a cube, at the cost of two shuffles of the distinct rows."""
+"""Exact distinct counts at several levels of grouping, without copying the rows for each level."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cube_distinct_count(rows: DataFrame, dimensions: Sequence[str], column: str, name: str) -> DataFrame:
-    """The number of distinct non-null `column` values in each cell of the cube that has one, as `name`.
+def every_subset(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
+    """The groupings of a cube, from all dimensions down to none."""
+    return [subset for size in range(len(dimensions), -1, -1) for subset in combinations(dimensions, size)]
 
-    `rolled_up` is the cell's `grouping_id`. Spark's own cube would copy each row once per cell and per
-    distinct count before it shuffles. Here a value's rows are first reduced to its distinct combinations
-    of dimensions, at most one per cell even for a hot value, and brought together; the copies are made and
-    deduplicated where they lie.
+
+def distinct_subtotals(
+    rows: DataFrame,
+    groupings: Sequence[Sequence[str]],
+    column: str,
+    name: str,
+    sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """For each group of each grouping, the number of distinct non-null `column` values, as `name`.
+
+    The first grouping must hold all dimensions, and `rolled_up` is a row's `grouping_id` over them. `sums` are
+    further aggregates, which must add up from group to group.
+
+    Spark's own grouping sets would shuffle every row once per grouping. Here the rows are reduced to one per
+    value and finest group, which also tames a hot value. One of them is then marked as the value's first in
+    each coarser group, and marks can simply be summed.
     """
-    bits = {dimension: 1 << place for place, dimension in enumerate(reversed(dimensions))}
-    rolled_up = F.col("rolled_up")
-    cells = {name: F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
-    return (
-        rows.where(F.col(column).isNotNull())
-        .select(column, *dimensions)
-        .distinct()
-        .repartition(column)
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
-        .withColumns(cells)
-        .distinct()
-        .groupBy("rolled_up", *dimensions)
-        .agg(F.count("*").alias(name))
+    dimensions, sums = list(groupings[0]), sums or {}
+    shared = [dimension for dimension in dimensions if all(dimension in grouping for grouping in groupings)]
+    present = F.col(column).isNotNull()
+    firsts = {}
+    for grouping in groupings:
+        left_out = [dimension for dimension in dimensions if dimension not in grouping]
+        level = sum(2 ** dimensions[::-1].index(dimension) for dimension in left_out)
+        in_group = Window.partitionBy(column, *grouping).orderBy(*left_out)
+        firsts[level] = present & (F.row_number().over(in_group) == 1) if left_out else present
+
+    def totals() -> list[Column]:
+        return [F.sum(total).alias(total) for total in (*sums, *(f"_first_{level}" for level in firsts))]
+
+    finest = (
+        rows.groupBy(column, *dimensions)
+        .agg(F.count("*"), *(total.alias(alias) for alias, total in sums.items()))
+        .repartition(column, *shared)
+        .withColumns({f"_first_{level}": first.cast("int") for level, first in firsts.items()})
+        .groupBy(*dimensions)
+        .agg(*totals())
     )
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    subtotals = finest.groupingSets(groupings, *dimensions).agg(rolled_up, *totals())
+    distinct = F.coalesce(*(F.when(F.col("rolled_up") == level, F.col(f"_first_{level}")) for level in firsts))
+    return subtotals.select("rolled_up", *dimensions, *sums, distinct.alias(name))

@@ -55,7 +55,8 @@ def state_codes(spark: SparkSession, folder: str) -> DataFrame:
 def filled_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's category as delivered and after filling from the lookup."""
     data = SalesData(spark, folder)
-    lines = data.bronze.select("id_venda", "produto", F.col("categoria_produto").alias("raw_value"), "categoria_produto")
+    delivered = F.col("categoria_produto").alias("raw_value")
+    lines = data.bronze.select("id_venda", "produto", delivered, "categoria_produto")
     return silver.with_categories(lines, data.categories)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bateia.functions.dates import assemble_date, parse_time
 from bateia.operators.lookups import Lookup, fill_missing, translate
 from bateia.operators.periods import Period
-from bateia.operators.schema import Drift, enforce_schema, find_drift
+from bateia.operators.schema import Drift, as_declared, enforce_schema, find_drift, standardise_names
 from bateia.plans.lookups import Lookups
 from bateia.schemas import RECEIVED_AT, SALE_SCHEMA, SILVER_SCHEMA
 from bateia.sources.lakehouse import BY_ARRIVAL_MONTH
@@ -64,9 +64,10 @@ def source_drift(bronze: DataFrame) -> Drift:
 
 def bronze_dated_in(bronze: DataFrame, period: Period) -> DataFrame:
     """The Bronze rows whose sale date is in `period`, by a filter that reaches the Parquet scan."""
-    keep = [RECEIVED_AT] if RECEIVED_AT in bronze.columns else []
-    candidates = conform_bronze(bronze, keep=keep).where(period.may_contain_parts(*map(F.col, DATE_PARTS)))
-    return with_sale_date(candidates).where(period.contains()).drop("data")
+    bronze = standardise_names(bronze)
+    parts = [as_declared(bronze, SALE_SCHEMA[part]) for part in DATE_PARTS]
+    candidates = bronze.where(period.may_contain_parts(*parts))
+    return candidates.withColumn("_date", assemble_date(*parts)).where(period.contains("_date")).drop("_date")
 
 
 def with_sale_date(sales: DataFrame, *, strict: bool = False) -> DataFrame:

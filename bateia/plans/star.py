@@ -5,8 +5,6 @@ no join to look keys up, and keys stay the same from one load to the next. What
 customer's sales (age, city, state) is a `profile` dimension of its own, as it was at the sale.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +47,14 @@ def dimensions(silver: DataFrame) -> dict[str, DataFrame]:
     return {"date": _dates(silver), "customer": _customers(silver), **hashed}
 
 
-def revenue_by_month_category_and_channel(star: Mapping[str, DataFrame]) -> DataFrame:
-    """A typical dashboard query on the stored tables. The facts are summed per key first, so no join has a hot key."""
-    totals = star["fact_sales"].groupBy("date_key", "product_key", "channel_key").agg(
+def revenue_by_month_category_and_channel(
+    facts: DataFrame, dates: DataFrame, products: DataFrame, channels: DataFrame
+) -> DataFrame:
+    """A typical dashboard query on the star. The facts are summed per key first, so no join has a hot key."""
+    totals = facts.groupBy("date_key", "product_key", "channel_key").agg(
         F.count("*").alias("line_count"), F.sum("quantidade").alias("units"), sum_money("revenue").alias("revenue")
     )
-    for name in ("date", "product", "channel"):
-        totals = totals.join(star[f"dim_{name}"], f"{name}_key")
+    totals = totals.join(dates, "date_key").join(products, "product_key").join(channels, "channel_key")
     return totals.groupBy("sale_month", "categoria_produto", "canal_venda").agg(
         F.sum("line_count").alias("line_count"), F.sum("units").alias("units"), sum_money("revenue").alias("revenue")
     )

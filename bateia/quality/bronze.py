@@ -4,15 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
-from bateia.functions.casts import convert
 from bateia.functions.dates import month_of, parse_time
 from bateia.functions.money import revenue
 from bateia.functions.text import fold, quoted
-from bateia.operators.lookups import Lookup, look_up
+from bateia.operators.lookups import Lookup, as_table, look_up
 from bateia.operators.ranking import exact_median
-from bateia.operators.schema import standardise_names
+from bateia.operators.schema import as_declared, standardise_names
 from bateia.operators.skew import join_per_key
 from bateia.plans.silver import DATE_PARTS, source_drift, with_sale_date
 from bateia.schemas import RECEIVED_AT, SALE_COLUMNS, SALE_SCHEMA
@@ -23,10 +22,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = SALE_COLUMNS) -> D
 
     All columns are counted in one scan and one shuffle of their distinct values.
     """
-    slots = {}
-    for name in columns:
-        kind = rows.schema[name].dataType
-        slots[name] = "bigint" if isinstance(kind, IntegralType) else "double" if isinstance(kind, FractionalType) else "string"
+    slots = {name: _widest_type(rows.schema[name].dataType) for name in columns}
     cells = [
         F.struct(
             F.lit(place).alias("place"),
@@ -62,6 +58,12 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = SALE_COLUMNS) -> D
     )
 
 
+def _widest_type(kind: DataType) -> str:
+    if isinstance(kind, IntegralType):
+        return "bigint"
+    return "double" if isinstance(kind, FractionalType) else "string"
+
+
 def date_and_time_faults(bronze: DataFrame) -> DataFrame:
     """Lines and revenue by month of arrival and by what cleaning makes of their date and time.
 
@@ -85,10 +87,10 @@ def date_and_time_faults(bronze: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("line_count"), revenue().alias("revenue"))
 
 
-def unmapped_states(bronze: DataFrame, states: DataFrame) -> DataFrame:
-    """The state values that the exact lookup erases, with the code they match if case, accents and spaces are ignored."""
-    name, code = states.columns[:2]
-    spellings = states.select(F.explode(F.array(fold(name), fold(code))).alias("spelling"), code)
+def unmapped_states(bronze: DataFrame, states: Lookup) -> DataFrame:
+    """The state values that the exact lookup erases, with the code they match but for case, accents and spaces."""
+    entries = as_table(bronze.sparkSession, states)
+    spellings = entries.select(F.explode(F.array(fold("key"), fold("value"))).alias("spelling"), "value")
     values = (
         bronze.where(F.col("uf_cliente").isNotNull())
         .groupBy(F.col("uf_cliente").alias("raw_value"))
@@ -100,7 +102,7 @@ def unmapped_states(bronze: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def category_gaps(bronze: DataFrame, categories: Lookup) -> DataFrame:
-    """Each product name with the category its lines usually carry, and whether the lookup is `missing`, in `conflict` or `ok`."""
+    """Each product name with its lines' usual category, and whether the lookup is `missing`, in `conflict` or `ok`."""
     category, lines = F.col("categoria_produto"), F.col("count")
     commonest = F.min(F.when(category != "", F.struct((-lines).alias("fewer"), category.alias("name"))))
     products = (
@@ -121,7 +123,7 @@ def category_gaps(bronze: DataFrame, categories: Lookup) -> DataFrame:
 
 
 def outlying_prices(bronze: DataFrame, factor: float = 3) -> DataFrame:
-    """The lines whose price is more than `factor` times above or below the median of the product's positive prices."""
+    """The lines priced more than `factor` times above or below the median of the product's positive prices."""
     price, median = F.col("preco_unitario"), F.col("median")
     priced = bronze.dropna(subset=["id_produto"]).where(price.isNotNull())
     priced = priced.select("id_venda", "id_produto", "produto", "preco_unitario", RECEIVED_AT)
@@ -150,7 +152,7 @@ def drift_impact(bronze: DataFrame) -> DataFrame:
     for name in drift.added:
         findings.append(finding(name, "added", F.count(quoted(name)), F.count(quoted(name))))
     for name in drift.retyped:
-        kept = F.count(convert(F.col(name), bronze.schema[name].dataType, SALE_SCHEMA[name].dataType))
+        kept = F.count(as_declared(bronze, SALE_SCHEMA[name]))
         findings.append(finding(name, "retyped", F.count(name), F.count(name) - kept))
     if not findings:
         return bronze.agg(finding("", "", nothing, nothing).alias("finding")).select("finding.*").limit(0)

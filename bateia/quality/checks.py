@@ -77,9 +77,8 @@ def gold_against_silver(silver: DataFrame, gold: DataFrame) -> DataFrame:
     from_silver = totals(silver.groupBy("data").agg(*kpis_of_lines()), "silver")
     both = join_null_safe(from_silver, totals(roll_up(gold, ["data"]), "gold"), ["data"], "left")
     same_counts = both.silver_units.eqNullSafe(both.gold_units) & both.silver_orders.eqNullSafe(both.gold_orders)
-    same_revenue = F.coalesce(
-        F.abs(both.silver_revenue - both.gold_revenue) < 0.005, both.silver_revenue.isNull() & both.gold_revenue.isNull()
-    )
+    neither = both.silver_revenue.isNull() & both.gold_revenue.isNull()
+    same_revenue = F.coalesce(F.abs(both.silver_revenue - both.gold_revenue) < 0.005, neither)
     return both.withColumn("in_sync", same_counts & same_revenue)
 
 

@@ -64,7 +64,8 @@ def silver_row_count(spark: SparkSession, folder: str) -> DataFrame:
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows or lines in each of the four sources."""
     data = SalesData(spark, folder)
-    return checks.row_counts({"bronze": data.bronze, "csv": data.csv_lines, "json": data.json_lines, "drift": data.drifted})
+    sources = {"bronze": data.bronze, "csv": data.csv_lines, "json": data.json_lines, "drift": data.drifted}
+    return checks.row_counts(sources)
 
 
 def profile_bronze_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ LINES_WITH_INVALID_STATE = f"{LAYERS} SELECT {SILVER} FROM silver WHERE {_INVALI
 SILVER_ROW_COUNT = f"{LAYERS} SELECT count(*) AS total FROM silver"
 
 SOURCE_ROW_COUNTS = " UNION ALL ".join(
-    f"SELECT '{source}' AS camada, count(*) AS total FROM vendas_{source}" for source in ("bronze", "csv", "json", "drift")
+    f"SELECT '{source}' AS camada, count(*) AS total FROM vendas_{source}"
+    for source in ("bronze", "csv", "json", "drift")
 )
 
 _TEXT_PROFILE = """count(*) FILTER ({0} = '') AS empty_count, CAST(max(length({0})) AS INTEGER) AS max_length,

@@ -48,7 +48,8 @@ def bought_together(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     for side in ("item", "other"):
         pairs = join_per_key(pairs, holding.toDF(side, f"{side}_baskets"), [side], F.col(f"{side}_baskets"))
 
-    all_baskets = baskets.select(F.count_distinct("basket").cast("double")).scalar()
+    # A basket of n products is n rows, so the baskets can be counted without grouping by them again.
+    all_baskets = baskets.groupBy("size").count().select(F.sum(F.col("count") / F.col("size"))).scalar()
     lift = F.col("shared") * all_baskets / (F.col("item_baskets").cast("double") * F.col("other_baskets"))
     directions = [
         F.struct(

@@ -10,7 +10,8 @@ from bateia.jobs.marts import load_customer_sketches
 from bateia.operators.periods import Period
 from bateia.plans.customers import customer_table
 from bateia.reports import customers, products, sales, sketches
-from bateia.sources.lakehouse import BY_MONTH, Lakehouse
+from bateia.schemas import GOLD_KEYS
+from bateia.sources.lakehouse import Lakehouse
 
 _REPORT_MONTH = Period(date(2024, 1, 1), date(2024, 1, 31))
 
@@ -87,7 +88,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str, today: date = TO
 
 def approx_unique_customers(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Monthly unique customers per region: stores a sketch per day and region, and answers from those."""
-    stored = Lakehouse.scratch(spark).table("customer_sketches", BY_MONTH)
+    stored = Lakehouse.scratch(spark).customer_sketches
     load_customer_sketches(SalesData(spark, folder).silver, stored)
     return sketches.unique_customers(stored.read(), period)
 
@@ -144,8 +145,8 @@ def best_customers(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
 def daily_product_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Gold by date and, within a date, from the most revenue to the least."""
-    ties = map(F.asc_nulls_last, ["categoria_produto", "produto"])
-    return SalesData(spark, folder).gold.orderBy(F.asc_nulls_last("data"), F.desc_nulls_last("faturamento_total"), *ties)
+    day, *ties = map(F.asc_nulls_last, GOLD_KEYS)
+    return SalesData(spark, folder).gold.orderBy(day, F.desc_nulls_last("faturamento_total"), *ties)
 
 
 def cities_by_revenue(spark: SparkSession, folder: str) -> DataFrame:

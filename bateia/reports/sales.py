@@ -6,15 +6,15 @@ Dated reports filter the bare `data` column, so on a stored table they open only
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bateia.functions.dates import month_number, month_of
-from bateia.functions.money import money_per, revenue, sum_money
-from bateia.operators.cubes import cube_distinct_count
+from bateia.functions.money import line_cents, money_per, revenue, sum_money
 from bateia.operators.periods import Period
 from bateia.operators.ranking import top_k
 from bateia.operators.skew import join_null_safe
+from bateia.operators.subtotals import distinct_subtotals, every_subset
 from bateia.plans.gold import kpis_of_gold, roll_up
 from bateia.schemas import GOLD_KEYS, GOLD_MEASURES
 
@@ -89,7 +89,7 @@ def monthly_rollup(gold: DataFrame) -> DataFrame:
     """Gold per month and product, with subtotals. `grain` tells a subtotal's nulls from null keys."""
     keys = ["sale_month", "categoria_produto", "produto"]
     monthly = roll_up(_dated(gold), [month_of("data").alias("sale_month"), *keys[1:]])
-    grain = _grain(["product", "category", "month", "total"])
+    grain = _grain(F.grouping_id(), ["product", "category", "month", "total"])
     return monthly.rollup(*keys).agg(grain, *kpis_of_gold()).select("grain", *keys, *GOLD_MEASURES)
 
 
@@ -98,19 +98,16 @@ def unique_orders(silver: DataFrame) -> DataFrame:
 
     Each grain is counted from Silver, because a sale of two products is one order, not the sum of two.
     """
-    counts = silver.groupingSets([GOLD_KEYS, GOLD_KEYS[:2], GOLD_KEYS[:1]], *GOLD_KEYS).agg(
-        _grain(["product", "category", "day"]),
-        F.count("id_venda").alias("qtd_pedidos"),
-        F.count_distinct("id_venda").alias("unique_orders"),
-    )
-    return counts.select("grain", *GOLD_KEYS, "qtd_pedidos", "unique_orders")
+    groupings = [GOLD_KEYS, GOLD_KEYS[:2], GOLD_KEYS[:1]]
+    counts = distinct_subtotals(silver, groupings, "id_venda", "unique_orders", {"qtd_pedidos": F.count("id_venda")})
+    grain = _grain(F.col("rolled_up"), ["product", "category", "day"])
+    return counts.select(grain, *GOLD_KEYS, "qtd_pedidos", "unique_orders")
 
 
 def category_growth(silver: DataFrame) -> DataFrame:
     """Each category's monthly revenue against the calendar month before and the same month a year before."""
-    monthly = (
-        _dated(silver).groupBy(month_of("data").alias("sale_month"), "categoria_produto").agg(revenue().alias("revenue"))
-    )
+    sale_month = month_of("data").alias("sale_month")
+    monthly = _dated(silver).groupBy(sale_month, "categoria_produto").agg(revenue().alias("revenue"))
     by_month = Window.partitionBy("categoria_produto").orderBy(month_number("sale_month"))
     earlier = {
         f"previous_{name}": F.max("revenue").over(by_month.rangeBetween(-months, -months))
@@ -128,22 +125,19 @@ def dashboard_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSION
 
     `rolled_up` has one bit for each dimension that a row sums over, the first dimension's being the highest.
     """
-    finest = silver.groupBy(*dimensions).agg(F.count("*").alias("line_count"), revenue().alias("revenue"))
-    cube = finest.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("line_count").alias("line_count"),
-        sum_money("revenue").alias("revenue"),
+    groupings, cell = every_subset(dimensions), ["rolled_up", *dimensions]
+    sums = {"line_count": F.count("*"), "cents": F.sum(line_cents())}
+    orders = distinct_subtotals(silver, groupings, "id_venda", "orders", sums)
+    customers = distinct_subtotals(silver, groupings, "id_cliente", "customers")
+    return join_null_safe(orders, customers, cell).select(
+        *cell, "line_count", (F.col("cents") / 100).alias("revenue"), "orders", "customers"
     )
-    cell = ["rolled_up", *dimensions]
-    for name, column in (("orders", "id_venda"), ("customers", "id_cliente")):
-        cube = join_null_safe(cube, cube_distinct_count(silver, dimensions, column, name), cell, "left")
-    return cube.fillna(0, ["orders", "customers"]).select(*cell, "line_count", "revenue", "orders", "customers")
 
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("data").isNotNull())
 
 
-def _grain(names: Sequence[str]):
+def _grain(grouping_id: Column, names: Sequence[str]) -> Column:
     """The name of a rollup row's level, from the finest to the coarsest."""
-    return F.get(F.lit(list(names)), F.bit_count(F.grouping_id())).alias("grain")
+    return F.get(F.lit(list(names)), F.bit_count(grouping_id)).alias("grain")

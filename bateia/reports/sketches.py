@@ -47,9 +47,8 @@ def order_value_percentiles(silver: DataFrame, rank_error: float = 0.0005) -> Da
         .where(F.col("value").isNotNull())
     )
     percentiles = F.percentile_approx("value", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
-    return orders.groupBy("canal_venda").agg(
-        F.count("*").alias("orders"), percentiles[0].alias("p50"), percentiles[1].alias("p90"), percentiles[2].alias("p99")
-    )
+    named = (percentiles[place].alias(name) for place, name in enumerate(["p50", "p90", "p99"]))
+    return orders.groupBy("canal_venda").agg(F.count("*").alias("orders"), *named)
 
 
 def frequent_customers(sales: DataFrame, share: float = 0.001) -> DataFrame:

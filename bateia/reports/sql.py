@@ -90,7 +90,8 @@ SELECT produto, CAST(amount AS DOUBLE) AS revenue, CAST(place AS INTEGER) AS pro
 FROM ranked"""
 
 PRODUCTS_BOUGHT_TOGETHER = """
-WITH items AS (SELECT DISTINCT id_venda, id_produto FROM vendas_bronze WHERE id_venda IS NOT NULL AND id_produto IS NOT NULL),
+WITH items AS (
+    SELECT DISTINCT id_venda, id_produto FROM vendas_bronze WHERE id_venda IS NOT NULL AND id_produto IS NOT NULL),
 holding AS (SELECT id_produto, count(*) AS baskets FROM items GROUP BY id_produto),
 pairs AS (
     SELECT a.id_produto, b.id_produto AS other_id_produto, count(*) AS baskets
@@ -155,4 +156,5 @@ SELECT canal_venda, list(value ORDER BY value) AS order_values
 FROM (SELECT canal_venda, id_venda, {REVENUE} AS value FROM silver WHERE id_venda IS NOT NULL GROUP BY ALL)
 WHERE value IS NOT NULL GROUP BY canal_venda"""
 
-LINES_PER_CUSTOMER = "SELECT id_cliente, count(*) AS line_count FROM vendas_bronze WHERE id_cliente IS NOT NULL GROUP BY ALL"
+LINES_PER_CUSTOMER = """
+SELECT id_cliente, count(*) AS line_count FROM vendas_bronze WHERE id_cliente IS NOT NULL GROUP BY id_cliente"""

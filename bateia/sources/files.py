@@ -1,6 +1,7 @@
 """Folders on whatever storage Spark can reach: HDFS, an object store or the local disk."""
 
 from copy import copy
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,18 @@ class Folder:
         """The names that readers treat as data: those that start with neither a dot nor an underscore."""
         return [name for name in self.names() if not name.startswith((".", "_"))]
 
+    def holds_data(self) -> bool:
+        """Whether there is a visible file in this folder or in a visible folder below it."""
+        return any(
+            self._file_system.getFileStatus(self._inside(name)).isFile() or self.child(name).holds_data()
+            for name in self.visible_names()
+        )
+
+    def is_at(self, location: str) -> bool:
+        """Whether `location`, a path or a URI, names this folder."""
+        own = self._file_system.makeQualified(self._hadoop_path).toString()
+        return own in (self._path_class(spelling).toString() for spelling in (location, unquote(location)))
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._inside(name))
 
@@ -40,10 +53,6 @@ class Folder:
         """Create an empty marker file. Having no content, it cannot be left half written."""
         self._file_system.create(self._inside(name), True).close()
 
-    def size(self) -> int:
-        """The bytes of all files below this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def move_contents_into(self, target: "Folder") -> None:
         """Move the data below this folder to the same places below `target`, replacing nothing.
 

@@ -6,12 +6,23 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from bateia.session import new_scratch_folder
-from bateia.sources.tables import BY_DATE, Table, create_database, register_source
+from bateia.sources.catalog import create_database, register_source
+from bateia.sources.tables import Table
 
+BY_DATE = {"data": "date"}
 BY_MONTH = {"month": "date"}
 BY_ARRIVAL_MONTH = {"arrival_month": "date"}
-BY_VERSION = {"version": "string"}
-BY_BUCKET = {"bucket": "int"}
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """A table that every lakehouse can hold. Read from a `Lakehouse`, it is that lakehouse's `Table`."""
+
+    name: str
+    partition_by: Mapping[str, str] | None = None
+
+    def __get__(self, lakehouse: "Lakehouse", owner: type) -> Table:
+        return lakehouse.table(self.name, self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -22,6 +33,42 @@ class Lakehouse:
     root: str
     database: str
 
+    bronze = _Entry("bronze_vendas", BY_ARRIVAL_MONTH)
+    rejected_lines = _Entry("bronze_rejected_lines", BY_ARRIVAL_MONTH)
+    first_arrivals = _Entry("bronze_first_arrivals")
+
+    silver = _Entry("silver_vendas", BY_DATE)
+    valid_lines = _Entry("silver_valid")
+    quarantined_lines = _Entry("silver_quarantine")
+
+    gold = _Entry("gold_vendas_kpi", BY_DATE)
+    verdicts = _Entry("gold_verdicts")
+    gold_versions = _Entry("gold_versions", {"version": "string"})
+    gold_history = _Entry("gold_history")
+    customers = _Entry("gold_clientes")
+    customer_sketches = _Entry("gold_customer_sketches", BY_MONTH)
+
+    fact_sales = _Entry("fact_sales", BY_DATE)
+    dim_date = _Entry("dim_date")
+    dim_customer = _Entry("dim_customer")
+    dim_product = _Entry("dim_product")
+    dim_channel = _Entry("dim_channel")
+    dim_profile = _Entry("dim_profile")
+
+    live_customers = _Entry("live_customers", {"bucket": "int"})
+    channel_kpis = _Entry("live_channel_kpis", BY_MONTH)
+    delivery_quality = _Entry("live_delivery_quality", BY_MONTH)
+    hourly_revenue = _Entry("live_hourly_revenue", BY_MONTH)
+    uncounted_lines = _Entry("live_uncounted_lines", BY_ARRIVAL_MONTH)
+
+    customer_features = _Entry("customer_features")
+    customer_segments = _Entry("customer_segments")
+    segment_model = _Entry("segment_model")
+    category_suggestions = _Entry("category_suggestions")
+    demand_forecast = _Entry("demand_forecast")
+    repeat_scores = _Entry("repeat_purchase_scores")
+    recommendations = _Entry("recommendations")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
         """An empty lakehouse in the cluster's shared folder, for a run that must not meet earlier ones."""
@@ -36,36 +83,10 @@ class Lakehouse:
     def table(self, name: str, partition_by: Mapping[str, str] | None = None) -> Table:
         return Table(self.spark, f"{self.database}.{name}", self.path(name), partition_by or {})
 
+    def tables(self) -> list[Table]:
+        """All the tables named above, whether or not they have been written."""
+        return [getattr(self, name) for name, entry in vars(Lakehouse).items() if isinstance(entry, _Entry)]
+
     def register_source(self, name: str, path: str) -> str:
         """Enter Parquet files from elsewhere in this database. Returns their catalog name."""
         return register_source(self.spark, f"{self.database}.{name}", path)
-
-    @property
-    def bronze(self) -> Table:
-        """Typed rows from uploaded files."""
-        return self.table("bronze_vendas", BY_ARRIVAL_MONTH)
-
-    @property
-    def rejected_lines(self) -> Table:
-        """Uploaded lines that could not be typed."""
-        return self.table("rejected_lines", BY_ARRIVAL_MONTH)
-
-    @property
-    def silver(self) -> Table:
-        """Cleaned sale lines."""
-        return self.table("silver_vendas", BY_DATE)
-
-    @property
-    def gold(self) -> Table:
-        """Daily KPIs per product."""
-        return self.table("gold_vendas_kpi", BY_DATE)
-
-    @property
-    def gold_versions(self) -> Table:
-        """Saved copies of Gold to roll back to."""
-        return self.table("gold_versions", BY_VERSION)
-
-    @property
-    def customers(self) -> Table:
-        """One row per customer."""
-        return self.table("gold_clientes")

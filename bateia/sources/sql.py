@@ -14,7 +14,8 @@ _CSV_FIELDS = {
 }
 _CSV_LINE = "^" + ",".join(_CSV_FIELDS[kind] for kind in _TYPES.values()) + "$"
 _CSV_TEXTS = {
-    name: f"""nullif(CASE WHEN raw.{name} LIKE '"%' THEN replace(raw.{name}[2:-2], '""', '"') ELSE raw.{name} END, '')"""
+    name: f"""nullif(CASE WHEN raw.{name} LIKE '"%' THEN replace(raw.{name}[2:-2], '""', '"')
+        ELSE raw.{name} END, '')"""
     for name in _TYPES
 }
 _CSV_VALUES = {name: f"TRY_CAST({_CSV_TEXTS[name]} AS {kind})" for name, kind in _TYPES.items()}
@@ -34,7 +35,9 @@ JSON_OBJECTS = """(
 
 _JSON_KINDS = {"string": "'VARCHAR'", "bigint": "'BIGINT', 'UBIGINT'", "double": "'BIGINT', 'UBIGINT', 'DOUBLE'"}
 _JSON_PATHS = {name: f"""'$."{source}"'""" for name, source in zip(_TYPES, SOURCE_SCHEMA.names, strict=True)}
-_JSON_VALUES = {name: f"TRY_CAST(json_extract_string(object, {_JSON_PATHS[name]}) AS {kind})" for name, kind in _TYPES.items()}
+_JSON_VALUES = {
+    name: f"TRY_CAST(json_extract_string(object, {_JSON_PATHS[name]}) AS {kind})" for name, kind in _TYPES.items()
+}
 _JSON_MISFITS = " OR ".join(
     f"""(json_type(object, {_JSON_PATHS[name]}) <> 'NULL'
         AND (json_type(object, {_JSON_PATHS[name]}) NOT IN ({_JSON_KINDS[kind]}) OR {_JSON_VALUES[name]} IS NULL))"""

@@ -4,7 +4,7 @@ A table is plain Hive-style folders, which any SQL engine can read. It expects o
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
@@ -12,24 +12,26 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from bateia.functions.text import quoted
 from bateia.operators.schema import SchemaDriftError, find_drift
 from bateia.schemas import column_name
 from bateia.session import session_settings
+from bateia.sources import catalog
 from bateia.sources.files import Folder
 from bateia.sources.journal import Change, Journal, Mode
 
 log = logging.getLogger(__name__)
 
-BY_DATE = {"data": "date"}
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
-# A small write to many partitions spends its time opening files, so it should still use every core.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_WRITE_SETTINGS = {
+    # It is adaptive execution that splits a hot partition, and a stream with state turns it off.
+    "spark.sql.adaptive.enabled": "true",
+    # A small write to many partitions spends its time opening files, so it should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,7 @@ class Table:
     """An external table: `database.table` in the catalog, a location, and its partition columns with types.
 
     Every write creates the catalog entry if needed, adds new columns to it and registers new partitions.
+    As in any Hive-style table, empty text in a partition column is read back as null.
     """
 
     spark: SparkSession
@@ -46,36 +49,32 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table can be read. Files that the catalog does not know yet are registered."""
-        if self.spark.catalog.tableExists(self._sql_name):
+        if self._in_catalog():
             return True
-        if not self._folder.visible_names():
+        if not self._folder.holds_data():
             return False
-        stored = self.spark.read.option("mergeSchema", True).parquet(self.location)
-        self._create(stored.schema)
-        self._refresh()
+        self._register_files()
         return True
 
     def read(self, columns: Sequence[str] = ()) -> DataFrame:
         """The table by its catalog name: `columns` in that order, or all of them with partition keys last."""
         self.exists()
-        rows = self.spark.table(self._sql_name)
+        rows = self.spark.table(catalog.sql_name(self.name))
         return rows.select(*map(quoted, columns)) if columns else rows
 
     def partitions(self) -> DataFrame:
         """The partition values that the catalog lists. No data file is read."""
         self.exists()
-        parts = F.str_to_map("partition", F.lit("/"), F.lit("="))
-        texts = {key: F.url_decode(F.replace(parts[key], F.lit("+"), F.lit("%2B"))) for key in self.partition_by}
-        values = [
-            F.nullif(texts[key], F.lit(_NULL_PARTITION)).cast(kind).alias(key)
-            for key, kind in self.partition_by.items()
-        ]
-        return self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").select(values)
+        return catalog.list_partitions(self.spark, self.name, self.partition_by)
 
     def files(self) -> DataFrame:
         """The partition values, `path` and `length` of each data file, listed by the executors."""
-        listing = self.spark.read.format("binaryFile").schema(", ".join([_FILE_COLUMNS, *self._partition_ddl]))
-        return listing.load(self.location).select(*self.partition_by, "path", "length")
+        schema = self._stored(StructType.fromDDL(_FILE_LISTING))
+        if self._folder.holds_data():
+            listing = self.spark.read.format("binaryFile").schema(schema).load(self.location)
+        else:
+            listing = self.spark.createDataFrame([], schema)
+        return listing.select(*self.partition_by, "path", "length")
 
     def in_partitions(self, partitions: Sequence[Row]) -> Column:
         """A filter for the given partition values, null included, that prunes all other partitions."""
@@ -93,7 +92,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files. Repeating the call adds them again; `append_once` does not."""
         self._prepare(rows.schema)
-        _save(self._clustered(rows), self.location, self.partition_by, "append")
+        self._save(rows, self.location, "append")
         self._refresh()
 
     def overwrite(self, rows: DataFrame, where: Column | None = None) -> None:
@@ -103,19 +102,13 @@ class Table:
         partitioned table stay readable until the new ones are complete. After a stop, call it again.
         """
         if not self.partition_by:
-            if where is not None:
-                raise ValueError(f"{self.name} has no partitions to select")
-            self._overwrite_unpartitioned(rows)
-            return
-        had_rows = self._prepare(rows.schema)
-        where = F.lit(True) if where is None else where
-        rows = rows.where(where)
-        stale = []
-        if had_rows and not (stored := self.partitions().where(where)).isEmpty():
-            stale = stored.subtract(rows.select(*self.partition_by)).collect()
-        _save(self._clustered(rows), self.location, self.partition_by, "overwrite")
+            self._require_nothing_else_is_lost(where)
+        existed = self._prepare(rows.schema)
+        rows = rows if where is None else rows.where(where)
+        stale = self._partitions_without(rows, where) if existed and self.partition_by else []
+        self._save(rows, self.location, "overwrite")
         for partition in stale:
-            self._empty_partition(partition)
+            catalog.empty_partition(self.spark, self.name, partition.asDict())
         self._refresh()
 
     def has_applied(self, change_id: str) -> bool:
@@ -127,13 +120,13 @@ class Table:
         """Add `rows` unless a change with this id has been applied, however often the call is repeated."""
         if not self.has_applied(change_id):
             with self.change(change_id, Mode.APPEND, rows.schema) as staging:
-                _save(self._clustered(rows), staging, self.partition_by)
+                self._save(rows, staging)
 
     def replace_once(self, change_id: str, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, once per id. `rows` may be computed from this table."""
         if not self.has_applied(change_id):
             with self.change(change_id, Mode.REPLACE_PARTITIONS, rows.schema) as staging:
-                _save(self._clustered(rows), staging)
+                self._save(rows, staging, in_folders=False)
 
     @contextmanager
     def change(self, change_id: str, mode: Mode, schema: StructType) -> Iterator[str]:
@@ -148,7 +141,9 @@ class Table:
             change.folder.remove()
             raise
         self._journal.mark_ready(change)
-        self._publish(change)
+        self._publish(change, schema)
+        self._refresh()
+        self._journal.mark_applied(change)
         change.folder.remove()
 
     def finish_pending(self) -> None:
@@ -156,6 +151,9 @@ class Table:
         for change in self._journal.pending():
             log.warning("Finishing change %s of %s, left by an earlier run", change.id, self.name)
             self._publish(change)
+            if self._folder.holds_data():
+                self._register_files()
+            self._journal.mark_applied(change)
 
     @cached_property
     def _folder(self) -> Folder:
@@ -165,74 +163,76 @@ class Table:
     def _journal(self) -> Journal:
         return Journal(self._folder)
 
-    @property
-    def _sql_name(self) -> str:
-        return ".".join(map(quoted, self.name.split(".")))
-
-    @property
-    def _partition_ddl(self) -> list[str]:
-        return [f"{quoted(key)} {kind}" for key, kind in self.partition_by.items()]
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows for few, large files. Rebalancing splits a hot partition over tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _empty_partition(self, partition: Row) -> None:
-        spec = ", ".join(
-            f"{quoted(key)} = {'NULL' if partition[key] is None else _sql_text(partition[key])}"
-            for key in self.partition_by
-        )
-        nulls = ", ".join("NULL" for name in self.read().columns if name not in self.partition_by)
-        no_rows = f"SELECT {nulls} WHERE false"
-        with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self._sql_name} PARTITION ({spec}) {no_rows}")
-        self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS PARTITION ({spec})")
-
-    def _overwrite_unpartitioned(self, rows: DataFrame) -> None:
-        if foreign := [name for name in self._folder.visible_names() if not name.startswith("part-")]:
-            raise ValueError(f"{self.location} holds files that are not part of {self.name}: {foreign[:5]}")
-        self._prepare(rows.schema)
-        _save(rows, self.location, mode="overwrite")
-        self._refresh()
+    def _in_catalog(self) -> bool:
+        return self.spark.catalog.tableExists(catalog.sql_name(self.name))
 
-    def _publish(self, change: Change) -> None:
-        if change.mode is Mode.APPEND:
-            change.folder.move_contents_into(self._folder)
-        elif change.folder.visible_names():
-            staged = self.spark.read.schema(self.read().schema).parquet(change.folder.path)
-            _save(staged, self.location, self.partition_by, "overwrite")
-        self._refresh()
-        self._journal.mark_applied(change)
+    def _stored(self, schema: StructType) -> StructType:
+        """`schema` as the catalog holds it: all nullable, and the partition columns last in their declared types."""
+        data = [StructField(column.name, column.dataType) for column in schema if column.name not in self.partition_by]
+        keys = ", ".join(f"{quoted(key)} {kind}" for key, kind in self.partition_by.items())
+        return StructType([*data, *(StructType.fromDDL(keys) if keys else ())])
 
     def _prepare(self, schema: StructType) -> bool:
-        """Make the catalog entry fit rows of `schema`, by adding only. Returns whether it was there before."""
+        """Get the table ready for rows of `schema`. Returns whether it was there before."""
         self.finish_pending()
-        if not self.exists():
-            self._create(schema)
-            return False
-        drift = find_drift(schema, self.spark.table(self._sql_name).schema)
+        existed = self.exists()
+        self._fit_catalog(schema)
+        return existed
+
+    def _register_files(self) -> None:
+        self._fit_catalog(self.spark.read.option("mergeSchema", True).parquet(self.location).schema)
+        self._refresh()
+
+    def _fit_catalog(self, schema: StructType) -> None:
+        """Create the catalog entry, or add to it the columns it lacks. Nothing is dropped or retyped."""
+        schema = self._stored(schema)
+        if not self._in_catalog():
+            self._folder.create()
+            catalog.create_table(self.spark, self.name, self.location, schema, tuple(self.partition_by))
+            return
+        registered_at = catalog.location_of(self.spark, self.name)
+        if registered_at is None or not self._folder.is_at(registered_at):
+            raise ValueError(f"The catalog has {self.name} at {registered_at}, not at {self.location}")
+        drift = find_drift(schema, self.read().schema)
         if drift.retyped:
             raise SchemaDriftError(f"Columns of {self.name} cannot change their type; {drift}")
         if drift.added:
             log.info("Adding columns to %s: %s", self.name, ", ".join(drift.added))
-            added = StructType([column for column in schema if column_name(column.name) in drift.added])
-            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({', '.join(_ddl(added))})")
-        return True
-
-    def _create(self, schema: StructType) -> None:
-        _create_database_of(self.spark, self.name)
-        self._folder.create()
-        columns = _ddl(StructType([column for column in schema if column.name not in self.partition_by]))
-        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({', '.join(columns + self._partition_ddl)}) "
-            f"USING parquet {partitioning} LOCATION {_sql_text(self.location)}"
-        )
+            added = [column for column in schema if column_name(column.name) in drift.added]
+            catalog.add_columns(self.spark, self.name, StructType(added))
 
     def _refresh(self) -> None:
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(self._sql_name)
-        self.spark.catalog.refreshTable(self._sql_name)
+        catalog.refresh(self.spark, self.name, partitioned=bool(self.partition_by))
+
+    def _partitions_without(self, rows: DataFrame, where: Column | None) -> list[Row]:
+        stored = self.partitions() if where is None else self.partitions().where(where)
+        return [] if stored.isEmpty() else stored.subtract(rows.select(*self.partition_by)).collect()
+
+    def _require_nothing_else_is_lost(self, where: Column | None) -> None:
+        """Spark overwrites an unpartitioned table by clearing its folder, so that must hold only the table."""
+        if where is not None:
+            raise ValueError(f"{self.name} has no partitions to select")
+        if foreign := [name for name in self._folder.visible_names() if not name.startswith("part-")]:
+            raise ValueError(f"{self.location} holds files that are not part of {self.name}: {foreign[:5]}")
+
+    def _publish(self, change: Change, schema: StructType | None = None) -> None:
+        if change.mode is Mode.APPEND:
+            change.folder.move_contents_into(self._folder)
+        elif change.folder.holds_data():
+            schema = schema or self.spark.read.parquet(change.folder.path).schema
+            staged = self.spark.read.schema(self._stored(schema)).parquet(change.folder.path)
+            self._save(staged, self.location, "overwrite", gather=False)
+
+    def _save(
+        self, rows: DataFrame, path: str, mode: str = "error", *, gather: bool = True, in_folders: bool = True
+    ) -> None:
+        """Write `rows`, first gathering those of each partition so that it gets few, large files."""
+        keys = list(self.partition_by)
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+            rows = rows.hint("rebalance", *keys) if gather and keys else rows
+            # On a write by path this option keeps an overwrite to its own partitions, whatever the session says.
+            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(path, partitionBy=keys if in_folders and keys else None, compression="snappy")
 
 
 def write_layer(rows: DataFrame, path: str, partition_keys: Sequence[str], database: str, table: str) -> Table:
@@ -241,39 +241,3 @@ def write_layer(rows: DataFrame, path: str, partition_keys: Sequence[str], datab
     target = Table(rows.sparkSession, f"{database}.{table}", path, {key: types[key] for key in partition_keys})
     target.append(rows)
     return target
-
-
-def register_source(spark: SparkSession, name: str, path: str) -> str:
-    """Give existing Parquet files a catalog name, with the schema and partitions they have. Returns the name."""
-    if not spark.catalog.tableExists(name):
-        _create_database_of(spark, name)
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_sql_text(path)}")
-    if any(row.col_name == "# Partition Information" for row in spark.sql(f"DESCRIBE TABLE {name}").collect()):
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-    return name
-
-
-def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    place = f"LOCATION {_sql_text(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {place}")
-
-
-def _create_database_of(spark: SparkSession, table_name: str) -> None:
-    if database := table_name.rpartition(".")[0]:
-        create_database(spark, database)
-
-
-def _save(rows: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "error") -> None:
-    # Given on a write by path, this option keeps an overwrite to its own partitions whatever the session says.
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-        writer.parquet(path, partitionBy=list(partition_by) or None, compression="snappy")
-
-
-def _ddl(schema: StructType) -> list[str]:
-    return [f"{quoted(column.name)} {column.dataType.simpleString()}" for column in schema]
-
-
-def _sql_text(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,7 +4,7 @@ A parser takes rows of `LINE_SCHEMA` and adds `status`, `reason` and the 21 type
 either accepted, rejected (with a reason) or skipped, so nothing disappears unaccounted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,12 +72,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_verdict(lines: DataFrame, skip: Column, fault: Column, fields: Sequence[Column]) -> DataFrame:
-    """A parser's result, from its test for lines to skip, its reason to reject (or null) and its 21 fields."""
-    judged = lines.withColumns({"_skip": skip, "reason": F.when(~skip, fault)})
+def with_verdict(typed: DataFrame, skip: Column, fault: Column) -> DataFrame:
+    """A parser's result, from lines with their 21 fields, a test for lines to skip and a reason to reject or null."""
+    judged = typed.withColumns({"_skip": skip, "reason": F.when(~skip, fault)})
     status = F.when(F.col("_skip"), SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-    typed = (value.alias(name) for value, name in zip(fields, SALE_COLUMNS, strict=True))
-    return judged.select(*LINE_SCHEMA.names, status.alias("status"), "reason", *typed)
+    return judged.select(*LINE_SCHEMA.names, status.alias("status"), "reason", *SALE_COLUMNS)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ from bateia.streaming.runner import Schedule, start
 CUSTOMER_BUCKETS = 32
 
 
-def stream_to_gold(bronze: DataFrame, silver: Table, gold: Table, lookups: Lookups, schedule: Schedule) -> StreamingQuery:
+def stream_to_gold(
+    bronze: DataFrame, silver: Table, gold: Table, lookups: Lookups, schedule: Schedule
+) -> StreamingQuery:
     """Add each batch to Silver, then add its KPIs to the Gold dates it touches.
 
     A batch costs the same however much history there is, as Gold is not recomputed from Silver.

@@ -14,7 +14,7 @@ from bateia.jobs.ingest import with_arrival_month
 from bateia.jobs.merges import merge_once, replace_by_key
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import conform_bronze, to_silver
-from bateia.schemas import RECEIVED_AT, SALE_COLUMNS
+from bateia.schemas import RECEIVED_AT, SALE_COLUMNS, SILVER_COLUMNS
 from bateia.session import cached, session_settings
 from bateia.sources.tables import Table
 from bateia.streaming.runner import Schedule, start
@@ -30,7 +30,12 @@ _LARGE_STATE = {
 }
 
 # Each count of the quality monitor, and the Silver column whose nulls it counts.
-_WATCHED = {"null_dates": "data", "null_times": "horario", "null_states": "uf_cliente", "null_categories": "categoria_produto"}
+_WATCHED = {
+    "null_dates": "data",
+    "null_times": "horario",
+    "null_states": "uf_cliente",
+    "null_categories": "categoria_produto",
+}
 
 
 def stream_channel_kpis(bronze: DataFrame, kpis: Table, schedule: Schedule) -> StreamingQuery:
@@ -95,7 +100,12 @@ def stream_quality_monitor(
 
 
 def stream_hourly_totals(
-    bronze: DataFrame, totals: Table, set_aside: Table, schedule: Schedule, wait: timedelta = timedelta(hours=48)
+    bronze: DataFrame,
+    totals: Table,
+    set_aside: Table,
+    lookups: Lookups,
+    schedule: Schedule,
+    wait: timedelta = timedelta(hours=48),
 ) -> list[StreamingQuery]:
     """Keep lines and revenue per channel and hour of sale, waiting `wait` for late lines.
 
@@ -103,26 +113,20 @@ def stream_hourly_totals(
     second stream. They never reach the watermark, so a sale dated 2099 cannot close all open hours. Files must
     come in order of arrival; then the watermark only frees the state of closed hours and drops nothing.
     """
-    sales = to_silver(bronze, Lookups(), keep=[RECEIVED_AT]).withColumn(
+    sales = to_silver(bronze, lookups, keep=[RECEIVED_AT]).withColumn(
         "sold_at", sale_instant(F.col("data"), F.col("horario"))
     )
-    sold_at, arrived_at = F.col("sold_at"), utc_instant(F.col(RECEIVED_AT))
-    reason = (
-        F.when(sold_at.isNull(), "undated")
-        .when(sold_at > arrived_at, "future")
-        .when(F.unix_micros(arrived_at) - F.unix_micros(sold_at) > wait // timedelta(microseconds=1), "late")
-    )
-    judged = sales.withColumn("reason", reason)
+    delay = F.unix_micros(utc_instant(F.col(RECEIVED_AT))) - F.unix_micros("sold_at")
+    in_time = delay.between(0, wait // timedelta(microseconds=1))
+    reason = F.when(F.col("sold_at").isNull(), "undated").when(delay < 0, "future").otherwise("late")
     hours = (
-        judged.where(F.col("reason").isNull())
+        sales.where(in_time)
         .withWatermark("sold_at", f"{int(wait.total_seconds())} seconds")
         .groupBy(F.window("sold_at", "1 hour"), "canal_venda")
         .agg(F.count("*").alias("line_count"), revenue().alias("revenue"))
         .select(utc_wall_clock(F.col("window.start")).alias("window_start"), "canal_venda", "line_count", "revenue")
     )
-    uncounted = judged.where(F.col("reason").isNotNull()).select(
-        "id_venda", "data", "horario", "canal_venda", "id_produto", "quantidade", "preco_unitario", RECEIVED_AT, "reason"
-    )
+    uncounted = sales.where(~in_time.eqNullSafe(True)).select(*SILVER_COLUMNS, RECEIVED_AT, reason.alias("reason"))
 
     def write_hours(batch: DataFrame, batch_id: str) -> None:
         merge_once(totals, batch_id, _with_month(batch), replace_by_key(["window_start", "canal_venda"]))
