@@ -126,10 +126,11 @@ def _publish_gold(run: Run):
     return run.lake.verdicts.read().where("NOT published").orderBy("data")
 
 
-@_command("daily")
+@_command("daily", _option("--by-arrival", action="store_true", help="take what arrived that day, late sales too"))
 def _daily(run: Run):
     """Load the day before --today into Silver and Gold."""
-    layers.load_previous_day(run.source, run.lake.silver, run.lake.gold, run.lookups, run.args.today)
+    load = layers.load_arrivals if run.args.by_arrival else layers.load_previous_day
+    load(run.source, run.lake.silver, run.lake.gold, run.lookups, run.args.today)
 
 
 @_command("reload", *_PERIOD)
@@ -138,6 +139,12 @@ def _reload(run: Run):
     layers.reload_dates(run.source, run.lake.silver, run.lake.gold, run.lookups, run.period)
 
 
+@_command("repair-gold")
+def _repair_gold(run: Run):
+    """Rebuild the dates on which Gold differs from Silver."""
+    layers.repair_gold(run.lake.silver, run.lake.gold)
+
+
 @_command("append-silver", *_BATCH)
 def _append_silver(run: Run):
     """Append a Bronze batch to Silver, taking on the columns that its source has added."""

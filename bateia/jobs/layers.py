@@ -1,11 +1,11 @@
 """The loads of Silver and Gold: in full, for chosen dates, and behind quality rules.
 
-Each of them replaces the dates it writes rather than adding to them, so running a job again, or
-restarting it after a stop at any point, gives the same tables.
+Each of them either replaces the dates it writes or adds a named batch just once. So running a job again,
+or restarting it after a stop at any point, gives the same tables.
 """
 
 import logging
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from bateia.functions.dates import wall_clock
 from bateia.functions.money import sum_money
 from bateia.jobs.logs import logged
+from bateia.jobs.merges import add_to_layers
 from bateia.operators.guards import require_non_empty
 from bateia.operators.periods import Period
-from bateia.operators.schema import enforce_schema
+from bateia.operators.schema import enforce_schema, standardise_names
 from bateia.operators.skew import join_null_safe
 from bateia.plans.gold import daily_kpis
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import bronze_dated_in, clean_sales, source_drift, to_silver
-from bateia.quality.checks import Limits, lacks_category, run_gate
+from bateia.quality.checks import Limits, gold_against_silver, lacks_category, run_gate
 from bateia.quality.deliveries import DAILY_LOAD_HOUR
 from bateia.schemas import RECEIVED_AT, SILVER_SCHEMA
 from bateia.session import checkpoint
@@ -60,8 +61,7 @@ def run_etl(
 def load_silver(source_table: str, silver: Table, lookups: Lookups, *, strict: bool = False) -> None:
     """Clean all of Bronze into Silver. With `strict`, a source that has changed its layout stops the job."""
     with logged("load Silver"):
-        bronze = _read_source(silver, source_table)
-        silver.overwrite(to_silver(bronze, lookups, keep=_evolved_columns(bronze, silver), strict=strict))
+        silver.overwrite(_for_table(_read_source(silver, source_table), silver, lookups, strict=strict))
 
 
 def publish_gold(silver: Table, gold: Table, verdicts: Table, max_null_share: float = 0.25) -> None:
@@ -98,19 +98,52 @@ def load_previous_day(source_table: str, silver: Table, gold: Table, lookups: Lo
     with logged(f"daily load of {yesterday.start}"):
         bronze = bronze_dated_in(silver.spark.table(source_table), yesterday)
         if RECEIVED_AT in bronze.columns:
-            bronze = bronze.where(F.col(RECEIVED_AT) < wall_clock(datetime.combine(run_date, time(DAILY_LOAD_HOUR))))
+            bronze = bronze.where(F.col(RECEIVED_AT) < wall_clock(_scheduled_at(run_date)))
         if bronze.isEmpty():
             log.warning("%s has no rows for %s; nothing was written", source_table, yesterday.start)
             return False
-        store_layers(to_silver(bronze, lookups, keep=_evolved_columns(bronze, silver)), silver, gold, yesterday)
+        store_layers(_for_table(bronze, silver, lookups), silver, gold, yesterday)
         return True
 
 
+def load_arrivals(source_table: str, silver: Table, gold: Table, lookups: Lookups, run_date: date) -> None:
+    """The daily run by arrival: add the rows received in the 24 hours before it, whatever their dates.
+
+    Use it instead of `load_previous_day`, not beside it. It takes late sales too, so no backfill is needed, and
+    it reads only the newest files of Bronze. Each run date is applied once, and they may come in any order.
+    """
+    until = _scheduled_at(run_date)
+    with logged(f"load of arrivals until {until}"):
+        bronze = standardise_names(silver.spark.table(source_table))
+        arrival = F.col(RECEIVED_AT)
+        arrived = bronze.where((arrival >= wall_clock(until - timedelta(days=1))) & (arrival < wall_clock(until)))
+        if arrived.isEmpty():
+            log.warning("%s received nothing in the day before %s; nothing was written", source_table, until)
+            return
+        add_to_layers(f"arrivals until {until}", _for_table(arrived, silver, lookups), silver, gold)
+
+
 def reload_dates(source_table: str, silver: Table, gold: Table, lookups: Lookups, period: Period) -> None:
     """Backfill: rebuild the dates of `period` in both layers from Bronze, however late their rows came."""
     with logged(f"reload of {period}"):
         bronze = bronze_dated_in(_read_source(silver, source_table), period)
-        store_layers(to_silver(bronze, lookups, keep=_evolved_columns(bronze, silver)), silver, gold, period)
+        store_layers(_for_table(bronze, silver, lookups), silver, gold, period)
+
+
+def repair_gold(silver: Table, gold: Table) -> list[date | None]:
+    """Rebuild from Silver the dates on which Gold's totals differ from it, and only those. Returns the dates.
+
+    This also publishes dates that `publish_gold` held back, so it is for a Gold without that gate.
+    """
+    with logged("repair of Gold"):
+        gold.finish_pending()
+        sales = require_non_empty(silver.read(), silver.name)
+        differing = gold_against_silver(sales, gold.read()).where(~F.col("in_sync")).select("data")
+        stale = differing.union(gold.partitions().subtract(silver.partitions())).collect()
+        log.info("Rebuilding %d dates", len(stale))
+        if stale:
+            gold.overwrite(daily_kpis(sales), gold.in_partitions(stale))
+        return [row.data for row in stale]
 
 
 def store_layers(sales: DataFrame, silver: Table, gold: Table, period: Period | None = None) -> None:
@@ -131,6 +164,14 @@ def append_with_new_columns(batch_id: str, bronze: DataFrame, silver: Table, loo
         silver.append_once(batch_id, to_silver(bronze, lookups, keep=source_drift(bronze).added))
 
 
+def _scheduled_at(run_date: date) -> datetime:
+    return datetime.combine(run_date, time(DAILY_LOAD_HOUR))
+
+
+def _for_table(bronze: DataFrame, silver: Table, lookups: Lookups, *, strict: bool = False) -> DataFrame:
+    return to_silver(bronze, lookups, keep=_evolved_columns(bronze, silver), strict=strict)
+
+
 def _evolved_columns(bronze: DataFrame, silver: Table) -> list[str]:
     """The source's added columns that Silver has taken on, which a reload must not wipe."""
     added = [name for name in source_drift(bronze).added if name not in SILVER_SCHEMA.names]

@@ -58,6 +58,12 @@ def merge_into_gold(gold: Table, batch_id: str, sales: DataFrame) -> None:
     merge_once(gold, batch_id, daily_kpis(sales), add)
 
 
+def add_to_layers(batch_id: str, sales: DataFrame, silver: Table, gold: Table) -> None:
+    """Append a batch of cleaned sales to Silver and merge it into Gold, each exactly once."""
+    silver.append_once(batch_id, sales)
+    merge_into_gold(gold, batch_id, sales)
+
+
 def gold_with_merge_actions(gold: Table, batch_id: str) -> DataFrame:
     """Gold with what the latest batch, `batch_id`, did to each row: `inserted`, `updated` or `unchanged`."""
     rows = gold.read()

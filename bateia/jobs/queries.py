@@ -10,6 +10,7 @@ from bateia.functions.dates import month_of
 from bateia.jobs import ingest, layers, marts
 from bateia.jobs.storage import storage_report
 from bateia.operators.periods import Period
+from bateia.plans.gold import gold_as_of
 from bateia.plans.star import revenue_by_month_category_and_channel
 from bateia.quality.checks import row_counts
 from bateia.schemas import GOLD_COLUMNS, RECEIVED_AT, SALE_COLUMNS, SILVER_COLUMNS
@@ -100,6 +101,11 @@ def gold_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read()
 
 
+def gold_as_of_day(spark: SparkSession, folder: str, day: date = Period.previous_month(TODAY).end) -> DataFrame:
+    """Gold as it stood at the end of a past day, read from its stored history."""
+    return gold_as_of(gold_version_history(spark, folder), day)
+
+
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver lines that break a validation rule, with the rules they break."""
     lakehouse = Lakehouse.scratch(spark)

@@ -65,6 +65,9 @@ SELECT data, categoria_produto, produto, {UNITS} AS total_itens_vendidos, {REVEN
 FROM versions JOIN lines ON lines.key IS NOT DISTINCT FROM versions.key AND arrival <= valid_from
 GROUP BY ALL"""
 
+GOLD_AT_END_OF_FEBRUARY = f"""{LAYERS}
+SELECT {GOLD} FROM {kpis("silver", "recebido_em < TIMESTAMP '2024-03-01'")}"""
+
 QUARANTINED_ROWS = f"""{LAYERS}
 SELECT {SILVER}, concat_ws(',',
     CASE WHEN avaliacao NOT BETWEEN 1 AND 5 THEN 'avaliacao' END,

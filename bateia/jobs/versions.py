@@ -11,6 +11,7 @@ from bateia.sources.tables import Table
 def save_version(gold: Table, versions: Table, version: str) -> None:
     """Copy Gold as it is now. A version never changes, so a restarted load cannot overwrite its own way back."""
     with logged(f"saving of version {version}"):
+        gold.finish_pending()
         versions.append_once(version, gold.read().withColumn("version", F.lit(version)))
 
 

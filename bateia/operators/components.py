@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from bateia.operators.skew import with_group_values
+from bateia.operators.skew import MIN_HOT_ROWS, with_group_values
 from bateia.session import new_scratch_folder
 from bateia.sources.files import Folder
 
@@ -23,7 +23,7 @@ def link_by_shared_values(rows: DataFrame, id_column: str, values: Sequence[str]
     return components.toDF(id_column, "group_id")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, min_hot_edges: int = MIN_HOT_ROWS) -> DataFrame:
     """For a two-column edge list, each `node` with the smallest node of its `component`, that one aside.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
@@ -40,9 +40,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = spark.read.schema(edges.schema).parquet(path)
         if step > 0:
             scratch.child(f"pass-{step - 1}").remove()
-        if _only_stars(edges):
+        unfinished, most_edges = _inspect(edges)
+        if not unfinished:
             return edges.toDF("node", "component")
-        edges = _small_star(_large_star(edges))
+        edges = _one_pass(edges, has_hot_node=most_edges >= min_hot_edges)
+
+
+def _one_pass(edges: DataFrame, *, has_hot_node: bool) -> DataFrame:
+    """A large-star step and a small-star step. Neither groups more rows than the busiest node has edges."""
+
+    def with_smallest(rows: DataFrame, node: str, neighbour: str) -> DataFrame:
+        if has_hot_node:
+            return with_group_values(rows.distinct(), [node], {"smallest": F.min(neighbour)})
+        return rows.withColumn("smallest", F.min(neighbour).over(Window.partitionBy(node)))
+
+    # Link the larger neighbours of each node to the smallest of that node and its neighbours.
+    larger = with_smallest(_both_directions(edges), "node", "neighbour").where(F.col("neighbour") > F.col("node"))
+    edges = larger.select(F.col("neighbour").alias("child"), F.least("smallest", "node").alias("parent"))
+
+    # Link each node and its smaller neighbours to the smallest of them.
+    moved = F.when(F.col("parent") == F.col("smallest"), F.col("child")).otherwise(F.col("parent"))
+    return _links(with_smallest(edges, "child", "parent").select(moved, "smallest"))
 
 
 def _links(pairs: DataFrame) -> DataFrame:
@@ -56,21 +74,10 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forward, backward)))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of each node to the smallest of that node and its neighbours."""
-    around = with_group_values(_both_directions(edges), ["node"], {"smallest": F.min("neighbour")})
-    larger = around.where(F.col("neighbour") > F.col("node"))
-    return _links(larger.select("neighbour", F.least("smallest", "node")))
+def _inspect(edges: DataFrame) -> Row:
+    """How many nodes have a parent and another edge as well, and how many edges the busiest node has.
 
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    around = with_group_values(edges, ["child"], {"smallest": F.min("parent")})
-    moved = F.when(F.col("parent") == F.col("smallest"), F.col("child")).otherwise(F.col("parent"))
-    return _links(around.select(moved, "smallest"))
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge, so that each parent is its group's smallest."""
+    Once there are no such nodes, each component is a star around its smallest node.
+    """
     nodes = _both_directions(edges).groupBy("node").agg(F.count("*").alias("edges"), F.min("neighbour").alias("least"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("edges") > 1)).isEmpty()
+    return nodes.agg(F.count_if((F.col("least") < F.col("node")) & (F.col("edges") > 1)), F.max("edges")).first()

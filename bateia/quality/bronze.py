@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from bateia.functions.dates import month_of, parse_time
-from bateia.functions.money import revenue
+from bateia.functions.money import revenue, to_cents
 from bateia.functions.text import fold, quoted
 from bateia.operators.lookups import Lookup, as_table, look_up
 from bateia.operators.ranking import exact_median
@@ -124,14 +124,15 @@ def category_gaps(bronze: DataFrame, categories: Lookup) -> DataFrame:
 
 def outlying_prices(bronze: DataFrame, factor: float = 3) -> DataFrame:
     """The lines priced more than `factor` times above or below the median of the product's positive prices."""
-    price, median = F.col("preco_unitario"), F.col("median")
-    priced = bronze.dropna(subset=["id_produto"]).where(price.isNotNull())
-    priced = priced.select("id_venda", "id_produto", "produto", "preco_unitario", RECEIVED_AT)
-    medians = exact_median(priced.where(price > 0), ["id_produto"], "preco_unitario")
+    columns = ["id_venda", "id_produto", "produto", "preco_unitario", RECEIVED_AT]
+    # In cents, a price that is exactly at the limit is not pushed over it by floating-point error.
+    priced = bronze.select(*columns, to_cents("preco_unitario").alias("cents"))
+    cents, median = F.col("cents"), F.col("median")
+    medians = exact_median(priced.where(F.col("id_produto").isNotNull() & (cents > 0)), ["id_produto"], "cents")
     return (
         join_per_key(priced, medians, ["id_produto"], F.col("value_count"))
-        .where((price > median * factor) | (price < median / factor))
-        .select(*priced.columns, median.alias("median_price"))
+        .where((cents > median * factor) | (cents * factor < median))
+        .select(*columns, (median / 100).alias("median_price"))
     )
 
 

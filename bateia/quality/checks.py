@@ -1,6 +1,5 @@
 """The checks to run after a load, one by one or together as a gate before Gold."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -13,8 +12,6 @@ from bateia.operators.periods import Period
 from bateia.operators.skew import join_null_safe
 from bateia.plans.gold import kpis_of_lines, roll_up
 
-log = logging.getLogger(__name__)
-
 
 class QualityGateError(RuntimeError):
     """A check of the quality gate failed and the run was asked to stop in that case."""
@@ -108,8 +105,9 @@ def run_gate(
         for name, passed in passes.items()
     )
     report = counts.select(F.inline(F.array(*checks)))
-    if stop_on_failure and (failed := report.where(~F.col("passed")).collect()):
-        summary = ", ".join(f"{check.check_name} is {check.observed}" for check in failed)
-        log.error("Quality gate failed: %s", summary)
-        raise QualityGateError(f"Quality gate failed: {summary}")
-    return report
+    if not stop_on_failure:
+        return report
+    results = report.collect()
+    if failed := [f"{check.check_name} is {check.observed}" for check in results if not check.passed]:
+        raise QualityGateError(f"Quality gate failed: {', '.join(failed)}")
+    return silver.sparkSession.createDataFrame(results, report.schema)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from bateia.operators.periods import Period
 from bateia.schemas import RECEIVED_AT, SOURCE_SCHEMA
+from bateia.session import checkpoint
 from bateia.sources.json_lines import top_level_fields
 from bateia.sources.uploads import ACCEPTED, REJECTED, SKIPPED
 
@@ -74,7 +75,7 @@ def volume_anomalies(silver: DataFrame, period: Period, min_baseline: float = 10
     """
     history = period.extended_back(7 * _BASELINE_WEEKS)
     # Lines from outside the history share a null date: they only show that their channel exists.
-    counts = (
+    counts = checkpoint(
         silver.where(F.col("canal_venda").isNotNull())
         .groupBy("canal_venda", F.when(history.contains(), F.col("data")).alias("data"))
         .agg(F.count("*").alias("line_count"))

@@ -79,13 +79,12 @@ SELECT produto, line_count, null_rows, usual_category, coalesce(usual_rows, 0) A
 FROM products LEFT JOIN usual USING (produto) LEFT JOIN produtos_categorias USING (produto)"""
 
 OUTLYING_PRICES = """
-WITH prices AS (
-    SELECT id_produto, list(preco_unitario ORDER BY preco_unitario) AS sorted, count(*) AS n
-    FROM vendas_bronze WHERE preco_unitario > 0 GROUP BY id_produto),
-medians AS (SELECT id_produto, (sorted[(n + 1) // 2] + sorted[n // 2 + 1]) / 2 AS median_price FROM prices)
-SELECT id_venda, id_produto, produto, preco_unitario, recebido_em, median_price
-FROM vendas_bronze JOIN medians USING (id_produto)
-WHERE preco_unitario > 3 * median_price OR preco_unitario < median_price / 3"""
+WITH lines AS (SELECT *, CAST(preco_unitario AS DECIMAL(18, 4)) AS price FROM vendas_bronze),
+prices AS (
+    SELECT id_produto, list(price ORDER BY price) AS sorted, count(*) AS n FROM lines WHERE price > 0 GROUP BY ALL),
+medians AS (SELECT id_produto, sorted[(n + 1) // 2] + sorted[n // 2 + 1] AS twice_median FROM prices)
+SELECT id_venda, id_produto, produto, preco_unitario, recebido_em, CAST(twice_median AS DOUBLE) / 2 AS median_price
+FROM lines JOIN medians USING (id_produto) WHERE 2 * price > 3 * twice_median OR 6 * price < twice_median"""
 
 # Each changed column, its change, its declared and found types, and what to count as delivered and as kept.
 _DRIFT = [

@@ -1,13 +1,12 @@
 """The catalog statements behind `Table`. Names are `table` or `database.table`."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bateia.functions.text import quoted
-from bateia.session import session_settings
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -22,7 +21,7 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def create_table(
-    spark: SparkSession, name: str, location: str, schema: StructType | None = None, partition_by: tuple[str, ...] = ()
+    spark: SparkSession, name: str, location: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
 ) -> None:
     """An external Parquet table. Without `schema`, it takes the columns and partitions that its files have."""
     if database := name.rpartition(".")[0]:
@@ -58,24 +57,23 @@ def refresh(spark: SparkSession, name: str, *, partitioned: bool) -> None:
 
 
 def list_partitions(spark: SparkSession, name: str, partition_by: Mapping[str, str]) -> DataFrame:
-    """The registered partitions, as typed values."""
+    """The registered partitions: their typed values, and in `_folder` their path below the table."""
     parts = F.str_to_map("partition", F.lit("/"), F.lit("="))
     values = []
     for key, kind in partition_by.items():
         text = F.url_decode(F.replace(parts[key], F.lit("+"), F.lit("%2B")))
         values.append(F.nullif(text, F.lit(_NULL_PARTITION)).cast(kind).alias(key))
-    return spark.sql(f"SHOW PARTITIONS {sql_name(name)}").select(values)
-
-
-def empty_partition(spark: SparkSession, name: str, partition: Mapping[str, object]) -> None:
-    """Overwrite one partition with no rows and drop it. Dropping alone would leave its rows to path readers."""
-    table = sql_name(name)
-    values = {quoted(key): "NULL" if value is None else _sql_text(value) for key, value in partition.items()}
-    spec = ", ".join(f"{key} = {value}" for key, value in values.items())
-    nulls = ", ".join("NULL" for column in spark.table(table).columns if column not in partition)
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nulls} WHERE false")
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    return spark.sql(f"SHOW PARTITIONS {sql_name(name)}").select(*values, F.col("partition").alias("_folder"))
+
+
+def drop_partitions(spark: SparkSession, name: str, keys: Sequence[str], partitions: Sequence[Row]) -> None:
+    """Take partitions out of the catalog. For an external table this touches no file."""
+
+    def spec(partition: Row) -> str:
+        values = ("NULL" if partition[key] is None else _sql_text(partition[key]) for key in keys)
+        return f"PARTITION ({', '.join(f'{quoted(key)} = {value}' for key, value in zip(keys, values, strict=True))})"
+
+    spark.sql(f"ALTER TABLE {sql_name(name)} DROP IF EXISTS {', '.join(map(spec, partitions))}")
 
 
 def _details(spark: SparkSession, name: str) -> dict[str, str]:

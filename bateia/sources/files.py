@@ -53,6 +53,12 @@ class Folder:
         """Create an empty marker file. Having no content, it cannot be left half written."""
         self._file_system.create(self._inside(name), True).close()
 
+    def move_to(self, target: "Folder") -> None:
+        """Move this folder, if it exists, to a path that does not."""
+        if self._file_system.exists(self._hadoop_path):
+            self._file_system.mkdirs(target._hadoop_path.getParent())
+            self._move(self._hadoop_path, target._hadoop_path)
+
     def move_contents_into(self, target: "Folder") -> None:
         """Move the data below this folder to the same places below `target`, replacing nothing.
 

@@ -23,7 +23,7 @@ _CSV_OVERFLOWS = " OR ".join(f"({_CSV_TEXTS[name]} IS NOT NULL AND {_CSV_VALUES[
 
 PARSED_CSV = f"""(
     SELECT id_linha, arquivo, recebido_em,
-        CASE WHEN linha = '' OR starts_with(linha, 'ID_venda,') OR starts_with(linha, '"ID_venda",') THEN 'skipped'
+        CASE WHEN linha = '' OR starts_with(linha, 'ID_venda,') THEN 'skipped'
             WHEN NOT regexp_matches(linha, '{_CSV_LINE}') OR {_CSV_OVERFLOWS} THEN 'rejected'
             ELSE 'accepted' END AS status,
         {", ".join(f"{value} AS {name}" for name, value in _CSV_VALUES.items())}

@@ -4,6 +4,7 @@ A table is plain Hive-style folders, which any SQL engine can read. It expects o
 """
 
 import logging
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from bateia.functions.text import quoted
 from bateia.operators.schema import SchemaDriftError, find_drift
+from bateia.operators.skew import join_null_safe
 from bateia.schemas import column_name
 from bateia.session import session_settings
 from bateia.sources import catalog
@@ -65,7 +67,7 @@ class Table:
     def partitions(self) -> DataFrame:
         """The partition values that the catalog lists. No data file is read."""
         self.exists()
-        return catalog.list_partitions(self.spark, self.name, self.partition_by)
+        return catalog.list_partitions(self.spark, self.name, self.partition_by).drop("_folder")
 
     def files(self) -> DataFrame:
         """The partition values, `path` and `length` of each data file, listed by the executors."""
@@ -90,16 +92,18 @@ class Table:
         return reduce(or_, tests, F.lit(False))
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` in new files. Repeating the call adds them again; `append_once` does not."""
-        self._prepare(rows.schema)
-        self._save(rows, self.location, "append")
-        self._refresh()
+        """Add `rows` in new files. Repeating the call adds them again; `append_once` does not.
+
+        They are staged first, since Spark's own append would also commit what a killed job left in the folder.
+        """
+        self.append_once(f"append-{uuid.uuid4().hex}", rows)
 
     def overwrite(self, rows: DataFrame, where: Column | None = None) -> None:
         """Make the table hold exactly `rows`, or do so only for the partitions that `where` selects.
 
-        Other partitions are not touched, and selected ones that get no rows are emptied. The old rows of a
-        partitioned table stay readable until the new ones are complete. After a stop, call it again.
+        Other partitions are not touched. A selected one that gets no rows leaves the table, and its files are
+        kept in the hidden folder `.retired`. The old rows of a partitioned table stay readable until the new ones
+        are complete. After a stop, call it again.
         """
         if not self.partition_by:
             self._require_nothing_else_is_lost(where)
@@ -107,8 +111,8 @@ class Table:
         rows = rows if where is None else rows.where(where)
         stale = self._partitions_without(rows, where) if existed and self.partition_by else []
         self._save(rows, self.location, "overwrite")
-        for partition in stale:
-            catalog.empty_partition(self.spark, self.name, partition.asDict())
+        if stale:
+            self._retire(stale)
         self._refresh()
 
     def has_applied(self, change_id: str) -> bool:
@@ -205,8 +209,20 @@ class Table:
         catalog.refresh(self.spark, self.name, partitioned=bool(self.partition_by))
 
     def _partitions_without(self, rows: DataFrame, where: Column | None) -> list[Row]:
-        stored = self.partitions() if where is None else self.partitions().where(where)
-        return [] if stored.isEmpty() else stored.subtract(rows.select(*self.partition_by)).collect()
+        keys = list(self.partition_by)
+        stored = catalog.list_partitions(self.spark, self.name, self.partition_by)
+        stored = stored if where is None else stored.where(where)
+        if stored.isEmpty():
+            return []
+        return join_null_safe(stored, rows.select(*keys).distinct(), keys, "left_anti").collect()
+
+    def _retire(self, partitions: Sequence[Row]) -> None:
+        """Take partitions out of the table. Left in place, their folders would be registered again."""
+        retired = self._folder.child(f".retired/{uuid.uuid4().hex}")
+        log.info("%d partitions leave %s; their files are kept in %s", len(partitions), self.name, retired.path)
+        for partition in partitions:
+            self._folder.child(partition["_folder"]).move_to(retired.child(partition["_folder"]))
+        catalog.drop_partitions(self.spark, self.name, list(self.partition_by), partitions)
 
     def _require_nothing_else_is_lost(self, where: Column | None) -> None:
         """Spark overwrites an unpartitioned table by clearing its folder, so that must hold only the table."""

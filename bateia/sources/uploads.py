@@ -22,7 +22,7 @@ LineParser = Callable[[DataFrame], DataFrame]
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of all UTF-8 text files below `path`. A file's arrival is its modification time."""
+    """The numbered lines of all UTF-8 text files below `path`."""
     return number_lines(_with_origin(spark.read.option("recursiveFileLookup", True).text(path)))
 
 
@@ -37,6 +37,11 @@ def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStre
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
+def file_arrival() -> Column:
+    """When the file that a row is read from arrived: its modification time, in UTC."""
+    return utc_wall_clock(F.col("_metadata.file_modification_time"))
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of each file from 1 in `id_linha`, unless they came with numbers.
 
@@ -83,6 +88,6 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("arquivo"),
         F.col("_metadata.file_block_start").alias("_block"),
-        utc_wall_clock(F.col("_metadata.file_modification_time")).alias(RECEIVED_AT),
+        file_arrival().alias(RECEIVED_AT),
         F.col("value").alias("linha"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bateia.functions.money import line_revenue, sum_money
 from bateia.jobs.ingest import with_arrival_month
-from bateia.jobs.merges import merge_into_gold, merge_once
+from bateia.jobs.merges import add_to_layers, merge_once
 from bateia.plans.customers import identified, of_latest_line
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import to_silver
@@ -28,13 +28,11 @@ def stream_to_gold(
 ) -> StreamingQuery:
     """Add each batch to Silver, then add its KPIs to the Gold dates it touches.
 
-    A batch costs the same however much history there is, as Gold is not recomputed from Silver.
+    No earlier sale is read again, as Gold is added to rather than recomputed from Silver.
     """
 
     def write(batch: DataFrame, batch_id: str) -> None:
-        sales = to_silver(batch, lookups)
-        silver.append_once(batch_id, sales)
-        merge_into_gold(gold, batch_id, sales)
+        add_to_layers(batch_id, to_silver(batch, lookups), silver, gold)
 
     return start(bronze, write, schedule)
 

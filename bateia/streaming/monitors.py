@@ -111,7 +111,8 @@ def stream_hourly_totals(
 
     Lines that are `undated`, from the `future` or `late` by their own arrival time go to `set_aside` through a
     second stream. They never reach the watermark, so a sale dated 2099 cannot close all open hours. Files must
-    come in order of arrival; then the watermark only frees the state of closed hours and drops nothing.
+    come in order of arrival; then the watermark only frees the state of closed hours and drops nothing. If they
+    do not and it does, `wait_for` raises.
     """
     sales = to_silver(bronze, lookups, keep=[RECEIVED_AT]).withColumn(
         "sold_at", sale_instant(F.col("data"), F.col("horario"))

@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from bateia.schemas import BRONZE_SCHEMA
-from bateia.sources.uploads import arriving_files
+from bateia.schemas import BRONZE_SCHEMA, RECEIVED_AT, SOURCE_SCHEMA
+from bateia.sources.uploads import arriving_files, file_arrival
 
 # Takes a batch and an id that is the same whenever that batch is replayed.
 BatchWriter = Callable[[DataFrame, str], None]
@@ -16,6 +17,10 @@ BatchWriter = Callable[[DataFrame, str], None]
 _POLL_SECONDS = 5
 
 
+class OutOfOrderError(RuntimeError):
+    """Files reached a stream so far out of order that its watermark dropped rows which should have counted."""
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and when it runs.
@@ -32,11 +37,16 @@ class Schedule:
         return Schedule(f"{self.checkpoint.rstrip('/')}/{name}", self.interval)
 
 
-def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType = BRONZE_SCHEMA, files_per_batch: int | None = 1000
-) -> DataFrame:
-    """The Parquet files that arrive below `path`, oldest first. `files_per_batch` bounds the work of a batch."""
-    return arriving_files(spark, files_per_batch).schema(schema).parquet(path)
+def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = 1000) -> DataFrame:
+    """The Bronze Parquet files that arrive below `path`, oldest first. `files_per_batch` bounds a batch's work.
+
+    Files may spell their columns as the source does. A row without an arrival time gets that of its file.
+    """
+    # Spark matches column names whatever their case, but not whatever their accents.
+    schema = StructType([*BRONZE_SCHEMA, SOURCE_SCHEMA["Mês"]])
+    rows = arriving_files(spark, files_per_batch).schema(schema).parquet(path)
+    filled = {"mes": F.coalesce("mes", "Mês"), RECEIVED_AT: F.coalesce(RECEIVED_AT, file_arrival())}
+    return rows.withColumns(filled).drop("Mês")
 
 
 def start(stream: DataFrame, write: BatchWriter, schedule: Schedule, output_mode: str = "append") -> StreamingQuery:
@@ -58,11 +68,20 @@ def start(stream: DataFrame, write: BatchWriter, schedule: Schedule, output_mode
 
 
 def wait_for(streams: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait until a job's streams have ended. If one fails, stop the others and raise its error."""
+    """Wait until a job's streams have ended. If one fails or loses rows, stop the others and raise."""
     running = list(streams) if isinstance(streams, Sequence) else [streams]
     try:
         while running:
-            running = [stream for stream in running if not stream.awaitTermination(_POLL_SECONDS)]
+            ended = [stream for stream in running if stream.awaitTermination(_POLL_SECONDS)]
+            for stream in running:
+                _require_no_dropped_rows(stream)
+            running = [stream for stream in running if stream not in ended]
     finally:
         for stream in running:
             stream.stop()
+
+
+def _require_no_dropped_rows(stream: StreamingQuery) -> None:
+    for progress in stream.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise OutOfOrderError(f"Batch {progress.batchId} held rows of closed hours; its table must be rebuilt")

@@ -90,7 +90,7 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SOURCE_TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str, *, ordered: bool = False) -> None:

@@ -46,7 +46,7 @@ def test_every_combination_of_date_parts(any_session, strict):
     combinations = list(product(PART_VALUES, repeat=3))
     day = assemble_date(F.col("ano"), F.col("mes"), F.col("dia"), strict=strict)
     dated = frame(any_session, PARTS, combinations).repartition(2).withColumn("data", day)
-    assert {row[:3]: row[3] for row in rows_of(dated)} == {parts: expected_date(parts, strict) for parts in combinations}
+    assert set(rows_of(dated)) == {(*parts, expected_date(parts, strict)) for parts in combinations}
 
 
 @pytest.mark.parametrize(
@@ -97,7 +97,8 @@ def test_silver_keeps_every_row_and_cleans_what_it_can(any_session):
         sale(id_venda=4, categoria_produto="Outros", quantidade=2**31, idade_cliente=-(2**31), avaliacao=2**40),
     )
     assert silver.dtypes == [(field.name, field.dataType.simpleString()) for field in SILVER_SCHEMA]
-    assert rows_of(silver, "id_venda", "categoria_produto", "uf_cliente", "quantidade", "idade_cliente", "avaliacao") == [
+    columns = ["id_venda", "categoria_produto", "uf_cliente", "quantidade", "idade_cliente", "avaliacao"]
+    assert rows_of(silver, *columns) == [
         (1, "Eletrônicos", "SP", 1, 30, 5),
         (2, "", None, 1, 30, 5),
         (3, None, None, 1, 30, 5),
@@ -112,9 +113,11 @@ def test_the_source_spelling_of_column_names_is_accepted(spark):
 
 
 def test_drift_is_reported_and_fails_only_on_request(spark, caplog):
-    drifted = bronze_of(spark, sale()).drop("avaliacao").withColumns({"cupom": F.lit("DEZ"), "quantidade": F.lit(" 02")})
+    changed = {"cupom": F.lit("DEZ"), "quantidade": F.lit(" 02")}
+    drifted = bronze_of(spark, sale()).drop("avaliacao").withColumns(changed)
     drift = source_drift(drifted)
-    assert (drift.added, drift.missing, drift.retyped) == (("cupom",), ("avaliacao",), {"quantidade": ("bigint", "string")})
+    assert (drift.added, drift.missing) == (("cupom",), ("avaliacao",))
+    assert drift.retyped == {"quantidade": ("bigint", "string")}
     with caplog.at_level(logging.WARNING):
         assert rows_of(to_silver(drifted, Lookups()), "quantidade", "avaliacao") == [(2, None)]
     assert "added: cupom; missing: avaliacao; retyped: quantidade (bigint to string)" in caplog.text
@@ -127,7 +130,12 @@ def test_values_that_do_not_fit_become_null_rather_than_a_guess(any_session):
     rows = frame(
         any_session,
         "whole string, price string, part double, nested array<int>",
-        [(" +007 ", "-.5", 2.0, [1]), ("1.5", "1e3", 1.5, None), ("2147483648", "NaN", 3e10, None), ("1\n", "5d", None, [])],
+        [
+            (" +007 ", "-.5", 2.0, [1]),
+            ("1.5", "1e3", 1.5, None),
+            ("2147483648", "NaN", 3e10, None),
+            ("1\n", "5d", None, []),
+        ],
     )
     assert rows_of(enforce_schema(rows, declared)) == [(7, -0.5, 2, None), *[(None,) * 4] * 3]
 

@@ -118,6 +118,24 @@ def test_the_daily_run_takes_yesterday_as_received_by_two_o_clock(spark, lake, s
     assert [data_files(table)["data=2024-01-15"] for table in (lake.silver, lake.gold)] == monday
 
 
+def test_the_run_by_arrival_takes_late_sales_once(lake, source):
+    arrivals = [datetime(2024, 1, *moment) for moment in ((15, 2), (16, 1, 59), (16, 2), (17, 2))]
+    name = source(*(sale(MON, quantidade=10**place, recebido_em=moment) for place, moment in enumerate(arrivals)))
+    for run_date in (WED, TUE, WED, date(2024, 1, 30)):
+        layers.load_arrivals(name, lake.silver, lake.gold, LOOKUPS, run_date)
+    assert units_by_date(lake.gold) == {MON: 111} and lake.silver.read().count() == 3
+
+
+def test_a_repair_rewrites_only_the_dates_that_differ(spark, lake):
+    lake.gold.overwrite(daily_kpis(silver_of(spark, sale(MON), sale(TUE), sale(WED))))
+    lake.silver.overwrite(silver_of(spark, sale(MON), sale(TUE, preco_unitario=100.01), sale(ano=1)))
+    monday = data_files(lake.gold)["data=2024-01-15"]
+    assert set(layers.repair_gold(lake.silver, lake.gold)) == {TUE, WED, None}
+    assert rows_of(lake.gold.read(GOLD_COLUMNS)) == rows_of(daily_kpis(lake.silver.read()))
+    assert data_files(lake.gold)["data=2024-01-15"] == monday
+    assert layers.repair_gold(lake.silver, lake.gold) == []
+
+
 def test_a_reload_picks_up_late_rows_and_drops_dates_that_bronze_lacks(spark, lake, source, monkeypatch):
     layers.store_layers(silver_of(spark, sale(MON), sale(TUE), sale(WED), sale(ano=1)), lake.silver, lake.gold)
     name = source(sale(MON, quantidade=7), sale(TUE), sale(TUE, quantidade=4), sale(ano=1, quantidade=9))

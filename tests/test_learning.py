@@ -117,7 +117,8 @@ def test_repeat_buyers_are_ranked_well_from_the_past_alone(spark, data, lake):
     scores = rows_of(lake.repeat_scores.read())
     bought = rows_of(data.silver.dropna(subset=["id_cliente", "data"]), "id_cliente", "data")
     returned = {customer for customer, day in bought if date(2024, 1, 1) <= day <= date(2024, 2, 29)}
-    assert {row[:2] for row in scores} == {(customer, customer in returned) for customer, day in bought if day.year == 2023}
+    known = {customer for customer, day in bought if day.year == 2023}
+    assert [row[:2] for row in scores] == [(customer, customer in returned) for customer in sorted(known)]
 
     again, gone = (np.array([row[2] for row in scores if row[1] == outcome]) for outcome in (True, False))
     area = ((again[:, None] > gone) + 0.5 * (again[:, None] == gone)).mean()

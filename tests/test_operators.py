@@ -89,13 +89,15 @@ def smallest_reachable(edges):
     return {node: root for node, root in smallest.items() if node != root}
 
 
-def test_components_of_long_chains_stars_and_tangles(spark):
+@pytest.mark.parametrize("min_hot_edges", [100, 10_000], ids=["hot node", "no hot node"])
+def test_components_of_long_chains_stars_and_tangles(spark, min_hot_edges):
     chance = random.Random(3)
     shuffled = chance.sample(range(1000, 1150), 150)
     edges = [(node, node + 1) for node in range(-40, 40)] + list(zip(shuffled, shuffled[1:]))
     edges += [(2999, leaf) for leaf in range(2000, 2100)] + [(5000, 5000), (0, 1), (1, 0)]
     edges += [(chance.randrange(3000, 3200), chance.randrange(3000, 3200)) for _ in range(120)]
-    assert dict(rows_of(connected_components(frame(spark, "a bigint, b bigint", edges)))) == smallest_reachable(edges)
+    components = connected_components(frame(spark, "a bigint, b bigint", edges), min_hot_edges=min_hot_edges)
+    assert dict(rows_of(components)) == smallest_reachable(edges)
 
 
 def test_nothing_to_link(spark):
@@ -123,7 +125,7 @@ def test_a_basket_with_a_huge_catalogue_is_not_expanded(spark):
 
 def test_distinct_subtotals_equal_sparks_own_cube(as_if_large):
     chance = random.Random(5)
-    rows = [(*(chance.choice(["x", "y", None]) for _ in range(3)), chance.choice([None, *range(25)])) for _ in range(400)]
+    rows = [(*chance.choices(["x", "y", None], k=3), chance.choice([None, *range(25)])) for _ in range(400)]
     table = frame(as_if_large, "a string, b string, c string, id int", rows)
     ours = distinct_subtotals(table, every_subset("abc"), "id", "ids", {"lines": F.count("*")})
     sparks = table.cube(*"abc").agg(F.grouping_id().alias("rolled_up"), F.count("*"), F.count_distinct("id"))

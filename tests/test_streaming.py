@@ -14,14 +14,14 @@ from bateia.dataset import SalesData
 from bateia.jobs.compaction import compact
 from bateia.plans.lookups import Lookups
 from bateia.plans.sql import GOLD_DAILY_KPIS, SILVER_SALES
-from bateia.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_COLUMNS
+from bateia.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_COLUMNS, SOURCE_SCHEMA
 from bateia.session import session_settings
 from bateia.sources.journal import Journal
 from bateia.sources.json_lines import parse_json
 from bateia.sources.tables import Table
 from bateia.sources.uploads import stream_uploads
 from bateia.streaming import layers, monitors
-from bateia.streaming.runner import Schedule, read_arrivals, wait_for
+from bateia.streaming.runner import OutOfOrderError, Schedule, read_arrivals, start, wait_for
 from tests.support import arrow_table, assert_matches_sql, data_files, rows_of, sale, stop_at
 
 MON, TUE = date(2024, 1, 15), date(2024, 1, 16)
@@ -90,6 +90,19 @@ def test_a_stop_between_silver_and_gold_doubles_nothing(lake, landing, monkeypat
     assert (data_files(lake.silver), data_files(lake.gold)) == files
 
 
+def test_files_in_the_source_spelling_keep_their_month(lake, landing):
+    path = landing.folder / "source.parquet"
+    as_uploaded = arrow_table([sale(MON)], BRONZE_SCHEMA).drop_columns("recebido_em")
+    pq.write_table(as_uploaded.rename_columns(SOURCE_SCHEMA.names), path)
+    os.utime(path, (86_400, 86_400))
+
+    def copy(rows, schedule):
+        return start(rows, lambda batch, batch_id: lake.table("copy").append_once(batch_id, batch), schedule)
+
+    landing.run(copy)
+    assert rows_of(lake.table("copy").read()) == [tuple(sale(MON, recebido_em=datetime(1970, 1, 2)).values())]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, lake, landing):
     stream = read_arrivals(spark, str(landing.folder))
     schedule = Schedule(landing.schedule.checkpoint, "100 milliseconds")
@@ -175,3 +188,10 @@ def test_hourly_totals_wait_exactly_48_hours(lake, landing):
     landing.run(*job)
     assert rows_of(lake.hourly_revenue.read().drop("month")) == [(sold, "Site", 2, 200.0), (deadline, "Site", 1, 100.0)]
     assert rows_of(lake.uncounted_lines.read(), "reason") == [("future",), ("late",), ("undated",)]
+
+
+def test_files_too_far_out_of_order_are_not_lost_in_silence(lake, landing):
+    for day in (date(2024, 2, 1), date(2024, 2, 2), MON):
+        landing.drop(sale(day, recebido_em=datetime(day.year, day.month, day.day, 11)))
+    with pytest.raises(OutOfOrderError):
+        landing.run(monitors.stream_hourly_totals, lake.hourly_revenue, lake.uncounted_lines, LOOKUPS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bateia.operators.schema import SchemaDriftError
 from bateia.session import session_settings
-from bateia.sources.catalog import register_source
+from bateia.sources import catalog
 from bateia.sources.files import Folder
 from bateia.sources.journal import Journal
 from bateia.sources.lakehouse import BY_DATE
@@ -57,9 +57,20 @@ def test_overwriting_some_dates_leaves_the_others_untouched(spark, table, number
     assert rows_of(table.read()) == rows_of(spark.read.parquet(table.location)) == expected
     assert rows_of(table.partitions()) == [(ONE,), (TWO,), (None,)]
     assert all(data_files(table)[folder] == before[folder] for folder in ("data=2024-01-01", NULL_FOLDER))
+    kept = Path(table.location).glob(".retired/*/data=2024-01-03/part-*")
+    assert {path.name for path in kept} == before["data=2024-01-03"]
 
 
-def test_overwriting_everything_also_empties_the_null_date(table, numbers):
+def test_a_stop_while_a_date_leaves_is_completed_by_the_next_run(table, numbers, monkeypatch):
+    table.overwrite(numbers((1, ONE), (2, TWO)))
+    stop_at(monkeypatch, catalog, "drop_partitions")
+    with pytest.raises(Stopped):
+        table.overwrite(numbers((1, ONE)))
+    table.overwrite(numbers((1, ONE)))
+    assert rows_of(table.partitions()) == [(ONE,)] and rows_of(table.read()) == [(1, ONE)]
+
+
+def test_overwriting_everything_also_retires_the_null_date(table, numbers):
     table.overwrite(numbers((1, ONE), (4, None)))
     table.overwrite(numbers((2, TWO)))
     assert rows_of(table.read()) == rows_of(forget(table).read()) == [(2, TWO)]
@@ -120,12 +131,12 @@ def test_a_folder_with_other_files_is_not_overwritten(lake, numbers):
 def test_a_partitioned_source_is_registered_with_its_partitions(spark, lake, numbers):
     for row in ((1, ONE), (2, TWO)):
         numbers(row).write.mode("append").partitionBy("data").parquet(lake.path("raw"))
-        name = register_source(spark, f"{lake.database}.raw", lake.path("raw"))
+        name = catalog.register_source(spark, f"{lake.database}.raw", lake.path("raw"))
     assert rows_of(spark.table(name)) == [(1, ONE), (2, TWO)]
 
 
 def test_a_hot_date_is_written_by_several_tasks(spark, table):
-    rows = spark.range(60_000, numPartitions=8).select("id", F.sha1(F.col("id").cast("string")), F.lit(ONE).alias("data"))
+    rows = spark.range(60_000, numPartitions=8).select("id", F.sha1(F.col("id").cast("string")), F.lit(ONE))
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         table.overwrite(rows.toDF("id", "text", "data"))
     assert len(data_files(table)["data=2024-01-01"]) >= 4
@@ -143,7 +154,21 @@ def test_a_retried_task_writes_its_rows_once(spark, lake):
     assert table.read().agg(F.count("*"), F.count_distinct("number")).first() == (60_000, 60_000)
 
 
-STOPS = [(Journal, "mark_ready"), (Table, "_publish"), (Table, "_refresh"), (Journal, "mark_applied"), (Folder, "remove")]
+def test_an_append_does_not_commit_what_a_killed_job_left_behind(table, numbers):
+    # Where Hadoop's committer keeps the output of a finished task until its job commits.
+    leftover = f"{table.location}/_temporary/0/task_202401010000_0001_m_000000"
+    numbers((99, ONE)).write.partitionBy("data").parquet(leftover)
+    table.append(numbers((1, ONE)))
+    assert rows_of(table.read()) == [(1, ONE)]
+
+
+STOPS = [
+    (Journal, "mark_ready"),
+    (Table, "_publish"),
+    (Table, "_refresh"),
+    (Journal, "mark_applied"),
+    (Folder, "remove"),
+]
 
 
 @pytest.mark.parametrize(("owner", "step"), STOPS, ids=[step for _, step in STOPS])

@@ -28,14 +28,15 @@ def json_line(**changes) -> str:
 
 
 def verdicts(spark, parse, texts) -> dict:
-    return {text: reason or status for text, status, reason in rows_of(parse(lines_of(spark, texts)), "linha", "status", "reason")}
+    parsed = rows_of(parse(lines_of(spark, texts)), "linha", "status", "reason")
+    return {text: reason or status for text, status, reason in parsed}
 
 
 def test_csv_verdicts(spark):
     expected = {
         "": "skipped",
         HEADER: "skipped",
-        ",".join(f'"{name}"' for name in SOURCE_SCHEMA.names): "skipped",
+        ",".join(f'"{name}"' for name in SOURCE_SCHEMA.names): "bad_number:id_venda",
         csv_line(): "accepted",
         csv_line(id_venda=-(2**63), preco_unitario='"5."'): "accepted",
         " ": "wrong_field_count",
@@ -74,8 +75,8 @@ def test_csv_text_is_unchanged_but_for_quoting(spark):
 
 
 def test_json_verdicts(spark):
-    not_objects = ["null", "[]", "[{}]", '"x"', " ", "{", "{} x", "{}{}", "{},{}", "{}]", '{},{"_seal":0}]', "{'Ano':1}"]
-    not_objects += ['{"Ano":01}', '{"Ano":1,}', '{"Preco_unitario":NaN}']
+    not_objects = ["null", "[]", "[{}]", '"x"', " ", "{", "{} x", "{}{}", "{},{}", "{}]", '{},{"_seal":0}]']
+    not_objects += ["{'Ano':1}", '{"Ano":01}', '{"Ano":1,}', '{"Preco_unitario":NaN}']
     expected = {
         "": "skipped",
         **dict.fromkeys(["{}", " {} ", '{"Ano":null}', '{"ano":"x","Entrega":{"Ano":[]},"_seal":1}'], "accepted"),
@@ -89,7 +90,10 @@ def test_json_verdicts(spark):
 
 
 def test_json_values(spark):
-    texts = ['{"M\\u00eas":2,"Produto":"","Preco_unitario":7}', '{"Produto":"Fog\\u00e3o \\"4\\"","Preco_unitario":1e2}']
+    texts = [
+        '{"M\\u00eas":2,"Produto":"","Preco_unitario":7}',
+        '{"Produto":"Fog\\u00e3o \\"4\\"","Preco_unitario":1e2}',
+    ]
     assert rows_of(parse_json(lines_of(spark, texts)), "mes", "produto", "preco_unitario") == [
         (2, "", 7.0),
         (None, 'Fogão "4"', 100.0),
