@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bateia.functions.text import quoted
+from bateia.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -16,8 +17,7 @@ def sql_name(name: str) -> str:
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    place = f"LOCATION {_sql_text(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {place}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {_location(spark, location) if location else ''}")
 
 
 def create_table(
@@ -28,16 +28,17 @@ def create_table(
         create_database(spark, database)
     columns = f"({schema.toDDL()})" if schema is not None else ""
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {sql_name(name)} {columns} USING parquet {partitioning} "
-        f"LOCATION {_sql_text(location)}"
-    )
+    place = _location(spark, location)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name(name)} {columns} USING parquet {partitioning} {place}")
 
 
 def register_source(spark: SparkSession, name: str, path: str) -> str:
     """Give existing Parquet files a catalog name, or bring that entry up to date. Returns the name."""
     create_table(spark, name, path)
-    refresh(spark, name, partitioned="# Partition Information" in _details(spark, name))
+    details = _details(spark, name)
+    if not Folder(spark, path).is_at(details.get("Location", "nowhere")):
+        raise ValueError(f"The catalog has {name} at {details.get('Location')}, not at {path}")
+    refresh(spark, name, partitioned="# Partition Information" in details)
     return name
 
 
@@ -80,5 +81,10 @@ def _details(spark: SparkSession, name: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(name)}").collect()}
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would take a relative path to start in the warehouse, not in the working directory."""
+    return f"LOCATION {_sql_text(Folder(spark, path).absolute)}"
+
+
 def _sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -41,10 +41,14 @@ class Folder:
             for name in self.visible_names()
         )
 
+    @property
+    def absolute(self) -> str:
+        """The path with its file system and from the root, which means the same to every reader."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def is_at(self, location: str) -> bool:
-        """Whether `location`, a path or a URI, names this folder."""
-        own = self._file_system.makeQualified(self._hadoop_path).toString()
-        return own in (self._path_class(spelling).toString() for spelling in (location, unquote(location)))
+        """Whether `location`, an absolute path or URI, names this folder."""
+        return self.absolute in (self._path_class(spelling).toString() for spelling in (location, unquote(location)))
 
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._inside(name))

@@ -29,6 +29,9 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# State with one entry per hour stays small at any volume, and each partition of it costs a file per batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 # Each count of the quality monitor, and the Silver column whose nulls it counts.
 _WATCHED = {
     "null_dates": "data",
@@ -96,7 +99,8 @@ def stream_quality_monitor(
         if alerts:
             log.warning("Cleaning lost too many values in %d hours, the last starting at %s", alerts, latest)
 
-    return start(hours, write, schedule, "update")
+    with session_settings(bronze.sparkSession, _SMALL_STATE):
+        return start(hours, write, schedule, "update")
 
 
 def stream_hourly_totals(
@@ -135,10 +139,9 @@ def stream_hourly_totals(
     def write_uncounted(batch: DataFrame, batch_id: str) -> None:
         set_aside.append_once(batch_id, with_arrival_month(batch))
 
-    return [
-        start(hours, write_hours, schedule.part("totals"), "update"),
-        start(uncounted, write_uncounted, schedule.part("set_aside")),
-    ]
+    with session_settings(bronze.sparkSession, _SMALL_STATE):
+        counting = start(hours, write_hours, schedule.part("totals"), "update")
+    return [counting, start(uncounted, write_uncounted, schedule.part("set_aside"))]
 
 
 def _per_channel(rows: DataFrame) -> DataFrame:

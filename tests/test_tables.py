@@ -1,5 +1,6 @@
 """Writing tables: what each kind of write keeps, and what a restart makes of a write that stopped halfway."""
 
+import os
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -97,6 +98,13 @@ def test_awkward_partition_values_and_locations(spark, lake):
     assert rows_of(forget(table).read()) == [(1, "a/b=c", 2024)]
 
 
+def test_a_relative_location_starts_in_the_working_directory(lake, numbers):
+    table = replace(lake, root=os.path.relpath(lake.root)).table("numbers", BY_DATE)
+    table.overwrite(numbers((1, ONE)))
+    table.append(numbers((2, TWO)))
+    assert rows_of(table.read()) == rows_of(lake.table("numbers", BY_DATE).read()) == [(1, ONE), (2, TWO)]
+
+
 def test_new_columns_are_added_and_old_rows_read_null(spark, table, numbers):
     table.append(numbers((1, ONE)))
     table.append(numbers((2, ONE)).withColumn("cupom", F.lit("DEZ")))
@@ -133,6 +141,8 @@ def test_a_partitioned_source_is_registered_with_its_partitions(spark, lake, num
         numbers(row).write.mode("append").partitionBy("data").parquet(lake.path("raw"))
         name = catalog.register_source(spark, f"{lake.database}.raw", lake.path("raw"))
     assert rows_of(spark.table(name)) == [(1, ONE), (2, TWO)]
+    with pytest.raises(ValueError, match="The catalog has"):
+        catalog.register_source(spark, name, lake.path("other"))
 
 
 def test_a_hot_date_is_written_by_several_tasks(spark, table):
