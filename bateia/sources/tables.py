@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 _WRITE_SETTINGS = {
-    # It is adaptive execution that splits a hot partition, and a stream with state turns it off.
+    # It is adaptive execution that splits a hot partition over tasks.
     "spark.sql.adaptive.enabled": "true",
     # A small write to many partitions spends its time opening files, so it should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",

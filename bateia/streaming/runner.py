@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bateia.schemas import BRONZE_SCHEMA, RECEIVED_AT, SOURCE_SCHEMA
+from bateia.session import session_settings
 from bateia.sources.uploads import arriving_files, file_arrival
 
 # Takes a batch and an id that is the same whenever that batch is replayed.
@@ -60,7 +61,9 @@ def start(stream: DataFrame, write: BatchWriter, schedule: Schedule, output_mode
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("Spark did not name the stream that this batch belongs to")
-        write(batch, f"{stream_id}-{number}")
+        # A stream with state turns adaptive execution off, which the work that follows its state has no need for.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write(batch, f"{stream_id}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)
     trigger = {"availableNow": True} if schedule.interval is None else {"processingTime": schedule.interval}
