@@ -10,10 +10,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bateia.operators.periods import Period
 from bateia.operators.schema import standardise_names
 from bateia.plans.gold import daily_kpis
 from bateia.plans.lookups import Lookups
-from bateia.plans.silver import to_silver
+from bateia.plans.silver import bronze_dated_in, to_silver
 from bateia.schemas import LINE_SCHEMA, RECEIVED_AT
 
 # The first and last business day that the ready-made queries report on, unless they are given others.
@@ -71,6 +72,10 @@ class SalesData:
     def silver(self) -> DataFrame:
         return to_silver(self.bronze, self.lookups)
 
+    def silver_in(self, period: Period) -> DataFrame:
+        """The Silver lines dated in `period`, read through a filter by which Parquet can skip the rest of Bronze."""
+        return to_silver(bronze_dated_in(self.bronze, period), self.lookups)
+
     @cached_property
     def silver_with_arrival(self) -> DataFrame:
         return to_silver(self.bronze, self.lookups, keep=[RECEIVED_AT])

@@ -78,14 +78,27 @@ class Period:
         """
         start, end = self.start, self.end or date.max
         if (start.year, start.month) == (end.year, end.month):
-            tests = [(year == start.year) & (month == start.month) & day.between(start.day, end.day)]
+            tests = [(year == start.year) & (month == start.month) & _within(day, start.day, end.day)]
             if start.day > 1:
                 return tests[0]
         elif start.year == end.year:
             tests = [(year == start.year) & month.between(start.month, end.month)]
         else:
-            tests = [year.between(start.year, end.year)]
+            tests = [
+                (year == start.year) & (month >= start.month),
+                year.between(start.year + 1, end.year - 1),
+                (year == end.year) & (month <= end.month),
+            ]
+
         # A date with a missing part falls on the first of a month, and takes its first part as the year.
-        tests.append(year.between(start.year, end.year) & (month.isNull() | day.isNull()))
-        tests.append(year.isNull() & (month.between(start.year, end.year) | day.between(start.year, end.year)))
+        def is_year(part: Column) -> Column:
+            return _within(part, start.year, end.year)
+
+        tests.append(is_year(year) & (month.isNull() | day.isNull()))
+        tests.append(year.isNull() & (is_year(month) | is_year(day)))
         return reduce(or_, tests)
+
+
+def _within(part: Column, low: int, high: int) -> Column:
+    """An equality where one will do. Parquet checks it against a dictionary, which one stray value cannot spoil."""
+    return part == low if low == high else part.between(low, high)

@@ -15,7 +15,7 @@ from bateia.sources.json_lines import parse_json
 
 def check_freshness(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The number of Silver lines dated yesterday."""
-    return checks.freshness(SalesData(spark, folder).silver, today)
+    return checks.freshness(SalesData(spark, folder).silver_in(Period.previous_day(today)), today)
 
 
 def check_null_categories(spark: SparkSession, folder: str) -> DataFrame:

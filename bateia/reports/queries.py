@@ -9,6 +9,7 @@ from bateia.dataset import FIRST_DAY, TODAY, SalesData
 from bateia.jobs.marts import load_customer_sketches
 from bateia.operators.periods import Period
 from bateia.plans.customers import customer_table
+from bateia.plans.gold import daily_kpis
 from bateia.reports import customers, products, sales, sketches
 from bateia.schemas import GOLD_KEYS
 from bateia.sources.lakehouse import Lakehouse
@@ -18,17 +19,18 @@ _REPORT_MONTH = Period(date(2024, 1, 1), date(2024, 1, 31))
 
 def top_products_this_month(spark: SparkSession, folder: str, today: date = TODAY, k: int = 10) -> DataFrame:
     """The products with most revenue in the current month."""
-    return sales.top_products(SalesData(spark, folder).gold, today, k)
+    gold = daily_kpis(SalesData(spark, folder).silver_in(Period.current_month(today)))
+    return sales.top_products(gold, today, k)
 
 
 def daily_revenue_by_region(spark: SparkSession, folder: str, period: Period = _REPORT_MONTH) -> DataFrame:
     """Revenue and unique customers per day and region."""
-    return sales.revenue_by_region(SalesData(spark, folder).silver, period)
+    return sales.revenue_by_region(SalesData(spark, folder).silver_in(period), period)
 
 
 def average_ticket_by_channel(spark: SparkSession, folder: str, today: date = TODAY, days: int = 30) -> DataFrame:
     """Recent revenue per sale for each channel."""
-    return sales.ticket_by_channel(SalesData(spark, folder).silver, today, days)
+    return sales.ticket_by_channel(SalesData(spark, folder).silver_in(Period.trailing_days(today, days)), today, days)
 
 
 def customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,22 +107,22 @@ def approx_frequent_customers(spark: SparkSession, folder: str, share: float = 0
 
 def sales_this_month(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The Silver lines from the first of this month on."""
-    return SalesData(spark, folder).silver.where(Period.current_month(today).contains())
+    return SalesData(spark, folder).silver_in(Period.current_month(today))
 
 
 def sales_in_period(spark: SparkSession, folder: str, period: Period = _REPORT_MONTH) -> DataFrame:
     """The Silver lines of a date range, both ends included."""
-    return SalesData(spark, folder).silver.where(period.contains())
+    return SalesData(spark, folder).silver_in(period)
 
 
 def recent_sales(spark: SparkSession, folder: str, today: date = TODAY, days: int = 30) -> DataFrame:
     """The Silver lines from `days` days ago on."""
-    return SalesData(spark, folder).silver.where(Period.trailing_days(today, days).contains())
+    return SalesData(spark, folder).silver_in(Period.trailing_days(today, days))
 
 
 def yesterdays_sales(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The Silver lines dated yesterday."""
-    return SalesData(spark, folder).silver.where(Period.previous_day(today).contains())
+    return SalesData(spark, folder).silver_in(Period.previous_day(today))
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from bateia.cli import ready_made_queries
 from bateia.dataset import SalesData
 from bateia.operators.periods import Period
 from bateia.plans.gold import daily_kpis
@@ -47,6 +48,14 @@ def test_the_daily_filter_reaches_the_bronze_files(data):
     assert re.search(r"PushedFilters: \[.*EqualTo\(ano,2024\).*EqualTo\(mes,3\)", plan)
 
 
+@pytest.mark.parametrize(
+    "name", ["top_products_this_month", "daily_revenue_by_region", "average_ticket_by_channel", "check_freshness"]
+)
+def test_the_dates_of_a_ready_made_report_reach_the_bronze_files(spark, data, name):
+    plan = plan_of(ready_made_queries()[name](spark, data.folder))
+    assert re.search(r"PushedFilters: \[.*EqualTo\(ano,2024\).*\(mes,\d\)", plan)
+
+
 def test_rankings_are_cut_before_they_are_shuffled(data):
     assert "TakeOrderedAndProject" in plan_of(sales.top_products(data.gold, TODAY))
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(products.top_products_by_state(data.silver)))
