@@ -1,10 +1,14 @@
 """Folders on whatever storage Spark can reach: HDFS, an object store or the local disk."""
 
+from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# On an object store a move is several slow requests, and a write has one move for each of its files.
+_MOVES_AT_ONCE = 16
+
 
 class Folder:
     """A path, handled through the Hadoop file system that the session is configured with."""
@@ -69,8 +73,8 @@ class Folder:
         Calling it again after an interruption moves what is left.
         """
         target.create()
-        for name in self.visible_names():
-            self._move(self._inside(name), target._inside(name))
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda name: self._move(self._inside(name), target._inside(name)), self.visible_names()))
 
     def remove(self) -> None:
         """Delete the folder. Only for scratch folders that the caller has just made under a fresh name."""
