@@ -11,13 +11,14 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bateia.jobs import compaction, ingest, layers, marts, merges, versions
+from bateia.jobs import compaction, ingest, layers, marts, merges, refills, versions
 from bateia.learning import jobs as learning
 from bateia.operators.periods import Period
 from bateia.operators.schema import standardise_names
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import to_silver
 from bateia.quality import checks
+from bateia.quality.bronze import completed_categories
 from bateia.reports import customers, sales
 from bateia.session import create_session, session_settings
 from bateia.sources.catalog import register_source
@@ -145,6 +146,18 @@ def _repair_gold(run: Run):
     layers.repair_gold(run.lake.silver, run.lake.gold)
 
 
+@_command("complete-categories")
+def _complete_categories(run: Run):
+    """Give the category lookup with entries added from the sales. Store it with --output to use as --categories."""
+    return completed_categories(run.bronze, run.lookups.categories)
+
+
+@_command("refill-categories")
+def _refill_categories(run: Run):
+    """Apply --categories to the rows of Silver and Gold that still lack a category."""
+    refills.refill_categories(run.lake.silver, run.lake.gold, run.lookups.categories)
+
+
 @_command("append-silver", *_BATCH)
 def _append_silver(run: Run):
     """Append a Bronze batch to Silver, taking on the columns that its source has added."""

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from bateia.dataset import TODAY, SalesData
 from bateia.functions.dates import month_of
 from bateia.jobs import ingest, layers, marts
+from bateia.jobs.refills import refill_categories
 from bateia.jobs.storage import storage_report
 from bateia.operators.periods import Period
 from bateia.plans.gold import gold_as_of
 from bateia.plans.star import revenue_by_month_category_and_channel
+from bateia.quality.bronze import completed_categories
 from bateia.quality.checks import row_counts
 from bateia.schemas import GOLD_COLUMNS, RECEIVED_AT, SALE_COLUMNS, SILVER_COLUMNS
 from bateia.sources.csv_lines import parse_csv
@@ -80,6 +82,15 @@ def all_sources_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return lakehouse.gold.read(GOLD_COLUMNS)
 
 
+def reapply_category_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold, after the category lookup has been completed from the sales and applied to both stored layers."""
+    data, lakehouse = SalesData(spark, folder), Lakehouse.scratch(spark)
+    layers.store_layers(data.silver, lakehouse.silver, lakehouse.gold)
+    lakehouse.product_categories.overwrite(completed_categories(data.bronze, data.categories))
+    refill_categories(lakehouse.silver, lakehouse.gold, lakehouse.product_categories.read())
+    return lakehouse.gold.read(GOLD_COLUMNS)
+
+
 def gold_customers_load(spark: SparkSession, folder: str) -> DataFrame:
     """The stored Gold customer table."""
     customers = Lakehouse.scratch(spark).customers

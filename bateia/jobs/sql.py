@@ -12,6 +12,7 @@ from bateia.plans.sql import (
     cleaned,
     kpis,
 )
+from bateia.quality.sql import CATEGORY_GAPS
 from bateia.sources.sql import PARSED_CSV, PARSED_JSON
 
 GOLD_WITH_UNNARROWED_QUANTITIES = f"""{LAYERS}
@@ -51,6 +52,16 @@ WITH sources AS (
     UNION ALL SELECT {SALE} FROM ({BRONZE_FROM_JSON}))
 SELECT {GOLD} FROM {kpis(cleaned("sources"))}"""
 
+GOLD_WITH_COMPLETED_CATEGORIES = f"""{LAYERS},
+added AS (
+    SELECT produto, usual_category FROM ({CATEGORY_GAPS})
+    WHERE status = 'missing' AND trim(produto, ' ') <> '' AND 2 * usual_rows > line_count - null_rows
+        AND usual_category IN (SELECT categoria FROM produtos_categorias)),
+refilled AS (
+    SELECT silver.* REPLACE (coalesce(categoria_produto, usual_category) AS categoria_produto)
+    FROM silver LEFT JOIN added USING (produto))
+SELECT {GOLD} FROM {kpis("refilled")}"""
+
 GOLD_CUSTOMERS = f"{LAYERS} SELECT * FROM {CUSTOMERS}"
 
 FIRST_ARRIVALS = f"SELECT {SALE}, min(recebido_em) AS recebido_em, count(*) AS copies FROM vendas_bronze GROUP BY ALL"

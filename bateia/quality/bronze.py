@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from bateia.functions.dates import month_of, parse_time
 from bateia.functions.money import revenue, to_cents
-from bateia.functions.text import fold, quoted
+from bateia.functions.text import fold, has_text, quoted
 from bateia.operators.lookups import Lookup, as_table, look_up
 from bateia.operators.ranking import exact_median
 from bateia.operators.schema import as_declared, standardise_names
@@ -122,6 +122,19 @@ def category_gaps(bronze: DataFrame, categories: Lookup) -> DataFrame:
     return look_up(products, "produto", categories, "lookup_category").withColumn("status", status)
 
 
+def completed_categories(bronze: DataFrame, categories: Lookup) -> DataFrame:
+    """The lookup as `produto` and `categoria`, with entries added from the sales. No entry is changed.
+
+    A product that it lacks is added if most of its lines that have a category agree on one that the lookup uses.
+    """
+    entries = as_table(bronze.sparkSession, categories)
+    in_use = entries.select(F.col("value").alias("key"), "value")
+    agreed = 2 * F.col("usual_rows") > F.col("line_count") - F.col("null_rows")
+    missing = category_gaps(bronze, categories).where((F.col("status") == "missing") & has_text("produto") & agreed)
+    added = look_up(missing, "usual_category", in_use, "categoria").select("produto", "categoria").dropna()
+    return added.union(entries)
+
+
 def outlying_prices(bronze: DataFrame, factor: float = 3) -> DataFrame:
     """The lines priced more than `factor` times above or below the median of the product's positive prices."""
     columns = ["id_venda", "id_produto", "produto", "preco_unitario", RECEIVED_AT]

@@ -36,6 +36,7 @@ class Lakehouse:
     bronze = _Entry("bronze_vendas", BY_ARRIVAL_MONTH)
     rejected_lines = _Entry("bronze_rejected_lines", BY_ARRIVAL_MONTH)
     first_arrivals = _Entry("bronze_first_arrivals")
+    product_categories = _Entry("product_categories")
 
     silver = _Entry("silver_vendas", BY_DATE)
     valid_lines = _Entry("silver_valid")

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from bateia.dataset import SalesData
-from bateia.jobs import compaction, layers, marts, merges, queries, versions
+from bateia.jobs import compaction, layers, marts, merges, queries, refills, versions
 from bateia.operators.guards import EmptyDatasetError, RowCountError
 from bateia.operators.periods import Period
 from bateia.plans.gold import daily_kpis, gold_as_of
 from bateia.plans.lookups import Lookups
+from bateia.plans.silver import to_silver
 from bateia.plans.star import HASHED_DIMENSIONS
+from bateia.quality.bronze import completed_categories
 from bateia.quality.checks import Limits, QualityGateError, gold_against_silver, run_gate
 from bateia.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from bateia.sources.tables import Table
@@ -136,6 +138,41 @@ def test_a_repair_rewrites_only_the_dates_that_differ(spark, lake):
     assert layers.repair_gold(lake.silver, lake.gold) == []
 
 
+def test_the_lookup_gains_only_products_whose_lines_agree_on_a_known_category(spark):
+    lines = {
+        "listed": ["B", "B"],
+        "agreed": ["A", "A", "B", None, None, None],
+        "split": ["A", "B"],
+        "misspelt": ["a"],
+        "never given": [None],
+        " ": ["A"],
+    }
+    sales = (sale(produto=name, categoria_produto=given) for name, all_given in lines.items() for given in all_given)
+    completed = completed_categories(bronze_of(spark, *sales), {"listed": "A", "unsold": "B"})
+    assert rows_of(completed, "produto", "categoria") == [("agreed", "A"), ("listed", "A"), ("unsold", "B")]
+
+
+@pytest.mark.parametrize("stopped_layer", ["silver", "gold"])
+@pytest.mark.parametrize("step", ["replace_once", "_publish"])
+def test_a_refill_equals_a_new_load_and_rewrites_only_its_dates(spark, lake, source, monkeypatch, stopped_layer, step):
+    new, unknown = ({"produto": name, "categoria_produto": None} for name in ("Drone", "?"))
+    tuesday = [sale(TUE, **new), sale(TUE, produto="Drone"), sale(TUE, **unknown)]
+    sales = [sale(MON, **unknown), *tuesday, sale(ano=1, **new)]
+    layers.run_etl("nightly", source(*sales), lake.silver, lake.gold, LOOKUPS)
+    monday = [data_files(table)["data=2024-01-15"] for table in (lake.silver, lake.gold)]
+
+    categories = {"Drone": "Eletrônicos"}
+    stop_at(monkeypatch, Table, step, lambda table, *_: table == getattr(lake, stopped_layer))
+    with pytest.raises(Stopped):
+        refills.refill_categories(lake.silver, lake.gold, categories)
+    refills.refill_categories(lake.silver, lake.gold, categories)
+
+    expected = to_silver(bronze_of(spark, *sales), Lookups(categories=categories))
+    assert rows_of(lake.silver.read(SILVER_COLUMNS)) == rows_of(expected)
+    assert rows_of(lake.gold.read(GOLD_COLUMNS)) == rows_of(daily_kpis(expected))
+    assert [data_files(table)["data=2024-01-15"] for table in (lake.silver, lake.gold)] == monday
+
+
 def test_a_reload_picks_up_late_rows_and_drops_dates_that_bronze_lacks(spark, lake, source, monkeypatch):
     layers.store_layers(silver_of(spark, sale(MON), sale(TUE), sale(WED), sale(ano=1)), lake.silver, lake.gold)
     name = source(sale(MON, quantidade=7), sale(TUE), sale(TUE, quantidade=4), sale(ano=1, quantidade=9))
