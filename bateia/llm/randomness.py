@@ -17,12 +17,13 @@ ENCODINGS = {
     "base64": string.digits + string.ascii_letters + "+/",
     "base64url": string.digits + string.ascii_letters + "-_",
 }
-_CLASS_OF = str.maketrans(string.digits + string.ascii_letters + "+/-_", "d" * 10 + "l" * 26 + "u" * 26 + "s" * 4)
+# The signs are too rare for a class of their own, so they count as digits.
+_CLASS_OF = str.maketrans(string.digits + string.ascii_letters + "+/-_", "d" * 10 + "l" * 26 + "u" * 26 + "d" * 4)
 
 
 def infer_encoding(token: str) -> str | None:
     """The smallest alphabet that holds `token`. A number, or a word in one case, is in no encoding."""
-    if len(set(token.translate(_CLASS_OF)) - {"s"}) < 2:
+    if len(set("".join(filter(str.isalnum, token)).translate(_CLASS_OF))) < 2:
         return None
     return next((name for name, alphabet in ENCODINGS.items() if set(token).issubset(alphabet)), None)
 
@@ -31,19 +32,31 @@ def randomness(token: str, encoding: str) -> float:
     """The battery's p-value, by Fisher's method. It is near 0 for words, names, paths and placeholders."""
     alphabet, classes = ENCODINGS[encoding], token.translate(_CLASS_OF)
     tests = [
-        uniformity(token, _shares(alphabet)),
-        uniformity(classes, _shares(alphabet.translate(_CLASS_OF))),
+        uniformity(token, alphabet),
+        balance(classes, alphabet.translate(_CLASS_OF)),
         runs(classes),
         serial_correlation([alphabet.index(character) for character in token]),
     ]
     return chi_squared_tail(-2 * sum(math.log(max(p, 1e-300)) for p in tests), 2 * len(tests))
 
 
-def uniformity(symbols: str, shares: dict[str, float]) -> float:
-    """Pearson's chi-squared test that `symbols` occur in the given shares."""
-    size = len(symbols)
-    statistic = sum(count**2 / (size * shares[symbol]) for symbol, count in Counter(symbols).items()) - size
-    return chi_squared_tail(statistic, len(shares) - 1)
+def uniformity(token: str, alphabet: str) -> float:
+    """The chi-squared test that all characters of the alphabet are equally likely.
+
+    A token is shorter than its alphabet, which skews the statistic. So it is referred to the chi-squared
+    distribution that has its exact first three moments.
+    """
+    size, cells = len(token), len(alphabet)
+    variance = 2 * (cells - 1) * (size - 1) / size
+    third = 2 * variance * (cells + 2 * size - 6) / size
+    freedom = max(1, round(8 * variance**3 / third**2))
+    deviation = (_pearson(token, alphabet) - (cells - 1)) / math.sqrt(variance)
+    return chi_squared_tail(freedom + deviation * math.sqrt(2 * freedom), freedom)
+
+
+def balance(classes: str, alphabet_classes: str) -> float:
+    """The chi-squared test that digits, small letters and capitals occur in the alphabet's proportions."""
+    return chi_squared_tail(_pearson(classes, alphabet_classes), len(_shares(alphabet_classes)) - 1)
 
 
 def runs(classes: str) -> float:
@@ -74,6 +87,11 @@ def chi_squared_tail(statistic: float, freedom: int) -> float:
     return min(1.0, tail + (math.erfc(math.sqrt(half)) if odd else 0))
 
 
+def _pearson(symbols: str, alphabet: str) -> float:
+    size, shares = len(symbols), _shares(alphabet)
+    return sum(count**2 / (size * shares[symbol]) for symbol, count in Counter(symbols).items()) - size
+
+
 def _normal_tails(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
