@@ -77,6 +77,8 @@ class _Layout:
         return self.part("menu", self.chance.choice([listed, " | ".join(links)]))
 
     def sidebar(self) -> str:
+        if self.style != "bare" and self.chance.random() < 0.4:
+            return self.part("sidebar", self.loose(5, 100))
         teasers = "".join(f"<p>{self.link()} {self.words(0, 30)}.</p>" for _ in range(self.chance.randint(0, 3)))
         return self.part("sidebar", f"<h3>{self.words(1, 3)}</h3>{teasers}" + self.some(self.menu, self.advert))
 
@@ -84,7 +86,7 @@ class _Layout:
         return self.part("footer", self.loose(3, 30) + self.some(self.menu))
 
     def advert(self) -> str:
-        return self.part("advert", self.chance.choice([self.loose(3, 40), self.link()]))
+        return self.part("advert", self.chance.choice([self.loose(3, 60), self.link()]))
 
     def notice(self) -> str:
         return self.part("notice", self.loose(8, 50) + "<button>OK</button>")
