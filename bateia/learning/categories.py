@@ -1,37 +1,96 @@
 """Categories for the products that the lookup lacks, learned from the words in the names it has."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import math
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.text import fold, has_text
 from bateia.operators.guards import require_non_empty
 from bateia.operators.lookups import Lookup, as_table, look_up
+from bateia.operators.skew import join_per_key
+from bateia.session import checkpoint
+
+# Each name is scored for every category, and the categories pass through the driver.
+MAX_CATEGORIES = 10_000
+
+# Little smoothing: a word for a kind of product, seen in one category only, should outweigh the brand.
+_SMOOTHING = 0.05
+
+
+@dataclass(frozen=True)
+class CategoryModel:
+    """Naive Bayes as a table of how many `names` of each `category` hold each `word`; a null word counts them all.
+
+    The words stay in the table and are scored by a join, so there is no limit to their number.
+    """
+
+    counts: DataFrame
+
+    def save(self, path: str) -> None:
+        self.counts.write.parquet(path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CategoryModel":
+        return cls(spark.read.parquet(path))
 
-def fit_category_model(spark: SparkSession, categories: Lookup) -> PipelineModel:
-    """Naive Bayes on the words of the lookup's names, with case and accents removed."""
-    entries = require_non_empty(as_table(spark, categories), "of product categories")
-    examples = entries.select(fold("key").alias("name"), F.col("value").alias("category"))
-    labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    stages = [
-        RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False, toLowercase=False),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        # Little smoothing: a word for a kind of product, seen in one category only, should outweigh the brand.
-        NaiveBayes(smoothing=0.05),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(examples))
+    @cached_property
+    def categories(self) -> list[Row]:
+        """Each `category` with its number of `names` and of `words` in them, in alphabetical order."""
+        names, is_total = F.col("names"), F.col("word").isNull()
+        totals = self.counts.groupBy("category").agg(
+            F.sum(F.when(is_total, names)).alias("names"), F.sum(F.when(is_total, 0).otherwise(names)).alias("words")
+        )
+        rows = totals.orderBy("category").take(MAX_CATEGORIES + 1)
+        if len(rows) > MAX_CATEGORIES:
+            raise ValueError(f"The lookup has more than {MAX_CATEGORIES} categories")
+        return rows
 
 
-def predict_categories(model: PipelineModel, products: DataFrame) -> DataFrame:
-    """Add `predicted_category` and its `confidence` to rows that have a `produto`."""
-    predicted = model.transform(products.withColumn("name", fold("produto")))
-    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 9)
-    return predicted.select(*products.columns, "predicted_category", confidence.alias("confidence"))
+def fit_category_model(spark: SparkSession, categories: Lookup) -> CategoryModel:
+    """Count the words of the lookup's names, with case and accents removed."""
+    entries = require_non_empty(as_table(spark, categories).dropna(), "of product categories")
+    words = F.explode(F.array_append(_words("key"), F.lit(None).cast("string")))
+    counts = entries.groupBy(F.col("value").alias("category"), "key").count().select("category", words.alias("word"))
+    return CategoryModel(checkpoint(counts.groupBy("category", "word").agg(F.count("*").alias("names"))))
+
+
+def predict_categories(model: CategoryModel, products: DataFrame) -> DataFrame:
+    """Add `predicted_category` and its `confidence` to rows that have a `produto`. Unknown words are ignored."""
+    gain = F.log1p(F.col("names") / _SMOOTHING)
+    known = model.counts.where(F.col("word").isNotNull()).groupBy("word")
+    known = checkpoint(
+        known.agg(
+            F.map_from_entries(F.collect_list(F.struct("category", gain))).alias("gains"), F.sum("names").alias("names")
+        )
+    )
+    words = products.select("produto").distinct().withColumn("word", F.explode(_words("produto")))
+    evidence = join_per_key(words, known, ["word"], F.col("names")).groupBy("produto")
+    evidence = evidence.agg(F.collect_list("gains").alias("_gains"))
+
+    # Every known word costs a category the likelihood of an unseen one, and wins back its gain if it was seen there.
+    unseen = _SMOOTHING * max(1, known.count())
+    classes = F.arrays_zip(
+        F.lit([row.category for row in model.categories]).alias("name"),
+        F.lit([math.log(row.names + _SMOOTHING) for row in model.categories]).alias("prior"),
+        F.lit([math.log(_SMOOTHING / (row.words + unseen)) for row in model.categories]).alias("miss"),
+    )
+
+    def log_score(one: Column) -> Column:
+        def add(total: Column, gains: Column) -> Column:
+            return total + one.miss + F.coalesce(F.try_element_at(gains, one["name"]), F.lit(0.0))
+
+        return F.round(F.coalesce(F.aggregate("_gains", one.prior, add), one.prior), 9)
+
+    scored = products.join(evidence, "produto", "left").withColumn("_scores", F.transform(classes, log_score))
+    best = F.array_max("_scores")
+    odds = F.aggregate("_scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    predicted = F.element_at(classes, F.array_position("_scores", best).cast("int"))["name"]
+    return scored.select(
+        *products.columns, predicted.alias("predicted_category"), F.round(1 / odds, 9).alias("confidence")
+    )
 
 
 def unlisted_products(bronze: DataFrame, categories: Lookup) -> DataFrame:
@@ -46,12 +105,16 @@ def rows_to_fill(unlisted: DataFrame) -> DataFrame:
     return unlisted.groupBy("produto").agg(F.sum(lacking).alias("null_rows"))
 
 
-def agreement(model: PipelineModel, unlisted: DataFrame) -> float | None:
+def agreement(model: CategoryModel, unlisted: DataFrame) -> float | None:
     """The share of unlisted names whose prediction is the known category that their own lines carry most often.
 
     The model never saw those lines. None if no unlisted name was sold under a known category.
     """
     category, lines = F.col("categoria_produto"), F.col("lines")
-    labelled = predict_categories(model, unlisted.where(category.isin(model.stages[-1].getLabels())))
+    labelled = predict_categories(model, unlisted.where(category.isin([row.category for row in model.categories])))
     agrees = F.max(F.when(category == F.col("predicted_category"), lines)).eqNullSafe(F.max(lines))
     return labelled.groupBy("produto").agg(agrees.cast("int").alias("agrees")).agg(F.avg("agrees")).first()[0]
+
+
+def _words(name: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(fold(name), F.lit(r"[\p{L}\p{N}]+"), 0))

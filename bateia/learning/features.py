@@ -1,7 +1,5 @@
 """The per-customer table that learned jobs start from."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +8,6 @@ from bateia.operators.periods import Period
 from bateia.plans.customers import identified
 from bateia.reports.customers import valid_rating
 
-_CUSTOMERS_PER_PARTITION = 200_000
-_MIN_PARTITIONS = 4
-
 
 def customer_features(silver: DataFrame, period: Period) -> DataFrame:
     """Recency, frequency, spend and taste of each customer as of the period's last day, ignoring later sales.
@@ -47,9 +42,3 @@ def customer_features(silver: DataFrame, period: Period) -> DataFrame:
     )
     gaps = F.transform("dates", lambda day, place: F.datediff(day, F.get("dates", place - 1)))
     return customers.withColumn("dates", F.array_max(gaps)).withColumnRenamed("dates", "longest_gap_days")
-
-
-def in_fixed_order(customers: DataFrame, count: int) -> DataFrame:
-    """`count` customers laid out by their ids alone, so that a seeded model sees the same order on any cluster."""
-    partitions = max(_MIN_PARTITIONS, math.ceil(count / _CUSTOMERS_PER_PARTITION))
-    return customers.repartition(partitions, "id_cliente").sortWithinPartitions("id_cliente")

@@ -1,19 +1,17 @@
 """Recommending products: what customers of similar taste buy, weighted towards what sells now.
 
-Customers are clustered by their purchases, and each cluster ranks the whole catalogue once. A customer
-who has bought n products finds their best k unbought ones among the cluster's first n + k. So the result
-is exact for the model while the work grows with the purchases, not with customers times products.
+All purchases are factored into tastes, and a customer belongs to the cluster of their strongest taste. Each
+cluster ranks the whole catalogue once. A customer who has bought n products finds their best k unbought ones
+among the cluster's first n + k. So the result is exact for the model while the work grows with the purchases,
+not with customers times products.
 """
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bateia.learning.features import in_fixed_order
 from bateia.operators.guards import require_non_empty
 from bateia.operators.periods import Period
 from bateia.operators.ranking import running_totals, top_k_per_group
@@ -21,20 +19,14 @@ from bateia.operators.skew import join_per_key
 from bateia.plans.customers import identified
 from bateia.session import checkpoint
 
-# Products are hashed into this many terms, which bounds a customer's vector and the cluster centres.
-_TERMS = 2**16
-
-# A customer with fewer products says little about which products go together.
-_TELLING_PRODUCTS = 4
-
-# A customer weighs as much as their number of products, but a reseller no more than this.
-_MAX_WEIGHT = 20
-
 # A cluster's counts are smoothed with this many imaginary purchases, spread like everyone's.
 _PRIOR_PURCHASES = 50
 
 _TREND_HALF_LIFE_DAYS = 30
 
+# A shared account may own most of the catalogue, so a customer's places are made in blocks of this many.
+_PLACES_PER_BLOCK = 1000
+
 
 def purchases_in(silver: DataFrame, period: Period) -> DataFrame:
     """Each customer's distinct products in the period, with the date they were `last_bought`."""
@@ -61,23 +53,23 @@ def count_hits(recommendations: DataFrame, later_purchases: DataFrame) -> int:
 
 
 def _taste_clusters(purchases: DataFrame, clusters: int) -> DataFrame:
-    """Each customer's `cluster`, by cosine k-means on their products, and how many products they `bought`."""
-    term = F.pmod(F.xxhash64("id_produto"), F.lit(_TERMS)).cast("string")
-    baskets = checkpoint(
-        purchases.groupBy("id_cliente").agg(F.collect_set(term).alias("terms"), F.count("*").alias("bought"))
+    """Each customer's `cluster`, by non-negative implicit ALS on all purchases, and how many they `bought`."""
+    customers, products = _numbered(purchases, "id_cliente", "user"), _numbered(purchases, "id_produto", "item")
+    pairs = join_per_key(purchases, customers, ["id_cliente"], F.col("count")).drop("count")
+    pairs = join_per_key(pairs, products, ["id_produto"], F.col("count")).withColumn("rating", F.lit(1.0))
+    blocks = purchases.sparkSession.sparkContext.defaultParallelism
+    als = ALS(rank=clusters, implicitPrefs=True, nonnegative=True, alpha=5, regParam=0.1, maxIter=8, seed=0)
+    tastes = als.setNumBlocks(blocks).fit(pairs).userFactors.withColumnRenamed("id", "user")
+    strongest = F.array_position("features", F.array_max("features")).cast("int") - 1
+    return customers.join(tastes, "user").select(
+        "id_cliente", F.col("count").alias("bought"), strongest.alias("cluster")
     )
-    counter = CountVectorizer(inputCol="terms", outputCol="owned", vocabSize=_TERMS).fit(baskets)
-    owned = counter.transform(baskets)
-    # Rare products say most about taste. The small addition keeps a product that everyone has from weighing nothing.
-    rarity = Vectors.dense(IDF(inputCol="owned").fit(owned).idf.toArray() + 0.01)
-    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="owned", outputCol="features").transform(owned)
 
-    is_telling = F.col("bought") >= _TELLING_PRODUCTS
-    everyone, telling = baskets.agg(F.count("*"), F.count_if(is_telling)).first()
-    examples, count = (vectors.where(is_telling), telling) if telling >= clusters else (vectors, everyone)
-    kmeans = KMeans(k=clusters, distanceMeasure="cosine", weightCol="weight", initMode="random", maxIter=12, seed=0)
-    model = kmeans.fit(in_fixed_order(examples, count).withColumn("weight", F.least("bought", F.lit(_MAX_WEIGHT))))
-    return model.transform(vectors).select("id_cliente", "bought", F.col("prediction").alias("cluster"))
+
+def _numbered(purchases: DataFrame, column: str, number: str) -> DataFrame:
+    """Each id with its `count` of purchases and a `number` of its own, since ALS takes only 32-bit ids."""
+    counts = purchases.groupBy(column).count()
+    return checkpoint(running_totals(counts, [], [F.col(column)], {number: F.lit(1)}).drop(f"{number}_overall"))
 
 
 def _cluster_scores(purchases: DataFrame, customers: DataFrame, as_of: date, clusters: int) -> DataFrame:
@@ -85,7 +77,7 @@ def _cluster_scores(purchases: DataFrame, customers: DataFrame, as_of: date, clu
     recency = F.pow(0.5, F.datediff(F.lit(as_of), "last_bought") / _TREND_HALF_LIFE_DAYS)
     buyers = (F.count_if(F.col("cluster") == cluster) for cluster in range(clusters))
     products = (
-        purchases.join(customers, "id_cliente")
+        join_per_key(purchases, customers, ["id_cliente"], F.col("bought"))
         .groupBy("id_produto")
         .agg(F.array(*buyers).alias("buyers"), F.count("*").alias("all_buyers"), F.avg(recency).alias("trend"))
     )
@@ -98,8 +90,10 @@ def _cluster_scores(purchases: DataFrame, customers: DataFrame, as_of: date, clu
 def _best_unbought(customers: DataFrame, scores: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
     best_first = [F.desc("score"), F.col("id_produto")]
     ranking = running_totals(scores, ["cluster"], best_first, {"place": F.lit(1)}).drop("place_overall")
-    places = F.explode(F.sequence(F.lit(1), F.col("bought") + k))
-    wanted = customers.select("id_cliente", "cluster", places.alias("place"))
+    last = F.col("bought") + k
+    blocks = customers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))))
+    places = F.explode(F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_BLOCK - 1)))
+    wanted = blocks.repartition("id_cliente", "first").select("id_cliente", "cluster", places.alias("place"))
     candidates = join_per_key(wanted, ranking, ["cluster", "place"], -F.col("place"))
     unbought = candidates.join(purchases, ["id_cliente", "id_produto"], "left_anti")
     best = top_k_per_group(unbought, ["id_cliente"], [F.col("place")], k, "product_rank")

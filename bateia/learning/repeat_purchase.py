@@ -46,7 +46,7 @@ def score_customers(model: PipelineModel, days: DataFrame, as_of: date, horizon:
 
 def ranking_quality(scores: DataFrame) -> float:
     """The chance that a customer who bought again outscores one who did not (the area under the ROC curve)."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0)
     return evaluator.evaluate(scores.withColumn("label", F.col("bought_again").cast("double")))
 
 

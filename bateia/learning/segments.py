@@ -1,20 +1,21 @@
 """Customer segments: k-means on recency, frequency and spend."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from operator import add
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bateia.learning.features import in_fixed_order
 from bateia.operators.guards import require_non_empty
+from bateia.session import cached
 from bateia.sources.tables import Table
 
 FEATURES = ("recency_days", "orders", "revenue")
+_MAX_STEPS = 30
+_TOLERANCE = 0.005
 
 Point = Sequence[float]
 
@@ -57,31 +58,61 @@ class SegmentModel:
         return cls(**table.read().first().asDict())
 
     def _with_segment(self, customers: DataFrame) -> DataFrame:
-        choices = (
-            F.struct(_distance(centre).alias("distance"), F.lit(number).alias("segment"))
-            for number, centre in enumerate(self.centres)
-        )
-        nearest = F.array_min(F.array(*choices))["segment"]
-        return customers.withColumn("_point", F.array(*self.point())).withColumn("segment", nearest)
+        placed = customers.withColumn("_point", F.array(*self.point()))
+        return placed.withColumn("segment", _nearest(self.centres)["segment"])
 
 
 def fit_segments(customers: DataFrame, segments: int = 5, attempts: int = 2) -> SegmentModel:
-    """Learn the scaling and the centres from a customer feature table, keeping the best of several seeds."""
+    """Learn the scaling and the centres from a customer feature table, keeping the best of several starts.
+
+    The starts follow from hashes of the customer ids, so neither the row order nor the cluster's size matters.
+    """
     require_non_empty(customers, "of customer features")
-    count, means, deviations = customers.agg(
-        F.count("*"), F.array(*map(F.avg, _log_features())), F.array(*map(F.stddev_pop, _log_features()))
-    ).first()
-    model = SegmentModel(means, deviations)
-
-    points = in_fixed_order(customers, count).select(array_to_vector(F.array(*model.point())).alias("features"))
-    fits = [KMeans(k=segments, seed=seed, maxIter=30, tol=0.005).fit(points) for seed in range(attempts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
-    model = replace(model, centres=centres)
-
-    mean_point = F.array(*(F.avg(F.col("_point")[axis]) for axis in range(len(FEATURES))))
-    found = dict(model._with_segment(customers).groupBy("segment").agg(mean_point).collect())
-    return replace(model, segment_means=[found.get(number, centre) for number, centre in enumerate(centres)])
+    scaling = [F.array(*map(measure, _log_features())) for measure in (F.avg, F.stddev_pop)]
+    model = SegmentModel(*customers.agg(*scaling).first())
+    with cached(customers.select("id_cliente", F.array(*model.point()).alias("_point"))) as points:
+        _, centres = min(_k_means(points, _start(points, segments, seed)) for seed in range(attempts))
+        centres = sorted(centres, key=lambda centre: centre[::-1])
+        return replace(model, centres=centres, segment_means=_step(points, centres)[1])
+
+
+def _start(points: DataFrame, segments: int, seed: int) -> list[Point]:
+    """k-means++: each centre is a customer drawn with odds that grow with the squared distance to the others."""
+    centres: list[Point] = []
+    while len(centres) < segments:
+        uniform = (F.pmod(F.xxhash64("id_cliente", F.lit(seed), F.lit(len(centres))), F.lit(2**52)) + 0.5) / 2**52
+        odds = _nearest(centres)["distance"] ** 2 if centres else F.lit(1.0)
+        drawn = points.where(odds > 0).agg(F.max_by("_point", odds / -F.log(uniform))).first()[0]
+        if drawn is None:
+            break
+        centres.append(drawn)
+    return centres
+
+
+def _k_means(points: DataFrame, centres: list[Point]) -> tuple[float, list[Point]]:
+    """Lloyd's steps until no centre moves by more than the tolerance. Returns the cost and the centres."""
+    for _ in range(_MAX_STEPS):
+        before, (cost, centres) = centres, _step(points, centres)
+        if max(map(math.dist, before, centres)) <= _TOLERANCE:
+            break
+    return cost, centres
+
+
+def _step(points: DataFrame, centres: list[Point]) -> tuple[float, list[Point]]:
+    """The squared distances to these centres in all, and the mean of the points that each one is nearest to."""
+    mean = F.array(*(F.avg(F.col("_point")[axis]) for axis in range(len(FEATURES))))
+    placed = points.select("_point", _nearest(centres).alias("nearest"))
+    found = placed.groupBy("nearest.segment").agg(mean, F.sum(F.col("nearest.distance") ** 2)).collect()
+    means = {segment: point for segment, point, _ in found}
+    return sum(cost for *_, cost in found), [means.get(number, centre) for number, centre in enumerate(centres)]
+
+
+def _nearest(centres: Sequence[Point]) -> Column:
+    choices = (
+        F.struct(_distance(centre).alias("distance"), F.lit(number).alias("segment"))
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*choices))
 
 
 def _log_features() -> list[Column]:

@@ -83,11 +83,27 @@ def test_a_stored_category_model_ignores_case_accents_and_spaces(spark, lake):
     assert {row[0] for row in rows_of(lake.category_suggestions.read())} == {*spellings, "???"}
 
     names = frame(spark, "produto string", zip(spellings))
-    predicted = categories.predict_categories(PipelineModel.load(lake.path("model")), names)
+    predicted = categories.predict_categories(categories.CategoryModel.load(spark, lake.path("model")), names)
     ((category, _),) = set(rows_of(predicted, "predicted_category", "confidence"))
     assert category == "Eletrônicos"
 
 
+def test_the_category_model_keeps_every_word_of_a_large_lookup(spark):
+    lookup = spark.range(270_000).selectExpr("concat('item', id) AS produto", "if(id % 3 = 0, 'A', 'B') AS categoria")
+    predicted = categories.predict_categories(categories.fit_category_model(spark, lookup), lookup)
+    assert predicted.where("predicted_category = categoria").count() == 270_000
+
+
+def test_category_confidence_is_the_naive_bayes_posterior(spark):
+    model = categories.fit_category_model(spark, {"red cup": "A", "red pan": "A", "red hat": "B"})
+    a, b = (2.05 * 2.05 * 0.05 / 4.2**2, 1.05 * 1.05 * 1.05 / 2.2**2)
+    predicted = categories.predict_categories(model, frame(spark, "produto string", [("new red HAT",), ("?",)]))
+    assert rows_of(predicted) == [
+        ("?", "A", pytest.approx(2.05 / 3.1)),
+        ("new red HAT", "B", pytest.approx(b / (a + b))),
+    ]
+
+
 def test_the_forecast_beats_both_baselines_on_held_out_days(spark, given_tables, lake):
     data = SalesData(spark, str(given_tables / "sf0.1"))
     history = Period(date(2023, 1, 1), date(2024, 2, 29))
@@ -122,7 +138,7 @@ def test_repeat_buyers_are_ranked_well_from_the_past_alone(spark, data, lake):
 
     again, gone = (np.array([row[2] for row in scores if row[1] == outcome]) for outcome in (True, False))
     area = ((again[:, None] > gone) + 0.5 * (again[:, None] == gone)).mean()
-    assert area >= 0.8 and metrics["area_under_roc"] == pytest.approx(area, abs=0.005)
+    assert area >= 0.8 and metrics["area_under_roc"] == pytest.approx(area, abs=1e-12)
 
     past_days = repeat_purchase.purchase_days(data.silver, YEAR)
     for model in (PipelineModel.load(lake.path("model")), repeat_purchase.fit_repeat_model(past_days, YEAR.end)):
@@ -169,3 +185,10 @@ def test_customers_get_fewer_recommendations_only_if_no_more_exist(spark):
     recommended = rows_of(recommendations.recommend(purchases, YEAR.end), "id_cliente", "id_produto")
     assert [product for customer, product in recommended if customer == 2] == [6, 7]
     assert Counter(customer for customer, _ in recommended) == {2: 2, 3: 5}
+
+
+def test_an_account_that_owns_nearly_everything_gets_what_is_left(spark):
+    bought = [(1, product) for product in range(2500) if product % 1000 != 999] + [(2**40, 999), (2**40, 1999)]
+    purchases = frame(spark, "id_cliente bigint, id_produto bigint", bought).withColumn("last_bought", F.lit(YEAR.end))
+    recommended = recommendations.recommend(purchases, YEAR.end, clusters=2).where("id_cliente = 1")
+    assert rows_of(recommended, "id_produto") == [(999,), (1999,)]
