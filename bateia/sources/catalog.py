@@ -1,6 +1,7 @@
 """The catalog statements behind `Table`. Names are `table` or `database.table`."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +68,28 @@ def list_partitions(spark: SparkSession, name: str, partition_by: Mapping[str, s
     return spark.sql(f"SHOW PARTITIONS {sql_name(name)}").select(*values, F.col("partition").alias("_folder"))
 
 
+def add_partitions(spark: SparkSession, name: str, keys: Sequence[str], partitions: Sequence[Sequence]) -> None:
+    """Register the partitions with these values of `keys`. Unlike `refresh`, this lists no folder."""
+    if partitions:
+        specs = " ".join(_partition_spec(keys, values) for values in partitions)
+        spark.sql(f"ALTER TABLE {sql_name(name)} ADD IF NOT EXISTS {specs}")
+
+
 def drop_partitions(spark: SparkSession, name: str, keys: Sequence[str], partitions: Sequence[Row]) -> None:
     """Take partitions out of the catalog. For an external table this touches no file."""
+    specs = ", ".join(_partition_spec(keys, [partition[key] for key in keys]) for partition in partitions)
+    spark.sql(f"ALTER TABLE {sql_name(name)} DROP IF EXISTS {specs}")
+
+
+def values_in_path(path: str) -> list[str | None]:
+    """The partition values, as text, in a relative path such as `year=2024/state=SP`."""
+    values = (unquote(part.partition("=")[2]) for part in path.split("/"))
+    return [None if value == _NULL_PARTITION else value for value in values]
 
-    def spec(partition: Row) -> str:
-        values = ("NULL" if partition[key] is None else _sql_text(partition[key]) for key in keys)
-        return f"PARTITION ({', '.join(f'{quoted(key)} = {value}' for key, value in zip(keys, values, strict=True))})"
 
-    spark.sql(f"ALTER TABLE {sql_name(name)} DROP IF EXISTS {', '.join(map(spec, partitions))}")
+def _partition_spec(keys: Sequence[str], values: Sequence) -> str:
+    literals = ("NULL" if value is None else _sql_text(value) for value in values)
+    return f"PARTITION ({', '.join(f'{quoted(key)} = {value}' for key, value in zip(keys, literals, strict=True))})"
 
 
 def _details(spark: SparkSession, name: str) -> dict[str, str]:

@@ -1,5 +1,6 @@
 """Folders on whatever storage Spark can reach: HDFS, an object store or the local disk."""
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from urllib.parse import unquote
@@ -38,6 +39,18 @@ class Folder:
         """The names that readers treat as data: those that start with neither a dot nor an underscore."""
         return [name for name in self.names() if not name.startswith((".", "_"))]
 
+    def paths_at_depth(self, depth: int) -> list[str]:
+        """The relative paths of what is visible `depth` levels down, such as the partitions of a table."""
+        if depth == 1:
+            return self.visible_names()
+        return [
+            f"{name}/{path}" for name in self.visible_names() for path in self.child(name).paths_at_depth(depth - 1)
+        ]
+
+    def modified_at(self, name: str) -> int:
+        """When that entry was last changed, in milliseconds by the clock of the file system."""
+        return self._file_system.getFileStatus(self._inside(name)).getModificationTime()
+
     def holds_data(self) -> bool:
         """Whether there is a visible file in this folder or in a visible folder below it."""
         return any(
@@ -61,11 +74,17 @@ class Folder:
         """Create an empty marker file. Having no content, it cannot be left half written."""
         self._file_system.create(self._inside(name), True).close()
 
-    def move_to(self, target: "Folder") -> None:
-        """Move this folder, if it exists, to a path that does not."""
-        if self._file_system.exists(self._hadoop_path):
-            self._file_system.mkdirs(target._hadoop_path.getParent())
-            self._move(self._hadoop_path, target._hadoop_path)
+    def move_into(self, target: "Folder", paths: Iterable[str]) -> None:
+        """Move those of these relative `paths` that exist to the same places below `target`, replacing nothing."""
+
+        def move(path: str) -> None:
+            if self._file_system.exists(source := self._inside(path)):
+                destination = target._inside(path)
+                self._file_system.mkdirs(destination.getParent())
+                self._move(source, destination)
+
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move, paths))
 
     def move_contents_into(self, target: "Folder") -> None:
         """Move the data below this folder to the same places below `target`, replacing nothing.

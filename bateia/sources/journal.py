@@ -3,8 +3,9 @@
 Appending and merging cannot simply be repeated after a stop. So their rows are first written to a hidden
 staging folder, which is then marked ready; publishing a ready folder can be repeated any number of times.
 
-    <table>/.journal/staged/<attempt>.<change>/            the rows, then a marker _APPEND or _REPLACE
+    <table>/.journal/staged/<attempt>.<change>/            the rows, then a marker that names the mode
     <table>/.journal/applied/<change>                      the change has been published
+    <table>/.journal/notes/<topic>/<number>,<field>,...    what a job wants its next runs to know
 """
 
 import uuid
@@ -20,6 +21,7 @@ class Mode(Enum):
 
     APPEND = "_APPEND"
     REPLACE_PARTITIONS = "_REPLACE"
+    REPLACE_ALL = "_REPLACE_ALL"
 
 
 @dataclass(frozen=True)
@@ -29,10 +31,17 @@ class Change:
     folder: Folder
 
 
+@dataclass(frozen=True)
+class Note:
+    fields: list[str]
+    written_at: int
+
+
 class Journal:
     def __init__(self, table_folder: Folder):
         self._staged = table_folder.child(".journal/staged")
         self._applied = table_folder.child(".journal/applied")
+        self._notes = table_folder.child(".journal/notes")
 
     def begin(self, change_id: str, mode: Mode) -> Change:
         """A change with a fresh staging folder, so that a broken earlier attempt cannot mix with it."""
@@ -47,6 +56,20 @@ class Journal:
     def is_applied(self, change_id: str) -> bool:
         return self._applied.has(_file_name(change_id))
 
+    def applied_at(self, change_id: str) -> int:
+        """When a change was published, by the same clock as `Note.written_at`."""
+        return self._applied.modified_at(_file_name(change_id))
+
+    def add_note(self, topic: str, *fields: object) -> None:
+        """The fields are the name of an empty file, so a note is either there in full or not at all."""
+        folder = self._notes.child(topic)
+        folder.touch(",".join([f"{len(folder.names()):09}", *(quote(str(field), safe="") for field in fields)]))
+
+    def notes(self, topic: str) -> list[Note]:
+        """The notes on a topic, oldest first."""
+        folder = self._notes.child(topic)
+        return [Note([*map(unquote, name.split(",")[1:])], folder.modified_at(name)) for name in folder.names()]
+
     def pending(self) -> list[Change]:
         """The changes that a stopped run staged in full but did not finish publishing."""
         changes = []

@@ -5,19 +5,18 @@ A table is plain Hive-style folders, which any SQL engine can read. It expects o
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bateia.functions.text import quoted
 from bateia.operators.schema import SchemaDriftError, find_drift
-from bateia.operators.skew import join_null_safe
 from bateia.schemas import column_name
 from bateia.session import session_settings
 from bateia.sources import catalog
@@ -27,6 +26,8 @@ from bateia.sources.journal import Change, Journal, Mode
 log = logging.getLogger(__name__)
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_RETIRED = ".retired"
+_CLEARED = "_CLEARED"
 
 _WRITE_SETTINGS = {
     # It is adaptive execution that splits a hot partition over tasks.
@@ -40,7 +41,9 @@ _WRITE_SETTINGS = {
 class Table:
     """An external table: `database.table` in the catalog, a location, and its partition columns with types.
 
-    Every write creates the catalog entry if needed, adds new columns to it and registers new partitions.
+    Every write creates the catalog entry if needed, adds new columns to it and registers the partitions it wrote.
+    Files that a write takes out of the table are not deleted but moved to its hidden folder `.retired`, from where
+    a storage rule can expire them; only the partitions that `overwrite` writes anew are replaced in place.
     As in any Hive-style table, empty text in a partition column is read back as null.
     """
 
@@ -49,6 +52,10 @@ class Table:
     location: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
 
+    @cached_property
+    def journal(self) -> Journal:
+        return Journal(self._folder)
+
     def exists(self) -> bool:
         """Whether the table can be read. Files that the catalog does not know yet are registered."""
         if self._in_catalog():
@@ -78,6 +85,13 @@ class Table:
             listing = self.spark.createDataFrame([], schema)
         return listing.select(*self.partition_by, "path", "length")
 
+    def retired_files(self) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of the files that have left the table and can be expired."""
+        if not self._folder.child(_RETIRED).holds_data():
+            return self.spark.createDataFrame([], _FILE_LISTING).drop("content")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(f"{self._folder.child(_RETIRED).path}/*").drop("content")
+
     def in_partitions(self, partitions: Sequence[Row]) -> Column:
         """A filter for the given partition values, null included, that prunes all other partitions."""
         if len(self.partition_by) == 1:
@@ -101,24 +115,24 @@ class Table:
     def overwrite(self, rows: DataFrame, where: Column | None = None) -> None:
         """Make the table hold exactly `rows`, or do so only for the partitions that `where` selects.
 
-        Other partitions are not touched. A selected one that gets no rows leaves the table, and its files are
-        kept in the hidden folder `.retired`. The old rows of a partitioned table stay readable until the new ones
-        are complete. After a stop, call it again.
+        Other partitions are not touched, and a selected one that gets no rows leaves the table. The old rows stay
+        readable until the new ones are complete, and `rows` are computed once. After a stop, call it again.
         """
         if not self.partition_by:
             self._require_nothing_else_is_lost(where)
+            with self.change(f"overwrite-{uuid.uuid4().hex}", Mode.REPLACE_ALL, rows.schema) as staging:
+                self._save(rows, staging)
+            return
         existed = self._prepare(rows.schema)
-        rows = rows if where is None else rows.where(where)
-        stale = self._partitions_without(rows, where) if existed and self.partition_by else []
-        self._save(rows, self.location, "overwrite")
-        if stale:
-            self._retire(stale)
-        self._refresh()
+        written = self._overwrite_partitions(rows if where is None else rows.where(where))
+        if existed:
+            self._retire_others(written, where)
+        self._refresh(written)
 
     def has_applied(self, change_id: str) -> bool:
         """Whether that change is in the table, after finishing any change that a stopped run left ready."""
         self.finish_pending()
-        return self._journal.is_applied(change_id)
+        return self.journal.is_applied(change_id)
 
     def append_once(self, change_id: str, rows: DataFrame) -> None:
         """Add `rows` unless a change with this id has been applied, however often the call is repeated."""
@@ -130,43 +144,40 @@ class Table:
         """Replace the partitions that `rows` fall in, once per id. `rows` may be computed from this table."""
         if not self.has_applied(change_id):
             with self.change(change_id, Mode.REPLACE_PARTITIONS, rows.schema) as staging:
-                self._save(rows, staging, in_folders=False)
+                self._save(rows, staging)
 
     @contextmanager
     def change(self, change_id: str, mode: Mode, schema: StructType) -> Iterator[str]:
-        """Yield a staging path to write rows to, and publish them if the block ends without an error."""
+        """Yield a staging path to write rows to, in partition folders; publish them if the block ends well."""
         if mode is Mode.REPLACE_PARTITIONS and not self.partition_by:
             raise ValueError(f"{self.name} has no partitions to replace")
         self._prepare(schema)
-        change = self._journal.begin(change_id, mode)
+        change = self.journal.begin(change_id, mode)
         try:
             yield change.folder.path
         except Exception:
             change.folder.remove()
             raise
-        self._journal.mark_ready(change)
-        self._publish(change, schema)
-        self._refresh()
-        self._journal.mark_applied(change)
+        self.journal.mark_ready(change)
+        partitions = change.folder.paths_at_depth(len(self.partition_by)) if self.partition_by else []
+        self._publish(change)
+        self._refresh([catalog.values_in_path(path) for path in partitions])
+        self.journal.mark_applied(change)
         change.folder.remove()
 
     def finish_pending(self) -> None:
         """Publish what a stopped run staged in full, so that no later write builds on half a change."""
-        for change in self._journal.pending():
+        for change in self.journal.pending():
             log.warning("Finishing change %s of %s, left by an earlier run", change.id, self.name)
             self._publish(change)
             if self._folder.holds_data():
                 self._register_files()
-            self._journal.mark_applied(change)
+            self.journal.mark_applied(change)
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.location)
 
-    @cached_property
-    def _journal(self) -> Journal:
-        return Journal(self._folder)
-
     def _in_catalog(self) -> bool:
         return self.spark.catalog.tableExists(catalog.sql_name(self.name))
 
@@ -185,7 +196,7 @@ class Table:
 
     def _register_files(self) -> None:
         self._fit_catalog(self.spark.read.option("mergeSchema", True).parquet(self.location).schema)
-        self._refresh()
+        catalog.refresh(self.spark, self.name, partitioned=bool(self.partition_by))
 
     def _fit_catalog(self, schema: StructType) -> None:
         """Create the catalog entry, or add to it the columns it lacks. Nothing is dropped or retyped."""
@@ -205,50 +216,55 @@ class Table:
             added = [column for column in schema if column_name(column.name) in drift.added]
             catalog.add_columns(self.spark, self.name, StructType(added))
 
-    def _refresh(self) -> None:
-        catalog.refresh(self.spark, self.name, partitioned=bool(self.partition_by))
-
-    def _partitions_without(self, rows: DataFrame, where: Column | None) -> list[Row]:
-        keys = list(self.partition_by)
+    def _refresh(self, written: Collection[Sequence]) -> None:
+        """Register the partitions just written, and forget cached file listings."""
+        catalog.add_partitions(self.spark, self.name, list(self.partition_by), list(written))
+        catalog.refresh(self.spark, self.name, partitioned=False)
+
+    def _overwrite_partitions(self, rows: DataFrame) -> set[tuple]:
+        """Returns the values of the partitions written, which the write itself reports."""
+        keys = (F.nullif(key, F.lit("")) if kind == "string" else F.col(key) for key, kind in self.partition_by.items())
+        typed = (key.cast(kind) for key, kind in zip(keys, self.partition_by.values()))
+        seen = Observation()
+        self._save(rows.observe(seen, F.collect_set(F.struct(*typed)).alias("written")), self.location, "overwrite")
+        return set(map(tuple, seen.get.get("written") or ()))
+
+    def _retire_others(self, written: set[tuple], where: Column | None) -> None:
+        """Take the selected partitions that got no rows out of the table, and out of sight of other readers."""
         stored = catalog.list_partitions(self.spark, self.name, self.partition_by)
-        stored = stored if where is None else stored.where(where)
-        if stored.isEmpty():
-            return []
-        return join_null_safe(stored, rows.select(*keys).distinct(), keys, "left_anti").collect()
-
-    def _retire(self, partitions: Sequence[Row]) -> None:
-        """Take partitions out of the table. Left in place, their folders would be registered again."""
-        retired = self._folder.child(f".retired/{uuid.uuid4().hex}")
-        log.info("%d partitions leave %s; their files are kept in %s", len(partitions), self.name, retired.path)
-        for partition in partitions:
-            self._folder.child(partition["_folder"]).move_to(retired.child(partition["_folder"]))
-        catalog.drop_partitions(self.spark, self.name, list(self.partition_by), partitions)
+        selected = (stored if where is None else stored.where(where)).collect()
+        if stale := [partition for partition in selected if partition[:-1] not in written]:
+            retired = self._folder.child(f"{_RETIRED}/{uuid.uuid4().hex}")
+            log.info("%d partitions leave %s; their files are kept in %s", len(stale), self.name, retired.path)
+            self._folder.move_into(retired, [partition["_folder"] for partition in stale])
+            catalog.drop_partitions(self.spark, self.name, list(self.partition_by), stale)
 
     def _require_nothing_else_is_lost(self, where: Column | None) -> None:
-        """Spark overwrites an unpartitioned table by clearing its folder, so that must hold only the table."""
+        """Overwriting an unpartitioned table replaces all in its folder, so that must hold only the table."""
         if where is not None:
             raise ValueError(f"{self.name} has no partitions to select")
         if foreign := [name for name in self._folder.visible_names() if not name.startswith("part-")]:
             raise ValueError(f"{self.location} holds files that are not part of {self.name}: {foreign[:5]}")
 
-    def _publish(self, change: Change, schema: StructType | None = None) -> None:
-        if change.mode is Mode.APPEND:
-            change.folder.move_contents_into(self._folder)
-        elif change.folder.holds_data():
-            schema = schema or self.spark.read.parquet(change.folder.path).schema
-            staged = self.spark.read.schema(self._stored(schema)).parquet(change.folder.path)
-            self._save(staged, self.location, "overwrite", gather=False)
-
-    def _save(
-        self, rows: DataFrame, path: str, mode: str = "error", *, gather: bool = True, in_folders: bool = True
-    ) -> None:
+    def _publish(self, change: Change) -> None:
+        """Move the old files out and the staged ones in. The marker keeps a repeat from taking new files for old."""
+        if change.mode is not Mode.APPEND and not change.folder.has(_CLEARED):
+            if change.mode is Mode.REPLACE_ALL:
+                old = self._folder.visible_names()
+            else:
+                old = change.folder.paths_at_depth(len(self.partition_by))
+            self._folder.move_into(self._folder.child(f"{_RETIRED}/{uuid.uuid4().hex}"), old)
+            change.folder.touch(_CLEARED)
+        change.folder.move_contents_into(self._folder)
+
+    def _save(self, rows: DataFrame, path: str, mode: str = "error") -> None:
         """Write `rows`, first gathering those of each partition so that it gets few, large files."""
         keys = list(self.partition_by)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows = rows.hint("rebalance", *keys) if gather and keys else rows
+            rows = rows.hint("rebalance", *keys) if keys else rows
             # On a write by path this option keeps an overwrite to its own partitions, whatever the session says.
             writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(path, partitionBy=keys if in_folders and keys else None, compression="snappy")
+            writer.parquet(path, partitionBy=keys or None, compression="snappy")
 
 
 def write_layer(rows: DataFrame, path: str, partition_keys: Sequence[str], database: str, table: str) -> Table:

@@ -215,7 +215,57 @@ def test_a_partition_lost_in_the_middle_of_a_replacement_is_restored(table, numb
     stop_at(monkeypatch, Table, "_publish")
     with pytest.raises(Stopped):
         table.replace_once("change", table.read().withColumn("note", F.lit("new")))
-    # Spark removes a partition's old folder just before it moves the new one in.
+    # A partition's old folder leaves just before the new one is moved in.
     shutil.rmtree(Path(table.location, "data=2024-01-01"))
     assert forget(table).has_applied("change")
     assert rows_of(table.read()) == [(1, "new", ONE)]
+
+
+def test_a_replacement_that_moved_half_its_files_in_keeps_them(table, numbers, monkeypatch):
+    table.append(numbers((1, ONE), (2, TWO)))
+
+    def is_second_staged_folder(folder, source, target) -> bool:
+        return "staged" in source.toString() and source.getName() == "data=2024-01-02"
+
+    stop_at(monkeypatch, Folder, "_move", is_second_staged_folder)
+    with pytest.raises(Stopped):
+        table.replace_once("change", numbers((10, ONE), (20, TWO)))
+    assert forget(table).has_applied("change")
+    assert rows_of(table.read()) == [(10, ONE), (20, TWO)]
+    assert rows_of(
+        table.spark.read.parquet(*(path for path, in rows_of(table.retired_files(), "path")))
+    ) == [(1,), (2,)]
+
+
+def test_a_failed_overwrite_leaves_an_unpartitioned_table_as_it_was(lake, numbers):
+    table = lake.table("plain")
+    table.overwrite(numbers((1, ONE)))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.overwrite(numbers((2, ONE)).where(F.raise_error("made-up failure").isNull()))
+    assert rows_of(table.read()) == [(1, ONE)]
+    table.overwrite(table.read().withColumn("number", F.col("number") + 1))
+    assert rows_of(table.read()) == rows_of(forget(table).read()) == [(2, ONE)]
+
+
+def test_a_write_registers_its_own_partitions_without_listing_the_others(spark, table, numbers, monkeypatch):
+    table.append(numbers((1, ONE)))
+    stop_at(monkeypatch, type(spark.catalog), "recoverPartitions")
+    table.append(numbers((2, TWO)))
+    table.replace_once("change", numbers((3, TWO), (4, None)))
+    table.overwrite(numbers((5, THREE)), F.col("data") == THREE)
+    assert rows_of(table.read()) == [(1, ONE), (3, TWO), (4, None), (5, THREE)]
+
+
+def test_an_overwrite_computes_its_rows_once(spark, table, numbers):
+    table.overwrite(numbers((1, ONE), (2, TWO)))
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def counted(day):
+        calls.add(1)
+        return day
+
+    table.overwrite(numbers((1, ONE), (3, THREE)).withColumn("data", counted("data")))
+    assert calls.value == 2 and rows_of(table.partitions()) == [(ONE,), (THREE,)]
+    table.overwrite(numbers((1, ONE)).repartition(2).where("number > 1"))
+    assert table.read().isEmpty() and table.partitions().isEmpty()
