@@ -10,10 +10,11 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bateia.functions.dates import wall_clock
 from bateia.functions.money import sum_money
+from bateia.jobs.coverage import covering, is_uncovered
 from bateia.jobs.logs import logged
 from bateia.jobs.merges import add_to_layers
+from bateia.jobs.versions import note_repair
 from bateia.operators.guards import require_non_empty
 from bateia.operators.periods import Period
 from bateia.operators.schema import enforce_schema, standardise_names
@@ -25,6 +26,7 @@ from bateia.quality.checks import Limits, gold_against_silver, lacks_category, r
 from bateia.quality.deliveries import DAILY_LOAD_HOUR
 from bateia.schemas import RECEIVED_AT, SILVER_SCHEMA
 from bateia.session import checkpoint
+from bateia.sources.arrivals import arrived_between
 from bateia.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -46,11 +48,11 @@ def run_etl(
     With `limits`, the quality gate runs on the stored Silver and a failed check stops the job before Gold.
     """
     with logged(job_name):
-        bronze = _read_source(silver, source_table)
-        keep = _evolved_columns(bronze, silver)
-        sales = clean_sales(bronze, lookups, keep=keep)
-        log.info("Writing Silver to %s", silver.name)
-        silver.overwrite(enforce_schema(sales, SILVER_SCHEMA, keep=keep))
+        with covering(silver, _read_source(silver, source_table)) as bronze:
+            keep = _evolved_columns(bronze, silver)
+            sales = clean_sales(bronze, lookups, keep=keep)
+            log.info("Writing Silver to %s", silver.name)
+            silver.overwrite(enforce_schema(sales, SILVER_SCHEMA, keep=keep))
         if limits is not None:
             log.info("Running the quality gate")
             run_gate(bronze, silver.read(), today or date.today(), limits, stop_on_failure=True)
@@ -60,8 +62,8 @@ def run_etl(
 
 def load_silver(source_table: str, silver: Table, lookups: Lookups, *, strict: bool = False) -> None:
     """Clean all of Bronze into Silver. With `strict`, a source that has changed its layout stops the job."""
-    with logged("load Silver"):
-        silver.overwrite(_for_table(_read_source(silver, source_table), silver, lookups, strict=strict))
+    with logged("load Silver"), covering(silver, _read_source(silver, source_table)) as bronze:
+        silver.overwrite(_for_table(bronze, silver, lookups, strict=strict))
 
 
 def publish_gold(silver: Table, gold: Table, verdicts: Table, max_null_share: float = 0.25) -> None:
@@ -98,36 +100,39 @@ def load_previous_day(source_table: str, silver: Table, gold: Table, lookups: Lo
     with logged(f"daily load of {yesterday.start}"):
         bronze = bronze_dated_in(silver.spark.table(source_table), yesterday)
         if RECEIVED_AT in bronze.columns:
-            bronze = bronze.where(F.col(RECEIVED_AT) < wall_clock(_scheduled_at(run_date)))
+            bronze = arrived_between(bronze, datetime.min, _scheduled_at(run_date) - datetime.resolution)
         if bronze.isEmpty():
             log.warning("%s has no rows for %s; nothing was written", source_table, yesterday.start)
             return False
-        store_layers(_for_table(bronze, silver, lookups), silver, gold, yesterday)
+        _replace_dates(bronze, silver, gold, lookups, yesterday)
         return True
 
 
 def load_arrivals(source_table: str, silver: Table, gold: Table, lookups: Lookups, run_date: date) -> None:
     """The daily run by arrival: add the rows received in the 24 hours before it, whatever their dates.
 
-    Use it instead of `load_previous_day`, not beside it. It takes late sales too, so no backfill is needed, and
-    it reads only the newest files of Bronze. Each run date is applied once, and they may come in any order.
+    It takes late sales too, so no backfill is needed, and of a Bronze that is partitioned by arrival it opens only
+    the newest partitions. Each run date is applied once, and they may come in any order. Rows that a full load,
+    a reload or `load_previous_day` has already taken are left out.
     """
     until = _scheduled_at(run_date)
+    since = until - timedelta(days=1)
     with logged(f"load of arrivals until {until}"):
         bronze = standardise_names(silver.spark.table(source_table))
-        arrival = F.col(RECEIVED_AT)
-        arrived = bronze.where((arrival >= wall_clock(until - timedelta(days=1))) & (arrival < wall_clock(until)))
+        arrived = arrived_between(bronze, since, until - datetime.resolution)
         if arrived.isEmpty():
             log.warning("%s received nothing in the day before %s; nothing was written", source_table, until)
             return
-        add_to_layers(f"arrivals until {until}", _for_table(arrived, silver, lookups), silver, gold)
+        sales = to_silver(arrived, lookups, keep=[*_evolved_columns(arrived, silver), RECEIVED_AT])
+        add_to_layers(
+            f"arrivals until {until}", sales.where(is_uncovered(silver, since)).drop(RECEIVED_AT), silver, gold
+        )
 
 
 def reload_dates(source_table: str, silver: Table, gold: Table, lookups: Lookups, period: Period) -> None:
     """Backfill: rebuild the dates of `period` in both layers from Bronze, however late their rows came."""
     with logged(f"reload of {period}"):
-        bronze = bronze_dated_in(_read_source(silver, source_table), period)
-        store_layers(_for_table(bronze, silver, lookups), silver, gold, period)
+        _replace_dates(bronze_dated_in(_read_source(silver, source_table), period), silver, gold, lookups, period)
 
 
 def repair_gold(silver: Table, gold: Table) -> list[date | None]:
@@ -143,6 +148,7 @@ def repair_gold(silver: Table, gold: Table) -> list[date | None]:
         log.info("Rebuilding %d dates", len(stale))
         if stale:
             gold.overwrite(daily_kpis(sales), gold.in_partitions(stale))
+        note_repair(gold)
         return [row.data for row in stale]
 
 
@@ -164,6 +170,11 @@ def append_with_new_columns(batch_id: str, bronze: DataFrame, silver: Table, loo
         silver.append_once(batch_id, to_silver(bronze, lookups, keep=source_drift(bronze).added))
 
 
+def _replace_dates(bronze: DataFrame, silver: Table, gold: Table, lookups: Lookups, period: Period) -> None:
+    with covering(silver, bronze, period) as covered:
+        store_layers(_for_table(covered, silver, lookups), silver, gold, period)
+
+
 def _scheduled_at(run_date: date) -> datetime:
     return datetime.combine(run_date, time(DAILY_LOAD_HOUR))
 

@@ -15,6 +15,7 @@ from bateia.plans.gold import version_history
 from bateia.plans.identities import first_arrivals
 from bateia.quality.rules import SILVER_RULES, failures_per_rule, with_failed_rules
 from bateia.reports.sketches import daily_customer_sketches
+from bateia.sources.arrivals import with_arrival_keys
 from bateia.sources.lakehouse import Lakehouse
 from bateia.sources.tables import Table
 
@@ -30,13 +31,13 @@ def load_customers(silver: DataFrame, customers: Table) -> None:
 def load_first_arrivals(bronze: DataFrame, deduplicated: Table) -> None:
     """Store Bronze without the copies that repeated uploads left, as a table of its own."""
     with logged("removal of redelivered rows"):
-        deduplicated.overwrite(first_arrivals(bronze))
+        deduplicated.overwrite(with_arrival_keys(first_arrivals(bronze), deduplicated.partition_by))
 
 
-def load_gold_history(silver_with_arrival: DataFrame, history: Table) -> None:
-    """Store every daily version of each Gold row, sorted by date so that dated reads skip most of each file."""
+def load_gold_history(silver_with_arrival: DataFrame, history: Table, period: Period | None = None) -> None:
+    """Store every daily version of each Gold row: for all dates of sale, or for those of `period`."""
     with logged("load of Gold's history"):
-        history.overwrite(version_history(silver_with_arrival).sortWithinPartitions("data"))
+        history.overwrite(version_history(silver_with_arrival), period and period.contains())
 
 
 def load_customer_sketches(silver: DataFrame, sketches: Table, period: Period | None = None) -> None:
@@ -50,14 +51,21 @@ def load_customer_sketches(silver: DataFrame, sketches: Table, period: Period |
 
 
 def validate_rows(
-    silver: DataFrame, valid: Table, quarantine: Table, rules: Mapping[str, str] = SILVER_RULES
+    silver: DataFrame,
+    valid: Table,
+    quarantine: Table,
+    rules: Mapping[str, str] = SILVER_RULES,
+    period: Period | None = None,
 ) -> dict[str, int]:
-    """Split Silver into the lines that keep all `rules` and those that do not. Returns the failures per rule."""
+    """Split Silver, or its dates in `period`, into the lines that keep all `rules` and those that do not.
+
+    Returns the failures per rule on those dates.
+    """
     with logged("validation of rows"):
-        judged = with_failed_rules(silver, rules)
-        quarantine.overwrite(judged.where(F.col("failed_rules") != ""))
-        valid.overwrite(judged.where(F.col("failed_rules") == "").drop("failed_rules"))
-        failures = dict.fromkeys(sorted(rules), 0) | dict(failures_per_rule(quarantine.read()).collect())
+        judged, where = with_failed_rules(silver, rules), F.lit(True) if period is None else period.contains()
+        quarantine.overwrite(judged.where(F.col("failed_rules") != ""), where)
+        valid.overwrite(judged.where(F.col("failed_rules") == "").drop("failed_rules"), where)
+        failures = dict.fromkeys(sorted(rules), 0) | dict(failures_per_rule(quarantine.read().where(where)).collect())
         log.info("Failures per rule: %s", failures)
         return failures
 

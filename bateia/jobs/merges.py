@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bateia.jobs.versions import require_not_rolled_back
 from bateia.operators.skew import join_null_safe
 from bateia.plans.gold import daily_kpis, kpis_of_gold
 from bateia.schemas import GOLD_COLUMNS, GOLD_KEYS
@@ -55,13 +56,16 @@ def merge_into_gold(gold: Table, batch_id: str, sales: DataFrame) -> None:
             F.coalesce(action, F.max("merged_as")).alias("merged_as"),
         )
 
+    if gold.has_applied(batch_id):
+        require_not_rolled_back(gold, batch_id, sales)
     merge_once(gold, batch_id, daily_kpis(sales), add)
 
 
 def add_to_layers(batch_id: str, sales: DataFrame, silver: Table, gold: Table) -> None:
     """Append a batch of cleaned sales to Silver and merge it into Gold, each exactly once."""
-    silver.append_once(batch_id, sales)
-    merge_into_gold(gold, batch_id, sales)
+    with cached(sales):
+        silver.append_once(batch_id, sales)
+        merge_into_gold(gold, batch_id, sales)
 
 
 def gold_with_merge_actions(gold: Table, batch_id: str) -> DataFrame:

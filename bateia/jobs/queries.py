@@ -102,14 +102,14 @@ def drop_redelivered_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze without the copies of repeated uploads."""
     deduplicated = Lakehouse.scratch(spark).first_arrivals
     marts.load_first_arrivals(SalesData(spark, folder).bronze, deduplicated)
-    return deduplicated.read()
+    return deduplicated.read().drop(*deduplicated.partition_by)
 
 
 def gold_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every daily version of each Gold row."""
     history = Lakehouse.scratch(spark).gold_history
     marts.load_gold_history(SalesData(spark, folder).silver_with_arrival, history)
-    return history.read()
+    return history.read([*GOLD_COLUMNS, "valid_from", "valid_to"])
 
 
 def gold_as_of_day(spark: SparkSession, folder: str, day: date = Period.previous_month(TODAY).end) -> DataFrame:
@@ -122,7 +122,7 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     lakehouse = Lakehouse.scratch(spark)
     quarantine = lakehouse.quarantined_lines
     marts.validate_rows(SalesData(spark, folder).silver, lakehouse.valid_lines, quarantine)
-    return quarantine.read()
+    return quarantine.read([*SILVER_COLUMNS, "failed_rules"])
 
 
 def bi_star_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bateia.functions.text import quoted
 from bateia.operators.periods import Period
-from bateia.schemas import SALE_COLUMNS
-from bateia.session import new_scratch_folder
-from bateia.sources.files import Folder
 from bateia.sources.tables import Table
 
 _REPORT_SCHEMA = (
@@ -19,14 +17,15 @@ def storage_report(bronze: DataFrame, silver: Table, gold: Table, period: Period
     """Rows, files and bytes side by side, with the share of bytes saved.
 
     It compares Bronze as CSV with Bronze as Parquet, Silver with Gold, and a read of each whole layer with
-    a read of `period`. The bytes of a read are those of the files it has to open.
+    a read of `period`. The bytes of a read are those of the files it has to open. `bronze` must be read from
+    files. Nothing is written: the size of the CSV is summed over every row.
     """
     spark = bronze.sparkSession
-    as_csv, as_parquet = _measure_formats(bronze.select(*SALE_COLUMNS))
+    as_csv, as_parquet = _measure_formats(bronze)
     whole_silver, dated_silver = _measure_layer(silver, period.contains())
     whole_gold, dated_gold = _measure_layer(gold, period.contains())
     comparisons = [
-        ("file_format", "Bronze as CSV", *as_csv, "Bronze as Snappy Parquet", *as_parquet),
+        ("file_format", "Bronze as CSV", *as_csv, "Bronze as stored in Parquet", *as_parquet),
         ("aggregation", "Silver", *whole_silver, "Gold", *whole_gold),
         ("silver_pruning", "Silver", *whole_silver, f"Silver, {period}", *dated_silver),
         ("gold_pruning", "Gold", *whole_gold, f"Gold, {period}", *dated_gold),
@@ -35,18 +34,17 @@ def storage_report(bronze: DataFrame, silver: Table, gold: Table, period: Period
     return report.withColumn("bytes_saved", 1 - F.try_divide("candidate_bytes", "baseline_bytes"))
 
 
-def _measure_formats(sales: DataFrame) -> list[tuple[int, int, int]]:
-    """Write a trial copy in each format, and remove the copies once they are measured."""
-    spark = sales.sparkSession
-    trial = Folder(spark, new_scratch_folder(spark))
-    try:
-        sales.write.csv(trial.child("csv").path, header=True, escape='"')
-        sales.write.parquet(trial.child("parquet").path, compression="snappy")
-        rows = sales.count()
-        listings = (spark.read.format("binaryFile").load(trial.child(name).path) for name in ("csv", "parquet"))
-        return [(rows, *files.agg(*_files_and_bytes(F.lit(True))).first()) for files in listings]
-    finally:
-        trial.remove()
+def _measure_formats(bronze: DataFrame) -> list[tuple[int, int, int]]:
+    """The (rows, files, bytes) of Bronze if each of its files were CSV with a header, and as it is stored."""
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    line_bytes = F.octet_length(F.to_csv(F.struct(*map(quoted, bronze.columns)), options)) + 1
+    files = bronze.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+        F.count("*").alias("rows"), F.sum(line_bytes).alias("csv_bytes")
+    )
+    totals = files.agg(F.count("*"), F.sum("rows"), F.sum("csv_bytes"), F.sum("file_size")).first()
+    count, rows, csv_bytes, stored_bytes = (total or 0 for total in totals)
+    header_bytes = len(",".join(bronze.columns).encode()) + 1
+    return [(rows, count, csv_bytes + count * header_bytes), (rows, count, stored_bytes)]
 
 
 def _measure_layer(table: Table, dated: Column) -> list[tuple[int, int, int]]:

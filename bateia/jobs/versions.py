@@ -1,5 +1,7 @@
 """Saving Gold before a load, and undoing the load for chosen dates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,12 @@ from bateia.jobs.logs import logged
 from bateia.operators.periods import Period
 from bateia.sources.tables import Table
 
+_TOPIC = "rollbacks"
+
+
+class RolledBackError(RuntimeError):
+    """A batch was merged before, and a rollback has since taken some of it out again."""
+
 
 def save_version(gold: Table, versions: Table, version: str) -> None:
     """Copy Gold as it is now. A version never changes, so a restarted load cannot overwrite its own way back."""
@@ -28,4 +36,31 @@ def roll_back(gold: Table, versions: Table, version: str, period: Period) -> Non
     Neither Bronze nor Silver is read. After a stop, run it again.
     """
     with logged(f"rollback of {period} to version {version}"):
-        gold.overwrite(read_version(versions, version), period.contains())
+        saved = read_version(versions, version)
+        gold.finish_pending()
+        gold.overwrite(saved, period.contains())
+        gold.journal.add_note(_TOPIC, versions.journal.applied_at(version), period.start, period.end or date.max)
+
+
+def note_repair(gold: Table) -> None:
+    """Record that Gold agrees with Silver again, so that earlier rollbacks no longer matter."""
+    if gold.journal.notes(_TOPIC):
+        gold.journal.add_note(_TOPIC)
+
+
+def require_not_rolled_back(gold: Table, batch_id: str, sales: DataFrame) -> None:
+    """Raise if Gold counts this batch as merged, though a rollback has undone some of its dates.
+
+    Merging it again would double its other dates, and skipping it would leave these short without a word.
+    """
+    merged_at = gold.journal.applied_at(batch_id)
+    for note in reversed(gold.journal.notes(_TOPIC)):
+        if not note.fields:
+            return
+        saved_at, *dates = note.fields
+        period = Period(*map(date.fromisoformat, dates))
+        if int(saved_at) < merged_at <= note.written_at and not sales.where(period.contains()).isEmpty():
+            raise RolledBackError(
+                f"Batch {batch_id} was rolled back for {period}. Repair Gold from Silver, or merge the batch's "
+                "rows of those dates under a new id"
+            )

@@ -16,7 +16,7 @@ from bateia.operators.periods import Period
 from bateia.operators.schema import Drift, as_declared, enforce_schema, find_drift, standardise_names
 from bateia.plans.lookups import Lookups
 from bateia.schemas import RECEIVED_AT, SALE_SCHEMA, SILVER_SCHEMA
-from bateia.sources.lakehouse import BY_ARRIVAL_MONTH
+from bateia.sources.lakehouse import BY_ARRIVAL_DAY, BY_ARRIVAL_MONTH
 from bateia.sources.uploads import LINE_KEY
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 DATE_PARTS = ("ano", "mes", "dia")
 
 # Bronze columns that describe the delivery rather than the sale.
-_DELIVERY_COLUMNS = (RECEIVED_AT, *LINE_KEY, *BY_ARRIVAL_MONTH)
+_DELIVERY_COLUMNS = (RECEIVED_AT, *LINE_KEY, *BY_ARRIVAL_DAY, *BY_ARRIVAL_MONTH)
 
 
 def to_silver(bronze: DataFrame, lookups: Lookups, *, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:

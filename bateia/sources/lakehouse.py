@@ -11,6 +11,7 @@ from bateia.sources.tables import Table
 
 BY_DATE = {"data": "date"}
 BY_MONTH = {"month": "date"}
+BY_ARRIVAL_DAY = {"arrival_day": "date"}
 BY_ARRIVAL_MONTH = {"arrival_month": "date"}
 
 
@@ -33,19 +34,20 @@ class Lakehouse:
     root: str
     database: str
 
-    bronze = _Entry("bronze_vendas", BY_ARRIVAL_MONTH)
+    bronze = _Entry("bronze_vendas", BY_ARRIVAL_DAY)
     rejected_lines = _Entry("bronze_rejected_lines", BY_ARRIVAL_MONTH)
-    first_arrivals = _Entry("bronze_first_arrivals")
+    uploaded_files = _Entry("bronze_uploaded_files")
+    first_arrivals = _Entry("bronze_first_arrivals", BY_ARRIVAL_MONTH)
     product_categories = _Entry("product_categories")
 
     silver = _Entry("silver_vendas", BY_DATE)
-    valid_lines = _Entry("silver_valid")
-    quarantined_lines = _Entry("silver_quarantine")
+    valid_lines = _Entry("silver_valid", BY_DATE)
+    quarantined_lines = _Entry("silver_quarantine", BY_DATE)
 
     gold = _Entry("gold_vendas_kpi", BY_DATE)
     verdicts = _Entry("gold_verdicts")
     gold_versions = _Entry("gold_versions", {"version": "string"})
-    gold_history = _Entry("gold_history")
+    gold_history = _Entry("gold_history", BY_DATE)
     customers = _Entry("gold_clientes")
     customer_sketches = _Entry("gold_customer_sketches", BY_MONTH)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from bateia.functions.dates import utc_wall_clock
+from bateia.operators.skew import join_per_key
 from bateia.schemas import LINE_SCHEMA, RECEIVED_AT, SALE_COLUMNS
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -45,21 +46,26 @@ def file_arrival() -> Column:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of each file from 1 in `id_linha`, unless they came with numbers.
 
-    Spark reads a large file in blocks. Each block numbers its own lines and adds the line count of the
-    blocks before it, so the numbers do not depend on the block size and no task holds a whole file.
+    Spark reads a large file in blocks, and the lines of a block get consecutive row ids. A first pass finds each
+    block's first id and the number of lines before it. Only these offsets are shuffled, never the text, and the
+    numbers do not depend on the block size.
     """
     if "id_linha" in lines.columns:
         return lines
-    block = ["arquivo", "_block"]
-    earlier = Window.partitionBy("arquivo").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = lines.groupBy(*block).count().select(*block, F.sum("count").over(earlier).alias("_before"))
-    return (
-        lines.withColumn("_position", F.monotonically_increasing_id())
-        .withColumn("_number", F.row_number().over(Window.partitionBy(*block).orderBy("_position")))
-        .join(offsets, block)
-        .withColumn("id_linha", F.col("_number") + F.coalesce("_before", F.lit(0)))
-        .select(*LINE_SCHEMA.names)
+    block, placed = ["arquivo", "_block"], lines.withColumn("_position", F.monotonically_increasing_id())
+    so_far = Window.partitionBy("arquivo").orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = (
+        placed.groupBy(*block)
+        .agg(F.min("_position").alias("_first"), F.count("*").alias("_lines"))
+        .withColumn("_before", F.sum("_lines").over(so_far) - F.col("_lines"))
     )
+    place = F.col("_position") - F.col("_first")
+    number = F.when(place.between(0, F.col("_lines") - 1), F.col("_before") + place + 1).otherwise(
+        F.raise_error("The files were split differently between two reads; run the load again")
+    )
+    return join_per_key(
+        placed, offsets, block, F.col("_lines")
+    ).withColumn("id_linha", number).select(*LINE_SCHEMA.names)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

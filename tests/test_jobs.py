@@ -18,6 +18,7 @@ from bateia.plans.star import HASHED_DIMENSIONS
 from bateia.quality.bronze import completed_categories
 from bateia.quality.checks import Limits, QualityGateError, gold_against_silver, run_gate
 from bateia.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from bateia.sources.arrivals import with_arrival_keys
 from bateia.sources.tables import Table
 from tests.support import Stopped, bronze_of, data_files, rows_of, sale, silver_of, stop_at
 
@@ -128,6 +129,38 @@ def test_the_run_by_arrival_takes_late_sales_once(lake, source):
     assert units_by_date(lake.gold) == {MON: 111} and lake.silver.read().count() == 3
 
 
+def test_the_run_by_arrival_opens_only_the_newest_partitions_of_bronze(spark, lake):
+    days = [date(2024, 1, day) for day in range(10, 19)]
+    sales = bronze_of(spark, *(sale(day, recebido_em=datetime(2024, 1, day.day, 11)) for day in days))
+    lake.bronze.append(with_arrival_keys(sales, lake.bronze.partition_by))
+    # The files of all other days are spoilt on purpose, so opening one would fail the load.
+    for day in set(days) - {MON, TUE}:
+        for path in Path(lake.bronze.location).glob(f"arrival_day={day}/part-*"):
+            path.write_bytes(b"not Parquet")
+    layers.load_arrivals(lake.bronze.name, lake.silver, lake.gold, LOOKUPS, TUE)
+    assert units_by_date(lake.gold) == {MON: 1}
+
+
+@pytest.mark.parametrize("earlier", ["full load", "reload", "previous day"])
+def test_the_run_by_arrival_adds_nothing_that_another_load_has_taken(lake, source, earlier):
+    def arrived(day: date, hour: int, **changes) -> dict:
+        return sale(**{"on": MON, **changes}, recebido_em=datetime(day.year, day.month, day.day, hour))
+
+    sales = [arrived(MON, 11), arrived(MON, 11, ano=1), arrived(MON, 12, on=date(2024, 1, 2))]
+    targets = (source(*sales), lake.silver, lake.gold, LOOKUPS)
+    if earlier == "full load":
+        layers.run_etl("full", *targets)
+    elif earlier == "reload":
+        layers.reload_dates(*targets, Period(MON))
+    else:
+        layers.load_previous_day(*targets, TUE)
+    source(*sales, arrived(MON, 13), arrived(TUE, 9))
+    for run_date in (TUE, WED):
+        layers.load_arrivals(*targets, run_date)
+    assert lake.silver.read().count() == 5
+    assert units_by_date(lake.gold) == {MON: 3, date(2024, 1, 2): 1, None: 1}
+
+
 def test_a_repair_rewrites_only_the_dates_that_differ(spark, lake):
     lake.gold.overwrite(daily_kpis(silver_of(spark, sale(MON), sale(TUE), sale(WED))))
     lake.silver.overwrite(silver_of(spark, sale(MON), sale(TUE, preco_unitario=100.01), sale(ano=1)))
@@ -241,6 +274,27 @@ def test_a_rollback_restores_chosen_dates_even_after_a_stop(spark, lake, monkeyp
     assert rows_of(versions.read_version(saved, "1"), "data", "total_itens_vendidos") == [(MON, 1), (TUE, 1)]
 
 
+def test_a_batch_that_a_rollback_undid_is_not_skipped_in_silence(spark, lake):
+    gold, saved = lake.gold, lake.gold_versions
+    before, undone, elsewhere = (silver_of(spark, sale(day)) for day in (MON, MON, WED))
+    merges.merge_into_gold(gold, "before", before)
+    versions.save_version(gold, saved, "1")
+    merges.merge_into_gold(gold, "undone", undone)
+    merges.merge_into_gold(gold, "elsewhere", elsewhere)
+    versions.roll_back(gold, saved, "1", Period(MON, TUE))
+
+    merges.merge_into_gold(gold, "before", before)
+    merges.merge_into_gold(gold, "elsewhere", elsewhere)
+    with pytest.raises(versions.RolledBackError, match="undone"):
+        merges.merge_into_gold(gold, "undone", undone)
+    assert units_by_date(gold) == {MON: 1, WED: 1}
+
+    lake.silver.overwrite(before.union(undone).union(elsewhere))
+    layers.repair_gold(lake.silver, gold)
+    merges.merge_into_gold(gold, "undone", undone)
+    assert units_by_date(gold) == {MON: 2, WED: 1}
+
+
 @pytest.fixture
 def fragmented(spark, lake) -> Table:
     lake.silver.append(silver_of(spark, sale(WED)))
@@ -298,7 +352,18 @@ def test_validation_splits_silver_by_any_rules(spark, lake):
     failures = marts.validate_rows(silver, lake.valid_lines, lake.quarantined_lines, rules)
     assert failures == {"channel": 2, "id": 0, "units": 1}
     assert rows_of(lake.quarantined_lines.read(), "failed_rules") == [("channel",), ("channel,units",)]
-    assert rows_of(lake.valid_lines.read().union(lake.quarantined_lines.read(SILVER_COLUMNS))) == rows_of(silver)
+    assert rows_of(
+        lake.valid_lines.read(SILVER_COLUMNS).union(lake.quarantined_lines.read(SILVER_COLUMNS))
+    ) == rows_of(silver)
+
+
+def test_validating_some_dates_leaves_the_others_as_they_were(spark, lake):
+    tables, rules = (lake.valid_lines, lake.quarantined_lines), {"units": "quantidade > 0"}
+    marts.validate_rows(silver_of(spark, sale(MON), sale(TUE, quantidade=0)), *tables, rules)
+    monday = data_files(lake.valid_lines)
+    assert marts.validate_rows(silver_of(spark, sale(TUE)), *tables, rules, Period(TUE)) == {"units": 0}
+    assert rows_of(lake.valid_lines.read(), "data") == [(MON,), (TUE,)] and lake.quarantined_lines.read().isEmpty()
+    assert monday.items() <= data_files(lake.valid_lines).items()
 
 
 def test_the_star_schema_joins_back_to_silver(spark, lake, odd_tables):
@@ -322,3 +387,13 @@ def test_the_storage_report_measures_what_is_on_disk(spark, given_tables):
     assert (report["aggregation"].baseline_rows, report["aggregation"].candidate_rows) == (2500, data.gold.count())
     assert report["silver_pruning"].candidate_rows == february.count()
     assert report["silver_pruning"].candidate_files == february.select("data").distinct().count()
+
+
+def test_the_csv_size_is_that_of_a_written_copy(spark, given_tables, tmp_path):
+    data = SalesData(spark, str(given_tables / "sf0.001"))
+    data.bronze.coalesce(1).write.csv(
+        str(tmp_path / "csv"), header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    report = queries.layer_storage_report(spark, data.folder).where("comparison = 'file_format'").first()
+    assert report.baseline_bytes == sum(path.stat().st_size for path in tmp_path.glob("csv/part-*"))
+    assert report.candidate_bytes == Path(data.bronze_path).stat().st_size

@@ -1,10 +1,11 @@
 """Parsing and loading uploaded text. The broken lines here are made up for the tests."""
 
 import json
+import os
 
 import pytest
 
-from bateia.jobs.ingest import load_all_sources, load_uploads
+from bateia.jobs.ingest import load_all_sources, load_files, load_uploads
 from bateia.operators.guards import EmptyDatasetError
 from bateia.plans.lookups import Lookups
 from bateia.schemas import SALE_COLUMNS, SOURCE_SCHEMA
@@ -13,7 +14,7 @@ from bateia.sources.csv_lines import parse_csv
 from bateia.sources.json_lines import parse_json, top_level_fields
 from bateia.sources.tables import Table
 from bateia.sources.uploads import read_uploads
-from tests.support import Stopped, bronze_of, lines_of, rows_of, sale, stop_at
+from tests.support import Stopped, bronze_of, lines_of, plan_of, rows_of, sale, stop_at
 
 HEADER = ",".join(SOURCE_SCHEMA.names)
 
@@ -106,6 +107,45 @@ def test_json_fields_are_listed_once_per_line(spark):
     assert rows_of(top_level_fields(lines_of(spark, texts)), "field_name", "value_kind") == list(zip("abdefgh", kinds))
 
 
+def test_repeated_keys_inside_a_value_confuse_neither_the_loader_nor_the_reports(spark):
+    texts = [
+        '{"Produto":{"a":1,"a":2}}',
+        '{"ID_venda":1,"x":{"a":1,"a":2}}',
+        '{"Quantidade":[{"b":{"a":1,"a":2},"c":1}],"Ano":2024}',
+        '{"Ano":1},{"_seal":1',
+    ]
+    lines = lines_of(spark, texts)
+    reasons = ["wrong_type:produto", None, "wrong_type:quantidade", "not_a_json_object"]
+    assert rows_of(parse_json(lines), "id_linha", "reason") == list(enumerate(reasons, 1))
+    assert rows_of(top_level_fields(lines), "id_linha", "field_name", "value_kind") == [
+        (1, "Produto", "object"),
+        (2, "ID_venda", "number"),
+        (2, "x", "object"),
+        (3, "Ano", "number"),
+        (3, "Quantidade", "array"),
+    ]
+
+
+def test_numbering_lines_does_not_shuffle_their_text(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a\nb\n")
+    assert "Exchange hashpartitioning" not in plan_of(read_uploads(spark, str(tmp_path)))
+
+
+def test_a_file_with_a_new_time_is_loaded_again_only_if_it_changed(lake, tmp_path):
+    path = tmp_path / "uploads" / "a.csv"
+    path.parent.mkdir()
+
+    def load(modified: int, *sale_ids: int) -> list[tuple]:
+        path.write_text("\n".join([HEADER, *(csv_line(id_venda=number) for number in sale_ids), "cortada"]))
+        os.utime(path, (modified, modified))
+        load_files(str(path.parent), parse_csv, lake.bronze, lake.rejected_lines, lake.uploaded_files)
+        return rows_of(lake.bronze.read(), "id_venda")
+
+    assert load(1_700_000_000, 1, 2) == load(1_800_000_000, 1, 2) == [(1,), (2,)]
+    assert lake.rejected_lines.read().count() == 1
+    assert load(1_900_000_000, 3, 4) == [(1,), (2,), (3,), (4,)]
+
+
 @pytest.mark.parametrize("block_bytes", ["300", "128m"])
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, block_bytes):
     texts = [f"linha {number} ç" if number % 7 else "" for number in range(1, 301)]
