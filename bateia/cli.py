@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from bateia.sources.catalog import register_source
 from bateia.sources.csv_lines import parse_csv
 from bateia.sources.json_lines import parse_json
 from bateia.sources.lakehouse import Lakehouse
-from bateia.sources.uploads import read_uploads, stream_uploads
+from bateia.sources.uploads import stream_uploads
 from bateia.streaming import layers as streaming_layers
 from bateia.streaming import monitors
 from bateia.streaming.runner import Schedule, read_arrivals, wait_for
@@ -103,8 +103,8 @@ _SCHEDULE = [
 @_command("ingest", _FORMAT, _option("path", help="uploaded text files"))
 def _ingest(run: Run):
     """Load uploaded files into Bronze, setting malformed lines aside."""
-    lines = read_uploads(run.spark, run.args.path)
-    ingest.load_uploads(lines, _PARSERS[run.args.format], run.lake.bronze, run.lake.rejected_lines)
+    tables = (run.lake.bronze, run.lake.rejected_lines, run.lake.uploaded_files)
+    ingest.load_files(run.args.path, _PARSERS[run.args.format], *tables)
 
 
 @_command("etl", _option("--gate", action="store_true", help="stop before Gold if a quality check fails"))
@@ -230,6 +230,19 @@ def _stream(run: Run):
     wait_for(job(rows, *inputs, run.schedule))
 
 
+@_command("fold-customers")
+def _fold_customers(run: Run):
+    """Merge the rows that the customer stream has stored for each customer, and show the customers."""
+    streaming_layers.fold_customers(run.lake.live_customers)
+    return streaming_layers.current_customers(run.lake.live_customers)
+
+
+@_command("retired-files")
+def _retired_files(run: Run):
+    """List the files that have left the tables. Nothing reads them, so they can be expired."""
+    return reduce(DataFrame.union, (table.retired_files() for table in run.lake.tables()))
+
+
 @_command("top-products", _option("--count", type=int, default=10))
 def _top_products(run: Run):
     """Report this month's best-selling products."""

@@ -4,17 +4,19 @@ There is no watermark here: a sale counts however late it comes, so the tables e
 run over all files. They are ordinary tables, which the batch jobs can compact and reload between runs.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bateia.functions.money import line_revenue, sum_money
-from bateia.jobs.ingest import with_arrival_month
-from bateia.jobs.merges import add_to_layers, merge_once
+from bateia.jobs.merges import add_to_layers
 from bateia.plans.customers import identified, of_latest_line
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import to_silver
 from bateia.session import cached
+from bateia.sources.arrivals import with_arrival_keys
 from bateia.sources.tables import Table
 from bateia.sources.uploads import LINE_KEY, LineParser, accepted_rows, number_lines, rejected_lines
 from bateia.streaming.runner import Schedule, start
@@ -44,17 +46,18 @@ def stream_uploads_to_silver(
 
     def write(batch: DataFrame, batch_id: str) -> None:
         with cached(parse(number_lines(batch))) as parsed:
-            quarantine.append_once(batch_id, with_arrival_month(rejected_lines(parsed)))
+            quarantine.append_once(batch_id, with_arrival_keys(rejected_lines(parsed), quarantine.partition_by))
             silver.append_once(batch_id, to_silver(accepted_rows(parsed), lookups, keep=LINE_KEY))
 
     return start(lines, write, schedule)
 
 
 def stream_customers(bronze: DataFrame, customers: Table, lookups: Lookups, schedule: Schedule) -> StreamingQuery:
-    """Upsert each batch's customers into a table that is partitioned by `bucket`, a hash of their id.
+    """Upsert each batch's customers, at the cost of the batch however large the table is.
 
-    The table keeps the date and time of each customer's latest line, so a late line adds to the totals
-    without replacing a newer state.
+    A batch stores one row for each customer that it has, and `current_customers` merges a customer's rows on
+    reading. They keep the date and time of the latest line, so a late line adds to the totals without replacing
+    a newer state. Run `fold_customers` between batches now and then to keep reads cheap.
     """
 
     def write(batch: DataFrame, batch_id: str) -> None:
@@ -66,11 +69,22 @@ def stream_customers(bronze: DataFrame, customers: Table, lookups: Lookups, sche
             F.lit(1).alias("line_count"),
             line_revenue().alias("revenue"),
         )
-        merge_once(customers, batch_id, _per_customer(lines), lambda old, new: _per_customer(old.unionByName(new)))
+        customers.append_once(batch_id, _per_customer(lines))
 
     return start(bronze, write, schedule)
 
 
+def current_customers(customers: Table) -> DataFrame:
+    """One row per customer of a table that `stream_customers` keeps."""
+    return _per_customer(customers.read()).drop("bucket")
+
+
+def fold_customers(customers: Table) -> None:
+    """Store each customer's rows as one. This changes nothing that `current_customers` returns."""
+    customers.finish_pending()
+    customers.replace_once(f"fold-{uuid.uuid4().hex}", _per_customer(customers.read()))
+
+
 def _per_customer(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_purchase", "last_time"))
     return rows.groupBy("id_cliente").agg(

@@ -1,4 +1,4 @@
-"""Live summaries of arriving sales, kept in Spark's state store and published to tables by month."""
+"""Live summaries of arriving sales, published to tables by month."""
 
 import logging
 from datetime import timedelta
@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bateia.functions.dates import month_of, sale_instant, utc_instant, utc_wall_clock
-from bateia.functions.money import line_revenue, revenue, sum_money
+from bateia.functions.money import line_revenue, sum_money
 from bateia.functions.text import fingerprint
-from bateia.jobs.ingest import with_arrival_month
 from bateia.jobs.merges import merge_once, replace_by_key
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import conform_bronze, to_silver
-from bateia.schemas import RECEIVED_AT, SALE_COLUMNS, SILVER_COLUMNS
+from bateia.schemas import RECEIVED_AT, SALE_COLUMNS
 from bateia.session import cached, session_settings
+from bateia.sources.arrivals import with_arrival_keys
 from bateia.sources.tables import Table
 from bateia.streaming.runner import Schedule, start
 
@@ -110,38 +110,38 @@ def stream_hourly_totals(
     lookups: Lookups,
     schedule: Schedule,
     wait: timedelta = timedelta(hours=48),
-) -> list[StreamingQuery]:
-    """Keep lines and revenue per channel and hour of sale, waiting `wait` for late lines.
+) -> StreamingQuery:
+    """Keep lines and revenue per channel and hour of sale, counting the lines that arrive within `wait` of it.
 
-    Lines that are `undated`, from the `future` or `late` by their own arrival time go to `set_aside` through a
-    second stream. They never reach the watermark, so a sale dated 2099 cannot close all open hours. Files must
-    come in order of arrival; then the watermark only frees the state of closed hours and drops nothing. If they
-    do not and it does, `wait_for` raises.
+    Lines that are `undated`, from the `future` or `late` by their own arrival time go to `set_aside`. The measures
+    add up, so each batch's sums are merged into the table. There is no watermark that could drop a line, and the
+    order in which files come makes no difference.
     """
-    sales = to_silver(bronze, lookups, keep=[RECEIVED_AT]).withColumn(
-        "sold_at", sale_instant(F.col("data"), F.col("horario"))
-    )
-    delay = F.unix_micros(utc_instant(F.col(RECEIVED_AT))) - F.unix_micros("sold_at")
-    in_time = delay.between(0, wait // timedelta(microseconds=1))
-    reason = F.when(F.col("sold_at").isNull(), "undated").when(delay < 0, "future").otherwise("late")
-    hours = (
-        sales.where(in_time)
-        .withWatermark("sold_at", f"{int(wait.total_seconds())} seconds")
-        .groupBy(F.window("sold_at", "1 hour"), "canal_venda")
-        .agg(F.count("*").alias("line_count"), revenue().alias("revenue"))
-        .select(utc_wall_clock(F.col("window.start")).alias("window_start"), "canal_venda", "line_count", "revenue")
-    )
-    uncounted = sales.where(~in_time.eqNullSafe(True)).select(*SILVER_COLUMNS, RECEIVED_AT, reason.alias("reason"))
-
-    def write_hours(batch: DataFrame, batch_id: str) -> None:
-        merge_once(totals, batch_id, _with_month(batch), replace_by_key(["window_start", "canal_venda"]))
+    sold_at = sale_instant(F.col("data"), F.col("horario"))
+    delay = F.unix_micros(utc_instant(F.col(RECEIVED_AT))) - F.unix_micros(sold_at)
+    is_late = ~(delay <= wait // timedelta(microseconds=1)).eqNullSafe(True)
+    reason = F.when(sold_at.isNull(), "undated").when(delay < 0, "future").when(is_late, "late")
 
-    def write_uncounted(batch: DataFrame, batch_id: str) -> None:
-        set_aside.append_once(batch_id, with_arrival_month(batch))
-
-    with session_settings(bronze.sparkSession, _SMALL_STATE):
-        counting = start(hours, write_hours, schedule.part("totals"), "update")
-    return [counting, start(uncounted, write_uncounted, schedule.part("set_aside"))]
+    def write(batch: DataFrame, batch_id: str) -> None:
+        with cached(to_silver(batch, lookups, keep=[RECEIVED_AT]).withColumn("reason", reason)) as sales:
+            uncounted = sales.where(F.col("reason").isNotNull())
+            set_aside.append_once(batch_id, with_arrival_keys(uncounted, set_aside.partition_by))
+            lines = sales.where(F.col("reason").isNull()).select(
+                utc_wall_clock(
+                    F.timestamp_seconds(F.floor(F.unix_seconds(sold_at) / 3600) * 3600)
+                ).alias("window_start"),
+                "canal_venda",
+                F.lit(1).alias("line_count"),
+                line_revenue().alias("revenue"),
+            )
+            merge_once(totals, batch_id, _per_hour(lines), lambda old, new: _per_hour(old.unionByName(new)))
+
+    return start(bronze, write, schedule)
+
+
+def _per_hour(rows: DataFrame) -> DataFrame:
+    measures = [F.sum("line_count").alias("line_count"), sum_money("revenue").alias("revenue")]
+    return _with_month(rows.groupBy("window_start", "canal_venda").agg(*measures))
 
 
 def _per_channel(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading arriving files as a stream, and handing each batch to code that writes tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,6 @@ from bateia.sources.uploads import arriving_files, file_arrival
 # Takes a batch and an id that is the same whenever that batch is replayed.
 BatchWriter = Callable[[DataFrame, str], None]
 
-_POLL_SECONDS = 5
-
-
-class OutOfOrderError(RuntimeError):
-    """Files reached a stream so far out of order that its watermark dropped rows which should have counted."""
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -33,10 +27,6 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def part(self, name: str) -> "Schedule":
-        """The schedule of one of several streams that make up a job."""
-        return Schedule(f"{self.checkpoint.rstrip('/')}/{name}", self.interval)
-
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = 1000) -> DataFrame:
     """The Bronze Parquet files that arrive below `path`, oldest first. `files_per_batch` bounds a batch's work.
@@ -70,21 +60,9 @@ def start(stream: DataFrame, write: BatchWriter, schedule: Schedule, output_mode
     return writer.trigger(**trigger).foreachBatch(write_with_id).start()
 
 
-def wait_for(streams: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait until a job's streams have ended. If one fails or loses rows, stop the others and raise."""
-    running = list(streams) if isinstance(streams, Sequence) else [streams]
+def wait_for(stream: StreamingQuery) -> None:
+    """Wait until a stream has ended, and raise if it failed. If the wait is interrupted, the stream is stopped."""
     try:
-        while running:
-            ended = [stream for stream in running if stream.awaitTermination(_POLL_SECONDS)]
-            for stream in running:
-                _require_no_dropped_rows(stream)
-            running = [stream for stream in running if stream not in ended]
+        stream.awaitTermination()
     finally:
-        for stream in running:
-            stream.stop()
-
-
-def _require_no_dropped_rows(stream: StreamingQuery) -> None:
-    for progress in stream.recentProgress:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise OutOfOrderError(f"Batch {progress.batchId} held rows of closed hours; its table must be rebuilt")
+        stream.stop()

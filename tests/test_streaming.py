@@ -21,7 +21,7 @@ from bateia.sources.json_lines import parse_json
 from bateia.sources.tables import Table
 from bateia.sources.uploads import stream_uploads
 from bateia.streaming import layers, monitors
-from bateia.streaming.runner import OutOfOrderError, Schedule, read_arrivals, start, wait_for
+from bateia.streaming.runner import Schedule, read_arrivals, start, wait_for
 from tests.support import arrow_table, assert_matches_sql, data_files, rows_of, sale, stop_at
 
 MON, TUE = date(2024, 1, 15), date(2024, 1, 16)
@@ -142,11 +142,22 @@ def test_a_late_line_adds_to_a_customer_without_moving_them_back(lake, landing,
     stop_at(monkeypatch, Journal, "mark_applied", lambda journal, change: change.id.endswith("-1"))
     landing.run_until_stopped(*job)
     landing.run(*job)
-    assert rows_of(lake.live_customers.read(), "id_cliente", "estado", "last_purchase", "line_count", "revenue") == [
-        (1, "AC", TUE, 3, 300.0),
-        (2, None, MON, 2, 200.0),
-        (3, "SP", None, 1, None),
-    ]
+    expected = [(1, "AC", TUE, 3, 300.0), (2, None, MON, 2, 200.0), (3, "SP", None, 1, None)]
+    assert rows_of(layers.current_customers(lake.live_customers).drop("last_time")) == expected
+    layers.fold_customers(lake.live_customers)
+    assert rows_of(lake.live_customers.read().drop("last_time", "bucket")) == expected
+
+
+def test_a_small_batch_of_customers_writes_no_more_when_the_table_is_large(lake, landing):
+    def bytes_written_for(customers: range) -> int:
+        before = set(Path(lake.live_customers.location).rglob("part-*"))
+        landing.drop(*(sale(id_cliente=customer) for customer in customers))
+        landing.run(layers.stream_customers, lake.live_customers, LOOKUPS)
+        return sum(path.stat().st_size for path in set(Path(lake.live_customers.location).rglob("part-*")) - before)
+
+    on_empty_table = bytes_written_for(range(200))
+    bytes_written_for(range(20_000))
+    assert bytes_written_for(range(200)) <= 1.05 * on_empty_table
 
 
 def test_copies_are_recognised_across_batches_and_restarts(lake, landing, monkeypatch):
@@ -190,8 +201,16 @@ def test_hourly_totals_wait_exactly_48_hours(lake, landing):
     assert rows_of(lake.uncounted_lines.read(), "reason") == [("future",), ("late",), ("undated",)]
 
 
-def test_files_too_far_out_of_order_are_not_lost_in_silence(lake, landing):
-    for day in (date(2024, 2, 1), date(2024, 2, 2), MON):
-        landing.drop(sale(day, recebido_em=datetime(day.year, day.month, day.day, 11)))
-    with pytest.raises(OutOfOrderError):
-        landing.run(monitors.stream_hourly_totals, lake.hourly_revenue, lake.uncounted_lines, LOOKUPS)
+@pytest.mark.parametrize("order", [list, reversed])
+def test_hourly_totals_lose_nothing_whatever_the_order_of_files(lake, landing, monkeypatch, order):
+    job = (monitors.stream_hourly_totals, lake.hourly_revenue, lake.uncounted_lines, LOOKUPS)
+    days = [MON, MON, date(2024, 2, 1), date(2024, 3, 2)]
+    for day in order(days):
+        arrival = datetime(day.year, day.month, day.day, 11)
+        landing.drop(sale(day, horario="10:59:59", recebido_em=arrival), sale(date(2023, 1, 1), recebido_em=arrival))
+    stop_at(monkeypatch, Journal, "mark_applied", lambda journal, change: change.id.endswith("-2"))
+    landing.run_until_stopped(*job)
+    landing.run(*job)
+    hours = [(datetime(day.year, day.month, day.day, 10), days.count(day)) for day in days[1:]]
+    assert rows_of(lake.hourly_revenue.read(), "window_start", "line_count") == hours
+    assert rows_of(lake.uncounted_lines.read(), "reason") == [("late",)] * 4
