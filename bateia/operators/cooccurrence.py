@@ -8,6 +8,7 @@ from bateia.operators.skew import with_group_values
 from bateia.session import checkpoint
 
 BLOCK_SIZE = 128
+_SALTS = 32
 
 
 def sized_baskets(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -74,9 +75,14 @@ def _pairs_in_blocks(baskets: DataFrame, block_size: int) -> DataFrame:
 
 
 def _probe(pairs: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:
-    """One row for each basket that holds both items of a pair and was set aside for either."""
+    """One row for each basket that holds both items of a pair and was set aside for either.
+
+    An item has few baskets set aside, so these are copied for each salt, and a best-seller's pairs spread out.
+    """
+    salted = set_aside.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     sides = [
-        pairs.join(set_aside.withColumnRenamed("item", held), held)
+        pairs.withColumn("salt", F.pmod(F.hash(sought), F.lit(_SALTS)))
+        .join(salted.withColumnRenamed("item", held), [held, "salt"])
         .join(large.select("basket", F.col("item").alias(sought)), ["basket", sought], "left_semi")
         .select("item", "other", "basket")
         for held, sought in (("item", "other"), ("other", "item"))

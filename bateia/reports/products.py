@@ -8,6 +8,7 @@ from bateia.functions.money import revenue, to_cents
 from bateia.operators.cooccurrence import shared_baskets, sized_baskets
 from bateia.operators.ranking import running_totals, top_k_per_group
 from bateia.operators.skew import join_per_key
+from bateia.session import checkpoint
 
 
 def top_products_by_state(silver: DataFrame, k: int = 10) -> DataFrame:
@@ -43,8 +44,9 @@ def bought_together(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     more often they meet than they would by chance.
     """
     baskets = sized_baskets(sales, "id_venda", "id_produto")
-    pairs = shared_baskets(baskets, min_baskets)
-    holding = baskets.groupBy("item").count()
+    # A product in fewer baskets than a pair needs is in no pair, so it is removed before any are made.
+    holding = checkpoint(baskets.groupBy("item").count().where(F.col("count") >= min_baskets))
+    pairs = shared_baskets(join_per_key(baskets, holding, ["item"], F.col("count")).drop("count"), min_baskets)
     for side in ("item", "other"):
         pairs = join_per_key(pairs, holding.toDF(side, f"{side}_baskets"), [side], F.col(f"{side}_baskets"))
 
