@@ -13,7 +13,7 @@ from bateia.operators.lookups import Lookup, as_table, look_up
 from bateia.operators.skew import join_per_key
 from bateia.session import checkpoint
 
-# Each name is scored for every category, and the categories pass through the driver.
+# Each name is scored for every category, and the list of categories is collected.
 MAX_CATEGORIES = 10_000
 
 # Little smoothing: a word for a kind of product, seen in one category only, should outweigh the brand.
