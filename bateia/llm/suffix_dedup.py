@@ -25,7 +25,7 @@ from bateia.llm.tasks import BLOCK_SIZE, compress, decompress, in_blocks, ship_l
 # A pass broadcasts its splitters, about 20 MB of them at most. A larger corpus takes more passes.
 MAX_SPLITTERS_PER_PASS = 250_000
 _SAMPLES_PER_BUCKET = 32
-_RUNS_PER_SHIPMENT = 250_000
+_RUNS_AT_ONCE = 250_000
 _CUT = "kept binary, n_removed long, removed array<struct<start: long, end: long>>"
 _REMOVED = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -53,7 +53,9 @@ def remove_repeated_passages(
     # A document has at most as many spans as bytes, and each is packed into one number.
     packed = F.sort_array(F.collect_set(F.shiftleft("start", 32) + F.col("end")))
     spans = unused_name(docs, "spans")
-    by_document = reduce(DataFrame.union, found).groupBy(F.struct("id", "version").alias("key")).agg(packed.alias(spans))
+    by_document = reduce(DataFrame.union, found).groupBy(
+        F.struct("id", "version").alias("key")
+    ).agg(packed.alias(spans))
     cut = F.arrow_udf(_cut, _CUT)(whole_text().cast("binary"), spans)
     return with_fields(attach(docs, by_document, spans), cut).drop(spans)
 
@@ -62,7 +64,9 @@ def _splitters(texts: DataFrame, suffixes: Suffixes, bucket_suffixes: int) -> Da
     """The sort keys of about one suffix in `bucket_suffixes`, evenly spaced in sorted order."""
     step = max(1, bucket_suffixes // _SAMPLES_PER_BUCKET)
     first, last = F.pmod(F.xxhash64("id", "version"), F.lit(step)) + 1, F.length("data") - suffixes.length + 1
-    sample = texts.select("id", "data", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step)))).alias("at"))
+    sample = texts.select(
+        "id", "data", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step)))).alias("at")
+    )
 
     def sort_key(ids: pa.Array, windows: pa.Array) -> pa.Array:
         pieces = [(doc_id, 0, 0, window) for doc_id, window in zip(ids.to_pylist(), windows.to_pylist())]
@@ -95,20 +99,32 @@ def _repeats_in_range(texts: DataFrame, suffixes: Suffixes, splitters: list[byte
         bounds = np.frombuffer(b"".join(shared.value), suffixes.key_type)
         blocks = in_blocks(_pieces(batches, suffixes.length), length=lambda piece: len(piece[-1]))
         dealt = (_only(buckets, *suffixes.deal(suffixes.runs(block), bounds)) for block in blocks)
-        return map(_parcels, in_blocks(dealt, _RUNS_PER_SHIPMENT, lambda part: len(part[0])))
+        return map(_parcels, in_blocks(dealt, _RUNS_AT_ONCE, lambda part: len(part[0])))
 
     def compare(key: tuple, parcels: pa.Table) -> pa.Table:
-        parts = [decompress(parcel.as_py()) for parcel in parcels["runs"]]
-        if (bucket := key[0].as_py()) > 0:
-            # No equal string in this bucket has a smaller id than the splitter, so it is never reported here.
-            parts.append(suffixes.run_of(shared.value[bucket - 1]).tobytes())
-        spans = suffixes.repeats(np.frombuffer(b"".join(parts), suffixes.run_type))
+        bucket = key[0].as_py()
+        spans = _compare_bucket(suffixes, parcels["runs"], shared.value[bucket - 1] if bucket else None)
         return pa.table({name: np.ascontiguousarray(spans[name]) for name in spans.dtype.names})
 
     parcels = texts.mapInArrow(deal, "bucket long, runs binary")
     return parcels.groupBy("bucket").applyInArrow(compare, "id long, version int, start long, end long")
 
 
+def _compare_bucket(suffixes: Suffixes, parcels: pa.ChunkedArray, splitter_below: bytes | None) -> np.ndarray:
+    """The repeated spans of one bucket. A bucket of many runs is mostly copies, which are settled slice by slice."""
+    slices = in_blocks((decompress(parcel.as_py()) for parcel in parcels), _RUNS_AT_ONCE * suffixes.run_type.itemsize)
+    held, spans = next(slices), []
+    for parts in slices:
+        runs = np.frombuffer(b"".join(parts), suffixes.run_type)
+        copies, rest = suffixes.settle_copies(runs, np.arange(len(runs)), np.zeros(len(runs), np.int64))
+        held.append(runs.take(rest).tobytes())
+        spans.append(copies)
+    if splitter_below:
+        # No equal string in this bucket has a smaller id than the splitter, so it is never reported here.
+        held.append(suffixes.run_of(splitter_below).tobytes())
+    return np.concatenate([*spans, suffixes.repeats(np.frombuffer(b"".join(held), suffixes.run_type))])
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Piece]:
     """The documents in stretches of bounded size, which overlap so that each window is in exactly one."""
     for batch in batches:

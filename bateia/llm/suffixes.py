@@ -120,26 +120,31 @@ class Suffixes:
         anchor = multikey_quicksort(data, rows + self.lead, self.anchor_size)
         shared = np.flatnonzero(_in_several_documents(anchor, ids))
 
-        # A copy of a whole run is settled without looking at its single windows.
-        extent = (anchor[shared] * 256 + runs["first"][shared]) * 256 + runs["last"][shared]
-        whole = multikey_quicksort(data, rows[shared], self.lead + self.length, _numbered(extent))
-        is_copy = _follows_smaller_id(whole, ids[shared])
-        copies, rest = shared[is_copy], shared[~is_copy]
+        copies, rest = self.settle_copies(runs, shared, anchor[shared])
         rest = rest[_in_several_documents(anchor[rest], ids[rest])]
 
         run, column = _windows(runs[rest])
         run, groups = rest[run], _numbered(anchor[rest])[run] * (self.lead + 1) + column
         repeated = _follows_smaller_id(multikey_quicksort(data, rows[run] + column, self.length, groups), ids[run])
         run, column = run[repeated], column[repeated]
-        whole_spans = self._spans(runs, copies, runs["first"][copies], runs["last"][copies])
-        return np.concatenate([whole_spans, self._spans(runs, run, column, column)])
+        return np.concatenate([copies, self._spans(runs, run, column, column)])
+
+    def settle_copies(self, runs: np.ndarray, among: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The spans of those runs `among` these that a smaller id has whole, and the others, which stand for them."""
+        extent = _numbered((groups * 256 + runs["first"][among]) * 256 + runs["last"][among])
+        ranks = multikey_quicksort(runs.view(np.uint8), among * runs.itemsize, self.lead + self.length, extent)
+        is_copy = _follows_smaller_id(ranks, runs["id"][among])
+        copies = among[is_copy]
+        return self._spans(runs, copies, runs["first"][copies], runs["last"][copies]), among[~is_copy]
 
     def _spans(self, runs: np.ndarray, run: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The bytes covered by windows `first` to `last` of each `run`, with neighbours in the list merged."""
         ids, versions, origin = runs["id"][run], runs["version"][run], runs["origin"][run].astype(np.int64)
         start, end = origin + first, origin + last + self.length
         opens = np.ones(len(run), bool)
-        opens[1:] = (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1]) | (start[1:] > end[:-1]) | (start[1:] < start[:-1])
+        opens[1:] = (ids[1:] != ids[:-1]) | (
+            versions[1:] != versions[:-1]
+        ) | (start[1:] > end[:-1]) | (start[1:] < start[:-1])
         heads = np.flatnonzero(opens)
         return np.rec.fromarrays([ids[heads], versions[heads], start[heads], np.maximum.reduceat(end, heads)], SPAN)
 
