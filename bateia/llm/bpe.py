@@ -7,7 +7,8 @@
 3. The ids are joined back to the blocks and laid out by position. The positions are the bulk of the data. They
    are stored bucketed by block, so they are written once and never shuffled.
 
-Decoding explodes the ids and joins the table of token bytes.
+Decoding is a broadcast join with the table of token bytes. It runs on Arrow batches, where the exploded ids are
+one flat column, since making a Spark row of every token costs more than all the encoding.
 """
 
 import base64
@@ -29,8 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bateia.llm.frames import shuffle_partitions, unused_name, whole_text
-from bateia.llm.tasks import compress, decompress, in_blocks, ship_library
+from bateia.llm.frames import shuffle_partitions, whole_text
+from bateia.llm.tasks import compress, decompress, ship_library
 from bateia.session import new_scratch_folder
 
 # How the public byte-level vocabularies split a text before merging.
@@ -42,6 +43,7 @@ _MAX_BUCKETS = 100_000
 _DOCUMENTS_PER_BATCH = 256
 _END_OF_WORD = -1
 _NOT_IN_UTF8 = b"\xff"
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 # Word numbers are stored one byte per column, which Parquet compresses far better than whole numbers.
 _PLANES = [f"slot_byte_{place}" for place in range(4)]
 _POSITIONS = ", ".join(f"{plane} binary" for plane in _PLANES)
@@ -62,10 +64,13 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """From a rank file, with a token in base64 and its rank on each line. Only the driver opens it."""
+        """From a rank file, with a token in base64 and its rank on each line. Executors need not see it."""
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
+    def token_bytes(self) -> pa.Table:
+        return pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": list(self.ranks)})
+
     def encode_word(self, word: bytes) -> list[int]:
         """Merge the adjacent pair of least rank, leftmost first, until no pair is a token. Takes n log n steps."""
         rank_of, size = self.ranks.get, len(word)
@@ -86,9 +91,12 @@ class Vocabulary:
         return [self.ranks[word[start : end_of[start]]] for start in range(size) if end_of[start]]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_chars: int = 16_000_000) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, *, and_decode: bool = False, block_chars: int = 16_000_000
+) -> DataFrame:
     """For each row, `doc_id` and the token `ids` of its text. Special tokens are ordinary text.
 
+    `and_decode` adds `decoded` as `decode` would, but in the same Python worker, which halves the memory needed.
     Null and empty texts give no ids, null and repeated ids are carried as they are, no other column is read, and
     an empty table gives no rows. `block_chars` sets a task's memory and does not change the result.
     """
@@ -105,58 +113,82 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_chars: int = 16_000
     def encode_shard(words: pa.Table) -> pa.Table:
         return _encode_distinct(shared.value, words)
 
+    token_bytes = spark.sparkContext.broadcast(vocabulary.token_bytes())
+
+    def assemble(positions: pa.Table, ids: pa.Table) -> pa.Table:
+        batches = _assemble(positions, ids)
+        if and_decode:
+            batches = (b.append_column("decoded", _join_token_bytes(b["ids"], token_bytes.value)) for b in batches)
+        return pa.Table.from_batches(list(batches))
+
     words = blocks.where(F.col("shard").isNotNull()).select("block", "shard", "words")
     ids = words.groupBy("shard").applyInArrow(encode_shard, "block long, shard int, ids binary")
     positions = blocks.where(F.col("shard").isNull()).select("block", "doc_id", *_PLANES)
-    return positions.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_assemble, "doc_id long, ids array<int>")
+    result = "doc_id long, ids array<int>" + (", decoded binary" if and_decode else "")
+    return positions.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(assemble, result)
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, *, keep_ids: bool = True) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that each row's `ids` stand for. All other columns pass through.
 
-    Null and empty arrays give no bytes, and a null or unknown id gives the replacement character. The broadcast
-    join keeps the order of its rows, so a document is put together as its tokens stream by, without a shuffle.
+    Null and empty arrays give no bytes, and a null or unknown id gives the replacement character.
     """
-    spark = encoded.sparkSession
-    ship_library(spark)
-    table = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "token": list(vocabulary.ranks)})
-    carried = encoded.drop("decoded", *([] if keep_ids else ["ids"]))
-    filler = unused_name(encoded, "row")
-    row = F.struct(*(carried[f"`{name}`"] for name in carried.columns), F.lit(True).alias(filler))
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    tokens = tokens.join(F.broadcast(spark.createDataFrame(table)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.when(F.col("position").isNull(), F.lit(b"")).otherwise(F.coalesce("token", F.lit("�".encode()))).alias("token"),
-    )
-    decoded = tokens.mapInArrow(_concatenate, tokens.withColumnRenamed("token", "decoded").schema)
-    return decoded.select("row.*", "decoded").drop(filler)
+    ship_library(encoded.sparkSession)
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
 
+    def decoded(ids: pa.Array) -> pa.Array:
+        parts = (ids.slice(start, _DOCUMENTS_PER_BATCH) for start in range(0, len(ids), _DOCUMENTS_PER_BATCH))
+        return pa.concat_arrays([_join_token_bytes(part, token_bytes.value) for part in parts])
 
-def _split_blocks(pattern: str, shards: int, block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, a row per shard with its distinct words, and a row per document with its positions."""
-    find_words = regex.compile(pattern).findall
-    docs = ((doc_id.as_py(), text.as_py()) for batch in batches for doc_id, text in zip(*batch.columns))
-    for block, own in enumerate(in_blocks(docs, block_chars, lambda doc: len(doc[1])), TaskContext.get().partitionId() << 32):
-        slot_of, slots, ends = defaultdict(count().__next__), array("I"), [0]
-        for _, text in own:
-            slots.extend(map(slot_of.__getitem__, find_words(text)))
-            ends.append(len(slots))
-        by_shard = defaultdict(list)
-        for slot, word in enumerate(map(str.encode, slot_of)):
-            by_shard[zlib.crc32(word) % shards].append((slot, word))
-        numbers = sorted(by_shard)
-        words = [compress(_NOT_IN_UTF8.join(word for _, word in by_shard[shard])) for shard in numbers]
-        yield _block_rows(block, len(numbers), shard=pa.array(numbers, pa.int32()), words=pa.array(words, pa.binary()))
+    return encoded.withColumn("decoded", F.arrow_udf(decoded, "binary")(F.col("ids").cast("array<int>")))
+
+
+class _Block:
+    """Documents as the numbers of their words, with each distinct word held once."""
+
+    def __init__(self):
+        self.slot_of, self.slots = defaultdict(count().__next__), array("I")
+        self.doc_ids, self.ends, self.chars = [], [0], 0
+
+    def add(self, doc_id: int | None, words: list[str], chars: int) -> None:
+        self.slots.extend(map(self.slot_of.__getitem__, words))
+        self.doc_ids.append(doc_id)
+        self.ends.append(len(self.slots))
+        self.chars += chars + 1
+
+    def rows(self, number: int, shards: int) -> Iterator[pa.RecordBatch]:
+        """A row per shard with its distinct words, and a row per document with its positions."""
+        words = list(self.slot_of)
+        shard = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.int64) % shards
+        order = np.argsort(shard, kind="stable")
+        used, starts = np.unique(shard[order], return_index=True)
+        lists = ([words[slot].encode() for slot in own.tolist()] for own in np.split(order, starts)[1:])
+        packed = pa.array([compress(_NOT_IN_UTF8.join(own)) for own in lists], pa.binary())
+        yield _block_rows(number, len(used), shard=pa.array(used, pa.int32()), words=packed)
 
         # Words are renumbered in the order in which their ids will come back.
-        renumbered = np.argsort([slot for shard in numbers for slot, _ in by_shard[shard]]).astype("<u4")
-        planes = renumbered[np.asarray(slots)].view(np.uint8).reshape(-1, len(_PLANES)).T
-        offsets = pa.py_buffer(np.array(ends, np.int32))
+        slots = np.argsort(order).astype("<u4")[np.asarray(self.slots)]
+        offsets, size = pa.py_buffer(np.array(self.ends, np.int32)), len(self.doc_ids)
         positions = {
-            name: pa.Array.from_buffers(pa.binary(), len(own), [None, offsets, pa.py_buffer(plane.tobytes())])
-            for name, plane in zip(_PLANES, planes)
+            name: pa.Array.from_buffers(pa.binary(), size, [None, offsets, pa.py_buffer(plane.tobytes())])
+            for name, plane in zip(_PLANES, slots.view(np.uint8).reshape(-1, len(_PLANES)).T)
         }
-        yield _block_rows(block, len(own), doc_id=pa.array([doc_id for doc_id, _ in own], pa.int64()), **positions)
+        yield _block_rows(number, size, doc_id=pa.array(self.doc_ids, pa.int64()), **positions)
+
+
+def _split_blocks(
+    pattern: str, shards: int, block_chars: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    find_words = regex.compile(pattern).findall
+    block, numbers = _Block(), count(TaskContext.get().partitionId() << 32)
+    for batch in batches:
+        for doc_id, value in zip(*batch.columns):
+            block.add(doc_id.as_py(), find_words(text := value.as_py()), len(text))
+            if block.chars >= block_chars:
+                yield from block.rows(next(numbers), shards)
+                block = _Block()
+    if block.doc_ids:
+        yield from block.rows(next(numbers), shards)
 
 
 def _block_rows(block: int, size: int, **given: pa.Array) -> pa.RecordBatch:
@@ -168,7 +200,9 @@ def _block_rows(block: int, size: int, **given: pa.Array) -> pa.RecordBatch:
 def _store_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
     """Write to the shared folder, bucketed by block. The catalog entry is needed only until the table is read."""
     spark, name = blocks.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
-    blocks.write.bucketBy(buckets, "block").saveAsTable(name, "parquet", path=new_scratch_folder(spark), compression="zstd")
+    blocks.write.bucketBy(buckets, "block").saveAsTable(
+        name, "parquet", path=new_scratch_folder(spark), compression="zstd"
+    )
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored
@@ -187,39 +221,23 @@ def _encode_distinct(vocabulary: Vocabulary, shard: pa.Table) -> pa.Table:
     return shard.select(["block", "shard"]).append_column("ids", pa.array(ids, pa.binary()))
 
 
-def _assemble(positions: pa.Table, shards: pa.Table) -> pa.Table:
+def _assemble(positions: pa.Table, shards: pa.Table) -> Iterator[pa.RecordBatch]:
     """Lay out the ids of one block's words at the positions where its documents have them."""
     marked = np.frombuffer(b"".join(decompress(ids.as_py()) for ids in shards.sort_by("shard")["ids"]), np.int32)
     ends = np.flatnonzero(marked == _END_OF_WORD)
-    by_word = pa.ListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))].astype(np.int32), marked[marked != _END_OF_WORD])
-    batches = []
+    bounds = np.r_[0, ends - np.arange(len(ends))].astype(np.int32)
+    by_word = pa.ListArray.from_arrays(bounds, marked[marked != _END_OF_WORD])
     for docs in positions.to_batches(_DOCUMENTS_PER_BATCH):
         planes = [np.frombuffer(b"".join(docs[plane].to_pylist()), np.uint8) for plane in _PLANES]
         words = by_word.take(np.column_stack(planes).view("<u4").ravel())
         last_words = np.r_[0, np.cumsum(pc.binary_length(docs[_PLANES[0]]).to_numpy())]
-        batches.append(pa.record_batch({"doc_id": docs["doc_id"], "ids": pa.ListArray.from_arrays(words.offsets.take(last_words), words.values)}))
-    return pa.Table.from_batches(batches)
+        ids = pa.ListArray.from_arrays(words.offsets.take(last_words), words.values)
+        yield pa.record_batch({"doc_id": docs["doc_id"], "ids": ids})
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the tokens of each document. Its first token carries its `row`; it may go on in later batches."""
-    rows, texts = [], []
-    for batch in batches:
-        tokens = batch["token"]
-        starts = pc.indices_nonzero(batch["row"].is_valid())
-        bounds = pa.array(np.r_[0, starts.to_numpy().astype(np.int64), len(tokens)], pa.int32())
-        continued, *opened = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), pa.scalar(b"", tokens.type)).to_pylist()
-        if texts:
-            texts[-1].append(continued)
-        if len(starts) and len(texts) >= _DOCUMENTS_PER_BATCH:
-            yield _decoded_rows(rows, texts)
-            rows, texts = [], []
-        if len(starts):
-            rows.append(batch["row"].take(starts))
-            texts.extend([text] for text in opened)
-    if texts:
-        yield _decoded_rows(rows, texts)
-
-
-def _decoded_rows(rows: list[pa.Array], texts: list[list[bytes]]) -> pa.RecordBatch:
-    return pa.record_batch({"row": pa.concat_arrays(rows), "decoded": pa.array(map(b"".join, texts), pa.binary())})
+def _join_token_bytes(ids: pa.ListArray, token_bytes: pa.Table) -> pa.Array:
+    """Explode the ids, hash-join them with the table in their order, and concatenate each row's bytes."""
+    matches = pc.index_in(ids.flatten(), token_bytes["id"])
+    tokens = token_bytes["bytes"].take(matches).combine_chunks().fill_null(_UNKNOWN)
+    bounds = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy())].astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), b"")

@@ -38,9 +38,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each document, `doc_id`, its token `ids`, `n_tokens`, and the digest of what the ids decode to."""
-    vocabulary = public_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.encode(docs, public_vocabulary(), and_decode=True).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [
