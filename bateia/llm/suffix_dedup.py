@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from bateia.llm.frames import attach, row_key, store, unused_name, whole_text, with_fields
 from bateia.llm.suffixes import Piece, Suffixes
 from bateia.llm.tasks import BLOCK_SIZE, compress, decompress, in_blocks, ship_library
+from bateia.operators.ranking import running_totals
 
 # A pass broadcasts its splitters, about 20 MB of them at most. A larger corpus takes more passes.
 MAX_SPLITTERS_PER_PASS = 250_000
@@ -74,9 +75,9 @@ def _splitters(texts: DataFrame, suffixes: Suffixes, bucket_suffixes: int) -> Da
         return pa.array([row.tobytes() for row in keys.view(np.uint8).reshape(len(keys), -1)], pa.binary())
 
     window = F.col("data").substr(F.col("at").cast("int"), F.lit(suffixes.length))
-    keys = store(sample.select(F.arrow_udf(sort_key, "binary")("id", window).alias("key"))).orderBy("key")
-    is_splitter = F.monotonically_increasing_id() % _SAMPLES_PER_BUCKET == _SAMPLES_PER_BUCKET // 2
-    return store(keys.withColumn("is_splitter", is_splitter).where("is_splitter").select("key").distinct())
+    keys = store(sample.select(F.arrow_udf(sort_key, "binary")("id", window).alias("key")))
+    ranked = running_totals(keys, [], [F.col("key")], {"rank": F.lit(1)})
+    return store(ranked.where(F.col("rank") % _SAMPLES_PER_BUCKET == 0).select("key").distinct())
 
 
 def _passes(splitters: DataFrame, min_passes: int) -> Iterator[tuple[list[bytes], range]]:
