@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bateia.llm.frames import store
 from bateia.llm.html_layouts import labelled_layouts
 from bateia.llm.html_tree import Nodes, Page, parse
 from bateia.llm.tasks import lengths, map_texts, starts_of
@@ -48,7 +49,7 @@ def fit_extractor(
     """Learn from pages with `html` and their main `text`, and from so many `layouts` made by rule.
 
     Training takes a sample, chosen by hash, of at most `max_pages` pages of up to `max_page_chars` each; that
-    bounds what reaches the driver. Rows with a null in either column are not used.
+    bounds what is collected. Rows with a null in either column are not used.
     """
     sample = _sample(labelled.select("html", "text").dropna(), max_pages, max_page_chars).collect()
     return MainTextExtractor(_train([*sample, *labelled_layouts(layouts)]))
@@ -61,11 +62,14 @@ def label_by_markup(pages: DataFrame, *, max_pages: int = 300, max_page_chars: i
     """
     marked = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
     sample = _sample(marked, max_pages, max_page_chars)
-    return sample.withColumn("text", map_texts(pages.sparkSession, _marked_texts, "string", column="html"))
+    return store(sample.withColumn("text", map_texts(pages.sparkSession, _marked_texts, "string", column="html")))
 
 
 def _sample(pages: DataFrame, max_pages: int, max_page_chars: int) -> DataFrame:
-    return pages.where(F.length("html") <= max_page_chars).orderBy(F.xxhash64("html")).limit(max_pages)
+    """Distinct pages of least hash. Most are ruled out where they are read, or every task would send its own."""
+    eligible, place = pages.where(F.length("html") <= max_page_chars), F.abs(F.xxhash64("html") / 2.0**63)
+    distinct = eligible.agg(F.approx_count_distinct("html")).first()[0]
+    return eligible.where(place * distinct <= 2 * max_pages).distinct().orderBy(place).limit(max_pages)
 
 
 def _marked_texts(htmls: list[str]) -> list[str]:
@@ -86,7 +90,9 @@ def _train(examples: Iterable[tuple[str, str]]) -> TreeModel:
     for html, text in examples:
         pages.append(page := parse(html))
         own = np.zeros(len(page.blocks), bool)
-        for start, _, size in SequenceMatcher(None, page.blocks, text.split(BLOCK_SEPARATOR), False).get_matching_blocks():
+        for start, _, size in SequenceMatcher(
+            None, page.blocks, text.split(BLOCK_SEPARATOR), False
+        ).get_matching_blocks():
             own[start : start + size] = True
         is_content.append(own)
     nodes = Nodes(pages)

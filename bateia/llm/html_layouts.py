@@ -44,7 +44,8 @@ class _Layout:
         if title and self.style == "semantic" and self.chance.random() < 0.3:
             title = f"<header>{title}</header>"
         tag = self.chance.choice(["p", "p", "p", "p", "div"])
-        body = f"<{tag}>{self.content(3, 120)}</{tag}>" + "".join(self.passage(tag) for _ in range(self.chance.choice([0, 1, 2, 4, 6, 10])))
+        body = f"<{tag}>{self.content(3, 120)}</{tag}>"
+        body += "".join(self.passage(tag) for _ in range(self.chance.choice([0, 1, 2, 4, 6, 10])))
         return self.part("article", title + (self.maybe_boxed(body) if self.style != "bare" or not title else body))
 
     def passage(self, tag: str) -> str:
@@ -54,22 +55,28 @@ class _Layout:
         if pick < 0.17:
             return "<ul>" + "".join(f"<li>{self.content(1, 15, '')}</li>" for _ in range(3)) + "</ul>"
         if pick < 0.21:
-            return "<table>" + "".join(f"<tr><td>{self.content(1, 4, '')}<td>{self.content(1, 4, '')}" for _ in range(2)) + "</table>"
+            rows = (f"<tr><td>{self.content(1, 4, '')}<td>{self.content(1, 4, '')}" for _ in range(2))
+            return f"<table>{''.join(rows)}</table>"
         if pick < 0.26:
             return f"<blockquote><p>{self.content(5, 40)}</p></blockquote>"
         if pick < 0.3:
             return f"<div><p>{self.content(5, 90)}</p><p>{self.content(5, 90)}</p></div>"
         if pick < 0.42:
             inserts = [self.menu, self.form, self.hidden]
-            return self.chance.choice(inserts if self.style == "bare" else [*inserts, self.advert, self.notice, self.sidebar, self.comments])()
+            if self.style != "bare":
+                inserts += [self.advert, self.notice, self.sidebar, self.comments]
+            return self.chance.choice(inserts)()
         text = self.content(1, self.chance.choice([6, 40, 150]), self.chance.choice([".", ".", ".", ""]))
         first, _, rest = text.partition(" ")
-        return f"<{tag}><a href=/>{first}</a> {rest}</{tag}>" if pick < 0.55 and len(rest) > 30 else f"<{tag}>{text}</{tag}>"
+        if pick < 0.55 and len(rest) > 30:
+            text = f"<a href=/>{first}</a> {rest}"
+        return f"<{tag}>{text}</{tag}>"
 
     def header(self) -> str:
         tag = self.chance.choice(["div", "h1", "h2"])
         name = self.words(1, 3) if self.style != "bare" and self.chance.random() < 0.5 else self.link()
-        return self.part("header", f"<{tag}>{name}</{tag}>" + self.some(self.menu, lambda: f"<p>{self.words(3, 10)}</p>"))
+        below = self.some(self.menu, lambda: f"<p>{self.words(3, 10)}</p>")
+        return self.part("header", f"<{tag}>{name}</{tag}>{below}")
 
     def menu(self) -> str:
         links = [self.link() for _ in range(self.chance.randint(2, 7))]
@@ -93,7 +100,10 @@ class _Layout:
 
     def comments(self) -> str:
         tag = self.chance.choice(["div", "article" if self.style == "semantic" else "div", "li"])
-        posts = (f"<{tag}><div>{self.words(1, 3)}</div><p>{self.words(3, 90)}.</p></{tag}>" for _ in range(self.chance.randint(1, 5)))
+        posts = (
+            f"<{tag}><div>{self.words(1, 3)}</div><p>{self.words(3, 90)}.</p></{tag}>"
+            for _ in range(self.chance.randint(1, 5))
+        )
         return self.part("comments", f"<h3>{self.words(1, 2)}</h3>{''.join(posts)}")
 
     def form(self) -> str:

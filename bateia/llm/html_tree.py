@@ -1,10 +1,10 @@
 """Reading HTML as a tree of block elements whose leaves are blocks of text, and describing its nodes."""
 
+import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
-from html.parser import HTMLParser
 
 import numpy as np
 
@@ -35,90 +35,116 @@ _HINTS = {
     "side": "sidebar side aside complementary widget related recommended popular trending share sharing social tags "
     "footer foot contentinfo copyright legal",
     "advert": "ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo banner",
-    "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay newsletter subscribe signup login paywall",
+    "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay newsletter subscribe "
+    "signup login paywall",
     "hidden": "",
 }
-# Elements whose content is never text that a reader is meant to read.
-_SILENT = frozenset("script style title noscript template svg iframe button select textarea label video audio canvas".split())
+# Elements whose content is never part of an article. That of the first ones is not markup, and form controls
+# end with the block around them if they are left open.
+_RAW_TEXT = ("script", "style", "title", "textarea", "noscript", "iframe")
+_CONTROLS = ("button", "select", "label")
+_SILENT = frozenset([*_CONTROLS, "template", "svg", "video", "audio", "canvas"])
 # Opening the key closes an open one of its values, as browsers do. Any block closes an open paragraph.
-_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CLOSES = {"li": {"li"}, "tr": {"td", "th", "tr"}} | {
+    tag: set(siblings) for siblings in (("dt", "dd"), ("td", "th")) for tag in siblings
+}
 
 KINDS = {kind: number for number, kind in enumerate(_TAGS)}
 HINT_BITS = {hint: 1 << number for number, hint in enumerate(_HINTS)}
 _KIND_OF_TAG = {tag: KINDS[kind] for kind, tags in _TAGS.items() for tag in tags.split()}
 _BIT_OF_WORD = {word: HINT_BITS[hint] for hint, words in _HINTS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# A comment, a start or end tag with its name and attributes, or a declaration. Each may be cut off by the end.
+_MARKUP = re.compile(
+    r"""<(?:!--.*?(?:--!?>|\Z)
+         | (/?) ([A-Za-z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+) >?
+         | [!?/][^>]*+>?)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in _RAW_TEXT}
+# Python refuses to convert a very long number, and eight digits are already beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
+_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 
 @dataclass
 class Page:
-    """`nodes` in document order as (parent, depth, kind, hints, characters, characters in links), and `blocks` of text."""
+    """`nodes` in document order as (parent, depth, kind, hints, characters, those in links), and text `blocks`."""
 
     nodes: list[tuple[int, int, int, int, int, int]] = field(default_factory=lambda: [(-1, 0, KINDS["page"], 0, 0, 0)])
     blocks: list[str] = field(default_factory=list)
 
 
-def parse(html: str) -> Page:
-    """Never fails: unclosed elements end with their parent, and stray end tags are ignored."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+def parse(markup: str) -> Page:
+    """Never fails, and takes linear time: unclosed elements end with their parent, and stray end tags are ignored."""
+    reader, at = _Reader(), 0
+    while token := _MARKUP.search(markup, at):
+        reader.add_text(markup[at : token.start()])
+        (is_end, name, attributes), at = token.groups(), token.end()
+        if name is None:
+            continue
+        if is_end:
+            reader.end_tag(name.lower())
+        elif raw_end := _RAW_TEXT_END.get(name.lower()):
+            at = closing.start() if (closing := raw_end.search(markup, at)) else len(markup)
+        else:
+            reader.start_tag(name.lower(), attributes)
+    reader.add_text(markup[at:])
     reader.end_block()
     return reader.page
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self):
-        super().__init__()
         self.page, self.pieces, self.linked, self.in_link = Page(), [], 0, False
         self.open: list[tuple[str, int]] = [("", 0)]
         self.open_tags: Counter[str] = Counter()
-        self.silent: list[str] = []
+        self.silent, self.silent_depth = "", 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _SILENT:
-            self.silent.append(tag)
-        elif self.silent:
-            return
+    def start_tag(self, tag: str, attributes: str) -> None:
+        if self.silent_depth or tag in _SILENT:
+            if tag == (self.silent if self.silent_depth else tag) and not attributes.endswith("/"):
+                self.silent, self.silent_depth = tag, self.silent_depth + 1
         elif tag in _KIND_OF_TAG:
             self.end_block()
             while self.open[-1][0] == "p" or self.open[-1][0] in _CLOSES.get(tag, ()):
                 self.close_last()
             if tag != "hr":
-                self.page.nodes.append((self.open[-1][1], len(self.open), _KIND_OF_TAG[tag], _hints(tuple(attrs)), 0, 0))
+                self.page.nodes.append((self.open[-1][1], len(self.open), _KIND_OF_TAG[tag], _hints(attributes), 0, 0))
                 self.open.append((tag, len(self.page.nodes) - 1))
                 self.open_tags[tag] += 1
         elif tag == "a":
-            self.in_link = True
+            self.in_link = "href" in attributes.lower()
         elif tag == "br":
             self.pieces.append(" ")
 
-    def handle_endtag(self, tag: str) -> None:
-        if self.silent and tag in _SILENT and tag in self.silent[-8:]:
-            while self.silent.pop() != tag:
-                pass
+    def end_tag(self, tag: str) -> None:
+        if self.silent_depth and tag == self.silent:
+            self.silent_depth -= 1
         elif tag == "a":
             self.in_link = False
-        elif tag in _KIND_OF_TAG and not (self.silent and self.silent[-1] not in ("button", "label", "select")):
+        elif tag in _KIND_OF_TAG and (not self.silent_depth or self.silent in _CONTROLS and self.open_tags[tag]):
             self.end_block()
-            self.silent.clear()
+            self.silent_depth = 0
             tag = self.open[-1][0] if tag in _HEADINGS and self.open[-1][0] in _HEADINGS else tag
             if self.open_tags[tag]:
                 while self.close_last() != tag:
                     pass
-                self.in_link = self.in_link and tag != "li"
 
-    def handle_data(self, data: str) -> None:
-        if not self.silent:
-            self.pieces.append(data)
-            self.linked += self.in_link * len(data.strip())
+    def add_text(self, text: str) -> None:
+        if text and not self.silent_depth:
+            if "&" in text:
+                text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+            self.pieces.append(text)
+            self.linked += self.in_link * len(text.strip())
 
     def end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self.page.nodes.append((self.open[-1][1], len(self.open), KINDS["text"], 0, len(text), min(self.linked, len(text))))
+                linked = min(self.linked, len(text))
+                self.page.nodes.append((self.open[-1][1], len(self.open), KINDS["text"], 0, len(text), linked))
                 self.page.blocks.append(text)
             self.pieces, self.linked = [], 0
 
@@ -129,13 +155,14 @@ class _Reader(HTMLParser):
 
 
 @lru_cache(maxsize=4096)
-def _hints(attrs: tuple[tuple[str, str | None], ...]) -> int:
+def _hints(attributes: str) -> int:
     bits = 0
-    for name, value in attrs:
-        if name in ("class", "id", "role") and value:
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
+        if name in ("class", "id", "role"):
             for word in _NAME_WORD.findall(value):
                 bits |= _BIT_OF_WORD.get(word.lower(), 0)
-        elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _INVISIBLE.search(value or ""):
+        elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _UNSEEN.search(value):
             bits |= HINT_BITS["hidden"]
     return bits
 
@@ -145,7 +172,8 @@ class Nodes:
 
     def __init__(self, pages: list[Page]):
         sizes = lengths([page.nodes for page in pages])
-        parent, self.depth, self.kind, self.hints, self.chars, self.linked = np.array([n for p in pages for n in p.nodes]).T
+        columns = np.array([node for page in pages for node in page.nodes]).T
+        parent, self.depth, self.kind, self.hints, self.chars, self.linked = columns
         self.root = np.repeat(starts_of(sizes), sizes)
         self.parent = np.where(parent < 0, -1, parent + self.root)
         self.is_text = self.kind == KINDS["text"]
@@ -176,7 +204,11 @@ class Nodes:
         Such a name does not count on an element that wraps the title and most of the page, as in class="with-sidebar".
         """
         chars = self.total(self.chars)
-        wraps_page = (self.total(self.of_kind("title")) > 0) & (self.total(self.of_kind("paragraph")) > 1) & (2 * chars > chars[self.root])
+        wraps_page = (
+            (self.total(self.of_kind("title")) > 0)
+            & (self.total(self.of_kind("paragraph")) > 1)
+            & (2 * chars > chars[self.root])
+        )
         in_article = self.within(self.of_kind("article") | self.hinted("content") & ~wraps_page)
         marks = {hint: self.hinted(hint) for hint in _HINTS if hint not in ("content", "top")}
         marks |= {"margin": self.of_kind("margin"), "form": self.of_kind("form")}
@@ -205,7 +237,8 @@ class Nodes:
         has_story = (self.total(in_title) > 0) & (self.total(prose * ~in_title) > 0)
         is_story = has_story & (np.bincount(above, has_story & (self.parent >= 0), len(index)) == 0)
         titles_so_far = np.cumsum(in_title) - np.cumsum(in_title)[self.root]
-        has_title, has_article = (self.total(marked)[self.root] > 0 for marked in (in_title, self.of_kind("article") & is_clear))
+        has_title = self.total(in_title)[self.root] > 0
+        has_article = self.total(self.of_kind("article") & is_clear)[self.root] > 0
         in_article, in_story = self.within(self.of_kind("article")), self.within(is_story)
 
         columns = [
@@ -233,5 +266,6 @@ class Nodes:
         # Blocks of text and elements weigh the same evidence differently.
         shared = np.array(columns, np.float32)
         kinds = np.arange(len(KINDS))[:, None]
-        features = np.vstack([shared * self.is_text, shared * ~self.is_text, self.kind == kinds, (self.kind[above] == kinds) & self.is_text])
+        own_kind, kind_above_text = self.kind == kinds, (self.kind[above] == kinds) & self.is_text
+        features = np.vstack([shared * self.is_text, shared * ~self.is_text, own_kind, kind_above_text])
         return Forest(self.parent, self.depth, self.kind, features.T, len(KINDS))
