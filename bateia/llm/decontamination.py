@@ -6,22 +6,25 @@ characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of
 these lie on k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and
 only a band that reaches this bound is verified by a banded alignment. The filter loses no occurrence.
 
-The corpus is neither shuffled nor stored: each task reads its documents against a broadcast part of the benchmark.
+Each task reads its documents against the broadcast benchmark, so the corpus is neither shuffled nor stored. A
+benchmark too large for one broadcast takes a pass over the corpus for each part, and a join of their findings.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from itertools import chain, islice
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bateia.llm.frames import unused_name, whole_text
+from bateia.llm.frames import attach, row_key, store, unused_name, whole_text
 from bateia.llm.tasks import BLOCK_SIZE, SPACE, expand, folded, in_blocks, lengths, map_texts, starts_of
 
-# The most benchmark text in one broadcast. A larger benchmark is matched part by part.
-MAX_PART_CHARS = 1_000_000
+# The most benchmark text in one broadcast, which is then about 40 MB.
+MAX_PART_CHARS = 2_000_000
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: int>>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 24
@@ -70,18 +73,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     pieces = (piece for item in items.toLocalIterator() for piece in _pieces(item.item_id, item.text, matching))
-    name = unused_name(docs, "leaks")
-    docs = docs.withColumn(name, F.array().cast(_LEAKS))
-    for part in in_blocks(pieces, MAX_PART_CHARS, lambda piece: len(piece[1])):
-        index = spark.sparkContext.broadcast(PassageIndex(part, matching))
-        docs = docs.withColumn(name, F.concat(name, map_texts(spark, partial(_search, index), _LEAKS)))
-    return docs.withColumn("leaks", _one_per_item(F.col(name))).drop(name)
+    parts = in_blocks(pieces, MAX_PART_CHARS, lambda piece: len(piece[1]))
+    first_two = list(islice(parts, 2))
+    indexes = (spark.sparkContext.broadcast(PassageIndex(part, matching)) for part in chain(first_two, parts))
+    if not first_two:
+        return docs.withColumn("leaks", F.array().cast(_LEAKS))
+    if len(first_two) == 1:
+        return docs.withColumn("leaks", F.sort_array(map_texts(spark, partial(_search, next(indexes)), _LEAKS)))
+
+    found = []
+    for index in indexes:
+        leaks = docs.select(row_key().alias("key"), map_texts(spark, partial(_search, index), _LEAKS).alias("leaks"))
+        found.append(store(leaks.select("key", F.inline("leaks"))))
+        index.destroy()
+    region = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")]
+    per_item = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(*region)
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
+    return attach(docs, per_item.groupBy("key").agg(listed.alias("leaks")), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of `docs` in which `find_leaks` finds nothing, with their columns as they were."""
     row = unused_name(docs, "row")
-    judged = find_leaks(docs.select(F.struct("*").alias(row), "text"), benchmark, matching)
+    judged = find_leaks(docs.select(F.struct("*").alias(row), "doc_id", "text"), benchmark, matching)
     return judged.where(F.size("leaks") == 0).select(f"{row}.*")
 
 
@@ -105,7 +119,8 @@ class PassageIndex:
         passage, offset = expand(self.sizes - matching.q + 1)
         hashes = _gram_hashes(self.codes.ravel(), matching.q)[passage * matching.passage + offset]
         order = np.argsort(hashes)
-        self.hashes, self.passage, self.offset = hashes[order], passage[order].astype(np.int32), offset[order].astype(np.int32)
+        self.hashes = hashes[order]
+        self.passage, self.offset = passage[order].astype(np.int32), offset[order].astype(np.int32)
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, (item_id, start, end, edits) of the items that have a passage in it."""
@@ -113,7 +128,7 @@ class PassageIndex:
         text_starts = starts_of(lengths(texts) + 1)
         sizes = np.add.reduceat(kept, text_starts, dtype=np.int64)
         begins = starts_of(sizes)
-        leaks: list[dict] = [{} for _ in texts]
+        leaks = [defaultdict(list) for _ in texts]
         origin = None
         for start in range(0, len(codes), BLOCK_SIZE):
             doc, passage, diagonal = self._bands(codes, begins, start, start + BLOCK_SIZE)
@@ -127,9 +142,8 @@ class PassageIndex:
                     right = left + self.sizes[number] + 2 * self.matching.band_step
                     first, last = origin[[max(left, low[found]), min(right, high[found]) - 1]] - text_starts[text]
                     region = (int(first), min(int(last) + 1, len(texts[text])), int(edits[found]))
-                    before = leaks[text].get(self.item_ids[number], region)
-                    leaks[text][self.item_ids[number]] = tuple(f(a, b) for f, a, b in zip((min, max, min), before, region))
-        return [[(item_id, *region) for item_id, region in found.items()] for found in leaks]
+                    leaks[text][self.item_ids[number]].append(region)
+        return [[(item_id, *_merged(regions)) for item_id, regions in found.items()] for found in leaks]
 
     def _bands(self, codes: np.ndarray, begins: np.ndarray, start: int, stop: int) -> np.ndarray:
         """Rows of document, passage and first diagonal: the bands that reach the bound, from `start` to `stop`."""
@@ -156,7 +170,9 @@ class PassageIndex:
         doc = np.searchsorted(band_starts, band, "right") - 1
         return np.array([doc, passage, (band - band_starts[doc] - margin) * step])
 
-    def _align(self, codes: np.ndarray, passage: np.ndarray, left: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    def _align(
+        self, codes: np.ndarray, passage: np.ndarray, left: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
         """The fewest edits that turn each passage into some stretch of its band; all bands are aligned together."""
         width, sizes = 2 * self.matching.band_step, self.sizes[passage]
         places = left + np.arange(self.matching.passage + width)[:, None]
@@ -182,6 +198,11 @@ def _search(index: Broadcast, texts: list[str]) -> list[list[tuple]]:
     return index.value.search(texts)
 
 
+def _merged(regions: list[tuple[int, int, int]]) -> tuple[int, int, int]:
+    starts, ends, edits = zip(*regions)
+    return min(starts), max(ends), min(edits)
+
+
 def _pieces(item_id: int | None, text: str, matching: Matching) -> list[tuple[int | None, np.ndarray]]:
     codes, _ = normalise(text)
     if len(codes) and codes[-1] == SPACE:
@@ -199,14 +220,3 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
         step = min(covered, q - covered)
         hashes, covered = hashes[:-step] * np.uint64(pow(int(_MIX), covered, 2**64)) + hashes[step:], covered + step
     return hashes * _MIX
-
-
-def _one_per_item(leaks: Column) -> Column:
-    """An item may lie in two parts of the benchmark; its findings are merged, and ordered by item."""
-
-    def merged(item_id: Column) -> Column:
-        own = F.filter(leaks, lambda leak: leak.item_id.eqNullSafe(item_id))
-        start, end, edits = F.array_min(own["start"]), F.array_max(own["end"]), F.array_min(own["edits"])
-        return F.struct(item_id.alias("item_id"), start.alias("start"), end.alias("end"), edits.alias("edits"))
-
-    return F.transform(F.sort_array(F.array_distinct(leaks["item_id"])), merged)
