@@ -58,7 +58,11 @@ def standard_notices() -> list[tuple[str, str]]:
     notices = [(name, wording) for name, wordings in _WORDINGS.items() for wording in wordings]
     for name, (title, version) in _GNU.items():
         grant = f"under the terms of the {title} as published by the Free Software Foundation, either version {version}"
-        notices += [(name, f"{title}, version {version}"), (name, f"{title} v{version}"), (name, f"{grant} of the License")]
+        notices += [
+            (name, f"{title}, version {version}"),
+            (name, f"{title} v{version}"),
+            (name, f"{grant} of the License"),
+        ]
     for code, title in _CREATIVE_COMMONS.items():
         notices += [(f"CC-{code}-4.0", f"CC {code} 4.0"), (f"CC-{code}-4.0", f"Creative Commons {title} 4.0")]
     tagged = dict.fromkeys(name for name, _ in notices if name not in ("BSD", "All-Rights-Reserved"))

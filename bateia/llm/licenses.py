@@ -94,8 +94,9 @@ def find_licenses(
     templates = standard_notices() if templates is None else templates
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError("The templates are too large to broadcast; scan for them in several calls")
-    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, containment, collision_probability, rows_per_band))
-    return docs.withColumn("licenses", map_texts(docs.sparkSession, partial(_search, index), _NOTICES))
+    index = TemplateIndex(templates, containment, collision_probability, rows_per_band)
+    search = partial(_search, docs.sparkSession.sparkContext.broadcast(index))
+    return docs.withColumn("licenses", map_texts(docs.sparkSession, search, _NOTICES))
 
 
 def bands_needed(similarity: float, rows_per_band: int, probability: float) -> int:
@@ -106,7 +107,9 @@ def bands_needed(similarity: float, rows_per_band: int, probability: float) -> i
 class TemplateIndex:
     """The band keys of every template section, kept apart by the size of window that the section is sought in."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], containment: float, probability: float, rows_per_band: int):
+    def __init__(
+        self, templates: Sequence[tuple[str, str]], containment: float, probability: float, rows_per_band: int
+    ):
         self.containment, self.names, self.shingles = containment, [name for name, _ in templates], []
         sections, floor = defaultdict(list), 0.5
         for number, (name, wording) in enumerate(templates):
@@ -143,9 +146,10 @@ class TemplateIndex:
             for low, high in _regions(own, 2 * len(self.shingles[template]) + 2 * _SECTION, n_words[text]):
                 offset = first_words[text] + low
                 for shared, first, last in self._verify(template, words.shingles(offset, first_words[text] + high)):
-                    start, end = words.starts[offset + first], words.ends[offset + last + SHINGLE_WORDS - 1]
+                    start = int(words.starts[offset + first] - text_starts[text])
+                    end = int(words.ends[offset + last + SHINGLE_WORDS - 1] - text_starts[text])
                     share = shared / len(self.shingles[template])
-                    found[text].append((shared, Notice(self.names[template], int(start - text_starts[text]), int(end - text_starts[text]), share)))
+                    found[text].append((shared, Notice(self.names[template], start, end, share)))
         return [_best_of_overlapping(own) for own in found]
 
     def _collisions(self, hashes: np.ndarray) -> set[tuple[int, int]]:
@@ -232,8 +236,13 @@ def _regions(places: set[int], reach: int, size: int) -> list[list[int]]:
 
 def _best_of_overlapping(found: list[tuple[int, Notice]]) -> list[Notice]:
     """Prefer the most complete notice, then the one with the most shingles, then the shortest and first."""
+
+    def preference(match: tuple[int, Notice]) -> tuple:
+        shared, notice = match
+        return -notice.containment, -shared, notice.end - notice.start, notice.start, notice.license
+
     kept, taken = [], bytearray(max((notice.end for _, notice in found), default=0))
-    for _, notice in sorted(found, key=lambda f: (-f[1].containment, -f[0], f[1].end - f[1].start, f[1].start, f[1].license)):
+    for _, notice in sorted(found, key=preference):
         if 1 not in taken[notice.start : notice.end]:
             taken[notice.start : notice.end] = b"\1" * (notice.end - notice.start)
             kept.append(notice)

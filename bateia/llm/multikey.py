@@ -7,7 +7,9 @@ from bateia.llm.tasks import starts_of
 WORD = 8
 
 
-def multikey_quicksort(data: np.ndarray, starts: np.ndarray, length: int, groups: np.ndarray | None = None) -> np.ndarray:
+def multikey_quicksort(
+    data: np.ndarray, starts: np.ndarray, length: int, groups: np.ndarray | None = None
+) -> np.ndarray:
     """The rank of each string `data[start : start + length]`: how many of the strings sort before it.
 
     Strings are ordered by their number in `groups` first. Equal strings of a group share a rank. `length` must

@@ -1,9 +1,9 @@
 """A quality classifier: kernel ridge regression on document statistics, calibrated to probabilities.
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the model has a fixed size
-however many labels there are. Each partition sums its share of the normal equations, fold by fold. From those
-sums the driver picks the ridge penalty by cross-validation and solves for the weights. Isotonic regression on
-out-of-fold scores then turns a score into a probability. Every labelled row is used.
+however many labels there are. Each partition sums its share of the normal equations, fold by fold. Those sums
+alone give the ridge penalty, by cross-validation, and the weights. Isotonic regression on out-of-fold scores then
+turns a score into a probability. Every labelled row is used.
 """
 
 import math

@@ -6,7 +6,7 @@ run over all tokens of the corpus, apart for each encoding and class of length,
 random. Whatever withstands it is reported. Among the tokens it clears, the expected share of truly random ones,
 that is of missed secrets, is about the false-discovery rate.
 
-The corpus is read twice and never shuffled. Only a histogram of p-values, of fixed size, reaches the driver.
+The corpus is read twice and never shuffled. Only a histogram of p-values, of fixed size, is collected.
 """
 
 import math
@@ -26,7 +26,9 @@ RULE_KINDS = ("assign", "access", "hex")
 RANDOM = "random"
 MIN_ASSIGNED_CHARS = 12
 
-_ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+_ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
@@ -61,8 +63,9 @@ def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> Data
 def rejection_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[Stratum, int]:
     """For each encoding and class of length, the step from which on a token is found not to be random."""
     tested = map_texts(docs.sparkSession, _steps, "array<struct<encoding: string, size: int, step: int>>")
+    counts = docs.select(F.inline(tested)).groupBy("encoding", "size", "step").count()
     histograms = defaultdict(dict)
-    for encoding, size, step, count in docs.select(F.inline(tested)).groupBy("encoding", "size", "step").count().collect():
+    for encoding, size, step, count in counts.collect():
         histograms[encoding, size][step] = count
     return {stratum: benjamini_hochberg(histogram, false_discovery_rate) for stratum, histogram in histograms.items()}
 
@@ -80,7 +83,11 @@ def benjamini_hochberg(histogram: dict[int, int], rate: float) -> int:
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
     """The leftmost non-overlapping matches of each known shape."""
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
-    matches = [(m for m in assignments if len(m[2]) >= MIN_ASSIGNED_CHARS), _ACCESS_KEY.finditer(text), _HEX.finditer(text)]
+    matches = [
+        (m for m in assignments if len(m[2]) >= MIN_ASSIGNED_CHARS),
+        _ACCESS_KEY.finditer(text),
+        _HEX.finditer(text),
+    ]
     return [(kind, *match.span()) for kind, own in zip(RULE_KINDS, matches) for match in own]
 
 

@@ -3,7 +3,8 @@
 EXACT_DUPLICATES = """
 WITH digests AS (
     SELECT doc_id,
-           sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS text_sha256
+           sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+               AS text_sha256
     FROM documents
 )
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
