@@ -67,16 +67,30 @@ class DigestIndex:
 
     def _add(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The batch as narrow rows, and one row for each of its distinct texts. No text is shuffled."""
-        numbered = F.monotonically_increasing_id().alias("row")
-        rows = store(docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), text_digest().alias("digest"), numbered))
-        batch = store(
-            rows.groupBy("digest").agg(F.max(F.struct("doc_id", "key", "row")).alias("last"), F.count("*").alias("group_size"))
-        )
-        new = self.unseen(batch).select("digest", F.col("last.doc_id").alias("keep_id"))
-        new.repartition(self._bucket_count(), "digest").write.insertInto(self._table())
+        columns = [F.col("doc_id").cast("long"), row_key().alias("key"), text_digest().alias("digest")]
+        rows = store(docs.select(*columns, F.monotonically_increasing_id().alias("row")))
+        last = F.max(F.struct("doc_id", "key", "row")).alias("last")
+        batch = store(rows.groupBy("digest").agg(last, F.count("*").alias("group_size")))
+        self._append(self.unseen(batch).select("digest", F.col("last.doc_id").alias("keep_id")))
         kept_row = F.when(F.col("keep_id").eqNullSafe(F.col("last.doc_id")), F.col("last.row"))
-        groups = batch.join(self.entries().hint("merge"), "digest")
-        return rows.drop("key"), groups.select("digest", "keep_id", "group_size", "last.key", kept_row.alias("kept_row"))
+        groups = batch.join(self.entries().hint("merge"), "digest").withColumn("kept_row", kept_row)
+        return rows.drop("key"), groups.select("digest", "keep_id", "group_size", "last.key", "kept_row")
+
+    def _append(self, entries: DataFrame) -> None:
+        """Write one sorted file per bucket aside, then move them in. Each entry stands alone, so any part may land.
+
+        Spark's own append would also commit what a killed job left in the folder, and so enter a digest twice.
+        """
+        buckets, name = self._bucket_count(), f"new_digests_{uuid.uuid4().hex}"
+        staging = Folder(self.spark, self.path).child(f".{name}")
+        writer = entries.repartition(buckets, "digest").write.bucketBy(buckets, "digest").sortBy("digest")
+        writer.saveAsTable(name, "parquet", path=staging.absolute)
+        self.spark.sql(f"DROP TABLE {name}")
+        staging.move_contents_into(self._folder())
+        staging.remove()
+
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path).child(f"{_LAYOUT_PREFIX}{self._bucket_count()}")
 
     def _bucket_count(self) -> int:
         """The count is part of the folder's name, so that a new session cannot read the index with another."""
@@ -87,8 +101,7 @@ class DigestIndex:
 
     def _table(self) -> str:
         """Make the index known to this session's catalog, which is where Spark keeps bucketing."""
-        buckets = self._bucket_count()
-        folder = Folder(self.spark, self.path).child(f"{_LAYOUT_PREFIX}{buckets}")
+        buckets, folder = self._bucket_count(), self._folder()
         folder.create()
         name = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, folder.absolute).hex}"
         location = folder.absolute.replace("\\", "\\\\").replace("'", "\\'")
