@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bateia.llm.frames import keep_rows, row_key, shuffle_partitions, store, whole_text
-from bateia.operators.skew import join_per_key
+from bateia.llm.frames import join_by_key, keep_rows, row_key, shuffle_partitions, store, whole_text
 from bateia.session import new_scratch_folder
 from bateia.sources.files import Folder
 
@@ -48,7 +47,7 @@ class DigestIndex:
         Of a row that is repeated whole, one copy is `kept`. No other column is read; an empty batch gives no rows.
         """
         rows, groups = self._add(docs)
-        return join_per_key(rows, groups, ["digest"], F.col("group_size")).select(
+        return join_by_key(rows, groups, "digest", "group_size").select(
             "doc_id", "keep_id", "group_size", F.col("row").eqNullSafe(F.col("kept_row")).alias("kept"), "digest"
         )
 

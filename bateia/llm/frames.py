@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bateia.operators.skew import HOT_KEYS, join_per_key
 from bateia.session import new_scratch_folder, session_settings
 
 LARGEST_ID = 2**63 - 1
@@ -49,6 +50,11 @@ def row_key() -> Column:
     )
 
 
+def join_by_key(rows: DataFrame, per_key: DataFrame, key: str, weight: str) -> DataFrame:
+    """Inner join with a table of one row per `key`. Only its hottest keys, by `weight`, are ever broadcast."""
+    return join_per_key(rows, per_key, [key], F.col(weight), max_broadcast_rows=HOT_KEYS)
+
+
 def attach(docs: DataFrame, findings: DataFrame, column: str) -> DataFrame:
     """`docs` with the array `column` of `findings`, a table of one row per `key`; empty where it has no row."""
     key = unused_name(docs, "key")

@@ -16,9 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bateia.llm.frames import attach, row_key, store
+from bateia.llm.frames import attach, join_by_key, row_key, store
 from bateia.llm.tasks import map_texts
-from bateia.operators.skew import join_per_key
 
 RULE_KINDS = ("email", "ip", "card", "phone")
 LEARNED_PREFIX = "learned_"
@@ -53,11 +52,13 @@ def find_personal_data(
     known = bootstrap(mentions, iterations, min_support, min_confidence)
 
     by_rule = mentions.where(F.col("kind").isNotNull())
-    learned = join_per_key(mentions.where(F.col("kind").isNull()).drop("kind"), known, ["value"], F.col("mentions"))
+    learned = join_by_key(mentions.where(F.col("kind").isNull()).drop("kind"), known, "value", "mentions")
     learned = learned.withColumn("kind", F.concat(F.lit(LEARNED_PREFIX), "kind"))
     kinds = F.lit([*RULE_KINDS, *(LEARNED_PREFIX + kind for kind in RULE_KINDS)])
     span = F.struct(F.array_position(kinds, F.col("kind")).alias("order"), "start", "end", "kind")
-    ordered = F.transform(F.sort_array(F.collect_set(span)), lambda s: F.struct(*(s[f].alias(f) for f in ("kind", "start", "end"))))
+    ordered = F.transform(
+        F.sort_array(F.collect_set(span)), lambda s: F.struct(*(s[f].alias(f) for f in ("kind", "start", "end")))
+    )
     spans = by_rule.unionByName(learned.select(*by_rule.columns)).groupBy("key").agg(ordered.alias("personal_data"))
     return attach(docs, spans, "personal_data")
 
@@ -72,14 +73,14 @@ def bootstrap(mentions: DataFrame, iterations: int, min_support: int, min_confid
 
     known, n_learned = seeds, 0
     for _ in range(iterations):
-        votes = join_per_key(edges, known, ["value"], F.col("mentions")).groupBy("pattern", "kind")
+        votes = join_by_key(edges, known, "value", "mentions").groupBy("pattern", "kind")
         votes = votes.agg(F.sum("score").alias("mass"), F.count("*").alias("support")).join(sizes, "pattern")
         # The extra 1 keeps a pattern with few identifiers from looking certain.
         votes = votes.withColumn("score", F.col("mass") / (F.col("size") + 1))
         trusted = votes.where((F.col("support") >= min_support) & (F.col("score") >= min_confidence))
         best = F.max(F.struct("score", "kind")).alias("best")
         patterns = trusted.groupBy("pattern", "size").agg(best).select("pattern", "size", "best.*")
-        vouched = join_per_key(edges, patterns, ["pattern"], F.col("size")).groupBy("value").agg(best)
+        vouched = join_by_key(edges, patterns, "pattern", "size").groupBy("value").agg(best)
         learned = store(vouched.join(unknown, "value").select("value", "mentions", "best.*"))
         known, before, n_learned = seeds.unionByName(learned), n_learned, learned.count()
         if n_learned == before:
@@ -92,7 +93,7 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     matches = [
         _EMAIL.finditer(text) if "@" in text else (),
         (m for m in _IP.finditer(text) if all(map(_is_octet, m[0].split(".")))),
-        (m for m in _CARD.finditer(text) if 13 <= len(digits := _NOT_DIGIT.sub("", m[0])) <= 19 and passes_luhn(digits)),
+        (m for m in _CARD.finditer(text) if _is_card(_NOT_DIGIT.sub("", m[0]))),
         (m for m in _PHONE.finditer(text) if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15),
     ]
     return [(kind, *match.span()) for kind, own in zip(RULE_KINDS, matches) for match in own]
@@ -102,6 +103,10 @@ def passes_luhn(digits: str) -> bool:
     return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
 
 
+def _is_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def _is_octet(digits: str) -> bool:
     digits = digits.lstrip("0")
     return len(digits) <= 3 and int(digits or 0) <= 255

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bateia.llm.frames import keep_rows, row_key, shuffle_partitions, store
+from bateia.llm.frames import join_by_key, keep_rows, row_key, shuffle_partitions, store
 from bateia.llm.hamming_trie import connect
 from bateia.llm.tasks import map_texts, ship_library
 from bateia.operators.components import connected_components
-from bateia.operators.skew import join_per_key
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -55,7 +54,7 @@ def near_duplicate_groups(
     """
     rows, groups = _groups(docs, shingle_words, max_distance)
     named = groups.select("fingerprint", "copies", F.col("leader.doc_id").alias("component_id"))
-    return join_per_key(rows, named, ["fingerprint"], F.col("copies")).select("doc_id", "fingerprint", "component_id")
+    return join_by_key(rows, named, "fingerprint", "copies").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -103,7 +102,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
     placed = distinct.join(linked.toDF("fingerprint", "component"), "fingerprint", "left")
     placed = store(placed.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = placed.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("members"))
-    return rows.drop("key"), join_per_key(placed, leaders, ["component"], F.col("members"))
+    return rows.drop("key"), join_by_key(placed, leaders, "component", "members")
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[int]:
@@ -113,7 +112,7 @@ def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[int]:
 def _bounded_tries(fingerprints: DataFrame, max_distance: int, max_size: int) -> DataFrame:
     """Each fingerprint in several tries of at most `max_size` entries, such that close ones meet in one.
 
-    A trie holds the fingerprints whose bits under `mask` are `prefix`. The masks are made on the driver; their
+    A trie holds the fingerprints whose bits under `mask` are `prefix`. Only the masks are collected; their
     number depends on `max_distance` and the depth of the splitting, never on the rows.
     """
     spark = fingerprints.sparkSession
