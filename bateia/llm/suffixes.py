@@ -51,9 +51,12 @@ class Suffixes:
 
     @cached_property
     def run_type(self) -> np.dtype:
-        """A run's windows start at `first` to `last` in `context`, which starts at `origin` in the document."""
-        fields = [("id", "<i8"), ("version", "<i4"), ("origin", "<i4"), ("first", "u1"), ("last", "u1")]
-        return np.dtype([("context", "u1", (self.lead + self.length,)), *fields])
+        """A run's windows start at `first` to `last` in `context`, which starts at `origin` in the document.
+
+        In periodic text the same run follows again and again, for `echo` more bytes.
+        """
+        place = [("id", "<i8"), ("version", "<i4"), ("origin", "<i4"), ("echo", "<i4")]
+        return np.dtype([("context", "u1", (self.lead + self.length,)), *place, ("first", "u1"), ("last", "u1")])
 
     def runs(self, pieces: list[Piece]) -> np.ndarray:
         """The runs that hold every window of these pieces, none of which may be shorter than a window."""
@@ -71,13 +74,13 @@ class Suffixes:
         piece, start, stop = piece[inside], cuts[:-1][inside], cuts[1:][inside]
 
         origin = anchors[start].astype(np.int64) - self.lead
-        runs = np.empty(len(start), self.run_type)
+        runs = np.zeros(len(start), self.run_type)
         runs["id"], runs["version"] = np.array(ids)[piece], np.array(versions)[piece]
         runs["origin"] = origin + (np.array(offsets) - begins)[piece]
         runs["first"], runs["last"] = start - origin, stop - 1 - origin
         context = sliding_window_view(data, self.lead + self.length)[origin]
         runs["context"] = context & self._from_first[runs["first"]] & self._up_to_last[runs["last"]]
-        return runs
+        return _without_echoes(runs, piece)
 
     def keys(self, runs: np.ndarray) -> np.ndarray:
         """The sort key of each run's first window, as bytes that order alike in numpy and in Spark."""
@@ -140,7 +143,7 @@ class Suffixes:
     def _spans(self, runs: np.ndarray, run: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The bytes covered by windows `first` to `last` of each `run`, with neighbours in the list merged."""
         ids, versions, origin = runs["id"][run], runs["version"][run], runs["origin"][run].astype(np.int64)
-        start, end = origin + first, origin + last + self.length
+        start, end = origin + first, origin + last + self.length + runs["echo"][run]
         opens = np.ones(len(run), bool)
         opens[1:] = (ids[1:] != ids[:-1]) | (
             versions[1:] != versions[:-1]
@@ -177,6 +180,22 @@ class Suffixes:
         return (np.arange(self.lead + self.length) < np.arange(self.lead + 1)[:, None] + self.length) * np.uint8(255)
 
 
+def _without_echoes(runs: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """Fold each run into an equal one just before it, or a megabyte of one character would be a million runs.
+
+    Equal windows are then less than their length apart, so together they cover one unbroken span.
+    """
+    first, last = runs["first"], runs["last"]
+    alike = np.flatnonzero((piece[1:] == piece[:-1]) & (first[1:] == first[:-1]) & (last[1:] == last[:-1]))
+    echoes = alike[(runs["context"][alike] == runs["context"][alike + 1]).all(axis=1)] + 1
+    if not len(echoes):
+        return runs
+    heads = np.delete(np.arange(len(runs)), echoes)
+    folded = runs.take(heads)
+    folded["echo"] = runs["origin"][np.append(heads[1:], len(runs)) - 1] - folded["origin"]
+    return folded
+
+
 def _windows(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every window of these runs, its run and where it starts in that run's context."""
     run, place = expand(runs["last"].astype(np.int64) - runs["first"] + 1)
