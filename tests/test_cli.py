@@ -5,8 +5,8 @@ import pytest
 
 from bateia.cli import main
 from bateia.quality.checks import QualityGateError
-from bateia.schemas import SALE_COLUMNS, SOURCE_SCHEMA
-from tests.support import forget, rows_of, sale
+from bateia.schemas import BRONZE_SCHEMA, SALE_COLUMNS, SOURCE_SCHEMA
+from tests.support import arrow_table, forget, rows_of, sale
 
 
 @pytest.fixture
@@ -58,6 +58,14 @@ def test_given_files_and_lookup_tables(run, odd_tables):
     assert "|PR" in run("customers-by-state")
 
 
+def test_streamed_customers_are_folded_and_their_old_files_listed(run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    pq.write_table(arrow_table([sale(), sale()], BRONZE_SCHEMA), tmp_path / "landing" / "sales.parquet")
+    run("stream", "customers", tmp_path / "landing", "--checkpoint", tmp_path / "progress")
+    assert "|200.0" in run("fold-customers")
+    assert "live_customers/.retired/" in run("retired-files")
+
+
 def test_a_ready_made_query(spark, odd_tables, capsys):
     main(["query", "source_row_counts", odd_tables])
     assert "|drift" in capsys.readouterr().out

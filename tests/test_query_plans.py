@@ -7,6 +7,7 @@ import pytest
 
 from bateia.cli import ready_made_queries
 from bateia.dataset import SalesData
+from bateia.operators.cooccurrence import shared_baskets
 from bateia.operators.periods import Period
 from bateia.plans.gold import daily_kpis
 from bateia.plans.silver import bronze_dated_in
@@ -80,3 +81,13 @@ def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             assert shared_folder(spark) == str(tmp_path)
+
+
+def test_products_too_rare_for_a_pair_are_removed_before_pairing(spark, monkeypatch):
+    paired = []
+    monkeypatch.setattr(
+        products, "shared_baskets", lambda rows, least: paired.append(rows) or shared_baskets(rows, least)
+    )
+    lines = [sale(id_venda=number, id_produto=item) for number in range(3) for item in (1, 2, 10 + number)]
+    assert products.bought_together(silver_of(spark, *lines)).count() == 2
+    assert {row.item for row in paired[0].collect()} == {1, 2}
