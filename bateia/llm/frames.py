@@ -64,10 +64,11 @@ def attach(docs: DataFrame, findings: DataFrame, column: str) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each `key` in `keys`. Repeats of a row are merged before the shuffle."""
-    key = unused_name(docs, "key")
-    once = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return once.join(keys.select(F.col("key").alias(key)), key, "left_semi").drop(key)
+    """One row of `docs` for each `key` in `keys`. Repeats of a row are merged before the one shuffle of the text."""
+    names = {field: unused_name(docs, field) for field in ("id", "version")}
+    once = docs.withColumns({name: row_key()[field] for field, name in names.items()}).dropDuplicates([*names.values()])
+    wanted = keys.select(*(F.col("key")[field].alias(name) for field, name in names.items()))
+    return once.join(wanted, [*names.values()], "left_semi").drop(*names.values())
 
 
 def spans_as_text(spans: Column) -> Column:
