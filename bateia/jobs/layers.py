@@ -124,9 +124,8 @@ def load_arrivals(source_table: str, silver: Table, gold: Table, lookups: Lookup
             log.warning("%s received nothing in the day before %s; nothing was written", source_table, until)
             return
         sales = to_silver(arrived, lookups, keep=[*_evolved_columns(arrived, silver), RECEIVED_AT])
-        add_to_layers(
-            f"arrivals until {until}", sales.where(is_uncovered(silver, since)).drop(RECEIVED_AT), silver, gold
-        )
+        new_sales = sales.where(is_uncovered(silver, since)).drop(RECEIVED_AT)
+        add_to_layers(f"arrivals until {until}", new_sales, silver, gold)
 
 
 def reload_dates(source_table: str, silver: Table, gold: Table, lookups: Lookups, period: Period) -> None:

@@ -59,13 +59,9 @@ def fit_category_model(spark: SparkSession, categories: Lookup) -> CategoryModel
 
 def predict_categories(model: CategoryModel, products: DataFrame) -> DataFrame:
     """Add `predicted_category` and its `confidence` to rows that have a `produto`. Unknown words are ignored."""
-    gain = F.log1p(F.col("names") / _SMOOTHING)
-    known = model.counts.where(F.col("word").isNotNull()).groupBy("word")
-    known = checkpoint(
-        known.agg(
-            F.map_from_entries(F.collect_list(F.struct("category", gain))).alias("gains"), F.sum("names").alias("names")
-        )
-    )
+    gains = F.map_from_entries(F.collect_list(F.struct("category", F.log1p(F.col("names") / _SMOOTHING))))
+    by_word = model.counts.where(F.col("word").isNotNull()).groupBy("word")
+    known = checkpoint(by_word.agg(gains.alias("gains"), F.sum("names").alias("names")))
     words = products.select("produto").distinct().withColumn("word", F.explode(_words("produto")))
     evidence = join_per_key(words, known, ["word"], F.col("names")).groupBy("produto")
     evidence = evidence.agg(F.collect_list("gains").alias("_gains"))

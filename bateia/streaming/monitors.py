@@ -118,6 +118,7 @@ def stream_hourly_totals(
     order in which files come makes no difference.
     """
     sold_at = sale_instant(F.col("data"), F.col("horario"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(sold_at) / 3600) * 3600)
     delay = F.unix_micros(utc_instant(F.col(RECEIVED_AT))) - F.unix_micros(sold_at)
     is_late = ~(delay <= wait // timedelta(microseconds=1)).eqNullSafe(True)
     reason = F.when(sold_at.isNull(), "undated").when(delay < 0, "future").when(is_late, "late")
@@ -127,9 +128,7 @@ def stream_hourly_totals(
             uncounted = sales.where(F.col("reason").isNotNull())
             set_aside.append_once(batch_id, with_arrival_keys(uncounted, set_aside.partition_by))
             lines = sales.where(F.col("reason").isNull()).select(
-                utc_wall_clock(
-                    F.timestamp_seconds(F.floor(F.unix_seconds(sold_at) / 3600) * 3600)
-                ).alias("window_start"),
+                utc_wall_clock(hour).alias("window_start"),
                 "canal_venda",
                 F.lit(1).alias("line_count"),
                 line_revenue().alias("revenue"),
