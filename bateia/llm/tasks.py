@@ -1,6 +1,7 @@
 """Running numpy and Python on blocks of texts inside Spark tasks."""
 
 import sys
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from functools import cache
@@ -19,19 +20,21 @@ from bateia.llm.frames import whole_text
 # Array work on a block of this size stays in the processor's cache, and far from the worker's memory limit.
 BLOCK_SIZE = 250_000
 SPACE = ord(" ")
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it installed."""
     package = Path(__file__).resolve().parents[1]
     archive = Path(SparkFiles.getRootDirectory(), "library", f"{package.name}-tasks.zip")
-    if archive.exists():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in package.rglob("*.py"):
-            files.write(source, source.relative_to(package.parent))
-    spark.sparkContext.addPyFile(archive.as_uri())
+    with _SHIPPING:
+        if archive.exists():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as files:
+            for source in package.rglob("*.py"):
+                files.write(source, source.relative_to(package.parent))
+        spark.sparkContext.addPyFile(archive.as_uri())
 
 
 def in_blocks[T](items: Iterable[T], size: int = BLOCK_SIZE, length: Callable[[T], int] = len) -> Iterator[list[T]]:
