@@ -62,10 +62,12 @@ def merge_into_gold(gold: Table, batch_id: str, sales: DataFrame) -> None:
 
 
 def add_to_layers(batch_id: str, sales: DataFrame, silver: Table, gold: Table) -> None:
-    """Append a batch of cleaned sales to Silver and merge it into Gold, each exactly once."""
-    with cached(sales):
-        silver.append_once(batch_id, sales)
-        merge_into_gold(gold, batch_id, sales)
+    """Append a batch of cleaned sales to Silver and merge it into Gold, each exactly once.
+
+    Gold needs only a few of the columns, so reading the batch again costs less than caching it.
+    """
+    silver.append_once(batch_id, sales)
+    merge_into_gold(gold, batch_id, sales)
 
 
 def gold_with_merge_actions(gold: Table, batch_id: str) -> DataFrame:
