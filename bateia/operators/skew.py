@@ -1,6 +1,6 @@
 """Joins and group-wide values that stay parallel when one key holds a large share of all rows.
 
-Both operators treat the `HOT_KEYS` largest keys apart, through a broadcast that this number bounds.
+The operators treat the `HOT_KEYS` largest keys apart, through a broadcast that this number bounds.
 Every other key then holds less than 1/`HOT_KEYS` of the rows and is safe to shuffle to one task.
 """
 
@@ -69,6 +69,33 @@ def join_per_key(
     return rows.join(hot, list(keys)).unionByName(cold_rows.join(per_key.hint("merge"), list(keys)))
 
 
+def look_up(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    value: str,
+    weight: Column,
+    *,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Add `value` from a stored or cached table that has one row per `key`; null where it has none.
+
+    As in `join_per_key`, that table is broadcast whole if it is small, and else only its keys of greatest `weight`.
+    The rows of those keys, and of the null key, then cross the shuffle salted, so `rows` is read just once.
+    """
+    if per_key.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(per_key.select(key, value)), key, "left")
+    hot = per_key.orderBy(weight.desc(), key).limit(min(HOT_KEYS, max_broadcast_rows))
+    is_settled = F.col("_hot").isNotNull() | F.col(key).isNull()
+    return (
+        rows.join(F.broadcast(hot.select(key, F.struct(value).alias("_hot"))), key, "left")
+        .withColumn("_salt", F.when(is_settled, F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key)))
+        .join(per_key.select(key, F.xxhash64(key).alias("_salt"), value).hint("merge"), [key, "_salt"], "left")
+        .withColumn(value, F.coalesce(F.col("_hot")[value], value))
+        .drop("_hot", "_salt")
+    )
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `keys` in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

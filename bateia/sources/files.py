@@ -58,6 +58,14 @@ class Folder:
             for name in self.visible_names()
         )
 
+    def holds_parquet(self) -> bool:
+        """Whether there is a Parquet file anywhere below this folder, hidden or not."""
+        files = self._file_system.listFiles(self._hadoop_path, True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
+
     @property
     def absolute(self) -> str:
         """The path with its file system and from the root, which means the same to every reader."""

@@ -22,6 +22,7 @@ class Mode(Enum):
     APPEND = "_APPEND"
     REPLACE_PARTITIONS = "_REPLACE"
     REPLACE_ALL = "_REPLACE_ALL"
+    OVERWRITE_PARTITIONS = "_OVERWRITE"
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,14 @@ class Journal:
         folder = self._notes.child(topic)
         return [Note([*map(unquote, name.split(",")[1:])], folder.modified_at(name)) for name in folder.names()]
 
+    def staging_folders(self) -> dict[Folder, str]:
+        """The staging folders that stopped runs have left, finished or not, each with the id of its change."""
+        return {self._staged.child(name): unquote(name.partition(".")[2]) for name in self._staged.names()}
+
     def pending(self) -> list[Change]:
         """The changes that a stopped run staged in full but did not finish publishing."""
         changes = []
-        for name in self._staged.names():
-            change_id, folder = unquote(name.partition(".")[2]), self._staged.child(name)
+        for folder, change_id in self.staging_folders().items():
             if not self.is_applied(change_id):
                 changes += [Change(change_id, mode, folder) for mode in Mode if folder.has(mode.value)]
         return changes

@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _RETIRED = ".retired"
 _CLEARED = "_CLEARED"
+_SPARK_STAGING = ("_temporary", ".spark-staging")
 
 _WRITE_SETTINGS = {
     # It is adaptive execution that splits a hot partition over tasks.
@@ -43,7 +44,8 @@ class Table:
 
     Every write creates the catalog entry if needed, adds new columns to it and registers the partitions it wrote.
     Files that a write takes out of the table are not deleted but moved to its hidden folder `.retired`, from where
-    a storage rule can expire them; only the partitions that `overwrite` writes anew are replaced in place.
+    a storage rule can expire them; only the partitions that `overwrite` writes anew, and what `overwrite_in_place`
+    writes, are replaced in place.
     As in any Hive-style table, empty text in a partition column is read back as null.
     """
 
@@ -92,6 +94,13 @@ class Table:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return reader.load(f"{self._folder.child(_RETIRED).path}/*").drop("content")
 
+    def leftovers(self, ignoring: str | None = None) -> list[str]:
+        """The hidden folders that hold rows: retired files and what stopped writes left, but for one label's."""
+        staged = self.journal.staging_folders()
+        folders = [folder for folder, change_id in staged.items() if change_id.rpartition("-")[0] != ignoring]
+        hidden = (name for name in self._folder.names() if name.startswith((_RETIRED, *_SPARK_STAGING)))
+        return [folder.path for folder in (*folders, *map(self._folder.child, hidden)) if folder.holds_parquet()]
+
     def in_partitions(self, partitions: Sequence[Row]) -> Column:
         """A filter for the given partition values, null included, that prunes all other partitions."""
         if len(self.partition_by) == 1:
@@ -129,6 +138,34 @@ class Table:
             self._retire_others(written, where)
         self._refresh(written)
 
+    def overwrite_in_place(self, label: str, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in by Spark's own overwrite, so that no old file is retired.
+
+        The rows are staged first, under an id that starts with `label`, and may be computed from this table. A table
+        without partitions is replaced whole and unstaged, by rows from elsewhere; after a stop, call it again.
+        """
+        if self.partition_by:
+            with self.change(f"{label}-{uuid.uuid4().hex}", Mode.OVERWRITE_PARTITIONS, rows.schema) as staging:
+                self._save(rows, staging)
+        elif self.leftovers():
+            # Spark would clear the whole folder, and with it files that are not this write's to delete.
+            self.overwrite(rows)
+        else:
+            self._require_nothing_else_is_lost(None)
+            self._prepare(rows.schema)
+            self._save(rows, self.location, "overwrite")
+            self._refresh([])
+
+    def rewrite(self, rows: DataFrame, partitions: Sequence[Row]) -> None:
+        """Make `partitions` hold exactly those `rows` that fall in them. `rows` may be computed from this table."""
+        where = self.in_partitions(partitions)
+        with self.change(f"rewrite-{uuid.uuid4().hex}", Mode.REPLACE_PARTITIONS, rows.schema) as staging:
+            self._save(rows.where(where), staging)
+            # An empty folder makes a partition that gets no rows lose its old ones.
+            staged = Folder(self.spark, staging)
+            for partition in catalog.list_partitions(self.spark, self.name, self.partition_by).where(where).collect():
+                staged.child(partition["_folder"]).create()
+
     def has_applied(self, change_id: str) -> bool:
         """Whether that change is in the table, after finishing any change that a stopped run left ready."""
         self.finish_pending()
@@ -248,6 +285,11 @@ class Table:
 
     def _publish(self, change: Change) -> None:
         """Move the old files out and the staged ones in. The marker keeps a repeat from taking new files for old."""
+        if change.mode is Mode.OVERWRITE_PARTITIONS:
+            if change.folder.holds_data():
+                schema = self._stored(self.spark.read.parquet(change.folder.path).schema)
+                self._save(self.spark.read.schema(schema).parquet(change.folder.path), self.location, "overwrite")
+            return
         if change.mode is not Mode.APPEND and not change.folder.has(_CLEARED):
             if change.mode is Mode.REPLACE_ALL:
                 old = self._folder.visible_names()
