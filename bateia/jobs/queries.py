@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bateia.dataset import TODAY, SalesData
 from bateia.functions.dates import month_of
-from bateia.jobs import ingest, layers, marts
+from bateia.jobs import erasure, ingest, labels, layers, marts, replays
 from bateia.jobs.refills import refill_categories
 from bateia.jobs.storage import storage_report
 from bateia.operators.periods import Period
@@ -16,6 +16,7 @@ from bateia.plans.star import revenue_by_month_category_and_channel
 from bateia.quality.bronze import completed_categories
 from bateia.quality.checks import row_counts
 from bateia.schemas import GOLD_COLUMNS, RECEIVED_AT, SALE_COLUMNS, SILVER_COLUMNS
+from bateia.sources.arrivals import with_arrival_keys
 from bateia.sources.csv_lines import parse_csv
 from bateia.sources.json_lines import parse_json
 from bateia.sources.lakehouse import Lakehouse
@@ -72,6 +73,33 @@ def json_landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return _landed(SalesData(spark, folder).json_lines, parse_json)
 
 
+def replay_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rejected line of the CSV and JSON uploads after a replay, with its Bronze row if it was recovered."""
+    data = SalesData(spark, folder)
+    return _replayed(data.csv_lines, parse_csv).union(_replayed(data.json_lines, parse_json))
+
+
+def standardize_silver_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver as stored with one spelling for each channel, origin, payment method, product, category and place."""
+    lakehouse = Lakehouse.scratch(spark)
+    standardized = lakehouse.standardized_lines
+    labels.standardize_labels(SalesData(spark, folder).silver, standardized, lakehouse.replaced_spellings)
+    return standardized.read(SILVER_COLUMNS)
+
+
+def erase_expired_customers(
+    spark: SparkSession, folder: str, today: date = TODAY, retention_days: int = erasure.RETENTION_DAYS
+) -> DataFrame:
+    """The stored Silver, after the personal data of expired customers has been erased from the stored layers."""
+    data, lakehouse = SalesData(spark, folder), Lakehouse.scratch(spark)
+    bronze, silver, customers = lakehouse.bronze, lakehouse.silver, lakehouse.customers
+    bronze.overwrite(with_arrival_keys(data.bronze, bronze.partition_by))
+    silver.overwrite(data.silver)
+    marts.load_customers(silver.read(), customers)
+    erasure.erase_expired(bronze, silver, customers, data.lookups, today, retention_days)
+    return silver.read(SILVER_COLUMNS)
+
+
 def all_sources_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Gold, from both Bronze layouts and both kinds of upload together."""
     data, lakehouse = SalesData(spark, folder), Lakehouse.scratch(spark)
@@ -171,3 +199,12 @@ def _landed(lines: DataFrame, parse: LineParser) -> DataFrame:
     lakehouse = Lakehouse.scratch(lines.sparkSession)
     ingest.load_uploads(lines, parse, lakehouse.bronze, lakehouse.rejected_lines)
     return lakehouse.bronze.read(["id_linha", *SALE_COLUMNS, RECEIVED_AT])
+
+
+def _replayed(lines: DataFrame, parse: LineParser) -> DataFrame:
+    lakehouse = Lakehouse.scratch(lines.sparkSession)
+    bronze, quarantine = lakehouse.bronze, lakehouse.rejected_lines
+    ingest.load_uploads(lines, parse, bronze, quarantine)
+    replays.replay_quarantine(quarantine, bronze, lakehouse.replayed_lines)
+    replays.require_accounted(parse(lines), bronze, quarantine)
+    return replays.replay_outcomes(quarantine, bronze, lakehouse.replayed_lines)

@@ -1,5 +1,6 @@
 """What the batch jobs should have stored, in DuckDB SQL, for the tests to compare with."""
 
+from bateia.jobs.labels import LABELS
 from bateia.plans.sql import (
     CUSTOMERS,
     DRIFTED_AS_BRONZE,
@@ -13,7 +14,8 @@ from bateia.plans.sql import (
     kpis,
 )
 from bateia.quality.sql import CATEGORY_GAPS
-from bateia.sources.sql import PARSED_CSV, PARSED_JSON
+from bateia.schemas import SALE_COLUMNS, SILVER_COLUMNS
+from bateia.sources.sql import PARSED_CSV, PARSED_JSON, REPAIRED_CSV, REPAIRED_JSON
 
 GOLD_WITH_UNNARROWED_QUANTITIES = f"""{LAYERS}
 SELECT data, categoria_produto, produto, CAST(sum(raw_quantity) AS BIGINT) AS total_itens_vendidos,
@@ -101,3 +103,33 @@ ALL_OF_BRONZE = "SELECT * FROM vendas_bronze"
 SILVER_WITH_MONTH = f"{LAYERS} SELECT {SILVER}, CAST(date_trunc('month', data) AS DATE) AS sale_month FROM silver"
 
 GOLD_DATES = f"{LAYERS} SELECT DISTINCT data FROM gold ORDER BY data NULLS LAST"
+
+REPLAYED_LINES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS source_format, id_linha, status = 'accepted' AS recovered,
+        {", ".join(f"CASE WHEN recovered THEN {column} END AS {column}" for column in SALE_COLUMNS)}, recebido_em
+    FROM {repaired} WHERE id_linha IN (SELECT id_linha FROM {parsed} WHERE status = 'rejected')"""
+    for name, parsed, repaired in (("csv", PARSED_CSV, REPAIRED_CSV), ("json", PARSED_JSON, REPAIRED_JSON))
+)
+
+_USUAL_SPELLINGS = " ".join(
+    f"""LEFT JOIN (
+        SELECT spelling, first(spelling) OVER (
+            PARTITION BY trim(strip_accents(lower(spelling)), ' ') ORDER BY lines DESC, spelling) AS usual
+        FROM (SELECT {name} AS spelling, count(*) AS lines FROM silver WHERE trim({name}, ' ') <> '' GROUP BY ALL)
+    ) AS of_{name} ON of_{name}.spelling = {name}"""
+    for name in LABELS
+)
+STANDARDIZED_SILVER = f"""{LAYERS}
+SELECT {", ".join(f"of_{name}.usual AS {name}" if name in LABELS else name for name in SILVER_COLUMNS)}
+FROM silver {_USUAL_SPELLINGS}"""
+
+_UNLESS_EXPIRED = ", ".join(
+    f"CASE WHEN last_arrival >= TIMESTAMP '2023-03-22' THEN {name} END AS {name}"
+    for name in ("id_cliente", "nome_cliente", "genero_cliente", "idade_cliente", "cidade_cliente")
+)
+SILVER_WITHOUT_EXPIRED_CUSTOMERS = f"""{LAYERS},
+dated AS (
+    SELECT *, CASE WHEN id_cliente IS NULL THEN recebido_em
+        ELSE max(recebido_em) OVER (PARTITION BY id_cliente) END AS last_arrival
+    FROM silver)
+SELECT {SILVER} FROM (SELECT * REPLACE ({_UNLESS_EXPIRED}) FROM dated)"""

@@ -1,6 +1,8 @@
-"""The Gold customer table: one row per customer id."""
+"""The Gold customer table, with one row per customer id, and each customer's state over time."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bateia.functions.money import revenue
@@ -23,6 +25,35 @@ def customer_table(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_states(sales: DataFrame) -> DataFrame:
+    """For each customer and date, the `horario` and `uf_cliente` of the latest line that has a state.
+
+    Lines without a customer or a date are left out. The results of several batches merge by this same function.
+    """
+    days = sales.dropna(subset=["id_cliente", "data", "uf_cliente"]).groupBy("id_cliente", "data")
+    return days.agg(F.max("horario").alias("horario"), of_latest_line("uf_cliente").alias("uf_cliente"))
+
+
+def state_periods(days: DataFrame) -> DataFrame:
+    """Each longest run of a customer's `daily_states` in one `estado`, from `valid_from` until before `valid_to`.
+
+    The last period has no end. A customer has one row per date, so not even a shared account makes a large window.
+    """
+    by_date = Window.partitionBy("id_cliente").orderBy("data")
+    moves = days.withColumn("_moved", ~F.lag("uf_cliente").over(by_date).eqNullSafe(F.col("uf_cliente")))
+    return moves.where("_moved").select(
+        "id_cliente",
+        F.col("data").alias("valid_from"),
+        F.lead("data").over(by_date).alias("valid_to"),
+        F.col("uf_cliente").alias("estado"),
+    )
+
+
+def states_on(periods: DataFrame, day: date) -> DataFrame:
+    """The period of each customer that holds `day`, and so the `estado` they had then."""
+    return periods.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+
+
 def identified(sales: DataFrame) -> DataFrame:
     """The lines that belong to a customer."""
     return sales.where(F.col("id_cliente").isNotNull())

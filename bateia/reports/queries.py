@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.dataset import FIRST_DAY, TODAY, SalesData
+from bateia.jobs.layers import store_layers
 from bateia.jobs.marts import load_customer_sketches
 from bateia.operators.periods import Period
 from bateia.plans.customers import customer_table
 from bateia.plans.gold import daily_kpis
 from bateia.reports import customers, products, sales, sketches
+from bateia.reports.refresh import refresh_reports
 from bateia.schemas import GOLD_KEYS
 from bateia.sources.lakehouse import Lakehouse
 
@@ -33,6 +35,15 @@ def average_ticket_by_channel(spark: SparkSession, folder: str, today: date = TO
     return sales.ticket_by_channel(SalesData(spark, folder).silver_in(Period.trailing_days(today, days)), today, days)
 
 
+def reports_from_stored_layers(
+    spark: SparkSession, folder: str, today: date = TODAY, period: Period = _REPORT_MONTH
+) -> DataFrame:
+    """The three sales reports and the freshness check, from freshly stored Silver and Gold."""
+    lakehouse = Lakehouse.scratch(spark)
+    store_layers(SalesData(spark, folder).silver, lakehouse.silver, lakehouse.gold)
+    return refresh_reports(lakehouse.silver, lakehouse.gold, today, period)
+
+
 def customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The number of customers whose latest purchase came from each state."""
     return customers.count_by_state(customer_table(SalesData(spark, folder).silver))

@@ -1,6 +1,7 @@
 """The reports with their default parameters, stated plainly in DuckDB SQL for the tests to compare with."""
 
 from bateia.plans.sql import CUSTOMERS, GOLD, LAYERS, REVENUE, SILVER, UNITS
+from bateia.quality.sql import FRESHNESS
 
 _MONTH = "CAST(date_trunc('month', data) AS DATE)"
 _KPIS = f"{UNITS} AS total_itens_vendidos, {REVENUE} AS faturamento_total, count(id_venda) AS qtd_pedidos"
@@ -25,6 +26,12 @@ AVERAGE_TICKET_BY_CHANNEL = f"""{LAYERS}
 SELECT canal_venda, {_TICKET} FROM silver WHERE data >= DATE '2024-02-20' GROUP BY canal_venda
 ORDER BY ticket_medio DESC NULLS LAST, canal_venda NULLS LAST"""
 
+REFRESHED_REPORTS = f"""
+SELECT 'top_products_this_month' AS report, * FROM ({TOP_PRODUCTS_THIS_MONTH})
+UNION ALL BY NAME SELECT 'daily_revenue_by_region' AS report, * FROM ({DAILY_REVENUE_BY_REGION})
+UNION ALL BY NAME SELECT 'average_ticket_by_channel' AS report, * FROM ({AVERAGE_TICKET_BY_CHANNEL})
+UNION ALL BY NAME SELECT 'check_freshness' AS report, * FROM ({FRESHNESS})"""
+
 CUSTOMERS_BY_STATE = f"""{LAYERS}
 SELECT estado, count(*) AS total_clientes FROM {CUSTOMERS} GROUP BY estado
 ORDER BY total_clientes DESC, estado NULLS LAST"""

@@ -36,6 +36,7 @@ class Lakehouse:
 
     bronze = _Entry("bronze_vendas", BY_ARRIVAL_DAY)
     rejected_lines = _Entry("bronze_rejected_lines", BY_ARRIVAL_MONTH)
+    replayed_lines = _Entry("bronze_replayed_lines", BY_ARRIVAL_MONTH)
     uploaded_files = _Entry("bronze_uploaded_files")
     first_arrivals = _Entry("bronze_first_arrivals", BY_ARRIVAL_MONTH)
     product_categories = _Entry("product_categories")
@@ -43,12 +44,16 @@ class Lakehouse:
     silver = _Entry("silver_vendas", BY_DATE)
     valid_lines = _Entry("silver_valid", BY_DATE)
     quarantined_lines = _Entry("silver_quarantine", BY_DATE)
+    standardized_lines = _Entry("silver_standardized", BY_DATE)
+    replaced_spellings = _Entry("silver_replaced_spellings")
+    customer_days = _Entry("silver_customer_days", BY_MONTH)
 
     gold = _Entry("gold_vendas_kpi", BY_DATE)
     verdicts = _Entry("gold_verdicts")
     gold_versions = _Entry("gold_versions", {"version": "string"})
     gold_history = _Entry("gold_history", BY_DATE)
     customers = _Entry("gold_clientes")
+    state_history = _Entry("gold_customer_states", BY_MONTH)
     customer_sketches = _Entry("gold_customer_sketches", BY_MONTH)
 
     fact_sales = _Entry("fact_sales", BY_DATE)

@@ -21,13 +21,26 @@ _CSV_TEXTS = {
 _CSV_VALUES = {name: f"TRY_CAST({_CSV_TEXTS[name]} AS {kind})" for name, kind in _TYPES.items()}
 _CSV_OVERFLOWS = " OR ".join(f"({_CSV_TEXTS[name]} IS NOT NULL AND {_CSV_VALUES[name]} IS NULL)" for name in _TYPES)
 
-PARSED_CSV = f"""(
+
+def _parsed_csv(lines: str) -> str:
+    return f"""(
     SELECT id_linha, arquivo, recebido_em,
         CASE WHEN linha = '' OR starts_with(linha, 'ID_venda,') THEN 'skipped'
             WHEN NOT regexp_matches(linha, '{_CSV_LINE}') OR {_CSV_OVERFLOWS} THEN 'rejected'
             ELSE 'accepted' END AS status,
         {", ".join(f"{value} AS {name}" for name, value in _CSV_VALUES.items())}
-    FROM (SELECT *, regexp_extract(linha, '{_CSV_LINE}', {list(_TYPES)}) AS raw FROM vendas_csv))"""
+    FROM (SELECT *, regexp_extract(linha, '{_CSV_LINE}', {list(_TYPES)}) AS raw FROM {lines}))"""
+
+
+PARSED_CSV = _parsed_csv("vendas_csv")
+
+_BEFORE_PRICE = "^((?:" + _CSV_FIELDS["string"].replace("(", "(?:", 1) + ",){10})"
+_COMMA_PRICE = """("-?[0-9]+,[0-9]{2}"|(?:-?[0-9]+|"-?[0-9]+"),(?:[0-9]{2}|"[0-9]{2}"))(,.*)$"""
+REPAIRED_CSV = _parsed_csv(f"""(
+    SELECT * REPLACE (CASE WHEN part.price = '' THEN linha
+        ELSE part.head || replace(replace(part.price, '"', ''), ',', '.') || part.tail END AS linha)
+    FROM (SELECT *, regexp_extract(linha, '{_BEFORE_PRICE}{_COMMA_PRICE}', ['head', 'price', 'tail']) AS part
+        FROM vendas_csv))""")
 
 JSON_OBJECTS = """(
     SELECT *, CASE WHEN json_valid(linha) AND starts_with(ltrim(linha), '{') THEN CAST(linha AS JSON) END AS object
@@ -50,3 +63,16 @@ PARSED_JSON = f"""(
             ELSE 'accepted' END AS status,
         {", ".join(f"{value} AS {name}" for name, value in _JSON_VALUES.items())}
     FROM {JSON_OBJECTS})"""
+
+_REPAIRED_MISFITS = " OR ".join(
+    f"""(json_type(object, {_JSON_PATHS[name]}) <> 'NULL' AND ({_JSON_VALUES[name]} IS NULL
+        OR json_type(object, {_JSON_PATHS[name]}) NOT IN ({_JSON_KINDS[kind]})
+            AND NOT ('{kind}' = 'bigint' AND regexp_full_match(object ->> {_JSON_PATHS[name]}, '-?[0-9]+'))))"""
+    for name, kind in _TYPES.items()
+)
+
+REPAIRED_JSON = f"""(
+    SELECT id_linha, arquivo, recebido_em,
+        CASE WHEN object IS NULL OR {_REPAIRED_MISFITS} THEN 'rejected' ELSE 'accepted' END AS status,
+        {", ".join(f"{value} AS {name}" for name, value in _JSON_VALUES.items())}
+    FROM {JSON_OBJECTS})"""
