@@ -4,22 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property, reduce
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bateia.jobs import compaction, ingest, layers, marts, merges, refills, versions
+from bateia.jobs import compaction, erasure, ingest, labels, layers, marts, merges, refills, replays, states, versions
 from bateia.learning import jobs as learning
 from bateia.operators.periods import Period
 from bateia.operators.schema import standardise_names
+from bateia.plans.customers import states_on
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import to_silver
 from bateia.quality import checks
 from bateia.quality.bronze import completed_categories
 from bateia.reports import customers, sales
+from bateia.reports.refresh import refresh_reports
 from bateia.session import create_session, session_settings
 from bateia.sources.catalog import register_source
 from bateia.sources.csv_lines import parse_csv
@@ -107,6 +109,12 @@ def _ingest(run: Run):
     ingest.load_files(run.args.path, _PARSERS[run.args.format], *tables)
 
 
+@_command("replay")
+def _replay(run: Run):
+    """Move the quarantined upload lines that can be repaired to Bronze."""
+    return {"recovered": replays.replay_quarantine(run.lake.rejected_lines, run.lake.bronze, run.lake.replayed_lines)}
+
+
 @_command("etl", _option("--gate", action="store_true", help="stop before Gold if a quality check fails"))
 def _etl(run: Run):
     """Build Silver and Gold from all of Bronze."""
@@ -196,6 +204,28 @@ def _customers(run: Run):
     marts.load_customers(run.lake.silver.read(), run.lake.customers)
 
 
+@_command("state-history", _option("--batch", metavar="PATH", help="Bronze files to add, in place of all of Silver"))
+def _state_history(run: Run):
+    """Build or update the history of each customer's state."""
+    lines = to_silver(run.spark.read.parquet(run.args.batch), run.lookups) if run.args.batch else run.lake.silver.read()
+    states.update_state_history(lines, run.lake.customer_days, run.lake.state_history)
+
+
+@_command("standardize", _option("--columns", nargs="+", default=labels.LABELS))
+def _standardize(run: Run):
+    """Store Silver with one spelling for each label, and show the spellings replaced."""
+    lake = run.lake
+    labels.standardize_labels(lake.silver.read(), lake.standardized_lines, lake.replaced_spellings, run.args.columns)
+    return lake.replaced_spellings.read().orderBy("line_count", ascending=False)
+
+
+@_command("erase", _option("--retention-days", type=int, default=erasure.RETENTION_DAYS))
+def _erase(run: Run):
+    """Erase the personal data of expired customers from the lakehouse's Bronze, Silver and customer table."""
+    tables = (run.lake.bronze, run.lake.silver, run.lake.customers)
+    return asdict(erasure.erase_expired(*tables, run.lookups, run.args.today, run.args.retention_days))
+
+
 @_command("validate")
 def _validate(run: Run):
     """Split Silver into valid and quarantined lines, and show the failures per rule."""
@@ -261,9 +291,17 @@ def _ticket_by_channel(run: Run):
     return sales.ticket_by_channel(run.lake.silver.read(), run.args.today, run.args.days)
 
 
-@_command("customers-by-state")
+@_command("refresh-reports", *_PERIOD)
+def _refresh_reports(run: Run):
+    """Give the three sales reports and the freshness check together. The period is that of revenue by region."""
+    return refresh_reports(run.lake.silver, run.lake.gold, run.args.today, run.period)
+
+
+@_command("customers-by-state", _option("--on", type=date.fromisoformat, help="a past day, read from the history"))
 def _customers_by_state(run: Run):
     """Report the number of customers in each state."""
+    if run.args.on:
+        return customers.count_by_state(states_on(run.lake.state_history.read(), run.args.on))
     return customers.count_by_state(run.lake.customers.read())
 
 

@@ -69,3 +69,18 @@ def test_streamed_customers_are_folded_and_their_old_files_listed(run, tmp_path)
 def test_a_ready_made_query(spark, odd_tables, capsys):
     main(["query", "source_row_counts", odd_tables])
     assert "|drift" in capsys.readouterr().out
+
+
+def test_replay_standardize_report_and_erase(run, lake, tmp_path):
+    uploads = tmp_path / "uploads"
+    upload(uploads / "sales.csv", sale(), sale(id_venda=2), sale(id_venda=3, preco_unitario="9,50", canal_venda="site"))
+    run("ingest", "csv", uploads)
+    assert "recovered: 1" in run("replay")
+    assert rows_of(lake.rejected_lines.read()) == []
+    run("etl")
+    assert "|canal_venda|site" in run("standardize")
+    assert "|209.5" in run("refresh-reports", "--start", "2024-01-01", "--end", "2024-01-31")
+    run("state-history")
+    assert "|SP" in run("customers-by-state", "--on", "2024-01-15")
+    assert "|SP" not in run("customers-by-state", "--on", "2024-01-14")
+    assert "customers: 0" in run("erase")
