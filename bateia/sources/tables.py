@@ -260,11 +260,13 @@ class Table:
 
     def _overwrite_partitions(self, rows: DataFrame) -> set[tuple]:
         """Returns the values of the partitions written, which the write itself reports."""
-        keys = (F.nullif(key, F.lit("")) if kind == "string" else F.col(key) for key, kind in self.partition_by.items())
-        typed = (key.cast(kind) for key, kind in zip(keys, self.partition_by.values()))
         seen = Observation()
-        self._save(rows.observe(seen, F.collect_set(F.struct(*typed)).alias("written")), self.location, "overwrite")
-        return set(map(tuple, seen.get.get("written") or ()))
+        self._save(rows, self.location, "overwrite", seen)
+        return set(map(tuple, seen.get["written"]))
+
+    def _partition_values(self) -> Column:
+        keys = (F.nullif(key, F.lit("")) if kind == "string" else F.col(key) for key, kind in self.partition_by.items())
+        return F.struct(*(key.cast(kind) for key, kind in zip(keys, self.partition_by.values())))
 
     def _retire_others(self, written: set[tuple], where: Column | None) -> None:
         """Take the selected partitions that got no rows out of the table, and out of sight of other readers."""
@@ -299,11 +301,14 @@ class Table:
             change.folder.touch(_CLEARED)
         change.folder.move_contents_into(self._folder)
 
-    def _save(self, rows: DataFrame, path: str, mode: str = "error") -> None:
+    def _save(self, rows: DataFrame, path: str, mode: str = "error", seen: Observation | None = None) -> None:
         """Write `rows`, first gathering those of each partition so that it gets few, large files."""
         keys = list(self.partition_by)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             rows = rows.hint("rebalance", *keys) if keys else rows
+            if seen is not None:
+                # This must follow the shuffle: an empty shuffle is cut from the plan with all that it observed.
+                rows = rows.observe(seen, F.collect_set(self._partition_values()).alias("written"))
             # On a write by path this option keeps an overwrite to its own partitions, whatever the session says.
             writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.parquet(path, partitionBy=keys or None, compression="snappy")

@@ -269,3 +269,11 @@ def test_an_overwrite_computes_its_rows_once(spark, table, numbers):
     assert calls.value == 2 and rows_of(table.partitions()) == [(ONE,), (THREE,)]
     table.overwrite(numbers((1, ONE)).repartition(2).where("number > 1"))
     assert table.read().isEmpty() and table.partitions().isEmpty()
+
+
+def test_an_overwrite_whose_rows_turn_out_to_be_none_empties_the_table(spark, lake):
+    source, table = lake.table("source"), lake.table("by_parity", {"parity": "int"})
+    source.overwrite(spark.range(4).selectExpr("id", "int(id % 2) AS parity"))
+    table.overwrite(source.read())
+    table.overwrite(source.read().where("id > 9"))
+    assert rows_of(table.read()) == [] and rows_of(table.partitions()) == []
