@@ -5,11 +5,11 @@ A table is plain Hive-style folders, which any SQL engine can read. It expects o
 
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -102,17 +102,16 @@ class Table:
         return [folder.path for folder in (*folders, *map(self._folder.child, hidden)) if folder.holds_parquet()]
 
     def in_partitions(self, partitions: Sequence[Row]) -> Column:
-        """A filter for the given partition values, null included, that prunes all other partitions."""
-        if len(self.partition_by) == 1:
-            (key,) = self.partition_by
-            values = [partition[key] for partition in partitions]
-            listed = F.col(key).isNotNull() & F.col(key).isin([value for value in values if value is not None])
-            return listed | F.col(key).isNull() if None in values else listed
-        tests = [
-            reduce(and_, (F.col(key).eqNullSafe(partition[key]) for key in self.partition_by), F.lit(True))
-            for partition in partitions
-        ]
-        return reduce(or_, tests, F.lit(False))
+        """A filter for the given partition values, null included, that prunes all other partitions.
+
+        It is one list per key, which a catalog can apply, and with several keys a list of their combinations.
+        So it stays flat however many partitions it names.
+        """
+        tests = [_is_listed(key, [partition[key] for partition in partitions]) for key in self.partition_by]
+        if len(tests) > 1:
+            wanted = [self._key_struct(F.lit(partition[key]) for key in self.partition_by) for partition in partitions]
+            tests.append(self._key_struct(map(F.col, self.partition_by)).isin(wanted))
+        return reduce(and_, tests, F.lit(bool(partitions)))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files. Repeating the call adds them again; `append_once` does not.
@@ -266,7 +265,11 @@ class Table:
 
     def _partition_values(self) -> Column:
         keys = (F.nullif(key, F.lit("")) if kind == "string" else F.col(key) for key, kind in self.partition_by.items())
-        return F.struct(*(key.cast(kind) for key, kind in zip(keys, self.partition_by.values())))
+        return self._key_struct(keys)
+
+    def _key_struct(self, values: Iterable[Column]) -> Column:
+        """One value for each partition column, under its name and in its declared type."""
+        return F.struct(*(value.cast(kind).alias(key) for value, (key, kind) in zip(values, self.partition_by.items())))
 
     def _retire_others(self, written: set[tuple], where: Column | None) -> None:
         """Take the selected partitions that got no rows out of the table, and out of sight of other readers."""
@@ -320,3 +323,10 @@ def write_layer(rows: DataFrame, path: str, partition_keys: Sequence[str], datab
     target = Table(rows.sparkSession, f"{database}.{table}", path, {key: types[key] for key in partition_keys})
     target.append(rows)
     return target
+
+
+def _is_listed(key: str, values: Iterable) -> Column:
+    """Whether the column `key` holds one of `values`, which may include null. The answer is never null."""
+    distinct = dict.fromkeys(values)
+    listed = F.col(key).isNotNull() & F.col(key).isin([value for value in distinct if value is not None])
+    return listed | F.col(key).isNull() if None in distinct else listed

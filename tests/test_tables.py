@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from bateia.operators.schema import SchemaDriftError
@@ -277,3 +278,22 @@ def test_an_overwrite_whose_rows_turn_out_to_be_none_empties_the_table(spark, la
     table.overwrite(source.read())
     table.overwrite(source.read().where("id > 9"))
     assert rows_of(table.read()) == [] and rows_of(table.partitions()) == []
+
+
+@pytest.mark.parametrize("n_absent", [0, 1500])
+def test_a_filter_on_two_keys_opens_only_the_listed_combinations(spark, tmp_path, n_absent):
+    stored = [(1, 1, "SP"), (2, 1, "RJ"), (3, 2, "SP"), (4, 2, "RJ"), (5, None, "SP"), (6, 1, None), (7, None, None)]
+    rows = frame(spark, "id int, month int, state string", stored)
+    table = write_layer(rows, str(tmp_path / "table"), ["month", "state"], f"two_keys_{n_absent}", "sales")
+    wanted = [(1, "SP"), (2, "RJ"), (None, "SP"), (1, None)] + [(100 + month, "MG") for month in range(n_absent)]
+    where = table.in_partitions([Row(month=month, state=state) for month, state in wanted])
+
+    assert rows_of(table.read().where(where).select("id")) == [(1,), (4,), (5,), (6,)]
+    assert rows_of(table.read().where(~where).select("id")) == [(2,), (3,), (7,)]
+    assert table.read().where(table.in_partitions([])).isEmpty()
+
+    # The files of the other combinations are spoiled on purpose, so opening one would fail.
+    for folder in ("month=1/state=RJ", "month=2/state=SP"):
+        for file in (tmp_path / "table" / folder).glob("*.parquet"):
+            file.write_bytes(b"spoiled")
+    assert rows_of(table.read().where(where).select("id")) == [(1,), (4,), (5,), (6,)]
