@@ -10,7 +10,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +36,17 @@ def fit_repeat_model(days: DataFrame, history_end: date, horizon: int = 60) -> P
 
 
 def score_customers(model: PipelineModel, days: DataFrame, as_of: date, horizon: int = 60) -> DataFrame:
-    """The `probability` that each customer known at `as_of` buys within `horizon` days, and whether they did."""
-    scored = model.transform(_describe(days, as_of, horizon))
-    # A model that only ever saw customers who stayed away has no second class.
-    probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-    return scored.select("id_cliente", "bought_again", F.round(probability, 6).alias("probability"))
+    """The `probability` that each customer known at `as_of` buys within `horizon` days, and whether they did.
+
+    Only the coefficients go to the tasks. A freshly fitted model holds its session, which Spark cannot serialize
+    once that session has observed a metric, as an overwrite of a table does.
+    """
+    regression = model.stages[-1]
+    terms = (F.col(name) * weight for name, weight in zip(_FEATURES, regression.coefficients.toArray().tolist()))
+    # A model that saw only one outcome has an infinite intercept, which gives exactly 0 or 1.
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
+    described = _describe(days, as_of, horizon)
+    return described.select("id_cliente", "bought_again", F.round(probability, 6).alias("probability"))
 
 
 def ranking_quality(scores: DataFrame) -> float:

@@ -7,6 +7,8 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from bateia.dataset import SalesData
@@ -152,6 +154,24 @@ def test_a_history_in_which_nobody_returns(spark):
     assert rows_of(scores) == [(1, False, 0.0), (2, False, 0.0)]
 
 
+def test_scoring_in_a_session_that_has_observed_a_metric(spark):
+    spark.range(1).observe(Observation(), F.count("*").alias("rows")).collect()
+    bought = [(1, date(2023, 1, 5)), (1, date(2023, 12, 5)), (2, date(2023, 2, 5)), (2, date(2023, 12, 6))]
+    days = frame(spark, "id_cliente bigint, data date", bought)
+    scores = repeat_purchase.score_customers(repeat_purchase.fit_repeat_model(days, YEAR.end), days, YEAR.end)
+    assert rows_of(scores) == [(1, False, 1.0), (2, False, 1.0)]
+
+
+def test_repeat_scores_are_those_of_the_fitted_pipeline(data, lake):
+    days = repeat_purchase.purchase_days(data.silver, YEAR)
+    repeat_purchase.fit_repeat_model(days, YEAR.end).save(lake.path("model"))
+    model = PipelineModel.load(lake.path("model"))
+    transformed = model.transform(repeat_purchase._describe(days, YEAR.end, 60))
+    expected = rows_of(transformed.select("id_cliente", vector_to_array(F.col("probability"))[1]))
+    scores = rows_of(repeat_purchase.score_customers(model, days, YEAR.end), "id_cliente", "probability")
+    assert dict(scores) == pytest.approx(dict(expected), abs=1e-6)
+
+
 def test_recommendations_beat_popularity_on_held_out_sales(spark, given_tables, lake):
     silver = SalesData(spark, str(given_tables / "sf0.1")).silver
     metrics = jobs.recommend_to_customers(silver, YEAR, lake.recommendations)
