@@ -1,19 +1,22 @@
 """Finding benchmark passages in documents, also where they have been edited.
 
-Texts are compared in lower case, with every run of other characters than letters and digits as one space. Each
-benchmark item is cut into overlapping passages. By the q-gram lemma (Jokinen and Ukkonen, 1991), a passage of m
-characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of its q-grams with the text, and
-these lie on k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and
-only a band that reaches this bound is verified by a banded alignment. The filter loses no occurrence.
+Texts are compared in lower case, with every run of other characters than letters and digits as one space. A passage
+starts at every character of a benchmark item, but the item's q-grams are indexed once. By the q-gram lemma (Jokinen
+and Ukkonen, 1991), a passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of its
+q-grams with the text, and these lie on k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping
+bands of diagonals, and only a passage that reaches this bound in a band is verified by a banded alignment. The filter
+loses no occurrence.
 
 Each task reads its documents against the broadcast benchmark, so the corpus is neither shuffled nor stored. A
 benchmark too large for one broadcast takes a pass over the corpus for each part, and a join of their findings.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -23,35 +26,39 @@ from pyspark.sql import functions as F
 from bateia.llm.frames import attach, row_key, store, unused_name, whole_text
 from bateia.llm.tasks import BLOCK_SIZE, SPACE, expand, folded, in_blocks, lengths, map_texts, starts_of
 
-# The most benchmark text in one broadcast, which is then about 40 MB.
+# The most benchmark text in one broadcast, which is then about 60 MB.
 MAX_PART_CHARS = 2_000_000
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: int>>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 24
 _HITS_AT_ONCE = 2_000_000
-_BANDS_AT_ONCE = 20_000
+_PASSAGES_AT_ONCE = 20_000
+_ROWS_AT_ONCE = 16
+_PIECE_CHARS = 2_000
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak: a `passage` of so many characters, with at most `edit_rate` edits per character.
 
-    Passages start every half passage, so every stretch of one and a half passages holds one. A shorter item is
-    one passage, and an item under `min_chars` is too short to tell a leak from chance.
+    A passage starts at every character of an item, and a shorter item is one passage. So is every run of so many
+    `words` that is shorter than that, though under `min_chars` it may have no edits. An item under `min_chars` is
+    too short to tell a leak from chance.
     """
 
     passage: int = 80
     edit_rate: float = 0.075
     q: int = 10
     min_chars: int = 30
+    words: int = 13
 
     def __post_init__(self):
-        sizes = np.arange(self.min_chars, self.passage + 1)
-        if self.q < 1 or not len(sizes) or self.bound(sizes).min() < 1:
+        sizes = np.arange(min(self.min_chars, 2 * self.words - 1), self.passage + 1)
+        if self.q < 1 or self.min_chars > self.passage or self.bound(sizes).min() < 1:
             raise ValueError("With these settings a leak need not share any q-gram; lower q or edit_rate")
 
     def budget(self, sizes: np.ndarray) -> np.ndarray:
-        return (sizes * self.edit_rate).astype(np.int64)
+        return np.where(sizes < self.min_chars, 0, sizes * self.edit_rate).astype(np.int64)
 
     def bound(self, sizes: np.ndarray) -> np.ndarray:
         return sizes + 1 - self.q * (self.budget(sizes) + 1)
@@ -62,6 +69,15 @@ class Matching:
         return int(self.passage * self.edit_rate) + 1
 
 
+class Piece(NamedTuple):
+    """An item, or a stretch of a long one, with the start and size of each of its passages in order of start."""
+
+    item_id: int | None
+    codes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add `leaks`: for each benchmark item that a document quotes, its `item_id`, a region, and the fewest `edits`.
 
@@ -73,7 +89,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     pieces = (piece for item in items.toLocalIterator() for piece in _pieces(item.item_id, item.text, matching))
-    parts = in_blocks(pieces, MAX_PART_CHARS, lambda piece: len(piece[1]))
+    parts = in_blocks(pieces, MAX_PART_CHARS, lambda piece: len(piece.codes))
     first_two = list(islice(parts, 2))
     indexes = (spark.sparkContext.broadcast(PassageIndex(part, matching)) for part in chain(first_two, parts))
     if not first_two:
@@ -108,19 +124,26 @@ def normalise(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PassageIndex:
-    """The q-grams of some benchmark passages, sorted by hash. A collision can only add work, never a leak."""
+    """The q-grams of some benchmark items, sorted by hash. A collision can only add work, never a leak."""
 
-    def __init__(self, passages: list[tuple[int | None, np.ndarray]], matching: Matching):
+    def __init__(self, pieces: list[Piece], matching: Matching):
         self.matching = matching
-        self.item_ids = [item_id for item_id, _ in passages]
-        self.sizes = lengths([codes for _, codes in passages])
-        self.codes = np.zeros((len(passages), matching.passage), np.uint32)
-        self.codes[expand(self.sizes)] = np.concatenate([codes for _, codes in passages])
-        passage, offset = expand(self.sizes - matching.q + 1)
-        hashes = _gram_hashes(self.codes.ravel(), matching.q)[passage * matching.passage + offset]
+        self.item_ids, codes, starts, sizes = zip(*pieces)
+        self.codes, self.begins = np.concatenate(codes), starts_of(lengths(codes))
+        self.starts = (np.concatenate(starts) + self.begins.repeat(lengths(starts))).astype(np.int32)
+        self.sizes = np.concatenate(sizes).astype(np.int32)
+        # For each q-gram, the lowest bound of the passages that hold it.
+        needs = np.full(len(self.codes), matching.passage, np.int32)
+        bounds = matching.bound(self.sizes).astype(np.int32)
+        for nth in range(matching.passage - matching.q + 1):
+            holding = self.sizes >= nth + matching.q
+            np.minimum.at(needs, self.starts[holding] + nth, bounds[holding])
+        piece, offset = expand(lengths(codes) - matching.q + 1)
+        places = self.begins[piece] + offset
+        hashes = _gram_hashes(self.codes, matching.q)[places]
         order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.passage, self.offset = passage[order].astype(np.int32), offset[order].astype(np.int32)
+        self.hashes, self.needs = hashes[order], needs[places[order]]
+        self.piece, self.offset = piece[order].astype(np.int32), offset[order].astype(np.int32)
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, (item_id, start, end, edits) of the items that have a passage in it."""
@@ -130,23 +153,33 @@ class PassageIndex:
         begins = starts_of(sizes)
         leaks = [defaultdict(list) for _ in texts]
         origin = None
-        for start in range(0, len(codes), BLOCK_SIZE):
-            doc, passage, diagonal = self._bands(codes, begins, start, start + BLOCK_SIZE)
-            for at in range(0, len(doc), _BANDS_AT_ONCE):
-                own = slice(at, at + _BANDS_AT_ONCE)
-                low, high = begins[doc[own]], (begins + sizes)[doc[own]]
-                edits = self._align(codes, passage[own], low + diagonal[own], low, high)
-                for found in np.flatnonzero(edits <= self.matching.budget(self.sizes[passage[own]])):
-                    origin = np.flatnonzero(kept) if origin is None else origin
-                    text, number, left = doc[at + found], passage[at + found], low[found] + diagonal[at + found]
-                    right = left + self.sizes[number] + 2 * self.matching.band_step
-                    first, last = origin[[max(left, low[found]), min(right, high[found]) - 1]] - text_starts[text]
-                    region = (int(first), min(int(last) + 1, len(texts[text])), int(edits[found]))
-                    leaks[text][self.item_ids[number]].append(region)
+        for text, item_id, left, right, edits in self.find(codes, begins, begins + sizes):
+            origin = np.flatnonzero(kept) if origin is None else origin
+            first, last = origin[[left, right - 1]] - text_starts[text]
+            leaks[text][item_id].append((int(first), min(int(last) + 1, len(texts[text])), int(edits)))
         return [[(item_id, *_merged(regions)) for item_id, regions in found.items()] for found in leaks]
 
-    def _bands(self, codes: np.ndarray, begins: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """Rows of document, passage and first diagonal: the bands that reach the bound, from `start` to `stop`."""
+    def find(self, codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """(document, item_id, start, end, edits) of stretches of `codes` in which passages of an item occur."""
+        for start in range(0, len(codes), BLOCK_SIZE):
+            for doc, piece, passage, left in self._candidates(codes, begins, start, start + BLOCK_SIZE):
+                low, high, sizes = begins[doc], ends[doc], self.sizes[passage]
+                edits = self._align(codes, passage, left, low, high)
+                right = np.minimum(left + sizes + 2 * self.matching.band_step, high)
+                found = np.array([doc, piece, np.maximum(left, low), right, edits])
+                found = found[:, edits <= self.matching.budget(sizes)]
+                doc, piece, left, right, edits = found[:, np.lexsort(found[:2])]
+                heads = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(piece, prepend=-1))
+                yield from zip(
+                    doc[heads],
+                    [self.item_ids[number] for number in piece[heads]],
+                    np.minimum.reduceat(left, heads),
+                    np.maximum.reduceat(right, heads),
+                    np.minimum.reduceat(edits, heads),
+                )
+
+    def _candidates(self, codes: np.ndarray, begins: np.ndarray, start: int, stop: int) -> Iterator[np.ndarray]:
+        """Rows of document, piece, passage and place: where a passage reaches its bound, from `start` to `stop`."""
         step, reach = self.matching.band_step, 2 * self.matching.passage
         hashes = _gram_hashes(codes[start : stop + reach], self.matching.q)
         at = np.flatnonzero(self._may_hold.take((hashes >> (64 - _FILTER_BITS)).view(np.int64)))
@@ -154,37 +187,70 @@ class PassageIndex:
         counts = np.searchsorted(self.hashes, hashes[at], "right") - first
         if counts.sum() > _HITS_AT_ONCE and stop - start > reach:
             middle = (start + stop) // 2
-            return np.hstack([self._bands(codes, begins, start, middle), self._bands(codes, begins, middle, stop)])
+            yield from self._candidates(codes, begins, start, middle)
+            yield from self._candidates(codes, begins, middle, stop)
+            return
         gram, nth = expand(counts)
         entry, place = first[gram] + nth, at[gram] + start
         doc = np.searchsorted(begins, place, "right") - 1
-        # Documents are spaced out on one line of bands, so that one number names a passage and a band.
-        margin = reach // step + 2
+        # Documents are spaced out on one line of bands, so that one number names a piece and a band.
+        margin = int(self.offset.max()) // step + 2
         band_starts = starts_of(np.diff(begins, append=len(codes)) // step + 2 * margin)
         band = band_starts[doc] + margin + (place - begins[doc] - self.offset[entry]) // step
-        cells = band * len(self.sizes) + self.passage[entry]
-        cells, shared = np.unique(np.concatenate([cells, cells - len(self.sizes)]), return_counts=True)
-        band, passage = np.divmod(cells, len(self.sizes))
-        retained = shared >= self.matching.bound(self.sizes)[passage]
-        band, passage = band[retained], passage[retained]
-        doc = np.searchsorted(band_starts, band, "right") - 1
-        return np.array([doc, passage, (band - band_starts[doc] - margin) * step])
+        cells, entry = band * len(self.begins) + self.piece[entry], np.tile(entry, 2)
+        cells, cell, shared = np.unique(
+            np.concatenate([cells, cells - len(self.begins)]), return_inverse=True, return_counts=True
+        )
+        useful = shared[cell] >= self.needs[entry]
+        cell, entry = cell[useful], entry[useful]
+        for cell, passage in self._slide(cell, self.begins[self.piece[entry]] + self.offset[entry]):
+            band, piece = np.divmod(cells[cell], len(self.begins))
+            doc = np.searchsorted(band_starts, band, "right") - 1
+            diagonal = (band - band_starts[doc] - margin) * step
+            yield np.array([doc, piece, passage, begins[doc] + diagonal + self.starts[passage] - self.begins[piece]])
+
+    def _slide(self, cell: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Given the band and benchmark place of shared q-grams, the bands and passages that reach the bound."""
+        q, total = self.matching.q, len(self.codes)
+        hits = np.sort(cell * total + place)
+        cell, place = np.divmod(hits, total)
+        # Each passage is taken up at the first shared q-gram that is not before its start.
+        earlier = np.where(np.diff(cell, prepend=-1) == 0, np.roll(place, 1), -1)
+        lowest = np.maximum(earlier + 1, place + q - self.matching.passage)
+        first = np.searchsorted(self.starts, lowest.astype(np.int32))
+        counts = np.searchsorted(self.starts, place.astype(np.int32), "right") - first
+        batches = np.flatnonzero(np.diff(starts_of(counts) // _PASSAGES_AT_ONCE)) + 1
+        for own in np.split(np.arange(len(hits)), batches):
+            hit, nth = expand(counts[own])
+            hit = own[hit]
+            passage = first[hit] + nth
+            sizes = self.sizes[passage]
+            shared = np.searchsorted(hits, cell[hit] * total + self.starts[passage] + sizes - q, "right") - hit
+            if (retained := shared >= self.matching.bound(sizes)).any():
+                yield cell[hit[retained]], passage[retained]
 
     def _align(
         self, codes: np.ndarray, passage: np.ndarray, left: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
-        """The fewest edits that turn each passage into some stretch of its band; all bands are aligned together."""
-        width, sizes = 2 * self.matching.band_step, self.sizes[passage]
-        places = left + np.arange(self.matching.passage + width)[:, None]
-        text = np.where((places >= low) & (places < high), codes.take(places, mode="clip"), 0)
-        wanted, along = self.codes[passage].T, np.arange(width, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((width, len(passage)), np.int32), np.zeros(len(passage), np.int32)
-        for row in range(sizes.max()):
-            following = costs + (text[row : row + width] != wanted[row])
-            np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
-            costs = np.minimum.accumulate(following - along) + along
-            if (ends := sizes == row + 1).any():
-                edits[ends] = costs[:, ends].min(axis=0)
+        """The fewest edits that turn each passage into some stretch of its band, or any number over its budget."""
+        width, budgets = 2 * self.matching.band_step, self.matching.budget(self.sizes[passage])
+        edits, live, top = budgets + 1, np.arange(len(passage)), 0
+        costs = np.zeros((width, len(passage)), np.min_scalar_type(self.matching.passage + _ROWS_AT_ONCE + width))
+        while len(live):
+            rows, sizes = np.arange(top, top + _ROWS_AT_ONCE + width)[:, None], self.sizes[passage[live]]
+            places = left[live] + rows
+            text = np.where((places >= low[live]) & (places < high[live]), codes.take(places, mode="clip"), 0)
+            for row, wanted in enumerate(self.codes.take(self.starts[passage[live]] + rows[:-width], mode="clip")):
+                above, costs = costs, costs + (text[row : row + width] != wanted)
+                np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+                for skipped in (2**power for power in range((width - 1).bit_length())):
+                    np.minimum(costs[skipped:], costs[:-skipped] + skipped, out=costs[skipped:])
+                if (ends := sizes == top + row + 1).any():
+                    edits[live[ends]] = costs[:, ends].min(axis=0)
+            top += _ROWS_AT_ONCE
+            # The least cost of a row never falls, so a passage that is over its budget stays so.
+            going = (sizes > top) & (costs.min(axis=0) <= budgets[live])
+            live, costs = live[going], costs.compress(going, axis=1)
         return edits
 
     @cached_property
@@ -203,14 +269,22 @@ def _merged(regions: list[tuple[int, int, int]]) -> tuple[int, int, int]:
     return min(starts), max(ends), min(edits)
 
 
-def _pieces(item_id: int | None, text: str, matching: Matching) -> list[tuple[int | None, np.ndarray]]:
+def _pieces(item_id: int | None, text: str, matching: Matching) -> Iterator[Piece]:
+    """All passages of an item. A long item comes in pieces, which overlap so that each passage is whole in one."""
     codes, _ = normalise(text)
     if len(codes) and codes[-1] == SPACE:
         codes = codes[:-1]
     if len(codes) < matching.min_chars:
-        return []
-    last = max(0, len(codes) - matching.passage)
-    return [(item_id, codes[at : at + matching.passage]) for at in (*range(0, last, matching.passage // 2), last)]
+        return
+    size = min(matching.passage, len(codes))
+    words = np.r_[0, np.flatnonzero(codes == SPACE) + 1, len(codes) + 1]
+    runs = words[matching.words :] - words[: -matching.words] - 1
+    sliding, shorter = np.arange(len(codes) - size + 1), np.flatnonzero(runs < size)
+    starts, sizes = np.r_[sliding, words[shorter]], np.r_[np.full(len(sliding), size), runs[shorter]]
+    order = np.argsort(starts, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(starts[order] // _PIECE_CHARS)) + 1):
+        begin, end = starts[own[0]], (starts[own] + sizes[own]).max()
+        yield Piece(item_id, codes[begin:end], starts[own] - begin, sizes[own])
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
