@@ -5,20 +5,22 @@ starts at every character of a benchmark item, but the item's q-grams are indexe
 and Ukkonen, 1991), a passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of its
 q-grams with the text, and these lie on k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping
 bands of diagonals, and only a passage that reaches this bound in a band is verified by a banded alignment. The filter
-loses no occurrence.
+loses no occurrence. Items too short to allow edits are looked up exactly, from the start of every word.
 
 Each task reads its documents against the broadcast benchmark, so the corpus is neither shuffled nor stored. A
 benchmark too large for one broadcast takes a pass over the corpus for each part, and a join of their findings.
 """
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
 from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ _HITS_AT_ONCE = 2_000_000
 _PASSAGES_AT_ONCE = 20_000
 _ROWS_AT_ONCE = 16
 _PIECE_CHARS = 2_000
+_NO_PASSAGES = np.zeros(0, np.int64)
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
 
 
 @dataclass(frozen=True)
@@ -42,8 +46,9 @@ class Matching:
     """What counts as a leak: a `passage` of so many characters, with at most `edit_rate` edits per character.
 
     A passage starts at every character of an item, and a shorter item is one passage. So is every run of so many
-    `words` that is shorter than that, though under `min_chars` it may have no edits. An item under `min_chars` is
-    too short to tell a leak from chance.
+    `words` that is shorter than that, though under `min_chars` it may have no edits. An item under `min_chars`
+    must be quoted unedited and as whole words, since anything looser would match by chance. In scripts written
+    without spaces, such as Chinese and Japanese, a word may start and end at any character.
     """
 
     passage: int = 80
@@ -70,7 +75,10 @@ class Matching:
 
 
 class Piece(NamedTuple):
-    """An item, or a stretch of a long one, with the start and size of each of its passages in order of start."""
+    """An item, or a stretch of a long one, with the start and size of each of its passages in order of start.
+
+    An item under `min_chars` has no passages: it is matched as one phrase.
+    """
 
     item_id: int | None
     codes: np.ndarray
@@ -82,16 +90,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Add `leaks`: for each benchmark item that a document quotes, its `item_id`, a region, and the fewest `edits`.
 
     `start` and `end` are code points of the text around the matching passages, to within a band's width. The
-    benchmark has `item_id` and `text`. Null and empty texts match nothing on either side, rows of the benchmark
-    that share an id are one item, and an empty benchmark finds nothing. Each row of `docs` is judged alone and
-    keeps its other columns; an empty table gives no rows.
+    benchmark has `item_id` and `text`. Nulls and texts without a letter or digit match nothing on either side,
+    rows of the benchmark that share an id are one item, and an empty benchmark finds nothing. Each row of `docs` is
+    judged alone and keeps its other columns; an empty table gives no rows.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     pieces = (piece for item in items.toLocalIterator() for piece in _pieces(item.item_id, item.text, matching))
     parts = in_blocks(pieces, MAX_PART_CHARS, lambda piece: len(piece.codes))
     first_two = list(islice(parts, 2))
-    indexes = (spark.sparkContext.broadcast(PassageIndex(part, matching)) for part in chain(first_two, parts))
+    indexes = (spark.sparkContext.broadcast(BenchmarkIndex(part, matching)) for part in chain(first_two, parts))
     if not first_two:
         return docs.withColumn("leaks", F.array().cast(_LEAKS))
     if len(first_two) == 1:
@@ -123,6 +131,74 @@ def normalise(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], kept
 
 
+class BenchmarkIndex:
+    """Some benchmark items, each in the index that suits its length."""
+
+    def __init__(self, pieces: list[Piece], matching: Matching):
+        self.indexes = []
+        if passages := [piece for piece in pieces if len(piece.starts)]:
+            self.indexes.append(PassageIndex(passages, matching))
+        if phrases := [piece for piece in pieces if not len(piece.starts)]:
+            self.indexes.append(PhraseIndex(phrases))
+
+    def search(self, texts: list[str]) -> list[list[tuple]]:
+        """For each text, (item_id, start, end, edits) of the items that it quotes."""
+        codes, kept = normalise(" ".join([*texts, ""]))
+        text_starts = starts_of(lengths(texts) + 1)
+        sizes = np.add.reduceat(kept, text_starts, dtype=np.int64)
+        begins = starts_of(sizes)
+        leaks = [defaultdict(list) for _ in texts]
+        origin = None
+        matches = chain.from_iterable(index.find(codes, begins, begins + sizes) for index in self.indexes)
+        for text, item_id, left, right, edits in matches:
+            origin = np.flatnonzero(kept) if origin is None else origin
+            first, last = origin[[left, right - 1]] - text_starts[text]
+            leaks[text][item_id].append((int(first), min(int(last) + 1, len(texts[text])), int(edits)))
+        return [[(item_id, *_merged(regions)) for item_id, regions in found.items()] for found in leaks]
+
+
+class PhraseIndex:
+    """Short items, found as whole words. Hashes of their prefixes tell how far a text is worth following."""
+
+    def __init__(self, pieces: list[Piece]):
+        self.item_ids = defaultdict(set)
+        for piece in pieces:
+            self.item_ids[piece.codes.tobytes()].add(piece.item_id)
+        self.codes = np.concatenate([piece.codes for piece in pieces])
+        self.sizes = lengths([piece.codes for piece in pieces])
+
+    def find(self, codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """(document, item_id, start, end, 0) of the stretches of `codes` from the first to the last use of an item."""
+        breaks, (is_prefix, is_phrase) = _word_breaks().take(codes), self._filters
+        edges = np.r_[True, breaks[:-1] | breaks[1:]]
+        spans = {}
+        for start in range(0, len(codes), BLOCK_SIZE):
+            at = start + np.flatnonzero(edges[start : start + BLOCK_SIZE])
+            hashes = np.zeros(len(at), np.uint64)
+            for size in range(1, self.sizes.max() + 1):
+                hashes = (hashes + codes.take(at + size - 1, mode="clip")) * _MIX
+                slots = (hashes >> (64 - _FILTER_BITS)).view(np.int64)
+                whole = at[is_phrase.take(slots) & edges.take(at + size, mode="clip")]
+                for doc, left in zip(np.searchsorted(begins, whole, "right") - 1, whole):
+                    if left + size <= ends[doc]:
+                        spans.setdefault((doc, codes[left : left + size].tobytes()), [left, None])[1] = left + size
+                going = is_prefix.take(slots)
+                at, hashes = at[going], hashes[going]
+        for (doc, phrase), span in spans.items():
+            yield from ((doc, item_id, *span, 0) for item_id in self.item_ids.get(phrase, ()))
+
+    @cached_property
+    def _filters(self) -> np.ndarray:
+        """Which hashes may be those of a phrase's beginning, and which of a whole phrase."""
+        present = np.zeros((2, 2**_FILTER_BITS), bool)
+        at, hashes = starts_of(self.sizes), np.zeros(len(self.sizes), np.uint64)
+        for size in range(1, self.sizes.max() + 1):
+            hashes = (hashes + self.codes.take(at + size - 1, mode="clip")) * _MIX
+            present[0, hashes[self.sizes > size] >> (64 - _FILTER_BITS)] = True
+            present[1, hashes[self.sizes == size] >> (64 - _FILTER_BITS)] = True
+        return present
+
+
 class PassageIndex:
     """The q-grams of some benchmark items, sorted by hash. A collision can only add work, never a leak."""
 
@@ -145,20 +221,6 @@ class PassageIndex:
         self.hashes, self.needs = hashes[order], needs[places[order]]
         self.piece, self.offset = piece[order].astype(np.int32), offset[order].astype(np.int32)
 
-    def search(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, (item_id, start, end, edits) of the items that have a passage in it."""
-        codes, kept = normalise(" ".join([*texts, ""]))
-        text_starts = starts_of(lengths(texts) + 1)
-        sizes = np.add.reduceat(kept, text_starts, dtype=np.int64)
-        begins = starts_of(sizes)
-        leaks = [defaultdict(list) for _ in texts]
-        origin = None
-        for text, item_id, left, right, edits in self.find(codes, begins, begins + sizes):
-            origin = np.flatnonzero(kept) if origin is None else origin
-            first, last = origin[[left, right - 1]] - text_starts[text]
-            leaks[text][item_id].append((int(first), min(int(last) + 1, len(texts[text])), int(edits)))
-        return [[(item_id, *_merged(regions)) for item_id, regions in found.items()] for found in leaks]
-
     def find(self, codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
         """(document, item_id, start, end, edits) of stretches of `codes` in which passages of an item occur."""
         for start in range(0, len(codes), BLOCK_SIZE):
@@ -275,6 +337,8 @@ def _pieces(item_id: int | None, text: str, matching: Matching) -> Iterator[Piec
     if len(codes) and codes[-1] == SPACE:
         codes = codes[:-1]
     if len(codes) < matching.min_chars:
+        if len(codes):
+            yield Piece(item_id, codes, _NO_PASSAGES, _NO_PASSAGES)
         return
     size = min(matching.passage, len(codes))
     words = np.r_[0, np.flatnonzero(codes == SPACE) + 1, len(codes) + 1]
@@ -287,6 +351,17 @@ def _pieces(item_id: int | None, text: str, matching: Matching) -> Iterator[Piec
         yield Piece(item_id, codes[begin:end], starts[own] - begin, sizes[own])
 
 
+@cache
+def _word_breaks() -> np.ndarray:
+    """For each code point, whether a word may start or end beside it."""
+    scripts = "".join(rf"\p{{scx={script}}}" for script in _UNSPACED_SCRIPTS)
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
+    breaks = np.zeros(len(characters), bool)
+    for run in regex.finditer(f"[ {scripts}]+", characters):
+        breaks[run.start() : run.end()] = True
+    return breaks
+
+
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     """A hash of the q-gram at each place, built up by doubling."""
     hashes, covered = codes.astype(np.uint64), 1
