@@ -7,6 +7,8 @@ from bateia.operators.skew import HOT_KEYS, join_per_key
 from bateia.session import new_scratch_folder, session_settings
 
 LARGEST_ID = 2**63 - 1
+# A task that writes or reads holds one row group in memory.
+ROW_GROUP_BYTES = 16 * 2**20
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -14,7 +16,8 @@ def store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_scratch_folder(spark)
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path, compression="zstd")
+        sizes = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
+        rows.write.options(**sizes).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,10 +5,12 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,14 @@ def in_blocks[T](items: Iterable[T], size: int = BLOCK_SIZE, length: Callable[[T
         yield block
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch in even slices that hold up to about `size` bytes of `column`. No row is split."""
+    for batch in filter(len, batches):
+        edges = edges_of(pc.binary_length(batch[column]).to_numpy() + 1)
+        starts = run_starts(edges[:-1] * (edges[-1] // size + 1) // edges[-1])
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
 def map_texts(
     spark: SparkSession, function: Callable[[list], Sequence], result: str, *, column: str = "text", raw: bool = False
 ) -> Column:
@@ -84,6 +94,39 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pieces, np.arange(len(pieces)) - starts_of(sizes)[pieces]
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The places at which a row of these columns differs from the row before it, the first row included."""
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(differs)
+
+
+def as_binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of `values` from each of `edges` to the next, as an Arrow column that shares their memory."""
+    offsets = pa.py_buffer(np.asarray(edges, np.int64) * values.itemsize)
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, offsets, data]).cast(pa.binary())
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `as_binary`: all values end to end, and the edges between the rows."""
+    column = column.cast(pa.large_binary())
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if not len(column):
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    values = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]].view(dtype)
+    return values, (edges - edges[0]) // values.itemsize
+
+
+def edges_of(sizes: np.ndarray) -> np.ndarray:
+    """Where each piece starts when pieces of these sizes are laid end to end, and where the last one ends."""
+    return np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

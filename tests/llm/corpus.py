@@ -2,7 +2,10 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
@@ -22,6 +25,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return frame(spark, DOCUMENTS, rows).repartition(partitions)
 
 
+def run_sql(folder: Path, sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
+
 def odd_rows() -> list[tuple]:
     """Nulls, empty and very long texts, a repeated row, a reused id, extreme ids and unusual characters."""
     return [
