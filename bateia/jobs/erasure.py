@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from bateia.functions.dates import wall_clock
 from bateia.functions.text import fingerprint
 from bateia.jobs.logs import logged
+from bateia.jobs.marts import load_customers
 from bateia.operators.skew import look_up
-from bateia.plans.customers import customer_table, identified
+from bateia.plans.customers import identified
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import to_silver
 from bateia.schemas import RECEIVED_AT, SILVER_COLUMNS
 from bateia.session import cached
 from bateia.sources.arrivals import arrived_between
+from bateia.sources.lakehouse import AS_SNAPSHOT
 from bateia.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -51,12 +53,14 @@ def erase_expired(
     A customer has expired if all their rows were received over `retention_days` before `today`; sale dates do not
     matter. A row without a customer expires by its own arrival. Partitions with nothing to erase are not touched.
 
-    The job leaves no copy behind, but it does not delete what earlier runs left, such as the files that a
-    compaction retired. If there are any, it erases the tables and then raises `LeftoverCopiesError` with the
-    folders to expire. Other tables made from these three must be built again.
+    All three tables are replaced by Spark's own overwrite, which keeps no old file. The job does not delete what
+    other jobs left, such as the files that a compaction retired. If there are any, it erases the tables and then
+    raises `LeftoverCopiesError` with the folders to expire. Other tables made from these three must be built again.
     """
     if retention_days < 0:
         raise ValueError("The retention period cannot be negative")
+    if customers.partition_by != AS_SNAPSHOT:
+        raise ValueError(f"{customers.name} must be kept as a snapshot, or replacing it would leave a copy")
     cutoff = datetime.combine(today - timedelta(days=retention_days), time())
     label = f"erasure-{cutoff:%Y%m%d}"
     with logged(f"erasure of what arrived before {cutoff}"):
@@ -67,8 +71,10 @@ def erase_expired(
         with cached(accounts):
             n_customers = accounts.where("_expired").count()
             silver_rows = _erase_silver(silver, bronze.read(), accounts, lookups, cutoff, label)
-            if n_customers:
-                customers.overwrite_in_place(label, customer_table(silver.read()))
+            if n_customers and n_customers == accounts.count():
+                customers.overwrite_with_nothing()
+            elif n_customers:
+                load_customers(silver.read(), customers)
             erasure = Erasure(n_customers, _erase_bronze(bronze, accounts, cutoff, label), silver_rows)
         log.info("%s", erasure)
         if copies := [path for table in (bronze, silver, customers) for path in table.leftovers(ignoring=label)]:

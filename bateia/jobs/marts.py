@@ -16,16 +16,21 @@ from bateia.plans.identities import first_arrivals
 from bateia.quality.rules import SILVER_RULES, failures_per_rule, with_failed_rules
 from bateia.reports.sketches import daily_customer_sketches
 from bateia.sources.arrivals import with_arrival_keys
-from bateia.sources.lakehouse import Lakehouse
+from bateia.sources.lakehouse import AS_SNAPSHOT, Lakehouse
 from bateia.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
 def load_customers(silver: DataFrame, customers: Table) -> None:
-    """Store the Gold customer table."""
+    """Store the Gold customer table. If it is kept `AS_SNAPSHOT`, no copy of the earlier customers remains."""
     with logged("load of customers"):
-        customers.overwrite(customer_table(silver))
+        customers.overwrite(as_snapshot(customer_table(silver), customers))
+
+
+def as_snapshot(rows: DataFrame, table: Table) -> DataFrame:
+    """`rows` with the one partition value of a table that is kept `AS_SNAPSHOT`."""
+    return rows.withColumns({key: F.lit("current") for key in AS_SNAPSHOT if key in table.partition_by})
 
 
 def load_first_arrivals(bronze: DataFrame, deduplicated: Table) -> None:

@@ -123,7 +123,7 @@ def gold_customers_load(spark: SparkSession, folder: str) -> DataFrame:
     """The stored Gold customer table."""
     customers = Lakehouse.scratch(spark).customers
     marts.load_customers(SalesData(spark, folder).silver, customers)
-    return customers.read()
+    return customers.read().drop(*customers.partition_by)
 
 
 def drop_redelivered_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,8 +38,7 @@ def fit_repeat_model(days: DataFrame, history_end: date, horizon: int = 60) -> P
 def score_customers(model: PipelineModel, days: DataFrame, as_of: date, horizon: int = 60) -> DataFrame:
     """The `probability` that each customer known at `as_of` buys within `horizon` days, and whether they did.
 
-    Only the coefficients go to the tasks. A freshly fitted model holds its session, which Spark cannot serialize
-    once that session has observed a metric, as an overwrite of a table does.
+    The coefficients are applied as a column expression, so scoring stays inside generated code.
     """
     regression = model.stages[-1]
     terms = (F.col(name) * weight for name, weight in zip(_FEATURES, regression.coefficients.toArray().tolist()))

@@ -47,6 +47,11 @@ class Folder:
             f"{name}/{path}" for name in self.visible_names() for path in self.child(name).paths_at_depth(depth - 1)
         ]
 
+    def first_names(self, paths: Iterable[str]) -> list[str | None]:
+        """The first visible name in each of these folders below this one, or None where there is none."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            return list(pool.map(lambda path: min(self.child(path).visible_names(), default=None), paths))
+
     def modified_at(self, name: str) -> int:
         """When that entry was last changed, in milliseconds by the clock of the file system."""
         return self._file_system.getFileStatus(self._inside(name)).getModificationTime()

@@ -13,6 +13,8 @@ BY_DATE = {"data": "date"}
 BY_MONTH = {"month": "date"}
 BY_ARRIVAL_DAY = {"arrival_day": "date"}
 BY_ARRIVAL_MONTH = {"arrival_month": "date"}
+# One partition for all rows. Spark swaps a partition only once its new files are complete, and keeps no old one.
+AS_SNAPSHOT = {"snapshot": "string"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Lakehouse:
     verdicts = _Entry("gold_verdicts")
     gold_versions = _Entry("gold_versions", {"version": "string"})
     gold_history = _Entry("gold_history", BY_DATE)
-    customers = _Entry("gold_clientes")
+    customers = _Entry("gold_clientes", AS_SNAPSHOT)
     state_history = _Entry("gold_customer_states", BY_MONTH)
     customer_sketches = _Entry("gold_customer_sketches", BY_MONTH)
 

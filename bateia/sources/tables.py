@@ -11,10 +11,11 @@ from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from bateia.functions.lists import is_listed
 from bateia.functions.text import quoted
 from bateia.operators.schema import SchemaDriftError, find_drift
 from bateia.schemas import column_name
@@ -58,6 +59,16 @@ class Table:
     def journal(self) -> Journal:
         return Journal(self._folder)
 
+    def companion(self, suffix: str) -> "Table":
+        """A table beside this one, in which a job keeps what only it needs."""
+        return Table(self.spark, f"{self.name}_{suffix}", f"{self._folder.path}_{suffix}")
+
+    def declare(self, schema: StructType) -> None:
+        """Create the table without rows, or add to it the columns of `schema` that it lacks. No file is written."""
+        self.finish_pending()
+        self.exists()
+        self._fit_catalog(schema)
+
     def exists(self) -> bool:
         """Whether the table can be read. Files that the catalog does not know yet are registered."""
         if self._in_catalog():
@@ -107,7 +118,7 @@ class Table:
         It is one list per key, which a catalog can apply, and with several keys a list of their combinations.
         So it stays flat however many partitions it names.
         """
-        tests = [_is_listed(key, [partition[key] for partition in partitions]) for key in self.partition_by]
+        tests = [is_listed(key, [partition[key] for partition in partitions]) for key in self.partition_by]
         if len(tests) > 1:
             wanted = [self._key_struct(F.lit(partition[key]) for key in self.partition_by) for partition in partitions]
             tests.append(self._key_struct(map(F.col, self.partition_by)).isin(wanted))
@@ -131,29 +142,40 @@ class Table:
             with self.change(f"overwrite-{uuid.uuid4().hex}", Mode.REPLACE_ALL, rows.schema) as staging:
                 self._save(rows, staging)
             return
-        existed = self._prepare(rows.schema)
-        written = self._overwrite_partitions(rows if where is None else rows.where(where))
-        if existed:
-            self._retire_others(written, where)
-        self._refresh(written)
-
-    def overwrite_in_place(self, label: str, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in by Spark's own overwrite, so that no old file is retired.
-
-        The rows are staged first, under an id that starts with `label`, and may be computed from this table. A table
-        without partitions is replaced whole and unstaged, by rows from elsewhere; after a stop, call it again.
+        self.declare(rows.schema)
+        # Spark names the files of each write afresh, so a partition whose first file is the same got no rows.
+        listed = self._listed(where)
+        selected = [partition for partition in listed if partition["_selected"]]
+        folders = [partition["_folder"] for partition in selected]
+        before = self._folder.first_names(folders)
+        self._save(rows if where is None else rows.where(where), self.location, "overwrite")
+        after = self._folder.first_names(folders)
+        self._retire([partition for partition, old, new in zip(selected, before, after) if old == new])
+        added = set(self._folder.paths_at_depth(len(self.partition_by))) - {row["_folder"] for row in listed}
+        self._refresh([catalog.values_in_path(path) for path in added if "=" in path])
+
+    def overwrite_in_place(self, label: str, rows: DataFrame, where: Column | None = None) -> None:
+        """Replace the partitions that `rows` fall in by Spark's own overwrite, so that no old file of them is retired.
+
+        The rows are staged first, under an id that starts with `label`, and may be computed from this table.
+        Afterwards, the partitions that `where` selects and that got no rows leave the table.
         """
-        if self.partition_by:
-            with self.change(f"{label}-{uuid.uuid4().hex}", Mode.OVERWRITE_PARTITIONS, rows.schema) as staging:
-                self._save(rows, staging)
-        elif self.leftovers():
-            # Spark would clear the whole folder, and with it files that are not this write's to delete.
-            self.overwrite(rows)
+        with self.change(f"{label}-{uuid.uuid4().hex}", Mode.OVERWRITE_PARTITIONS, rows.schema) as staging:
+            self._save(rows, staging)
+            written = set(Folder(self.spark, staging).paths_at_depth(len(self.partition_by)))
+        if where is not None:
+            self._retire([row for row in self._listed(where) if row["_selected"] and row["_folder"] not in written])
+
+    def overwrite_with_nothing(self) -> None:
+        """Make the table empty, if possible without retiring its rows."""
+        nothing = self.spark.createDataFrame([], self.read().schema)
+        if self.leftovers() or any("=" not in name for name in self._folder.visible_names()):
+            # Spark would clear the whole folder, and with it files that are not this write's to replace.
+            self.overwrite(nothing)
         else:
-            self._require_nothing_else_is_lost(None)
-            self._prepare(rows.schema)
-            self._save(rows, self.location, "overwrite")
-            self._refresh([])
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.location, "overwrite", list(self.partition_by))
+            self._retire(self._listed(None))
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[Row]) -> None:
         """Make `partitions` hold exactly those `rows` that fall in them. `rows` may be computed from this table."""
@@ -185,9 +207,9 @@ class Table:
     @contextmanager
     def change(self, change_id: str, mode: Mode, schema: StructType) -> Iterator[str]:
         """Yield a staging path to write rows to, in partition folders; publish them if the block ends well."""
-        if mode is Mode.REPLACE_PARTITIONS and not self.partition_by:
+        if mode in (Mode.REPLACE_PARTITIONS, Mode.OVERWRITE_PARTITIONS) and not self.partition_by:
             raise ValueError(f"{self.name} has no partitions to replace")
-        self._prepare(schema)
+        self.declare(schema)
         change = self.journal.begin(change_id, mode)
         try:
             yield change.folder.path
@@ -223,13 +245,6 @@ class Table:
         keys = ", ".join(f"{quoted(key)} {kind}" for key, kind in self.partition_by.items())
         return StructType([*data, *(StructType.fromDDL(keys) if keys else ())])
 
-    def _prepare(self, schema: StructType) -> bool:
-        """Get the table ready for rows of `schema`. Returns whether it was there before."""
-        self.finish_pending()
-        existed = self.exists()
-        self._fit_catalog(schema)
-        return existed
-
     def _register_files(self) -> None:
         self._fit_catalog(self.spark.read.option("mergeSchema", True).parquet(self.location).schema)
         catalog.refresh(self.spark, self.name, partitioned=bool(self.partition_by))
@@ -257,29 +272,22 @@ class Table:
         catalog.add_partitions(self.spark, self.name, list(self.partition_by), list(written))
         catalog.refresh(self.spark, self.name, partitioned=False)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> set[tuple]:
-        """Returns the values of the partitions written, which the write itself reports."""
-        seen = Observation()
-        self._save(rows, self.location, "overwrite", seen)
-        return set(map(tuple, seen.get["written"]))
-
-    def _partition_values(self) -> Column:
-        keys = (F.nullif(key, F.lit("")) if kind == "string" else F.col(key) for key, kind in self.partition_by.items())
-        return self._key_struct(keys)
+    def _listed(self, where: Column | None) -> list[Row]:
+        """The catalog's partitions, each with its `_folder` and whether it is `_selected` by `where`."""
+        listed = catalog.list_partitions(self.spark, self.name, self.partition_by)
+        return listed.withColumn("_selected", F.lit(True) if where is None else where).collect()
 
     def _key_struct(self, values: Iterable[Column]) -> Column:
         """One value for each partition column, under its name and in its declared type."""
         return F.struct(*(value.cast(kind).alias(key) for value, (key, kind) in zip(values, self.partition_by.items())))
 
-    def _retire_others(self, written: set[tuple], where: Column | None) -> None:
-        """Take the selected partitions that got no rows out of the table, and out of sight of other readers."""
-        stored = catalog.list_partitions(self.spark, self.name, self.partition_by)
-        selected = (stored if where is None else stored.where(where)).collect()
-        if stale := [partition for partition in selected if partition[:-1] not in written]:
+    def _retire(self, partitions: Sequence[Row]) -> None:
+        """Take partitions out of the table, and out of sight of other readers."""
+        if partitions:
             retired = self._folder.child(f"{_RETIRED}/{uuid.uuid4().hex}")
-            log.info("%d partitions leave %s; their files are kept in %s", len(stale), self.name, retired.path)
-            self._folder.move_into(retired, [partition["_folder"] for partition in stale])
-            catalog.drop_partitions(self.spark, self.name, list(self.partition_by), stale)
+            log.info("%d partitions leave %s; their files are kept in %s", len(partitions), self.name, retired.path)
+            self._folder.move_into(retired, [partition["_folder"] for partition in partitions])
+            catalog.drop_partitions(self.spark, self.name, list(self.partition_by), partitions)
 
     def _require_nothing_else_is_lost(self, where: Column | None) -> None:
         """Overwriting an unpartitioned table replaces all in its folder, so that must hold only the table."""
@@ -304,14 +312,11 @@ class Table:
             change.folder.touch(_CLEARED)
         change.folder.move_contents_into(self._folder)
 
-    def _save(self, rows: DataFrame, path: str, mode: str = "error", seen: Observation | None = None) -> None:
+    def _save(self, rows: DataFrame, path: str, mode: str = "error") -> None:
         """Write `rows`, first gathering those of each partition so that it gets few, large files."""
         keys = list(self.partition_by)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             rows = rows.hint("rebalance", *keys) if keys else rows
-            if seen is not None:
-                # This must follow the shuffle: an empty shuffle is cut from the plan with all that it observed.
-                rows = rows.observe(seen, F.collect_set(self._partition_values()).alias("written"))
             # On a write by path this option keeps an overwrite to its own partitions, whatever the session says.
             writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.parquet(path, partitionBy=keys or None, compression="snappy")
@@ -323,10 +328,3 @@ def write_layer(rows: DataFrame, path: str, partition_keys: Sequence[str], datab
     target = Table(rows.sparkSession, f"{database}.{table}", path, {key: types[key] for key in partition_keys})
     target.append(rows)
     return target
-
-
-def _is_listed(key: str, values: Iterable) -> Column:
-    """Whether the column `key` holds one of `values`, which may include null. The answer is never null."""
-    distinct = dict.fromkeys(values)
-    listed = F.col(key).isNotNull() & F.col(key).isin([value for value in distinct if value is not None])
-    return listed | F.col(key).isNull() if None in distinct else listed

@@ -79,10 +79,25 @@ def test_a_restart_completes_the_erasure(lake, tables, monkeypatch, layer):
     assert_no_copy_below(lake.root)
 
 
-def test_copies_from_earlier_runs_are_reported_and_not_deleted(lake, tables):
+def test_no_copy_is_left_of_a_customer_table_that_was_loaded_twice(lake, tables):
     load_customers(lake.silver.read(), lake.customers)
-    retired = {path for (path,) in rows_of(lake.customers.retired_files(), "path")}
-    with pytest.raises(LeftoverCopiesError, match=r"gold_clientes/\.retired"):
+    for _ in range(2):
+        erase_expired(*tables, Lookups(), TODAY)
+    assert_erased(*tables)
+    assert_no_copy_below(lake.root)
+
+
+def test_no_copy_is_left_when_every_customer_has_expired(lake, tables):
+    assert erase_expired(*tables, Lookups(), date(2030, 1, 1)).customers == 2
+    assert lake.customers.read().isEmpty()
+    assert_no_copy_below(lake.root)
+
+
+def test_copies_from_earlier_runs_are_reported_and_not_deleted(lake, tables):
+    lake.silver.replace_once("rewritten", lake.silver.read())
+    retired = rows_of(lake.silver.retired_files(), "path")
+    with pytest.raises(LeftoverCopiesError, match=r"silver_vendas/\.retired"):
         erase_expired(*tables, Lookups(), TODAY)
     assert_erased(*tables)
-    assert retired and retired <= {path for (path,) in rows_of(lake.customers.retired_files(), "path")}
+    assert retired and retired == rows_of(lake.silver.retired_files(), "path")
+    assert lake.customers.retired_files().isEmpty()

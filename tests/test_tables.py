@@ -9,9 +9,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from bateia.jobs.queries import bronze_to_gold_etl
 from bateia.operators.schema import SchemaDriftError
 from bateia.session import session_settings
 from bateia.sources import catalog
@@ -297,3 +300,18 @@ def test_a_filter_on_two_keys_opens_only_the_listed_combinations(spark, tmp_path
         for file in (tmp_path / "table" / folder).glob("*.parquet"):
             file.write_bytes(b"spoiled")
     assert rows_of(table.read().where(where).select("id")) == [(1,), (4,), (5,), (6,)]
+
+
+def test_a_model_can_be_fitted_and_applied_in_a_session_that_ran_the_main_job(spark, odd_tables):
+    bronze_to_gold_etl(spark, odd_tables)
+    examples = spark.range(20).select(array_to_vector(F.array("id")).alias("features"), F.expr("int(id > 9) AS label"))
+    scored = LogisticRegression(maxIter=5).fit(examples).transform(examples)
+    assert scored.where("prediction = label").count() == 20
+
+
+def test_an_overwrite_in_place_keeps_no_old_file_but_those_of_emptied_dates(table, numbers):
+    table.append(numbers((1, ONE), (2, ONE), (3, TWO), (4, THREE)))
+    early = F.col("data") < THREE
+    table.overwrite_in_place("fix", table.read().where("number = 1"), early)
+    assert rows_of(table.read()) == [(1, ONE), (4, THREE)] and rows_of(table.partitions()) == [(ONE,), (THREE,)]
+    assert [Path(path).parent.name for (path,) in rows_of(table.retired_files(), "path")] == ["data=2024-01-02"]
