@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bateia.functions.dates import wall_clock
-from bateia.operators.periods import Period
+from bateia.operators.periods import Days, Period
 from bateia.schemas import RECEIVED_AT
 from bateia.sources.tables import Table
 
 _TOPIC = "coverage"
+_ALL_DATES, _NULL_DATE = "", "null"
 
 
 @contextmanager
-def covering(silver: Table, bronze: DataFrame, period: Period | None = None) -> Iterator[DataFrame]:
+def covering(silver: Table, bronze: DataFrame, period: Period | Days | None = None) -> Iterator[DataFrame]:
     """Yield `bronze` as it is now, for a block that replaces `period` (or all) of Silver by it, and note that."""
     last = None
     if RECEIVED_AT in bronze.columns:
@@ -30,8 +31,8 @@ def covering(silver: Table, bronze: DataFrame, period: Period | None = None) ->
         yield bronze
     else:
         yield bronze.where(F.coalesce(F.col(RECEIVED_AT).try_cast("timestamp_ntz") <= wall_clock(last), F.lit(True)))
-    dates = ("", "") if period is None else (period.start, period.end or date.max)
-    silver.journal.add_note(_TOPIC, *dates, last or datetime.min)
+    for dates in _as_fields(period):
+        silver.journal.add_note(_TOPIC, *dates, last or datetime.min)
 
 
 def is_uncovered(silver: Table, since: datetime) -> Column:
@@ -40,6 +41,21 @@ def is_uncovered(silver: Table, since: datetime) -> Column:
     relevant = list(dropwhile(lambda note: datetime.fromisoformat(note[2]) < since, notes))
     uncovered = F.when(F.lit(False), True)
     for start, end, last in reversed(relevant):
-        in_period = Period(date.fromisoformat(start), date.fromisoformat(end)).contains() if start else F.lit(True)
-        uncovered = uncovered.when(in_period, F.col(RECEIVED_AT) > wall_clock(datetime.fromisoformat(last)))
+        uncovered = uncovered.when(_is_dated(start, end), F.col(RECEIVED_AT) > wall_clock(datetime.fromisoformat(last)))
     return uncovered.otherwise(True)
+
+
+def _as_fields(period: Period | Days | None) -> list[tuple]:
+    if period is None:
+        return [(_ALL_DATES, _ALL_DATES)]
+    if isinstance(period, Period):
+        return [(period.start, period.end or date.max)]
+    return [(run.start, run.end) for run in period.periods()] + [(_NULL_DATE, _NULL_DATE)] * (None in period.dates)
+
+
+def _is_dated(start: str, end: str) -> Column:
+    if start == _ALL_DATES:
+        return F.lit(True)
+    if start == _NULL_DATE:
+        return F.col("data").isNull()
+    return Period(date.fromisoformat(start), date.fromisoformat(end)).contains()

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bateia.functions.money import sum_money
+from bateia.jobs.arrival_index import IndexedBronze
 from bateia.jobs.coverage import covering, is_uncovered
 from bateia.jobs.logs import logged
 from bateia.jobs.merges import add_to_layers
 from bateia.jobs.versions import note_repair
 from bateia.operators.guards import require_non_empty
-from bateia.operators.periods import Period
+from bateia.operators.periods import Days, Period
 from bateia.operators.schema import enforce_schema, standardise_names
 from bateia.operators.skew import join_null_safe
 from bateia.plans.gold import daily_kpis
@@ -90,21 +91,24 @@ def publish_gold(silver: Table, gold: Table, verdicts: Table, max_null_share: fl
         verdicts.overwrite(join_null_safe(dates, stored, ["data"], "left").fillna(0, ["gold_rows"]))
 
 
-def load_previous_day(source_table: str, silver: Table, gold: Table, lookups: Lookups, run_date: date) -> bool:
+def load_previous_day(
+    source: IndexedBronze | str, silver: Table, gold: Table, lookups: Lookups, run_date: date
+) -> bool:
     """The daily run: replace yesterday in both layers and leave all other dates alone.
 
     Only rows received before the run's scheduled hour count, so a repeat of the run sees the same rows.
-    Returns False, having written nothing, if there are none.
+    Returns False, having written nothing, if there are none. Of an `IndexedBronze` it opens only the arrival days
+    that hold yesterday; of a table given by name, the footer of every file.
     """
     yesterday = Period.previous_day(run_date)
     with logged(f"daily load of {yesterday.start}"):
-        bronze = bronze_dated_in(silver.spark.table(source_table), yesterday)
+        bronze = rows_dated(source, silver, yesterday)
         if RECEIVED_AT in bronze.columns:
             bronze = arrived_between(bronze, datetime.min, _scheduled_at(run_date) - datetime.resolution)
         if bronze.isEmpty():
-            log.warning("%s has no rows for %s; nothing was written", source_table, yesterday.start)
+            log.warning("Bronze has no rows for %s; nothing was written", yesterday.start)
             return False
-        _replace_dates(bronze, silver, gold, lookups, yesterday)
+        replace_dates(bronze, silver, gold, lookups, yesterday)
         return True
 
 
@@ -128,10 +132,29 @@ def load_arrivals(source_table: str, silver: Table, gold: Table, lookups: Lookup
         add_to_layers(f"arrivals until {until}", new_sales, silver, gold)
 
 
-def reload_dates(source_table: str, silver: Table, gold: Table, lookups: Lookups, period: Period) -> None:
+def reload_dates(
+    source: IndexedBronze | str, silver: Table, gold: Table, lookups: Lookups, period: Period | Days
+) -> None:
     """Backfill: rebuild the dates of `period` in both layers from Bronze, however late their rows came."""
     with logged(f"reload of {period}"):
-        _replace_dates(bronze_dated_in(_read_source(silver, source_table), period), silver, gold, lookups, period)
+        if isinstance(source, str):
+            _read_source(silver, source)
+        else:
+            require_non_empty(source.entries(), source.index.name)
+        replace_dates(rows_dated(source, silver, period), silver, gold, lookups, period)
+
+
+def replace_dates(bronze: DataFrame, silver: Table, gold: Table, lookups: Lookups, period: Period | Days) -> None:
+    """Make these Bronze rows the whole content of their `period` in both layers."""
+    with covering(silver, bronze, period) as covered:
+        store_layers(_for_table(covered, silver, lookups), silver, gold, period)
+
+
+def rows_dated(source: IndexedBronze | str, target: Table, period: Period | Days) -> DataFrame:
+    """The Bronze rows of `period`: through the index if there is one, else by a filter on the named table."""
+    if isinstance(source, str):
+        return bronze_dated_in(target.spark.table(source), period)
+    return source.rows_dated(period)
 
 
 def repair_gold(silver: Table, gold: Table) -> list[date | None]:
@@ -151,7 +174,7 @@ def repair_gold(silver: Table, gold: Table) -> list[date | None]:
         return [row.data for row in stale]
 
 
-def store_layers(sales: DataFrame, silver: Table, gold: Table, period: Period | None = None) -> None:
+def store_layers(sales: DataFrame, silver: Table, gold: Table, period: Period | Days | None = None) -> None:
     """Make `sales` the content of Silver, or of its dates in `period`, and derive Gold from what was stored."""
     where = F.lit(True) if period is None else period.contains()
     log.info("Writing Silver to %s", silver.name)
@@ -169,11 +192,6 @@ def append_with_new_columns(batch_id: str, bronze: DataFrame, silver: Table, loo
         silver.append_once(batch_id, to_silver(bronze, lookups, keep=source_drift(bronze).added))
 
 
-def _replace_dates(bronze: DataFrame, silver: Table, gold: Table, lookups: Lookups, period: Period) -> None:
-    with covering(silver, bronze, period) as covered:
-        store_layers(_for_table(covered, silver, lookups), silver, gold, period)
-
-
 def _scheduled_at(run_date: date) -> datetime:
     return datetime.combine(run_date, time(DAILY_LOAD_HOUR))
 

@@ -1,14 +1,18 @@
-"""Ranges of sale dates, as filters that Spark can turn into partition pruning."""
+"""Ranges and sets of sale dates, as filters that Spark can turn into partition pruning."""
 
 from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bateia.functions.lists import is_listed
+
 
 @dataclass(frozen=True)
 class Period:
@@ -99,6 +103,31 @@ class Period:
         return reduce(or_, tests)
 
 
+class Days:
+    """Chosen dates, which need not follow each other and may include the null date. It filters as a `Period` does."""
+
+    def __init__(self, dates: Iterable[date | None]):
+        self.dates = frozenset(dates)
+
+    def __str__(self) -> str:
+        return f"{len(self.dates)} dates"
+
+    def periods(self) -> list[Period]:
+        """The runs of consecutive dates. The null date is in none."""
+        ordered = enumerate(sorted(self.dates - {None}))
+        runs = ([day for _, day in run] for _, run in groupby(ordered, lambda item: item[1].toordinal() - item[0]))
+        return [Period(run[0], run[-1]) for run in runs]
+
+    def contains(self, column: str = "data") -> Column:
+        return is_listed(column, self.dates)
+
+    def may_contain_parts(self, year: Column, month: Column, day: Column) -> Column:
+        """Any parts can fail to make a date, so with the null date nothing can be ruled out beforehand."""
+        if not self.dates or None in self.dates:
+            return F.lit(bool(self.dates))
+        return Period(min(self.dates), max(self.dates)).may_contain_parts(year, month, day)
+
+
 def _within(part: Column, low: int, high: int) -> Column:
     """An equality where one will do. Parquet checks it against a dictionary, which one stray value cannot spoil."""
     return part == low if low == high else part.between(low, high)

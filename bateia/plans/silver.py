@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bateia.functions.dates import assemble_date, parse_time
 from bateia.operators.lookups import Lookup, fill_missing, translate
-from bateia.operators.periods import Period
+from bateia.operators.periods import Days, Period
 from bateia.operators.schema import Drift, as_declared, enforce_schema, find_drift, standardise_names
 from bateia.plans.lookups import Lookups
 from bateia.schemas import RECEIVED_AT, SALE_SCHEMA, SILVER_SCHEMA
@@ -62,7 +62,7 @@ def source_drift(bronze: DataFrame) -> Drift:
     return find_drift(bronze.schema, SALE_SCHEMA, ignore=_DELIVERY_COLUMNS)
 
 
-def bronze_dated_in(bronze: DataFrame, period: Period) -> DataFrame:
+def bronze_dated_in(bronze: DataFrame, period: Period | Days) -> DataFrame:
     """The Bronze rows whose sale date is in `period`, by a filter that reaches the Parquet scan."""
     bronze = standardise_names(bronze)
     parts = [as_declared(bronze, SALE_SCHEMA[part]) for part in DATE_PARTS]

@@ -1,12 +1,13 @@
 """Tables that are partitioned by when their rows arrived."""
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Collection, Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bateia.functions.dates import month_of, wall_clock
+from bateia.functions.lists import is_listed
 from bateia.schemas import RECEIVED_AT
 
 
@@ -27,5 +28,19 @@ def arrived_between(rows: DataFrame, first: datetime, last: datetime) -> DataFra
     return rows.where(F.col(RECEIVED_AT).between(wall_clock(first), wall_clock(last)))
 
 
+def arrival_days(rows: DataFrame) -> list[date | None]:
+    """The days on which `rows` were received. The calendar bounds their number, not the rows."""
+    return [day for (day,) in rows.select(F.to_date(RECEIVED_AT)).distinct().collect()]
+
+
+def arrived_on(rows: DataFrame, days: Collection[date | None]) -> DataFrame:
+    """The rows received on these days. Of a table that is partitioned by arrival, no other partition is opened."""
+    if "arrival_day" in rows.columns:
+        return rows.where(is_listed("arrival_day", days))
+    if "arrival_month" in rows.columns:
+        rows = rows.where(is_listed("arrival_month", (day and day.replace(day=1) for day in days)))
+    return arrived_on(with_arrival_keys(rows, ["arrival_day"]), days).drop("arrival_day")
+
+
 def _keys_of(arrival: Column) -> dict[str, Column]:
     return {"arrival_day": F.to_date(arrival), "arrival_month": month_of(F.to_date(arrival))}

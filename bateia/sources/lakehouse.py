@@ -37,6 +37,8 @@ class Lakehouse:
     database: str
 
     bronze = _Entry("bronze_vendas", BY_ARRIVAL_DAY)
+    arrival_index = _Entry("bronze_arrival_index", BY_ARRIVAL_MONTH)
+    withdrawn_rows = _Entry("bronze_withdrawn", BY_ARRIVAL_DAY)
     rejected_lines = _Entry("bronze_rejected_lines", BY_ARRIVAL_MONTH)
     replayed_lines = _Entry("bronze_replayed_lines", BY_ARRIVAL_MONTH)
     uploaded_files = _Entry("bronze_uploaded_files")
@@ -48,6 +50,7 @@ class Lakehouse:
     quarantined_lines = _Entry("silver_quarantine", BY_DATE)
     standardized_lines = _Entry("silver_standardized", BY_DATE)
     replaced_spellings = _Entry("silver_replaced_spellings")
+    conflicts = _Entry("silver_conflicts")
     customer_days = _Entry("silver_customer_days", BY_MONTH)
 
     gold = _Entry("gold_vendas_kpi", BY_DATE)

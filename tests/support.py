@@ -113,6 +113,13 @@ def data_files(table: Table) -> dict[str, set[str]]:
     return files
 
 
+def spoil_all_but(table: Table, *folders: str) -> None:
+    """Overwrite the files of all other partitions with made-up rubbish, so that opening one of them fails."""
+    for path in Path(table.location).glob("[!._]*/part-*"):
+        if path.parent.name not in folders:
+            path.write_bytes(b"spoiled")
+
+
 def forget(table: Table) -> Table:
     """Drop the catalog entry and keep the files, as a new session without a shared catalog finds them."""
     table.spark.sql(f"DROP TABLE IF EXISTS {table.name}")
