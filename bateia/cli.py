@@ -11,7 +11,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bateia.jobs import compaction, erasure, ingest, labels, layers, marts, merges, refills, replays, states, versions
+from bateia.jobs import compaction, erasure, labels, layers, marts, merges, refills, replays, states, versions
+from bateia.jobs.arrival_index import IndexedBronze
+from bateia.jobs.new_uploads import PARSERS, UploadTables, load_new_files, load_upload_folder
 from bateia.learning import jobs as learning
 from bateia.operators.periods import Period
 from bateia.operators.schema import standardise_names
@@ -24,15 +26,12 @@ from bateia.reports import customers, sales
 from bateia.reports.refresh import refresh_reports
 from bateia.session import create_session, session_settings
 from bateia.sources.catalog import register_source
-from bateia.sources.csv_lines import parse_csv
-from bateia.sources.json_lines import parse_json
 from bateia.sources.lakehouse import Lakehouse
 from bateia.sources.uploads import stream_uploads
 from bateia.streaming import layers as streaming_layers
 from bateia.streaming import monitors
 from bateia.streaming.runner import Schedule, read_arrivals, wait_for
 
-_PARSERS = {"csv": parse_csv, "json": parse_json}
 _QUERY_PACKAGES = ("plans", "jobs", "reports", "quality", "learning")
 
 
@@ -63,6 +62,15 @@ class Run:
         self.lake.bronze.exists()
         return self.lake.bronze.name
 
+    @cached_property
+    def dated_source(self) -> IndexedBronze | str:
+        """Bronze for a load of some dates: the lakehouse's own through its index, any other by name."""
+        if self.args.source or self.args.source_path:
+            return self.source
+        bronze = IndexedBronze(self.lake.bronze, self.lake.arrival_index)
+        bronze.catch_up()
+        return bronze
+
     @property
     def bronze(self) -> DataFrame:
         return standardise_names(self.spark.table(self.source))
@@ -93,7 +101,7 @@ def _option(name: str, **settings) -> tuple[str, dict]:
 
 
 _PERIOD = [_option(name, type=date.fromisoformat, required=True) for name in ("--start", "--end")]
-_FORMAT = _option("format", choices=sorted(_PARSERS))
+_FORMAT = _option("format", choices=sorted(PARSERS))
 _BATCH = [_option("path", help="Parquet files"), _option("--batch-id", required=True, help="applied only once")]
 _SCHEDULE = [
     _option("path", help="the folder that files arrive in"),
@@ -104,15 +112,31 @@ _SCHEDULE = [
 
 @_command("ingest", _FORMAT, _option("path", help="uploaded text files"))
 def _ingest(run: Run):
-    """Load uploaded files into Bronze, setting malformed lines aside."""
-    tables = (run.lake.bronze, run.lake.rejected_lines, run.lake.uploaded_files)
-    ingest.load_files(run.args.path, _PARSERS[run.args.format], *tables)
+    """Load the uploaded files that are new into Bronze, setting malformed lines aside."""
+    return {"new files": load_new_files({run.args.format: run.args.path}, UploadTables.of(run.lake))}
+
+
+@_command("ingest-all", _option("path", help="holds the folders csv and json"), _option("--run-number", type=int))
+def _ingest_all(run: Run):
+    """Load the new files of both formats in one run."""
+    return {"new files": load_upload_folder(run.args.path, UploadTables.of(run.lake), run.args.run_number)}
 
 
 @_command("replay")
 def _replay(run: Run):
     """Move the quarantined upload lines that can be repaired to Bronze."""
-    return {"recovered": replays.replay_quarantine(run.lake.rejected_lines, run.lake.bronze, run.lake.replayed_lines)}
+    tables = (run.lake.rejected_lines, run.lake.bronze, run.lake.replayed_lines, run.lake.arrival_index)
+    return {"recovered": replays.replay_quarantine(*tables)}
+
+
+@_command("index", _option("--rebuild", action="store_true", help="count all arrival days again"))
+def _index(run: Run):
+    """Bring the index of Bronze's arrival days up to date, and show it."""
+    bronze = IndexedBronze(run.lake.bronze, run.lake.arrival_index)
+    if run.args.rebuild:
+        bronze.refresh(day for (day,) in bronze.table.partitions().collect())
+    bronze.catch_up()
+    return bronze.entries().orderBy("data", "arrival_day")
 
 
 @_command("etl", _option("--gate", action="store_true", help="stop before Gold if a quality check fails"))
@@ -138,14 +162,16 @@ def _publish_gold(run: Run):
 @_command("daily", _option("--by-arrival", action="store_true", help="take what arrived that day, late sales too"))
 def _daily(run: Run):
     """Load the day before --today into Silver and Gold."""
-    load = layers.load_arrivals if run.args.by_arrival else layers.load_previous_day
-    load(run.source, run.lake.silver, run.lake.gold, run.lookups, run.args.today)
+    if run.args.by_arrival:
+        layers.load_arrivals(run.source, run.lake.silver, run.lake.gold, run.lookups, run.args.today)
+    else:
+        layers.load_previous_day(run.dated_source, run.lake.silver, run.lake.gold, run.lookups, run.args.today)
 
 
 @_command("reload", *_PERIOD)
 def _reload(run: Run):
     """Rebuild a range of dates in Silver and Gold."""
-    layers.reload_dates(run.source, run.lake.silver, run.lake.gold, run.lookups, run.period)
+    layers.reload_dates(run.dated_source, run.lake.silver, run.lake.gold, run.lookups, run.period)
 
 
 @_command("repair-gold")
@@ -242,7 +268,7 @@ def _star_schema(run: Run):
 def _stream_uploads(run: Run):
     """Carry arriving text files into Silver."""
     lines, targets = stream_uploads(run.spark, run.args.path), (run.lake.silver, run.lake.rejected_lines)
-    parse = _PARSERS[run.args.format]
+    parse = PARSERS[run.args.format]
     wait_for(streaming_layers.stream_uploads_to_silver(lines, parse, *targets, run.lookups, run.schedule))
 
 

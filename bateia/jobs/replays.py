@@ -9,12 +9,13 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bateia.jobs.arrival_index import IndexedBronze
 from bateia.jobs.ingest import add_new_lines
 from bateia.jobs.logs import logged
 from bateia.operators.guards import RowCountError
 from bateia.schemas import RECEIVED_AT, SALE_COLUMNS
 from bateia.session import cached
-from bateia.sources.arrivals import arrived_between
+from bateia.sources.arrivals import arrival_days, arrived_on
 from bateia.sources.csv_lines import parse_csv, with_decimal_point
 from bateia.sources.json_lines import NOT_AN_OBJECT, WRONG_TYPE, parse_json
 from bateia.sources.tables import Table
@@ -25,11 +26,12 @@ log = logging.getLogger(__name__)
 _LINE = [*LINE_KEY, RECEIVED_AT]
 
 
-def replay_quarantine(quarantine: Table, bronze: Table, replayed: Table) -> int:
+def replay_quarantine(quarantine: Table, bronze: Table, replayed: Table, index: Table | None = None) -> int:
     """Move the lines that can be repaired from `quarantine` to Bronze, and return how many they are.
 
     `replayed` keeps their original text and reason. The uploads are not read. A line leaves the quarantine last,
-    and only once Bronze holds it exactly once, so a rerun or a restart loses and doubles nothing.
+    and only once Bronze holds it exactly once, so a rerun or a restart loses and doubles nothing. Bronze's `index`
+    of arrival days, if it has one, is brought up to date.
     """
     with logged(f"replay of {quarantine.name}"):
         quarantine.finish_pending()
@@ -37,13 +39,15 @@ def replay_quarantine(quarantine: Table, bronze: Table, replayed: Table) -> int:
             return 0
         held = quarantine.read()
         with cached(repaired_rows(held)) as rows:
-            recovered, first, last = rows.agg(F.count("*"), F.min(RECEIVED_AT), F.max(RECEIVED_AT)).first()
+            recovered, days = rows.count(), arrival_days(rows)
             log.info("Recovering %d lines", recovered)
             if recovered:
                 leaving = held.join(rows, _LINE, "left_semi")
                 add_new_lines(leaving.select(held.columns), replayed)
                 add_new_lines(rows, bronze)
-                _require_once(rows, arrived_between(bronze.read(), first, last).join(rows, _LINE, "left_semi"))
+                _require_once(rows, arrived_on(bronze.read(), days).join(rows, _LINE, "left_semi"))
+                if index is not None:
+                    IndexedBronze(bronze, index).refresh(days)
                 partitions = leaving.select(*quarantine.partition_by).distinct().collect()
                 quarantine.rewrite(held.join(rows, _LINE, "left_anti").select(held.columns), partitions)
         return recovered

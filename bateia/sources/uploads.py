@@ -4,7 +4,8 @@ A parser takes rows of `LINE_SCHEMA` and adds `status`, `reason` and the 21 type
 either accepted, rejected (with a reason) or skipped, so nothing disappears unaccounted.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from bateia.functions.dates import utc_wall_clock
 from bateia.operators.skew import join_per_key
 from bateia.schemas import LINE_SCHEMA, RECEIVED_AT, SALE_COLUMNS
+from bateia.sources.files import Folder
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
@@ -27,6 +29,28 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(_with_origin(spark.read.option("recursiveFileLookup", True).text(path)))
 
 
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The numbered lines of just these files. Their names are taken as they are, not as patterns."""
+    return number_lines(_with_origin(spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])))
+
+
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below `folder`, without opening one. Spark passes over those that are hidden or have no bytes.
+
+    Each has its `path`, the `uri` that its lines will name, its `arquivo` relative to the folder, its `length`, and
+    when it was `modified_at`.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    relative = F.substr("path", F.lit(len(Folder(spark, folder).absolute) + 2))
+    return files.select(
+        "path",
+        F.col("_metadata.file_path").alias("uri"),
+        F.when(relative == "", F.substring_index("path", "/", -1)).otherwise(relative).alias("arquivo"),
+        "length",
+        file_arrival().alias("modified_at"),
+    )
+
+
 def stream_uploads(spark: SparkSession, path: str, files_per_batch: int | None = 1000) -> DataFrame:
     """The same lines as a stream of arriving files. Apply `number_lines` to each batch."""
     return _with_origin(arriving_files(spark, files_per_batch).text(path))

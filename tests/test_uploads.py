@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from bateia.jobs.ingest import load_all_sources, load_files, load_uploads
+from bateia.jobs.ingest import load_all_sources, load_uploads
+from bateia.jobs.new_uploads import UploadTables, load_new_files
 from bateia.operators.guards import EmptyDatasetError
 from bateia.plans.lookups import Lookups
 from bateia.schemas import SALE_COLUMNS, SOURCE_SCHEMA
@@ -138,7 +139,7 @@ def test_a_file_with_a_new_time_is_loaded_again_only_if_it_changed(lake, tmp_pat
     def load(modified: int, *sale_ids: int) -> list[tuple]:
         path.write_text("\n".join([HEADER, *(csv_line(id_venda=number) for number in sale_ids), "cortada"]))
         os.utime(path, (modified, modified))
-        load_files(str(path.parent), parse_csv, lake.bronze, lake.rejected_lines, lake.uploaded_files)
+        load_new_files({"csv": str(path.parent)}, UploadTables.of(lake))
         return rows_of(lake.bronze.read(), "id_venda")
 
     assert load(1_700_000_000, 1, 2) == load(1_800_000_000, 1, 2) == [(1,), (2,)]
