@@ -30,6 +30,7 @@ from bateia.sources.lakehouse import Lakehouse
 from bateia.sources.uploads import stream_uploads
 from bateia.streaming import layers as streaming_layers
 from bateia.streaming import monitors
+from bateia.streaming.customers import LiveCustomers, stream_customers, take_delivery
 from bateia.streaming.runner import Schedule, read_arrivals, wait_for
 
 _QUERY_PACKAGES = ("plans", "jobs", "reports", "quality", "learning")
@@ -278,7 +279,7 @@ def _stream(run: Run):
     lake, rows = run.lake, read_arrivals(run.spark, run.args.path)
     job, *inputs = {
         "gold": (streaming_layers.stream_to_gold, lake.silver, lake.gold, run.lookups),
-        "customers": (streaming_layers.stream_customers, lake.live_customers, run.lookups),
+        "customers": (stream_customers, LiveCustomers.of(lake), run.lookups),
         "channels": (monitors.stream_channel_kpis, lake.channel_kpis),
         "quality": (monitors.stream_quality_monitor, lake.delivery_quality, run.lookups),
         "hourly": (monitors.stream_hourly_totals, lake.hourly_revenue, lake.uncounted_lines, run.lookups),
@@ -289,8 +290,17 @@ def _stream(run: Run):
 @_command("fold-customers")
 def _fold_customers(run: Run):
     """Merge the rows that the customer stream has stored for each customer, and show the customers."""
-    streaming_layers.fold_customers(run.lake.live_customers)
-    return streaming_layers.current_customers(run.lake.live_customers)
+    live = LiveCustomers.of(run.lake)
+    live.fold()
+    return live.read()
+
+
+@_command("take-delivery", *_SCHEDULE[:2], _option("--delivery", type=int, required=True, help="logged only once"))
+def _take_delivery(run: Run):
+    """Stream the arrived Bronze files into the live customers, then log and show the customers per state."""
+    rows, counts, number = read_arrivals(run.spark, run.args.path), run.lake.customer_counts, run.args.delivery
+    take_delivery(rows, LiveCustomers.of(run.lake), counts, number, run.lookups, Schedule(run.args.checkpoint))
+    return counts.read().where(f"delivery = {number}").orderBy("total_clientes", ascending=False)
 
 
 @_command("retired-files")
@@ -375,6 +385,8 @@ def _sql(run: Run):
     """Run a Spark SQL statement on the lakehouse's tables. Names may stand in double quotes."""
     for table in run.lake.tables():
         table.exists()
+    if run.lake.customer_changes.exists():
+        LiveCustomers.of(run.lake).register()
     with session_settings(run.spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
         return run.spark.sql(run.args.statement)
 

@@ -64,10 +64,14 @@ def of_latest_line(value: str, day: str = "data", time_of_day: str = "horario")
 
     Being an aggregate and not a window, it reduces a shared account with millions of lines before the shuffle.
     """
-    latest_first = F.struct(
+    return F.min(latest_first(value, day, time_of_day))["value"]
+
+
+def latest_first(value: str, day: str = "data", time_of_day: str = "horario") -> Column:
+    """A struct that holds `value` and is least for the latest line. The least of several such is one again."""
+    return F.struct(
         F.coalesce(-F.unix_date(day), F.lit(_AFTER_ALL)).alias("day"),
         F.coalesce(-F.unix_seconds(time_of_day), F.lit(_AFTER_ALL)).alias("time"),
         F.col(value).isNull().alias("missing"),
         F.col(value).alias("value"),
     )
-    return F.min(latest_first)["value"]

@@ -33,6 +33,11 @@ def create_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name(name)} {columns} USING parquet {partitioning} {place}")
 
 
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """A view that the catalog keeps. Spark refuses to put it in the place of a table."""
+    spark.sql(f"CREATE OR REPLACE VIEW {sql_name(name)} AS {query}")
+
+
 def register_source(spark: SparkSession, name: str, path: str) -> str:
     """Give existing Parquet files a catalog name, or bring that entry up to date. Returns the name."""
     create_table(spark, name, path)

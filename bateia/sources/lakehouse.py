@@ -68,7 +68,8 @@ class Lakehouse:
     dim_channel = _Entry("dim_channel")
     dim_profile = _Entry("dim_profile")
 
-    live_customers = _Entry("live_customers", {"bucket": "int"})
+    customer_changes = _Entry("live_customer_changes", {"bucket": "int"})
+    customer_counts = _Entry("live_customer_counts")
     channel_kpis = _Entry("live_channel_kpis", BY_MONTH)
     delivery_quality = _Entry("live_delivery_quality", BY_MONTH)
     hourly_revenue = _Entry("live_hourly_revenue", BY_MONTH)

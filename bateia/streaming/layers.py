@@ -1,18 +1,13 @@
-"""Keeping Silver, Gold and the customer table current as files arrive.
+"""Keeping Silver and Gold current as files arrive.
 
 There is no watermark here: a sale counts however late it comes, so the tables equal those of one batch
 run over all files. They are ordinary tables, which the batch jobs can compact and reload between runs.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bateia.functions.money import line_revenue, sum_money
 from bateia.jobs.merges import add_to_layers
-from bateia.plans.customers import identified, of_latest_line
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import to_silver
 from bateia.session import cached
@@ -21,9 +16,6 @@ from bateia.sources.tables import Table
 from bateia.sources.uploads import LINE_KEY, LineParser, accepted_rows, number_lines, rejected_lines
 from bateia.streaming.runner import Schedule, start
 
-# Part of the customer table's layout: a table must be rebuilt to change it.
-CUSTOMER_BUCKETS = 32
-
 
 def stream_to_gold(
     bronze: DataFrame, silver: Table, gold: Table, lookups: Lookups, schedule: Schedule
@@ -50,48 +42,3 @@ def stream_uploads_to_silver(
             silver.append_once(batch_id, to_silver(accepted_rows(parsed), lookups, keep=LINE_KEY))
 
     return start(lines, write, schedule)
-
-
-def stream_customers(bronze: DataFrame, customers: Table, lookups: Lookups, schedule: Schedule) -> StreamingQuery:
-    """Upsert each batch's customers, at the cost of the batch however large the table is.
-
-    A batch stores one row for each customer that it has, and `current_customers` merges a customer's rows on
-    reading. They keep the date and time of the latest line, so a late line adds to the totals without replacing
-    a newer state. Run `fold_customers` between batches now and then to keep reads cheap.
-    """
-
-    def write(batch: DataFrame, batch_id: str) -> None:
-        lines = identified(to_silver(batch, lookups)).select(
-            "id_cliente",
-            F.col("uf_cliente").alias("estado"),
-            F.col("data").alias("last_purchase"),
-            F.col("horario").alias("last_time"),
-            F.lit(1).alias("line_count"),
-            line_revenue().alias("revenue"),
-        )
-        customers.append_once(batch_id, _per_customer(lines))
-
-    return start(bronze, write, schedule)
-
-
-def current_customers(customers: Table) -> DataFrame:
-    """One row per customer of a table that `stream_customers` keeps."""
-    return _per_customer(customers.read()).drop("bucket")
-
-
-def fold_customers(customers: Table) -> None:
-    """Store each customer's rows as one. This changes nothing that `current_customers` returns."""
-    customers.finish_pending()
-    customers.replace_once(f"fold-{uuid.uuid4().hex}", _per_customer(customers.read()))
-
-
-def _per_customer(rows: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_purchase", "last_time"))
-    return rows.groupBy("id_cliente").agg(
-        of_latest_line("estado", "last_purchase", "last_time").alias("estado"),
-        latest["last_purchase"].alias("last_purchase"),
-        latest["last_time"].alias("last_time"),
-        F.sum("line_count").alias("line_count"),
-        sum_money("revenue").alias("revenue"),
-        F.pmod(F.hash("id_cliente"), F.lit(CUSTOMER_BUCKETS)).alias("bucket"),
-    )

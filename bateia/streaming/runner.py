@@ -60,6 +60,11 @@ def start(stream: DataFrame, write: BatchWriter, schedule: Schedule, output_mode
     return writer.trigger(**trigger).foreachBatch(write_with_id).start()
 
 
+def batch_number(batch_id: str) -> int:
+    """The place of a batch in its stream, from 0 and across restarts."""
+    return int(batch_id.rpartition("-")[2])
+
+
 def wait_for(stream: StreamingQuery) -> None:
     """Wait until a stream has ended, and raise if it failed. If the wait is interrupted, the stream is stopped."""
     try:

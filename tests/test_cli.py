@@ -58,12 +58,15 @@ def test_given_files_and_lookup_tables(run, odd_tables):
     assert "|PR" in run("customers-by-state")
 
 
-def test_streamed_customers_are_folded_and_their_old_files_listed(run, tmp_path):
+def test_streamed_customers_are_folded_and_their_old_files_listed(run, lake, tmp_path):
     (tmp_path / "landing").mkdir()
     pq.write_table(arrow_table([sale(), sale()], BRONZE_SCHEMA), tmp_path / "landing" / "sales.parquet")
     run("stream", "customers", tmp_path / "landing", "--checkpoint", tmp_path / "progress")
     assert "|200.0" in run("fold-customers")
-    assert "live_customers/.retired/" in run("retired-files")
+    assert "live_customer_changes/.retired/" in run("retired-files")
+    lake.spark.sql(f"DROP VIEW {lake.database}.live_customers")
+    assert "|SP" in run("sql", f"SELECT estado FROM {lake.database}.live_customers")
+    assert "|SP" in run("take-delivery", tmp_path / "landing", "--checkpoint", tmp_path / "progress", "--delivery", 1)
 
 
 def test_a_ready_made_query(spark, odd_tables, capsys):

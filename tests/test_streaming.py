@@ -21,8 +21,9 @@ from bateia.sources.json_lines import parse_json
 from bateia.sources.tables import Table
 from bateia.sources.uploads import stream_uploads
 from bateia.streaming import layers, monitors
+from bateia.streaming.customers import LiveCustomers, stream_customers, take_delivery
 from bateia.streaming.runner import Schedule, read_arrivals, start, wait_for
-from tests.support import arrow_table, assert_matches_sql, data_files, rows_of, sale, stop_at
+from tests.support import Stopped, arrow_table, assert_matches_sql, data_files, forget, rows_of, sale, stop_at
 
 MON, TUE = date(2024, 1, 15), date(2024, 1, 16)
 LOOKUPS = Lookups()
@@ -135,7 +136,8 @@ def test_text_files_reach_silver_once(spark, lake, landing, monkeypatch):
 
 
 def test_a_late_line_adds_to_a_customer_without_moving_them_back(lake, landing, monkeypatch):
-    job = (layers.stream_customers, lake.live_customers, LOOKUPS)
+    customers = LiveCustomers.of(lake)
+    job = (stream_customers, customers, LOOKUPS)
     landing.drop(sale(TUE, id_cliente=1, uf_cliente="Pará"), sale(MON, id_cliente=2), sale(id_cliente=None))
     landing.drop(sale(MON, id_cliente=1), sale(MON, id_cliente=2, horario="10:00:01", uf_cliente=None))
     landing.drop(sale(TUE, id_cliente=1, uf_cliente="Acre"), sale(ano=1, id_cliente=3, quantidade=None))
@@ -143,17 +145,54 @@ def test_a_late_line_adds_to_a_customer_without_moving_them_back(lake, landing,
     landing.run_until_stopped(*job)
     landing.run(*job)
     expected = [(1, "AC", TUE, 3, 300.0), (2, None, MON, 2, 200.0), (3, "SP", None, 1, None)]
-    assert rows_of(layers.current_customers(lake.live_customers).drop("last_time")) == expected
-    layers.fold_customers(lake.live_customers)
-    assert rows_of(lake.live_customers.read().drop("last_time", "bucket")) == expected
+    assert rows_of(lake.spark.table(customers.name)) == expected
+    customers.fold()
+    assert rows_of(lake.spark.table(customers.name)) == expected and customers.changes.read().count() == 3
+
+
+def test_plain_sql_counts_each_customer_once_after_every_batch_and_a_restart(spark, lake, landing, monkeypatch):
+    customers, seen, upsert = LiveCustomers.of(lake), [], LiveCustomers.upsert
+
+    def by_state() -> dict:
+        return dict(spark.sql(f"SELECT estado, count(*) FROM {customers.name} GROUP BY estado").collect())
+
+    monkeypatch.setattr(LiveCustomers, "upsert", lambda *arguments: upsert(*arguments) or seen.append(by_state()))
+    landing.drop(sale(MON, id_cliente=1), sale(MON, id_cliente=2))
+    landing.drop(sale(TUE, id_cliente=1, uf_cliente="Pará"))
+    landing.drop(sale(MON, id_cliente=1), sale(TUE, id_cliente=2, uf_cliente=None))
+    landing.run(stream_customers, customers, LOOKUPS, batches_per_fold=2)
+    assert seen == [{"SP": 2}, {"SP": 1, "PA": 1}, {"PA": 1, None: 1}]
+    assert customers.changes.read().count() == 4
+
+    spark.sql(f"DROP VIEW {customers.name}")
+    forget(customers.changes)
+    landing.run(stream_customers, customers, LOOKUPS)
+    assert by_state() == seen[-1]
+
+
+def test_each_delivery_is_logged_once_even_an_empty_one(lake, landing, monkeypatch):
+    def deliver(number: int) -> None:
+        stream = read_arrivals(lake.spark, str(landing.folder), files_per_batch=1)
+        take_delivery(stream, LiveCustomers.of(lake), lake.customer_counts, number, LOOKUPS, landing.schedule)
+
+    deliver(1)
+    landing.drop(sale(MON, id_cliente=1), sale(MON, id_cliente=2))
+    stop_at(monkeypatch, Journal, "mark_applied", lambda journal, change: change.id == "delivery-2")
+    with pytest.raises(Stopped):
+        deliver(2)
+    deliver(2)
+    deliver(3)
+    landing.drop(sale(TUE, id_cliente=1, uf_cliente="Pará"))
+    deliver(4)
+    assert rows_of(lake.customer_counts.read()) == [(2, "SP", 2), (3, "SP", 2), (4, "PA", 1), (4, "SP", 1)]
 
 
 def test_a_small_batch_of_customers_writes_no_more_when_the_table_is_large(lake, landing):
     def bytes_written_for(customers: range) -> int:
-        before = set(Path(lake.live_customers.location).rglob("part-*"))
+        before = set(Path(lake.customer_changes.location).rglob("part-*"))
         landing.drop(*(sale(id_cliente=customer) for customer in customers))
-        landing.run(layers.stream_customers, lake.live_customers, LOOKUPS)
-        return sum(path.stat().st_size for path in set(Path(lake.live_customers.location).rglob("part-*")) - before)
+        landing.run(stream_customers, LiveCustomers.of(lake), LOOKUPS)
+        return sum(path.stat().st_size for path in set(Path(lake.customer_changes.location).rglob("part-*")) - before)
 
     on_empty_table = bytes_written_for(range(200))
     bytes_written_for(range(20_000))
