@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bateia.jobs import compaction, erasure, labels, layers, marts, merges, refills, replays, states, versions
 from bateia.jobs.arrival_index import IndexedBronze
 from bateia.jobs.new_uploads import PARSERS, UploadTables, load_new_files, load_upload_folder
+from bateia.jobs.withdrawals import withdraw_arrivals
 from bateia.learning import jobs as learning
 from bateia.operators.periods import Period
 from bateia.operators.schema import standardise_names
@@ -253,6 +254,14 @@ def _erase(run: Run):
     return asdict(erasure.erase_expired(*tables, run.lookups, run.args.today, run.args.retention_days))
 
 
+@_command("withdraw", *(_option(name, type=datetime.fromisoformat, required=True) for name in ("--since", "--until")))
+def _withdraw(run: Run):
+    """Take what arrived in a span of UTC time, its end excluded, back out of all layers and the customer table."""
+    lake = run.lake
+    tables = (IndexedBronze(lake.bronze, lake.arrival_index), lake.silver, lake.gold, lake.customers, lake.withdrawn_rows)
+    return asdict(withdraw_arrivals(*tables, run.lookups, run.args.since, run.args.until))
+
+
 @_command("validate")
 def _validate(run: Run):
     """Split Silver into valid and quarantined lines, and show the failures per rule."""

@@ -1,13 +1,14 @@
 """The batch jobs, run on a folder of source tables into a scratch lakehouse. Each returns what it stored."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.dataset import TODAY, SalesData
 from bateia.functions.dates import month_of
-from bateia.jobs import erasure, ingest, labels, layers, marts, replays
+from bateia.jobs import erasure, ingest, labels, layers, marts, replays, withdrawals
+from bateia.jobs.arrival_index import IndexedBronze
 from bateia.jobs.refills import refill_categories
 from bateia.jobs.storage import storage_report
 from bateia.operators.periods import Period
@@ -100,6 +101,20 @@ def erase_expired_customers(
     return silver.read(SILVER_COLUMNS)
 
 
+def withdraw_bad_deliveries(
+    spark: SparkSession, folder: str, start: datetime = datetime(2024, 2, 1, 12), end: datetime = datetime(2024, 2, 3, 12)
+) -> DataFrame:
+    """The stored Gold after the deliveries of a span of time were withdrawn, with what each row kept and lost."""
+    data, lakehouse = SalesData(spark, folder), Lakehouse.scratch(spark)
+    bronze, quarantine = IndexedBronze(lakehouse.bronze, lakehouse.arrival_index), lakehouse.withdrawn_rows
+    silver, gold, customers = lakehouse.silver, lakehouse.gold, lakehouse.customers
+    bronze.add("all", data.bronze)
+    layers.store_layers(data.silver, silver, gold)
+    marts.load_customers(data.silver, customers)
+    withdrawals.withdraw_arrivals(bronze, silver, gold, customers, quarantine, data.lookups, start, end)
+    return withdrawals.gold_after_withdrawals(silver, gold, quarantine, data.lookups)
+
+
 def all_sources_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Gold, from both Bronze layouts and both kinds of upload together."""
     data, lakehouse = SalesData(spark, folder), Lakehouse.scratch(spark)

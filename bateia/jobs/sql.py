@@ -133,3 +133,10 @@ dated AS (
         ELSE max(recebido_em) OVER (PARTITION BY id_cliente) END AS last_arrival
     FROM silver)
 SELECT {SILVER} FROM (SELECT * REPLACE ({_UNLESS_EXPIRED}) FROM dated)"""
+
+GOLD_AFTER_WITHDRAWAL = f"""{LAYERS}
+SELECT data, categoria_produto, produto, CAST(sum(quantidade) FILTER (stays) AS BIGINT) AS total_itens_vendidos,
+    CAST(sum(amount) FILTER (stays) AS DOUBLE) AS faturamento_total, count(id_venda) FILTER (stays) AS qtd_pedidos,
+    count(*) FILTER (stays) AS silver_rows, count(*) FILTER (NOT stays) AS withdrawn_rows
+FROM (SELECT *, recebido_em < '2024-02-01 12:00:00' OR recebido_em >= '2024-02-03 12:00:00' AS stays FROM silver)
+GROUP BY ALL HAVING silver_rows > 0"""
