@@ -10,25 +10,29 @@ from functools import cached_property, reduce
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from bateia.jobs import compaction, erasure, labels, layers, marts, merges, refills, replays, states, versions
 from bateia.jobs.arrival_index import IndexedBronze
-from bateia.jobs.new_uploads import PARSERS, UploadTables, load_new_files, load_upload_folder
+from bateia.jobs.backfills import backfill_fields
+from bateia.jobs.new_uploads import PARSERS, UploadTables, as_loaded, load_new_files, load_upload_folder
 from bateia.jobs.withdrawals import withdraw_arrivals
 from bateia.learning import jobs as learning
 from bateia.operators.periods import Period
 from bateia.operators.schema import standardise_names
 from bateia.plans.customers import states_on
 from bateia.plans.lookups import Lookups
-from bateia.plans.silver import to_silver
+from bateia.plans.silver import DATE_PARTS, to_silver
 from bateia.quality import checks
 from bateia.quality.bronze import completed_categories
 from bateia.reports import customers, sales
 from bateia.reports.refresh import refresh_reports
 from bateia.session import create_session, session_settings
+from bateia.sources.arrivals import arrival_days
 from bateia.sources.catalog import register_source
+from bateia.sources.json_lines import JsonField
 from bateia.sources.lakehouse import Lakehouse
-from bateia.sources.uploads import stream_uploads
+from bateia.sources.uploads import read_uploads, stream_uploads
 from bateia.streaming import layers as streaming_layers
 from bateia.streaming import monitors
 from bateia.streaming.customers import LiveCustomers, stream_customers, take_delivery
@@ -131,6 +135,23 @@ def _replay(run: Run):
     return {"recovered": replays.replay_quarantine(*tables)}
 
 
+@_command(
+    "backfill-json",
+    _option("path", help="JSON files that have been loaded"),
+    _option("--field", nargs=3, action="append", metavar=("COLUMN", "KEY.KEY", "TYPE"), default=[]),
+    _option("--other-name", nargs="+", action="append", metavar=("COLUMN", "KEY"), default=[]),
+)
+def _backfill_json(run: Run):
+    """Add new JSON fields to the rows in Bronze: those given, or else the ones known so far."""
+    fields = {name: JsonField(path.split("."), DataType.fromDDL(kind)) for name, path, kind in run.args.field}
+    names = {name: keys for name, *keys in run.args.other_name}
+    lines = as_loaded(read_uploads(run.spark, run.args.path), run.lake.uploaded_files)
+    gained = backfill_fields(lines, run.lake.bronze, *((fields, names) if fields or names else ()))
+    if names.keys() & DATE_PARTS:
+        IndexedBronze(run.lake.bronze, run.lake.arrival_index).refresh(arrival_days(lines))
+    return gained
+
+
 @_command("index", _option("--rebuild", action="store_true", help="count all arrival days again"))
 def _index(run: Run):
     """Bring the index of Bronze's arrival days up to date, and show it."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bateia.dataset import TODAY, SalesData
 from bateia.functions.dates import month_of
-from bateia.jobs import erasure, ingest, labels, layers, marts, replays, withdrawals
+from bateia.jobs import backfills, erasure, ingest, labels, layers, marts, replays, withdrawals
 from bateia.jobs.arrival_index import IndexedBronze
 from bateia.jobs.refills import refill_categories
 from bateia.jobs.storage import storage_report
@@ -74,6 +74,14 @@ def json_landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return _landed(SalesData(spark, folder).json_lines, parse_json)
 
 
+def backfill_json_new_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze as loaded from the JSON uploads, and then filled with the fields that the source has added or renamed."""
+    lines, lakehouse = SalesData(spark, folder).json_lines, Lakehouse.scratch(spark)
+    ingest.load_uploads(lines, parse_json, lakehouse.bronze, lakehouse.rejected_lines)
+    backfills.backfill_fields(lines, lakehouse.bronze)
+    return lakehouse.bronze.read(["id_linha", *SALE_COLUMNS, RECEIVED_AT, *backfills.NEW_FIELDS])
+
+
 def replay_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each rejected line of the CSV and JSON uploads after a replay, with its Bronze row if it was recovered."""
     data = SalesData(spark, folder)

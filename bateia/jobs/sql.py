@@ -15,7 +15,7 @@ from bateia.plans.sql import (
 )
 from bateia.quality.sql import CATEGORY_GAPS
 from bateia.schemas import SALE_COLUMNS, SILVER_COLUMNS
-from bateia.sources.sql import PARSED_CSV, PARSED_JSON, REPAIRED_CSV, REPAIRED_JSON
+from bateia.sources.sql import JSON_OBJECTS, PARSED_CSV, PARSED_JSON, REPAIRED_CSV, REPAIRED_JSON
 
 GOLD_WITH_UNNARROWED_QUANTITIES = f"""{LAYERS}
 SELECT data, categoria_produto, produto, CAST(sum(raw_quantity) AS BIGINT) AS total_itens_vendidos,
@@ -140,3 +140,18 @@ SELECT data, categoria_produto, produto, CAST(sum(quantidade) FILTER (stays) AS
     count(*) FILTER (stays) AS silver_rows, count(*) FILTER (NOT stays) AS withdrawn_rows
 FROM (SELECT *, recebido_em < '2024-02-01 12:00:00' OR recebido_em >= '2024-02-03 12:00:00' AS stays FROM silver)
 GROUP BY ALL HAVING silver_rows > 0"""
+
+
+def _sent(path: str, kinds: str, column_type: str) -> str:
+    return f"CASE WHEN json_type(object, '{path}') IN ({kinds}) THEN TRY_CAST(object ->> '{path}' AS {column_type}) END"
+
+
+_INTEGER = "'BIGINT', 'UBIGINT'"
+BRONZE_WITH_NEW_FIELDS = f"""
+SELECT bronze.* REPLACE (coalesce(avaliacao, {_sent("$.Nota", _INTEGER, "BIGINT")}) AS avaliacao),
+    {_sent("$.Cupom", "'VARCHAR'", "VARCHAR")} AS cupom, {_sent("$.Presente", "'BOOLEAN'", "BOOLEAN")} AS presente,
+    {_sent("$.Entrega.prazo_dias", _INTEGER, "BIGINT")} AS entrega_prazo_dias,
+    CASE WHEN json_type(object, '$.Entrega.avisos') = 'ARRAY'
+        AND list_has_all(['VARCHAR'], json_type(object, '$.Entrega.avisos[*]'))
+        THEN json_extract_string(object, '$.Entrega.avisos[*]') END AS entrega_avisos
+FROM ({BRONZE_FROM_JSON}) AS bronze JOIN (SELECT id_linha, object FROM {JSON_OBJECTS}) USING (id_linha)"""
