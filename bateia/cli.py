@@ -25,6 +25,7 @@ from bateia.plans.lookups import Lookups
 from bateia.plans.silver import DATE_PARTS, to_silver
 from bateia.quality import checks
 from bateia.quality.bronze import completed_categories
+from bateia.quality.consistency import SILVER_DEPENDENCIES
 from bateia.reports import customers, sales
 from bateia.reports.refresh import refresh_reports
 from bateia.session import create_session, session_settings
@@ -289,6 +290,13 @@ def _validate(run: Run):
     return marts.validate_rows(run.lake.silver.read(), run.lake.valid_lines, run.lake.quarantined_lines)
 
 
+@_command("consistency", _option("--rule", nargs=2, action="append", metavar=("KEY", "VALUE"), help="may be repeated"))
+def _consistency(run: Run):
+    """Store the keys of Silver whose rows disagree, and show how many break each rule."""
+    report = marts.check_consistency(run.lake.silver.read(), run.lake.conflicts, run.args.rule or SILVER_DEPENDENCIES)
+    return {" fixes ".join(rule): f"{broken} of {tested} keys break it" for rule, (tested, broken) in report.items()}
+
+
 @_command("star-schema")
 def _star_schema(run: Run):
     """Publish Silver as fact and dimension tables."""

@@ -1,7 +1,7 @@
 """Jobs that publish further tables from Bronze or Silver. A rerun replaces what they wrote."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,10 @@ from bateia.plans import star
 from bateia.plans.customers import customer_table
 from bateia.plans.gold import version_history
 from bateia.plans.identities import first_arrivals
+from bateia.quality import consistency
 from bateia.quality.rules import SILVER_RULES, failures_per_rule, with_failed_rules
 from bateia.reports.sketches import daily_customer_sketches
+from bateia.session import cached
 from bateia.sources.arrivals import with_arrival_keys
 from bateia.sources.lakehouse import AS_SNAPSHOT, Lakehouse
 from bateia.sources.tables import Table
@@ -75,6 +77,19 @@ def validate_rows(
         return failures
 
 
+def check_consistency(
+    silver: DataFrame, conflicts: Table, rules: Sequence[tuple[str, str]] = consistency.SILVER_DEPENDENCIES
+) -> dict[tuple[str, str], tuple[int, int]]:
+    """Store the keys that break a rule. Returns for each rule how many keys were tested and how many break it."""
+    with logged("check across rows"), cached(consistency.values_per_key(silver, rules)) as keys:
+        conflicts.overwrite(consistency.conflicts(keys))
+        counted = {row[:2]: row[2:] for row in consistency.keys_per_rule(keys).collect()}
+        report = {tuple(rule): counted.get(tuple(rule), (0, 0)) for rule in rules}
+        for rule, counts in report.items():
+            log.info("%s fixes %s: %d keys tested, %d break it", *rule, *counts)
+        return report
+
+
 def publish_star_schema(silver: DataFrame, lakehouse: Lakehouse) -> None:
     """Store the dimensions and then, if no two rows of one hash to the same key, the facts."""
     with logged("publication of the star schema"):

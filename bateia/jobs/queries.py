@@ -176,6 +176,13 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.read([*SILVER_COLUMNS, "failed_rules"])
 
 
+def check_cross_row_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """The sale ids with several dates, customers or channels, and the states with several regions."""
+    conflicts = Lakehouse.scratch(spark).conflicts
+    marts.check_consistency(SalesData(spark, folder).silver, conflicts)
+    return conflicts.read()
+
+
 def bi_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the fact and dimension tables, and returns a dashboard query that joins them."""
     lakehouse = Lakehouse.scratch(spark)

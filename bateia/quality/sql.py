@@ -145,3 +145,14 @@ compared AS (
 SELECT *, CASE WHEN baseline < 10 THEN 'ok' WHEN line_count < baseline / 2 THEN 'low'
     WHEN line_count > baseline * 2 THEN 'high' ELSE 'ok' END AS status
 FROM compared"""
+
+CONFLICTING_KEYS = f"""{LAYERS},
+pairs(key_column, value_column, key_value, value) AS (
+    SELECT 'id_venda', 'data', id_venda::VARCHAR, data::VARCHAR FROM silver
+    UNION ALL SELECT 'id_venda', 'id_cliente', id_venda::VARCHAR, id_cliente::VARCHAR FROM silver
+    UNION ALL SELECT 'id_venda', 'canal_venda', id_venda::VARCHAR, canal_venda FROM silver
+    UNION ALL SELECT 'uf_cliente', 'regiao_cliente', uf_cliente, regiao_cliente FROM silver),
+counts AS (SELECT *, count(*) AS lines FROM pairs WHERE key_value IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
+SELECT key_column, value_column, key_value, sum(lines)::BIGINT AS line_count, count(*) AS distinct_values,
+    first(value ORDER BY lines DESC, value) AS usual_value, line_count - max(lines) AS other_rows
+FROM counts GROUP BY key_column, value_column, key_value HAVING distinct_values > 1"""

@@ -1,5 +1,8 @@
 """The command line, from uploaded files to reports."""
 
+import os
+from datetime import UTC, datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -87,3 +90,20 @@ def test_replay_standardize_report_and_erase(run, lake, tmp_path):
     assert "|SP" in run("customers-by-state", "--on", "2024-01-15")
     assert "|SP" not in run("customers-by-state", "--on", "2024-01-14")
     assert "customers: 0" in run("erase")
+
+
+def test_uploads_of_both_formats_are_loaded_backfilled_checked_and_withdrawn(run, lake, tmp_path):
+    uploads = tmp_path / "uploads"
+    (uploads / "json").mkdir(parents=True)
+    (uploads / "json" / "a").write_text('{"ID_venda":1,"Ano":2024,"Mês":1,"d":15,"Canal_venda":"App","Cupom":"DEZ"}')
+    upload(uploads / "csv" / "a", sale())
+    for name, hour in (("csv", 11), ("json", 12)):
+        os.utime(uploads / name / "a", (datetime(2024, 1, 15, hour, tzinfo=UTC).timestamp(),) * 2)
+    assert "new files: 2" in run("ingest-all", uploads)
+    changes = ["--field", "cupom", "Cupom", "string", "--other-name", "dia", "d"]
+    assert "cupom: 1" in run("backfill-json", uploads / "json", *changes)
+    assert "|2024-01-15|2024-01-15 |2" in run("index")
+    run("daily")
+    assert "id_venda fixes canal_venda: 1 of 1" in run("consistency")
+    assert "rows: 1" in run("withdraw", "--since", "2024-01-15T12:00", "--until", "2024-01-16")
+    assert rows_of(lake.silver.read(), "canal_venda") == [("Site",)]
