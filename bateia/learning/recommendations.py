@@ -34,9 +34,13 @@ def purchases_in(silver: DataFrame, period: Period) -> DataFrame:
     return lines.groupBy("id_cliente", "id_produto").agg(F.max("data").alias("last_bought"))
 
 
-def recommend(purchases: DataFrame, as_of: date, k: int = 5, clusters: int = 32) -> DataFrame:
-    """For each customer, the `k` best products that others bought and they did not; fewer if there are no more."""
-    customers = checkpoint(_taste_clusters(require_non_empty(purchases, "of purchases"), clusters))
+def recommend(purchases: DataFrame, as_of: date, k: int = 5, clusters: int = 32, blocks: int = 8) -> DataFrame:
+    """For each customer, the `k` best products that others bought and they did not; fewer if there are no more.
+
+    The factoring runs in `blocks` tasks; give it about one for every ten million purchases. Its random start
+    depends on that number and on nothing else, so the same arguments give the same result on any cluster.
+    """
+    customers = checkpoint(_taste_clusters(require_non_empty(purchases, "of purchases"), clusters, blocks))
     return _best_unbought(customers, _cluster_scores(purchases, customers, as_of, clusters), purchases, k)
 
 
@@ -52,12 +56,11 @@ def count_hits(recommendations: DataFrame, later_purchases: DataFrame) -> int:
     return recommendations.join(later_purchases, ["id_cliente", "id_produto"], "left_semi").count()
 
 
-def _taste_clusters(purchases: DataFrame, clusters: int) -> DataFrame:
+def _taste_clusters(purchases: DataFrame, clusters: int, blocks: int) -> DataFrame:
     """Each customer's `cluster`, by non-negative implicit ALS on all purchases, and how many they `bought`."""
     customers, products = _numbered(purchases, "id_cliente", "user"), _numbered(purchases, "id_produto", "item")
     pairs = join_per_key(purchases, customers, ["id_cliente"], F.col("count")).drop("count")
     pairs = join_per_key(pairs, products, ["id_produto"], F.col("count")).withColumn("rating", F.lit(1.0))
-    blocks = purchases.sparkSession.sparkContext.defaultParallelism
     als = ALS(rank=clusters, implicitPrefs=True, nonnegative=True, alpha=5, regParam=0.1, maxIter=8, seed=0)
     tastes = als.setNumBlocks(blocks).fit(pairs).userFactors.withColumnRenamed("id", "user")
     strongest = F.array_position("features", F.array_max("features")).cast("int") - 1

@@ -10,6 +10,8 @@ from bateia.operators.skew import MIN_HOT_ROWS, with_group_values
 from bateia.session import new_scratch_folder
 from bateia.sources.files import Folder
 
+_HOT_TASK_SHARES = 4
+
 
 def link_by_shared_values(rows: DataFrame, id_column: str, values: Sequence[str]) -> DataFrame:
     """Group the ids that share `values`, directly or through a chain of any length.
@@ -29,6 +31,9 @@ def connected_components(edges: DataFrame, *, min_hot_edges: int = MIN_HOT_ROWS)
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The edge list never grows, and a chain of n links takes about log n
     passes. Each pass is written to the shared folder, which cuts the lineage and survives lost executors.
+
+    A node is hot from `min_hot_edges` on, or once it has several times a task's share of all edges. Its smallest
+    neighbour then comes from a partial aggregate, and its edges are spread over tasks.
     """
     spark = edges.sparkSession
     scratch = Folder(spark, new_scratch_folder(spark))
@@ -40,18 +45,20 @@ def connected_components(edges: DataFrame, *, min_hot_edges: int = MIN_HOT_ROWS)
         edges = spark.read.schema(edges.schema).parquet(path)
         if step > 0:
             scratch.child(f"pass-{step - 1}").remove()
-        unfinished, most_edges = _inspect(edges)
+        unfinished, most_edges, all_edges = _inspect(edges)
         if not unfinished:
             return edges.toDF("node", "component")
-        edges = _one_pass(edges, has_hot_node=most_edges >= min_hot_edges)
+        per_task = all_edges // int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot_from = min(min_hot_edges, _HOT_TASK_SHARES * (per_task + 1))
+        edges = _one_pass(edges, hot_from if most_edges >= hot_from else None)
 
 
-def _one_pass(edges: DataFrame, *, has_hot_node: bool) -> DataFrame:
+def _one_pass(edges: DataFrame, hot_from: int | None) -> DataFrame:
     """A large-star step and a small-star step. Neither groups more rows than the busiest node has edges."""
 
     def with_smallest(rows: DataFrame, node: str, neighbour: str) -> DataFrame:
-        if has_hot_node:
-            return with_group_values(rows.distinct(), [node], {"smallest": F.min(neighbour)})
+        if hot_from:
+            return with_group_values(rows.distinct(), [node], {"smallest": F.min(neighbour)}, min_hot_rows=hot_from)
         return rows.withColumn("smallest", F.min(neighbour).over(Window.partitionBy(node)))
 
     # Link the larger neighbours of each node to the smallest of that node and its neighbours.
@@ -75,9 +82,10 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _inspect(edges: DataFrame) -> Row:
-    """How many nodes have a parent and another edge as well, and how many edges the busiest node has.
+    """How many nodes have a parent and another edge as well, and the edges of the busiest node and of all.
 
     Once there are no such nodes, each component is a star around its smallest node.
     """
     nodes = _both_directions(edges).groupBy("node").agg(F.count("*").alias("edges"), F.min("neighbour").alias("least"))
-    return nodes.agg(F.count_if((F.col("least") < F.col("node")) & (F.col("edges") > 1)), F.max("edges")).first()
+    is_unfinished = (F.col("least") < F.col("node")) & (F.col("edges") > 1)
+    return nodes.agg(F.count_if(is_unfinished), F.max("edges"), F.sum("edges")).first()

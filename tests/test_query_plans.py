@@ -13,8 +13,9 @@ from bateia.plans.gold import daily_kpis
 from bateia.plans.silver import bronze_dated_in
 from bateia.quality import checks
 from bateia.reports import products, sales
+from bateia.reports.refresh import refresh_reports
 from bateia.session import session_settings, shared_folder
-from tests.support import plan_of, sale, silver_of
+from tests.support import plan_of, rows_of, sale, silver_of
 
 TODAY = date(2024, 3, 21)
 
@@ -75,6 +76,16 @@ def test_dated_reports_open_only_their_dates(spark, lake):
     for report, needed in reports.items():
         assert sorted(re.search(r"data=([^/]+)", path)[1] for path in report.inputFiles()) == list(map(str, needed))
 
+    refresh = refresh_reports(lake.silver, lake.gold, TODAY, Period(date(2024, 1, 1), date(2024, 1, 31)))
+    opened = {re.search(r"/(silver|gold)\w+/data=([^/]+)", path).groups() for path in refresh.inputFiles()}
+    assert opened == {("gold", str(days[3])), *(("silver", str(day)) for day in days[1:])}
+    assert rows_of(refresh, "report", "data") == [
+        ("average_ticket_by_channel", None),
+        ("check_freshness", None),
+        ("daily_revenue_by_region", days[1]),
+        ("top_products_this_month", None),
+    ]
+
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path):
     shared_folder(spark)
