@@ -279,8 +279,8 @@ def _erase(run: Run):
 @_command("withdraw", *(_option(name, type=datetime.fromisoformat, required=True) for name in ("--since", "--until")))
 def _withdraw(run: Run):
     """Take what arrived in a span of UTC time, its end excluded, back out of all layers and the customer table."""
-    lake = run.lake
-    tables = (IndexedBronze(lake.bronze, lake.arrival_index), lake.silver, lake.gold, lake.customers, lake.withdrawn_rows)
+    lake, bronze = run.lake, IndexedBronze(run.lake.bronze, run.lake.arrival_index)
+    tables = (bronze, lake.silver, lake.gold, lake.customers, lake.withdrawn_rows)
     return asdict(withdraw_arrivals(*tables, run.lookups, run.args.since, run.args.until))
 
 

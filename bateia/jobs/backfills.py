@@ -40,8 +40,9 @@ def backfill_fields(
     value is replaced and no row added or lost. Only partitions that gain a value are rewritten, from a complete staged
     copy, so a second run changes nothing and a stopped one can be started again.
     """
-    renamed = {name: [JsonField([key], SALE_SCHEMA[name].dataType) for key in keys] for name, keys in other_names.items()}
-    fields = {name: [field] for name, field in new_fields.items()} | renamed
+    fields = {name: [field] for name, field in new_fields.items()}
+    for name, keys in other_names.items():
+        fields[name] = [JsonField([key], SALE_SCHEMA[name].dataType) for key in keys]
     with logged(f"backfill of {', '.join(fields)} in {bronze.name}"):
         bronze.finish_pending()
         added = (StructField(name, field.kind) for name, field in new_fields.items())

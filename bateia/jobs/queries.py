@@ -110,7 +110,10 @@ def erase_expired_customers(
 
 
 def withdraw_bad_deliveries(
-    spark: SparkSession, folder: str, start: datetime = datetime(2024, 2, 1, 12), end: datetime = datetime(2024, 2, 3, 12)
+    spark: SparkSession,
+    folder: str,
+    start: datetime = datetime(2024, 2, 1, 12),
+    end: datetime = datetime(2024, 2, 3, 12),
 ) -> DataFrame:
     """The stored Gold after the deliveries of a span of time were withdrawn, with what each row kept and lost."""
     data, lakehouse = SalesData(spark, folder), Lakehouse.scratch(spark)

@@ -4,9 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bateia.sources.files import Folder
+
+_SCOPE: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -48,7 +53,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/bateia-{uuid.uuid4().hex}"
+    return f"{_SCOPE.get() or shared_folder(spark)}/bateia-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch folders of a block inside one fresh folder, and remove that when the block ends.
+
+    What must outlast the block has to be written to a path that was chosen before it.
+    """
+    folder = new_scratch_folder(spark)
+    outer = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        Folder(spark, folder).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
