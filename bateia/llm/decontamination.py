@@ -5,40 +5,45 @@ starts at every character of a benchmark item, but the item's q-grams are indexe
 and Ukkonen, 1991), a passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of its
 q-grams with the text, and these lie on k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping
 bands of diagonals, and only a passage that reaches this bound in a band is verified by a banded alignment. The filter
-loses no occurrence. Items too short to allow edits are looked up exactly, from the start of every word.
+loses no occurrence. Short passages get the longest q for which the bound is still 1.
+
+Every match is reported, with the evidence that it is no accident. An answer such as "The" stands in most documents,
+so only a match with enough evidence makes a document contaminated.
 
 Each task reads its documents against the broadcast benchmark, so the corpus is neither shuffled nor stored. A
 benchmark too large for one broadcast takes a pass over the corpus for each part, and a join of their findings.
 """
 
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property, partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bateia.llm.frames import attach, row_key, store, unused_name, whole_text
-from bateia.llm.tasks import BLOCK_SIZE, SPACE, expand, folded, in_blocks, lengths, map_texts, starts_of
+from bateia.llm.tasks import BLOCK_SIZE, SPACE, edges_of, expand, folded, in_blocks, lengths, map_texts, starts_of
 
 # The most benchmark text in one broadcast, which is then about 60 MB.
 MAX_PART_CHARS = 2_000_000
-_LEAKS = "array<struct<item_id: long, start: long, end: long, edits: int>>"
+_LEAKS = "array<struct<item_id: long, start: long, end: long, edits: int, bits: double>>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 24
 _HITS_AT_ONCE = 2_000_000
 _PASSAGES_AT_ONCE = 20_000
 _ROWS_AT_ONCE = 16
 _PIECE_CHARS = 2_000
-_NO_PASSAGES = np.zeros(0, np.int64)
 _UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+_UNSPACED = regex.compile("|".join(rf"\p{{scx={script}}}" for script in _UNSPACED_SCRIPTS))
+# About what a model of word frequencies needs to code running text, in alphabets and in ideographs alike.
+_BITS_PER_BYTE = 2
+_LONGEST_PERIOD = 12
 
 
 @dataclass(frozen=True)
@@ -46,27 +51,35 @@ class Matching:
     """What counts as a leak: a `passage` of so many characters, with at most `edit_rate` edits per character.
 
     A passage starts at every character of an item, and a shorter item is one passage. So is every run of so many
-    `words` that is shorter than that, though under `min_chars` it may have no edits. An item under `min_chars`
-    must be quoted unedited and as whole words, since anything looser would match by chance. In scripts written
-    without spaces, such as Chinese and Japanese, a word may start and end at any character.
+    `words` that is shorter than that. An item too short to afford an edit includes the space on either side, so that
+    it is found as whole words, except in scripts written without spaces. `q` is the longest gram to use.
+
+    A match of b bits stands at about one place in 2^b of unrelated text. From `min_bits` on it counts as a quotation,
+    which by default takes 18 letters, or 22 with an edit.
     """
 
     passage: int = 80
     edit_rate: float = 0.075
     q: int = 10
-    min_chars: int = 30
     words: int = 13
+    min_bits: float = 36
 
     def __post_init__(self):
-        sizes = np.arange(min(self.min_chars, 2 * self.words - 1), self.passage + 1)
-        if self.q < 1 or self.min_chars > self.passage or self.bound(sizes).min() < 1:
+        if self.q < 1 or self.bound(np.array(self.passage), self.q) < 1:
             raise ValueError("With these settings a leak need not share any q-gram; lower q or edit_rate")
 
     def budget(self, sizes: np.ndarray) -> np.ndarray:
-        return np.where(sizes < self.min_chars, 0, sizes * self.edit_rate).astype(np.int64)
+        return (sizes * self.edit_rate).astype(np.int64)
+
+    def bound(self, sizes: np.ndarray, q: int) -> np.ndarray:
+        return sizes + 1 - q * (self.budget(sizes) + 1)
 
-    def bound(self, sizes: np.ndarray) -> np.ndarray:
-        return sizes + 1 - self.q * (self.budget(sizes) + 1)
+    def q_for(self, sizes: np.ndarray) -> int:
+        """The longest gram of which every leak of passages of these sizes must share one."""
+        return int((sizes // (self.budget(sizes) + 1)).min(initial=self.q))
+
+    def is_contaminated(self, leaks: Column | str = "leaks") -> Column:
+        return F.exists(leaks, lambda leak: leak.bits >= self.min_bits)
 
     @property
     def band_step(self) -> int:
@@ -75,10 +88,7 @@ class Matching:
 
 
 class Piece(NamedTuple):
-    """An item, or a stretch of a long one, with the start and size of each of its passages in order of start.
-
-    An item under `min_chars` has no passages: it is matched as one phrase.
-    """
+    """An item, or a stretch of a long one, with the start and size of each of its passages in order of start."""
 
     item_id: int | None
     codes: np.ndarray
@@ -87,10 +97,12 @@ class Piece(NamedTuple):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add `leaks`: for each benchmark item that a document quotes, its `item_id`, a region, and the fewest `edits`.
+    """Add `leaks`: for each benchmark item that a document holds, its `item_id`, a region, `edits` and `bits`.
 
-    `start` and `end` are code points of the text around the matching passages, to within a band's width. The
-    benchmark has `item_id` and `text`. Nulls and texts without a letter or digit match nothing on either side,
+    `start` and `end` are code points of the text around the matching passages, to within a band's width.
+    `edits` are the fewest of any passage, and `bits` the most evidence of any, as `Matching` explains.
+
+    The benchmark has `item_id` and `text`. Nulls and texts without a letter or digit match nothing on either side,
     rows of the benchmark that share an id are one item, and an empty benchmark finds nothing. Each row of `docs` is
     judged alone and keeps its other columns; an empty table gives no rows.
     """
@@ -111,126 +123,91 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         found.append(store(leaks.select("key", F.inline("leaks"))))
         index.destroy()
     region = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")]
-    per_item = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(*region)
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
+    per_item = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(*region, F.max("bits").alias("bits"))
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits", "bits")))
     return attach(docs, per_item.groupBy("key").agg(listed.alias("leaks")), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of `docs` in which `find_leaks` finds nothing, with their columns as they were."""
+    """The rows of `docs` in which `find_leaks` finds nothing but what may be chance, with their columns as they were.
+
+    Null and empty texts stay, repeated rows all stay or all go, and an empty table gives no rows.
+    """
     row = unused_name(docs, "row")
     judged = find_leaks(docs.select(F.struct("*").alias(row), "doc_id", "text"), benchmark, matching)
-    return judged.where(F.size("leaks") == 0).select(f"{row}.*")
+    return judged.where(~matching.is_contaminated()).select(f"{row}.*")
 
 
-def normalise(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The code points that are compared, and a mask of the places in `text` that they come from."""
-    codes = folded(text)
+def normalise(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points that are compared, each text between spaces, and a mask of the places that they come from."""
+    codes = folded("".join(f" {text} " for text in texts))
     kept = codes != SPACE
     kept[1:] |= codes[:-1] != SPACE
+    kept[starts_of(lengths(texts) + 2)] = True
     return codes[kept], kept
 
 
 class BenchmarkIndex:
-    """Some benchmark items, each in the index that suits its length."""
+    """Some benchmark items, in one index for each q that they need."""
 
     def __init__(self, pieces: list[Piece], matching: Matching):
-        self.indexes = []
-        if passages := [piece for piece in pieces if len(piece.starts)]:
-            self.indexes.append(PassageIndex(passages, matching))
-        if phrases := [piece for piece in pieces if not len(piece.starts)]:
-            self.indexes.append(PhraseIndex(phrases))
+        by_q = defaultdict(list)
+        for piece in pieces:
+            by_q[matching.q_for(piece.sizes)].append(piece)
+        self.indexes = [PassageIndex(own, matching, q) for q, own in by_q.items()]
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, (item_id, start, end, edits) of the items that it quotes."""
-        codes, kept = normalise(" ".join([*texts, ""]))
-        text_starts = starts_of(lengths(texts) + 1)
+        """For each text, (item_id, start, end, edits, bits) of the items that it holds."""
+        codes, kept = normalise(texts)
+        text_starts = starts_of(lengths(texts) + 2)
         sizes = np.add.reduceat(kept, text_starts, dtype=np.int64)
         begins = starts_of(sizes)
         leaks = [defaultdict(list) for _ in texts]
         origin = None
         matches = chain.from_iterable(index.find(codes, begins, begins + sizes) for index in self.indexes)
-        for text, item_id, left, right, edits in matches:
+        for text, item_id, left, right, edits, bits in matches:
             origin = np.flatnonzero(kept) if origin is None else origin
-            first, last = origin[[left, right - 1]] - text_starts[text]
-            leaks[text][item_id].append((int(first), min(int(last) + 1, len(texts[text])), int(edits)))
+            first, last = (origin[[left, right - 1]] - text_starts[text]).tolist()
+            leaks[text][item_id].append((max(first - 1, 0), min(last, len(texts[text])), int(edits), float(bits)))
         return [[(item_id, *_merged(regions)) for item_id, regions in found.items()] for found in leaks]
 
 
-class PhraseIndex:
-    """Short items, found as whole words. Hashes of their prefixes tell how far a text is worth following."""
-
-    def __init__(self, pieces: list[Piece]):
-        self.item_ids = defaultdict(set)
-        for piece in pieces:
-            self.item_ids[piece.codes.tobytes()].add(piece.item_id)
-        self.codes = np.concatenate([piece.codes for piece in pieces])
-        self.sizes = lengths([piece.codes for piece in pieces])
-
-    def find(self, codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        """(document, item_id, start, end, 0) of the stretches of `codes` from the first to the last use of an item."""
-        breaks, (is_prefix, is_phrase) = _word_breaks().take(codes), self._filters
-        edges = np.r_[True, breaks[:-1] | breaks[1:]]
-        spans = {}
-        for start in range(0, len(codes), BLOCK_SIZE):
-            at = start + np.flatnonzero(edges[start : start + BLOCK_SIZE])
-            hashes = np.zeros(len(at), np.uint64)
-            for size in range(1, self.sizes.max() + 1):
-                hashes = (hashes + codes.take(at + size - 1, mode="clip")) * _MIX
-                slots = (hashes >> (64 - _FILTER_BITS)).view(np.int64)
-                whole = at[is_phrase.take(slots) & edges.take(at + size, mode="clip")]
-                for doc, left in zip(np.searchsorted(begins, whole, "right") - 1, whole):
-                    if left + size <= ends[doc]:
-                        spans.setdefault((doc, codes[left : left + size].tobytes()), [left, None])[1] = left + size
-                going = is_prefix.take(slots)
-                at, hashes = at[going], hashes[going]
-        for (doc, phrase), span in spans.items():
-            yield from ((doc, item_id, *span, 0) for item_id in self.item_ids.get(phrase, ()))
-
-    @cached_property
-    def _filters(self) -> np.ndarray:
-        """Which hashes may be those of a phrase's beginning, and which of a whole phrase."""
-        present = np.zeros((2, 2**_FILTER_BITS), bool)
-        at, hashes = starts_of(self.sizes), np.zeros(len(self.sizes), np.uint64)
-        for size in range(1, self.sizes.max() + 1):
-            hashes = (hashes + self.codes.take(at + size - 1, mode="clip")) * _MIX
-            present[0, hashes[self.sizes > size] >> (64 - _FILTER_BITS)] = True
-            present[1, hashes[self.sizes == size] >> (64 - _FILTER_BITS)] = True
-        return present
-
-
 class PassageIndex:
     """The q-grams of some benchmark items, sorted by hash. A collision can only add work, never a leak."""
 
-    def __init__(self, pieces: list[Piece], matching: Matching):
-        self.matching = matching
+    def __init__(self, pieces: list[Piece], matching: Matching, q: int):
+        self.matching, self.q = matching, q
         self.item_ids, codes, starts, sizes = zip(*pieces)
         self.codes, self.begins = np.concatenate(codes), starts_of(lengths(codes))
         self.starts = (np.concatenate(starts) + self.begins.repeat(lengths(starts))).astype(np.int32)
         self.sizes = np.concatenate(sizes).astype(np.int32)
+        information = edges_of(np.concatenate([*map(_information, codes)]))
+        self.bits = (information[self.starts + self.sizes] - information[self.starts]).astype(np.int32)
         # For each q-gram, the lowest bound of the passages that hold it.
         needs = np.full(len(self.codes), matching.passage, np.int32)
-        bounds = matching.bound(self.sizes).astype(np.int32)
-        for nth in range(matching.passage - matching.q + 1):
-            holding = self.sizes >= nth + matching.q
+        bounds = matching.bound(self.sizes, q).astype(np.int32)
+        for nth in range(matching.passage - q + 1):
+            holding = self.sizes >= nth + q
             np.minimum.at(needs, self.starts[holding] + nth, bounds[holding])
-        piece, offset = expand(lengths(codes) - matching.q + 1)
+        piece, offset = expand(lengths(codes) - q + 1)
         places = self.begins[piece] + offset
-        hashes = _gram_hashes(self.codes, matching.q)[places]
+        hashes = _gram_hashes(self.codes, q)[places]
         order = np.argsort(hashes)
         self.hashes, self.needs = hashes[order], needs[places[order]]
         self.piece, self.offset = piece[order].astype(np.int32), offset[order].astype(np.int32)
 
     def find(self, codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        """(document, item_id, start, end, edits) of stretches of `codes` in which passages of an item occur."""
+        """(document, item_id, start, end, edits, bits) of stretches of `codes` that hold passages of an item."""
         for start in range(0, len(codes), BLOCK_SIZE):
             for doc, piece, passage, left in self._candidates(codes, begins, start, start + BLOCK_SIZE):
                 low, high, sizes = begins[doc], ends[doc], self.sizes[passage]
                 edits = self._align(codes, passage, left, low, high)
                 right = np.minimum(left + sizes + 2 * self.matching.band_step, high)
-                found = np.array([doc, piece, np.maximum(left, low), right, edits])
+                found = np.array([doc, piece, np.maximum(left, low), right, edits, passage])
                 found = found[:, edits <= self.matching.budget(sizes)]
-                doc, piece, left, right, edits = found[:, np.lexsort(found[:2])]
+                doc, piece, left, right, edits, passage = found[:, np.lexsort(found[:2])]
+                # Each edit could have been one of three kinds at any place, which makes a match that much likelier.
+                bits = self.bits[passage] - edits * np.log2(3 * self.sizes[passage])
                 heads = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(piece, prepend=-1))
                 yield from zip(
                     doc[heads],
@@ -238,12 +215,13 @@ class PassageIndex:
                     np.minimum.reduceat(left, heads),
                     np.maximum.reduceat(right, heads),
                     np.minimum.reduceat(edits, heads),
+                    np.maximum.reduceat(bits, heads),
                 )
 
     def _candidates(self, codes: np.ndarray, begins: np.ndarray, start: int, stop: int) -> Iterator[np.ndarray]:
         """Rows of document, piece, passage and place: where a passage reaches its bound, from `start` to `stop`."""
         step, reach = self.matching.band_step, 2 * self.matching.passage
-        hashes = _gram_hashes(codes[start : stop + reach], self.matching.q)
+        hashes = _gram_hashes(codes[start : stop + reach], self.q)
         at = np.flatnonzero(self._may_hold.take((hashes >> (64 - _FILTER_BITS)).view(np.int64)))
         first = np.searchsorted(self.hashes, hashes[at])
         counts = np.searchsorted(self.hashes, hashes[at], "right") - first
@@ -273,7 +251,7 @@ class PassageIndex:
 
     def _slide(self, cell: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Given the band and benchmark place of shared q-grams, the bands and passages that reach the bound."""
-        q, total = self.matching.q, len(self.codes)
+        q, total = self.q, len(self.codes)
         hits = np.sort(cell * total + place)
         cell, place = np.divmod(hits, total)
         # Each passage is taken up at the first shared q-gram that is not before its start.
@@ -288,7 +266,7 @@ class PassageIndex:
             passage = first[hit] + nth
             sizes = self.sizes[passage]
             shared = np.searchsorted(hits, cell[hit] * total + self.starts[passage] + sizes - q, "right") - hit
-            if (retained := shared >= self.matching.bound(sizes)).any():
+            if (retained := shared >= self.matching.bound(sizes, q)).any():
                 yield cell[hit[retained]], passage[retained]
 
     def _align(
@@ -326,19 +304,20 @@ def _search(index: Broadcast, texts: list[str]) -> list[list[tuple]]:
     return index.value.search(texts)
 
 
-def _merged(regions: list[tuple[int, int, int]]) -> tuple[int, int, int]:
-    starts, ends, edits = zip(*regions)
-    return min(starts), max(ends), min(edits)
+def _merged(regions: list[tuple]) -> tuple[int, int, int, float]:
+    starts, ends, edits, bits = zip(*regions)
+    return min(starts), max(ends), min(edits), max(bits)
 
 
 def _pieces(item_id: int | None, text: str, matching: Matching) -> Iterator[Piece]:
     """All passages of an item. A long item comes in pieces, which overlap so that each passage is whole in one."""
-    codes, _ = normalise(text)
-    if len(codes) and codes[-1] == SPACE:
-        codes = codes[:-1]
-    if len(codes) < matching.min_chars:
-        if len(codes):
-            yield Piece(item_id, codes, _NO_PASSAGES, _NO_PASSAGES)
+    spaced, _ = normalise([text])
+    if not len(codes := spaced[1:-1]):
+        return
+    if len(spaced) <= matching.passage and not matching.budget(np.array(len(spaced))):
+        open_start, open_end = (bool(_UNSPACED.match(chr(code))) for code in codes[[0, -1]])
+        codes = spaced[open_start : len(spaced) - open_end]
+        yield Piece(item_id, codes, np.array([0]), np.array([len(codes)]))
         return
     size = min(matching.passage, len(codes))
     words = np.r_[0, np.flatnonzero(codes == SPACE) + 1, len(codes) + 1]
@@ -351,15 +330,13 @@ def _pieces(item_id: int | None, text: str, matching: Matching) -> Iterator[Piec
         yield Piece(item_id, codes[begin:end], starts[own] - begin, sizes[own])
 
 
-@cache
-def _word_breaks() -> np.ndarray:
-    """For each code point, whether a word may start or end beside it."""
-    scripts = "".join(rf"\p{{scx={script}}}" for script in _UNSPACED_SCRIPTS)
-    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
-    breaks = np.zeros(len(characters), bool)
-    for run in regex.finditer(f"[ {scripts}]+", characters):
-        breaks[run.start() : run.end()] = True
-    return breaks
+def _information(codes: np.ndarray) -> np.ndarray:
+    """The bits that each character adds: by its size in UTF-8, and none if it only carries on a short period."""
+    bits = _BITS_PER_BYTE * (1 + np.searchsorted([0x80, 0x800], codes, "right"))
+    for period in range(1, _LONGEST_PERIOD + 1):
+        same = codes[period:] == codes[:-period]
+        bits[period + 3 :][same[3:] & same[2:-1] & same[1:-2] & same[:-3]] = 0
+    return bits
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:

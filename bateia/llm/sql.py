@@ -57,6 +57,7 @@ WITH pieces AS (
     JOIN grams rest ON rest.lang = cuts.lang AND rest.gram = cuts.gram[k + 1:]
     QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.gram ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
 """

@@ -27,6 +27,7 @@ BLOCK_COMPONENTS = 2**21
 BLOCKS_PER_WAVE = 2
 _NARROWEST = 64
 _SMALLEST_SHARD = 1_000
+_CELL = ("block", "shard")
 _HITS = "query_id long, query long, vec_id long, score long, order string"
 
 
@@ -65,7 +66,7 @@ def top_inner_products(
         offered = vectors.withColumn("shard", _dealt(shards)).withColumn("block", _each_of(first, last))
         # Partitions are not left to adaptive execution, which would size them by their bytes and not by their work.
         tasks = 2 * shards * (last - first + 1)
-        asked, offered = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asked, offered))
+        asked, offered = (side.repartition(tasks, *_CELL).groupBy(*_CELL) for side in (asked, offered))
         hits = asked.cogroup(offered).applyInArrow(search, _HITS)
         best = top_k_per_group(hits, ["query"], [F.desc("score"), F.desc("order"), F.asc("vec_id")], k, "rank")
         score = F.when(F.col("order").isNull(), F.col("score")).alias("score")
@@ -120,7 +121,6 @@ def _sortable(scores: np.ndarray) -> dict[str, pa.Array]:
         return {"score": pa.array(scores.astype(np.int64)), "order": pa.nulls(len(scores), pa.string())}
     # Two doubles multiply to less than 2 ** 2048, so every sum is positive after this shift, and has 526 digits.
     limit, shift = 2**63 - 1, 2**2101
-    return {
-        "score": pa.array([max(-limit, min(int(score), limit)) for score in scores], pa.int64()),
-        "order": pa.array([f"{int(score) + shift:x}" if abs(score) >= limit else None for score in scores], pa.string()),
-    }
+    held = [max(-limit, min(int(score), limit)) for score in scores]
+    order = [f"{int(score) + shift:x}" if abs(score) >= limit else None for score in scores]
+    return {"score": pa.array(held, pa.int64()), "order": pa.array(order, pa.string())}

@@ -43,10 +43,10 @@ def plain_collocations(counts: Counter, min_count: int, top: int) -> list[tuple]
         candidates = {" ".join(gram): gram for gram, count in own.items() if len(gram) > 1 and count >= min_count}
         scored = []
         for phrase, gram in candidates.items():
-            holders = (own[longer] for text, longer in candidates.items() if longer != gram and f" {phrase} " in f" {text} ")
-            if 2 * max(holders, default=0) < (count := own[gram]):
+            holders = {longer for text, longer in candidates.items() if f" {phrase} " in f" {text} "} - {gram}
+            if 2 * max(map(own.get, holders), default=0) < (count := own[gram]):
                 parts = [(k, own[gram[:k]], own[gram[k:]]) for k in range(1, len(gram))]
-                score, _, left, right = min((10**6 * count**2 // (left * right), k, left, right) for k, left, right in parts)
+                score, _, left, right = min((10**6 * count**2 // (cut[1] * cut[2]), *cut) for cut in parts)
                 scored.append((phrase, count, left, right, total, score))
         scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
         found += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
@@ -57,7 +57,7 @@ def plain_collocations(counts: Counter, min_count: int, top: int) -> list[tuple]
 def test_counts_are_exact_whatever_collides(spark, chunk_bytes, fingerprint_bits):
     docs = frame(spark, TEXTS, corpus()).repartition(3)
     counts = count_phrases(docs, 3, 4, chunk_bytes=chunk_bytes, fingerprint_bits=fingerprint_bits)
-    expected = [(lang, " ".join(gram), count) for (lang, gram), count in plain_counts(corpus(), 3).items() if count >= 4]
+    expected = [(lang, " ".join(gram), n) for (lang, gram), n in plain_counts(corpus(), 3).items() if n >= 4]
     assert rows_of(counts.phrases) == sorted(expected)
 
 
