@@ -3,15 +3,21 @@
 import string
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.llm.frames import join_by_key, keep_rows, row_key, shuffle_partitions, store, whole_text
-from bateia.session import new_scratch_folder
+from bateia.session import new_scratch_folder, session_settings
 from bateia.sources.files import Folder
 
+# Only with this does Spark take a bucket of one sorted file to be sorted.
+SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+MAX_RUNS = 16
 _LAYOUT_PREFIX = "buckets-"
+_ENTRY = "digest BINARY, keep_id BIGINT"
+_MERGED, _COMPLETE = "-merged", "_COMPLETE"
 
 
 def text_digest() -> Column:
@@ -23,10 +29,11 @@ def text_digest() -> Column:
 class DigestIndex:
     """Every text seen so far, as a table at `path` that is bucketed and sorted by digest.
 
-    The index holds one row per distinct text, naming the document that stays. A batch is compared with it by
-    a sort-merge anti-join in which only the batch is shuffled, and its unseen digests are appended. So the
-    first batch that brings a text decides, and within a batch the largest `doc_id` stays. Adding a batch again
-    appends nothing and gives the same answer, which makes a stopped job safe to rerun. Use one writer at a time.
+    The index holds one row per distinct text, naming the document that stays. A batch is compared with it by a
+    sort-merge anti-join, and its unseen digests are appended as a run of one sorted file per bucket. Every run is
+    read in the order in which it is stored, so only the batch is ever shuffled or sorted. The first batch that
+    brings a text decides, and within a batch the largest `doc_id` stays. Adding rows again appends nothing and gives
+    the same answer, which makes a stopped job safe to rerun. Use one writer at a time.
 
     `buckets` applies when the index is first made, and defaults to the number of shuffle partitions.
     """
@@ -40,53 +47,87 @@ class DigestIndex:
         """A new, empty index in the shared folder."""
         return cls(spark, new_scratch_folder(spark))
 
-    def add(self, docs: DataFrame) -> DataFrame:
-        """Index a batch, and return for each of its rows `doc_id`, `keep_id`, `group_size`, `kept` and `digest`.
+    def add(self, docs: DataFrame, batches: int = 1) -> DataFrame:
+        """Index `docs`, and return for each of its rows `doc_id`, `keep_id`, `group_size`, `kept` and `digest`.
 
-        `group_size` counts the equal texts in this batch. A null text is empty and a null id loses every tie.
-        Of a row that is repeated whole, one copy is `kept`. No other column is read; an empty batch gives no rows.
+        The rows enter in so many `batches` of falling ids, each of which is stored before the next. That does not
+        change the result. `group_size` counts the equal texts in `docs`. A null text is empty and a null id loses
+        every tie. Of a row that is repeated whole, one copy is `kept`. No other column is read, and an empty table
+        gives no rows.
         """
-        rows, groups = self._add(docs)
+        rows, groups = self._add(docs, batches)
         return join_by_key(rows, groups, "digest", "group_size").select(
             "doc_id", "keep_id", "group_size", F.col("row").eqNullSafe(F.col("kept_row")).alias("kept"), "digest"
         )
 
-    def drop_duplicates(self, docs: DataFrame) -> DataFrame:
-        """Index a batch, and return the rows of it that stay, with all their columns."""
-        _, groups = self._add(docs)
+    def drop_duplicates(self, docs: DataFrame, batches: int = 1) -> DataFrame:
+        """Index `docs` as `add` does, and return the rows that stay, with all their columns as they were.
+
+        Null and empty texts are copies of each other, a repeated row stays once, and an empty table gives no rows.
+        """
+        _, groups = self._add(docs, batches)
         return keep_rows(docs, groups.where(F.col("kept_row").isNotNull()))
 
     def entries(self) -> DataFrame:
         """The `digest` and `keep_id` of every indexed text."""
-        return self.spark.table(self._table())
+        return self._union(self._runs())
 
     def unseen(self, batch: DataFrame) -> DataFrame:
-        """The rows of `batch` whose `digest` is not in the index."""
-        return batch.join(self.entries().hint("merge"), "digest", "left_anti")
-
-    def _add(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The batch as narrow rows, and one row for each of its distinct texts. No text is shuffled."""
+        """The rows of `batch` whose `digest` is not in the index. Run it under `SORTED_SCANS`."""
+        for run in self._runs():
+            batch = batch.join(self._read(run).hint("merge"), "digest", "left_anti")
+        return batch
+
+    def compact(self) -> None:
+        """Merge all runs into one, as happens by itself beyond `MAX_RUNS`. The old ones go to `.retired`."""
+        if len(old := self._runs()) > 1:
+            self._folder().child(self._append(self._union(old), _MERGED)).touch(_COMPLETE)
+            self._folder().move_into(self._folder().child(".retired"), old)
+
+    def _add(self, docs: DataFrame, batches: int) -> tuple[DataFrame, DataFrame]:
+        """`docs` as narrow rows, and one row for each of its distinct texts. No text is shuffled."""
+        if len(self._runs()) > MAX_RUNS:
+            self.compact()
         columns = [F.col("doc_id").cast("long"), row_key().alias("key"), text_digest().alias("digest")]
         rows = store(docs.select(*columns, F.monotonically_increasing_id().alias("row")))
+        added = []
+        with session_settings(self.spark, SORTED_SCANS):
+            for batch in _by_falling_ids(rows, batches):
+                added.append(self._append(self.unseen(batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))))
+
         last = F.max(F.struct("doc_id", "key", "row")).alias("last")
-        batch = store(rows.groupBy("digest").agg(last, F.count("*").alias("group_size")))
-        self._append(self.unseen(batch).select("digest", F.col("last.doc_id").alias("keep_id")))
+        groups, keepers = store(rows.groupBy("digest").agg(last, F.count("*").alias("group_size"))), self._union(added)
+        if keepers.count() < groups.count():
+            keepers = self.entries()
         kept_row = F.when(F.col("keep_id").eqNullSafe(F.col("last.doc_id")), F.col("last.row"))
-        groups = batch.join(self.entries().hint("merge"), "digest").withColumn("kept_row", kept_row)
+        groups = groups.join(keepers.hint("merge"), "digest").withColumn("kept_row", kept_row)
         return rows.drop("key"), groups.select("digest", "keep_id", "group_size", "last.key", "kept_row")
 
-    def _append(self, entries: DataFrame) -> None:
-        """Write one sorted file per bucket aside, then move them in. Each entry stands alone, so any part may land.
-
-        Spark's own append would also commit what a killed job left in the folder, and so enter a digest twice.
-        """
+    def _append(self, entries: DataFrame, suffix: str = "") -> str:
+        """Write one sorted file per bucket aside, then move them in. Each entry stands alone, so any part may land."""
         buckets, name = self._bucket_count(), f"new_digests_{uuid.uuid4().hex}"
         staging = Folder(self.spark, self.path).child(f".{name}")
         writer = entries.repartition(buckets, "digest").write.bucketBy(buckets, "digest").sortBy("digest")
         writer.saveAsTable(name, "parquet", path=staging.absolute)
         self.spark.sql(f"DROP TABLE {name}")
-        staging.move_contents_into(self._folder())
+        newest = max(self._folder().visible_names(), default="0").removesuffix(_MERGED)
+        run = f"{int(newest) + 1:09}{suffix}"
+        staging.move_contents_into(self._folder().child(run))
         staging.remove()
+        return run
+
+    def _runs(self) -> list[str]:
+        """The runs in use. A merged run stands for all before it once it is complete, and until then for nothing."""
+        folder, runs = self._folder(), []
+        for run in folder.visible_names():
+            if not run.endswith(_MERGED):
+                runs.append(run)
+            elif folder.child(run).has(_COMPLETE):
+                runs = [run]
+        return runs
+
+    def _union(self, runs: list[str]) -> DataFrame:
+        return reduce(DataFrame.union, map(self._read, runs)) if runs else self.spark.createDataFrame([], _ENTRY)
 
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path).child(f"{_LAYOUT_PREFIX}{self._bucket_count()}")
@@ -98,15 +139,22 @@ class DigestIndex:
                 return int(name.removeprefix(_LAYOUT_PREFIX))
         return self.buckets or shuffle_partitions(self.spark)
 
-    def _table(self) -> str:
-        """Make the index known to this session's catalog, which is where Spark keeps bucketing."""
-        buckets, folder = self._bucket_count(), self._folder()
-        folder.create()
+    def _read(self, run: str) -> DataFrame:
+        """Make a run known to this session's catalog, which is where Spark keeps bucketing."""
+        buckets, folder = self._bucket_count(), self._folder().child(run)
         name = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, folder.absolute).hex}"
         location = folder.absolute.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({_ENTRY}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         self.spark.catalog.refreshTable(name)
-        return name
+        return self.spark.table(name)
+
+
+def _by_falling_ids(rows: DataFrame, batches: int) -> list[DataFrame]:
+    """`rows` in ranges of `doc_id` of about equal size, the largest ids first and null ids last."""
+    shares = [number / batches for number in range(1, batches)]
+    cuts = rows.agg(F.approx_percentile("doc_id", shares, 100)).first()[0] if shares else None
+    place = sum((F.coalesce(F.col("doc_id") <= cut, F.lit(True)).cast("int") for cut in cuts or ()), F.lit(0))
+    return [rows.where(place == number) for number in range(len(cuts or ()) + 1)]

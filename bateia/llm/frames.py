@@ -11,10 +11,10 @@ LARGEST_ID = 2**63 - 1
 ROW_GROUP_BYTES = 16 * 2**20
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back, so that a lost executor cannot change them."""
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `rows` to a new shared folder and read them back, so that a lost executor cannot change them."""
     spark = rows.sparkSession
-    path = new_scratch_folder(spark)
+    path = path or new_scratch_folder(spark)
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         sizes = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
         rows.write.options(**sizes).parquet(path, compression="zstd")

@@ -1,11 +1,13 @@
 import hashlib
+from collections import defaultdict
 from itertools import count
 
 import duckdb
 import pytest
 
 from bateia.llm import queries, sql
-from bateia.llm.exact_dedup import DigestIndex
+from bateia.llm.exact_dedup import SORTED_SCANS, DigestIndex
+from bateia.session import session_settings
 from bateia.sources.files import Folder
 from tests.llm.corpus import documents, odd_rows
 from tests.support import Stopped, frame, plan_of, rows_of, stop_at
@@ -42,7 +44,8 @@ def test_one_copy_of_a_repeated_row_is_kept(spark, index):
 
 def test_a_later_batch_meets_the_index_in_a_new_session_and_a_rerun_adds_nothing(spark, index):
     index.add(documents(spark, [(1, "old"), (2, "old"), (3, "other")]))
-    spark.sql(f"DROP TABLE {index._table()}")
+    for table in spark.sql("SHOW TABLES LIKE 'digest_index_*'").collect():
+        spark.sql(f"DROP TABLE {table.tableName}")
     reopened, batch = DigestIndex(spark, index.path, buckets=7), documents(spark, [(9, "OLD"), (10, "new")])
     for _ in range(2):
         assert rows_of(reopened.add(batch), *VERDICT) == [(9, 2, 1, False), (10, 10, 1, True)]
@@ -61,11 +64,30 @@ def test_a_job_that_stops_halfway_through_its_append_can_be_rerun(spark, index,
     ) == rows_of(index.entries(), "keep_id") == [*zip(range(40, 80))]
 
 
-def test_the_anti_join_merges_and_does_not_shuffle_the_index(spark, index):
-    index.add(documents(spark, odd_rows()))
-    plan = plan_of(index.unseen(frame(spark, "digest binary", [(b"x",)])))
-    assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1
+def test_batches_agree_with_brute_force_and_the_index_is_never_shuffled_or_sorted(spark, index, monkeypatch):
+    rows = odd_rows() + [(n, f"{'tT'[n % 2]}ext {n * n % 23}") for n in range(90)]
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[(text or "").encode().lower()].append(doc_id)
+    expected = []
+    for ids in groups.values():
+        ids.sort(key=lambda doc_id: (doc_id is not None, doc_id), reverse=True)
+        expected += [(doc_id, ids[0], len(ids), place == 0) for place, doc_id in enumerate(ids)]
+    verdicts = rows_of(index.add(documents(spark, rows), batches=3), *VERDICT)
+    assert sorted(verdicts, key=repr) == sorted(expected, key=repr)
+
+    def assert_merges_with(runs: int) -> None:
+        with session_settings(spark, SORTED_SCANS):
+            plan = plan_of(index.unseen(frame(spark, "digest binary", [(b"x",)])))
+        assert plan.count("SortMergeJoin") == plan.count("LeftAnti") == plan.count("Bucketed: true") == runs
+        assert plan.count("Exchange") == plan.count("Sort [") == 1 and index.entries().count() == len(groups)
+
+    stop_at(monkeypatch, Folder, "touch")
+    with pytest.raises(Stopped):
+        index.compact()
+    assert_merges_with(runs=3)
+    index.compact()
+    assert_merges_with(runs=1)
 
 
 def test_the_query_matches_its_sql(spark, given_tables):
