@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate, then tokenize.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds `labels` and
-`benchmark`. All but the last return rows of their input unchanged; the docstrings of the operators in
-`bateia.llm` say how nulls, empty texts, ties and repeated rows fare.
+`benchmark`. All but the last return rows of their input unchanged, with any further columns whatever their names.
+Texts are read whole however long they are, and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,32 +12,49 @@ from bateia.llm import bpe
 from bateia.llm.decontamination import drop_contaminated
 from bateia.llm.exact_dedup import DigestIndex
 from bateia.llm.frames import store
-from bateia.llm.queries import public_vocabulary, quality_model, read_table
+from bateia.llm.queries import INDEX_BATCHES, public_vocabulary, quality_model, read_table
 from bateia.llm.simhash import drop_near_duplicates
+from bateia.session import new_scratch_folder, scratch_scope
+from bateia.sources.files import Folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects. Without any label, all stay."""
+    """Drop what a classifier trained on the labelled documents rejects. Without any label, all stay.
+
+    A null or empty text is scored as one without words, and equal texts all stay or all go.
+    """
     return quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A-Z, keep the one with the largest id."""
-    return DigestIndex.scratch(spark).drop_duplicates(docs)
+    """Of texts that differ only in the case of A-Z, keep the one with the largest id.
+
+    A null text equals the empty one, a null id loses to any other, and a repeated row stays once.
+    """
+    return DigestIndex.scratch(spark).drop_duplicates(docs, INDEX_BATCHES)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by fingerprints at most 3 bits apart, keep the document with the smallest id."""
+    """Of each group linked by fingerprints at most 3 bits apart, keep the document with the smallest id.
+
+    Null and wordless texts form one group, a null id loses to any other, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a passage of the benchmark."""
+    """Drop the documents that quote a passage of the benchmark. With an empty benchmark, all stay.
+
+    Null and empty texts quote nothing, and equal texts all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each document, `doc_id`, its token `ids`, `n_tokens`, and the digest of what the ids decode to."""
+    """For each row, `doc_id`, its token `ids`, `n_tokens`, and the digest of what the ids decode to.
+
+    Null and empty texts have no tokens, null and repeated ids are carried as they are, and no other column is read.
+    """
     return bpe.encode(docs, public_vocabulary(), and_decode=True).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
@@ -53,8 +70,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a folder. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the `documents` of a folder. Each result is written as Parquet and read back.
+
+    Once it is stored, the stage's working files and the result of the stage before it are removed.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        results.append(new_scratch_folder(spark))
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), results[-1])
+        if len(results) > 1:
+            Folder(spark, results[-2]).remove()
     return docs
