@@ -1,12 +1,16 @@
 import hashlib
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bateia.llm.frames import store
 from bateia.llm.queries import read_table
+from bateia.session import shared_folder
 from tests.llm.corpus import odd_rows, prose
+from tests.llm.test_odd_tables import OUTPUTS, WORKING
 from tests.support import rows_of
 
 COLUMNS = pa.schema(
@@ -60,6 +64,20 @@ def test_odd_rows_without_labels_or_benchmark(spark, tmp_path):
     ]
 
 
-def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
+def test_further_columns_pass_through_the_stages_whatever_their_names(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(n, prose(n, 50)) for n in range(3)], {1: 1}, [prose(9, 30)])
+    clashing = (F.lit(f"my {name}").alias(name) for name in WORKING + OUTPUTS + ["ids", "n_tokens", "fingerprint"])
+    docs = given = read_table(spark, folder, "documents").select("*", *clashing)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = store(stage(spark, docs, folder))
+    assert docs.columns == given.columns and rows_of(docs) == rows_of(given)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).where("n_tokens > 50").count() == 3
+
+
+def test_an_empty_corpus_gives_no_rows_and_a_run_leaves_only_its_result(spark, tmp_path):
+    shared_folder(spark)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("bateia-*"))
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}, []))
+    assert len(set(shared.glob("bateia-*")) - before) == 1
     assert result.collect() == [] and result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
