@@ -70,7 +70,7 @@ class DigestIndex:
 
     def entries(self) -> DataFrame:
         """The `digest` and `keep_id` of every indexed text."""
-        return self._union(self._runs())
+        return self._entries_of(self._runs())
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of `batch` whose `digest` is not in the index. Run it under `SORTED_SCANS`."""
@@ -81,7 +81,7 @@ class DigestIndex:
     def compact(self) -> None:
         """Merge all runs into one, as happens by itself beyond `MAX_RUNS`. The old ones go to `.retired`."""
         if len(old := self._runs()) > 1:
-            self._folder().child(self._append(self._union(old), _MERGED)).touch(_COMPLETE)
+            self._folder().child(self._append(self._entries_of(old), _MERGED)).touch(_COMPLETE)
             self._folder().move_into(self._folder().child(".retired"), old)
 
     def _add(self, docs: DataFrame, batches: int) -> tuple[DataFrame, DataFrame]:
@@ -90,18 +90,19 @@ class DigestIndex:
             self.compact()
         columns = [F.col("doc_id").cast("long"), row_key().alias("key"), text_digest().alias("digest")]
         rows = store(docs.select(*columns, F.monotonically_increasing_id().alias("row")))
-        added = []
-        with session_settings(self.spark, SORTED_SCANS):
-            for batch in _by_falling_ids(rows, batches):
-                added.append(self._append(self.unseen(batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))))
-
         last = F.max(F.struct("doc_id", "key", "row")).alias("last")
-        groups, keepers = store(rows.groupBy("digest").agg(last, F.count("*").alias("group_size"))), self._union(added)
-        if keepers.count() < groups.count():
-            keepers = self.entries()
-        kept_row = F.when(F.col("keep_id").eqNullSafe(F.col("last.doc_id")), F.col("last.row"))
-        groups = groups.join(keepers.hint("merge"), "digest").withColumn("kept_row", kept_row)
-        return rows.drop("key"), groups.select("digest", "keep_id", "group_size", "last.key", "kept_row")
+        groups = store(rows.groupBy("digest").agg(last, F.count("*").alias("group_size")))
+        with session_settings(self.spark, SORTED_SCANS):
+            runs = [
+                self._append(self.unseen(batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))))
+                for batch in _by_falling_ids(rows, batches)
+            ]
+            # Older runs are read a second time only to name the documents that stay for texts which they had.
+            if self._entries_of(runs).count() < groups.count():
+                runs = self._runs()
+            named = reduce(DataFrame.union, (groups.join(self._read(run).hint("merge"), "digest") for run in runs))
+            kept_row = F.when(F.col("keep_id").eqNullSafe(F.col("last.doc_id")), F.col("last.row")).alias("kept_row")
+            return rows.drop("key"), store(named.select("digest", "keep_id", "group_size", "last.key", kept_row))
 
     def _append(self, entries: DataFrame, suffix: str = "") -> str:
         """Write one sorted file per bucket aside, then move them in. Each entry stands alone, so any part may land."""
@@ -126,8 +127,8 @@ class DigestIndex:
                 runs = [run]
         return runs
 
-    def _union(self, runs: list[str]) -> DataFrame:
-        return reduce(DataFrame.union, map(self._read, runs)) if runs else self.spark.createDataFrame([], _ENTRY)
+    def _entries_of(self, runs: list[str]) -> DataFrame:
+        return self.spark.read.schema(_ENTRY).parquet(*(self._folder().child(run).path for run in runs))
 
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path).child(f"{_LAYOUT_PREFIX}{self._bucket_count()}")

@@ -61,7 +61,8 @@ def test_odd_rows_match_brute_force_in_any_blocks(spark, block_components):
     odd = [None, [], [0.0] * 6, [0.5], [0.3] * 9, [1.0, None], [math.nan], [math.inf], [-math.inf], [-1e-9] * 6]
     rows += [*enumerate(odd, 200), (None, [9.0] * 6), rows[1], (-(2**63), [0.9] * 6)]
     asked = rows[:10] + rows[-14:]
-    tables = (frame(spark, VECTORS, own).selectExpr("*", "1 AS row", "2 AS score", "3 AS shard") for own in (asked, rows))
+    clashing = ["1 AS row", "2 AS score", "3 AS shard"]
+    tables = (frame(spark, VECTORS, own).selectExpr("*", *clashing) for own in (asked, rows))
     assert rows_of(top_inner_products(*tables, 5, block_components=block_components)) == plain_search(asked, rows, 5)
 
 
