@@ -23,10 +23,10 @@ from bateia.llm.bpe import SPLIT_PATTERN
 from bateia.llm.tasks import SPACE, as_binary, edges_of, expand, from_binary, lengths
 
 _WORD_MARK = "▁"
-_SPACE_INSIDE = re.compile(rb"[^ ] ")
 # The bytes with which the white space beyond ASCII starts in UTF-8.
-_WIDE_SPACE_STARTS = [0xC2, 0xE1, 0xE2, 0xE3]
-_STARTS_WORD = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), _WIDE_SPACE_STARTS)
+_WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
+_STARTS_WORD = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), list(_WIDE_SPACE_STARTS))
+_SPANS_WORDS = re.compile(rb"[^ ] (?![\x00- %b])" % _WIDE_SPACE_STARTS)
 _LONG_WORD = 1_000
 
 
@@ -90,7 +90,7 @@ class Tokenizer(ABC):
     @cached_property
     def keeps_words_apart(self) -> bool:
         """Whether a text has the same tokens as its words have one by one, because no token can span two."""
-        return not any(map(_SPACE_INSIDE.search, self.token_bytes))
+        return not any(map(_SPANS_WORDS.search, self.token_bytes))
 
     def encode_distinct(self, words: pa.Array) -> tuple[Tokens, np.ndarray]:
         """The tokens of each word, and whether their bytes fail to spell it."""
