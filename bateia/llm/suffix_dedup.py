@@ -1,7 +1,8 @@
 """Removing passages that an earlier document already has, by sorting the suffixes of the whole corpus.
 
 1. A sample of suffixes is sorted, and every few of them becomes a splitter.
-2. The splitters range-partition all suffixes by their leading bytes into buckets of bounded size.
+2. The splitters range-partition all suffixes by their leading bytes into buckets of bounded size. If they are many,
+   a few of them deal the suffixes into ranges first, and each range is then dealt by its own.
 3. Each bucket is sorted by multikey quicksort. It also receives the splitter below it, a real suffix of the
    corpus, which carries the comparison across the boundary.
 4. The repeated spans are gathered per document and cut out.
@@ -18,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bateia.llm.frames import attach, row_key, store, unused_name, whole_text, with_fields
+from bateia.llm.frames import attach, row_key, shuffle_partitions, store, unused_name, whole_text, with_fields
 from bateia.llm.suffixes import Piece, Suffixes
 from bateia.llm.tasks import BLOCK_SIZE, compress, decompress, in_blocks, ship_library
 from bateia.operators.ranking import running_totals
 
-# A pass broadcasts its splitters, about 20 MB of them at most. A larger corpus takes more passes.
-MAX_SPLITTERS_PER_PASS = 250_000
+# A pass collects and broadcasts about this many splitters at most, under a megabyte.
+MAX_BROADCAST_SPLITTERS = 4_096
+_BUCKETS_PER_TASK = 6
+_PARCELS = "bucket int, runs binary"
 _SAMPLES_PER_BUCKET = 32
 _RUNS_AT_ONCE = 250_000
 _CUT = "kept binary, n_removed long, removed array<struct<start: long, end: long>>"
@@ -32,7 +35,7 @@ _REMOVED = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, length: int = 50, bucket_suffixes: int = 1_500_000, min_passes: int = 2
+    docs: DataFrame, *, length: int = 50, bucket_suffixes: int = 1_500_000, passes: int = 2
 ) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that also starts in a document of smaller `doc_id`.
 
@@ -42,14 +45,17 @@ def remove_repeated_passages(
     other. Other columns pass through, and an empty table gives no rows.
 
     The last two parameters do not change the result. `bucket_suffixes` sets a task's memory. The key range is
-    sorted in `min_passes` parts, each of which reads the corpus once and frees its shuffle files before the next.
+    sorted in `passes` parts, each of which reads the corpus once and frees its shuffle files before the next.
     """
     ship_library(docs.sparkSession)
     suffixes = Suffixes(length)
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("data")).select("key.*", "data")
     texts = texts.where(F.length("data") >= length)
     splitters = _splitters(texts, suffixes, bucket_suffixes)
-    found = [store(_repeats_in_range(texts, suffixes, *part)) for part in _passes(splitters, min_passes)]
+    buckets = range(splitters.count() + 1)
+    per_pass = ceil(len(buckets) / passes)
+    parts = (buckets[first : first + per_pass] for first in buckets[::per_pass])
+    found = [store(_repeats_in(part, texts, suffixes, splitters)) for part in parts]
 
     # A document has at most as many spans as bytes, and each is packed into one number.
     packed = F.sort_array(F.collect_set(F.shiftleft("start", 32) + F.col("end")))
@@ -62,7 +68,7 @@ def remove_repeated_passages(
 
 
 def _splitters(texts: DataFrame, suffixes: Suffixes, bucket_suffixes: int) -> DataFrame:
-    """The sort keys of about one suffix in `bucket_suffixes`, evenly spaced in sorted order."""
+    """The sort keys of about one suffix in `bucket_suffixes`, evenly spaced. Each is the last of its `bucket`."""
     step = max(1, bucket_suffixes // _SAMPLES_PER_BUCKET)
     first, last = F.pmod(F.xxhash64("id", "version"), F.lit(step)) + 1, F.length("data") - suffixes.length + 1
     sample = texts.select(
@@ -77,41 +83,72 @@ def _splitters(texts: DataFrame, suffixes: Suffixes, bucket_suffixes: int) -> Da
     window = F.col("data").substr(F.col("at").cast("int"), F.lit(suffixes.length))
     keys = store(sample.select(F.arrow_udf(sort_key, "binary")("id", window).alias("key")))
     ranked = running_totals(keys, [], [F.col("key")], {"rank": F.lit(1)})
-    return store(ranked.where(F.col("rank") % _SAMPLES_PER_BUCKET == 0).select("key").distinct())
+    bucket = (F.col("rank") / _SAMPLES_PER_BUCKET - 1).cast("int").alias("bucket")
+    return store(ranked.where(F.col("rank") % _SAMPLES_PER_BUCKET == 0).select(bucket, "key"))
 
 
-def _passes(splitters: DataFrame, min_passes: int) -> Iterator[tuple[list[bytes], range]]:
-    """For each pass, the splitters around its buckets and the numbers of those buckets."""
-    total = splitters.count()
-    per_pass = min(MAX_SPLITTERS_PER_PASS, ceil((total + 1) / min_passes))
-    below: list[bytes] = []
-    for _ in range(total // per_pass + 1):
-        left = splitters.where(F.col("key") > F.lit(below[0])) if below else splitters
-        own = [bytes(row.key) for row in left.orderBy("key").limit(per_pass).collect()]
-        is_last = len(own) < per_pass
-        yield below + own, range(len(below), len(below) + len(own) + is_last)
-        below = own[-1:]
+def _repeats_in(buckets: range, texts: DataFrame, suffixes: Suffixes, splitters: DataFrame) -> DataFrame:
+    """The repeated spans among the suffixes of these buckets, from one scan of the texts."""
+    firsts = buckets[:: ceil(len(buckets) / MAX_BROADCAST_SPLITTERS)]
+    around = splitters.where(F.col("bucket").between(buckets.start - 1, buckets[-1]))
+    parcels = _dealt_to_ranges(firsts, texts, suffixes, around)
+    if firsts.step > 1:
+        parcels = _dealt_within_ranges(firsts, parcels, suffixes, around.where(F.col("bucket") >= buckets.start))
 
+    def as_parcel(keys: pa.Array) -> pa.Array:
+        return pa.array([compress(suffixes.run_of(key).tobytes()) for key in keys.to_pylist()], pa.binary())
+
+    def compare(parcels: pa.Table) -> pa.Table:
+        spans = _compare_bucket(suffixes, parcels["runs"])
+        return pa.table({name: np.ascontiguousarray(spans[name]) for name in spans.dtype.names})
+
+    # No equal string in a bucket has a smaller id than the splitter below it, so that is never reported there.
+    below = around.where(F.col("bucket") < buckets[-1])
+    parcels = parcels.union(below.select(F.col("bucket") + 1, F.arrow_udf(as_parcel, "binary")("key")))
+    tasks = max(shuffle_partitions(texts.sparkSession), ceil(len(buckets) / _BUCKETS_PER_TASK))
+    by_bucket = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(compare, "id long, version int, start long, end long")
 
-def _repeats_in_range(texts: DataFrame, suffixes: Suffixes, splitters: list[bytes], buckets: range) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(splitters)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = np.frombuffer(b"".join(shared.value), suffixes.key_type)
+def _dealt_to_ranges(firsts: range, texts: DataFrame, suffixes: Suffixes, splitters: DataFrame) -> DataFrame:
+    """The runs of the ranges of buckets that start at `firsts`, each under the first bucket of its range."""
+    following = F.col("bucket") + 1
+    edges = splitters.where(((following - firsts.start) % firsts.step == 0) | (following == firsts.stop))
+    shared = texts.sparkSession.sparkContext.broadcast(b"".join(key for _, key in sorted(edges.collect())))
+    targets = np.array([*[-1] * (firsts.start > 0), *firsts, -1])
+
+    def deal(block: list[Piece]) -> tuple[np.ndarray, np.ndarray]:
+        runs, places = suffixes.deal(suffixes.runs(block), np.frombuffer(shared.value, suffixes.key_type))
+        inside = np.flatnonzero(targets[places] >= 0)
+        return runs.take(inside), targets[places[inside]]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = in_blocks(_pieces(batches, suffixes.length), length=lambda piece: len(piece[-1]))
-        dealt = (_only(buckets, *suffixes.deal(suffixes.runs(block), bounds)) for block in blocks)
-        return map(_parcels, in_blocks(dealt, _RUNS_AT_ONCE, lambda part: len(part[0])))
+        return map(_parcels, in_blocks(map(deal, blocks), _RUNS_AT_ONCE, lambda part: len(part[0])))
 
-    def compare(key: tuple, parcels: pa.Table) -> pa.Table:
-        bucket = key[0].as_py()
-        spans = _compare_bucket(suffixes, parcels["runs"], shared.value[bucket - 1] if bucket else None)
-        return pa.table({name: np.ascontiguousarray(spans[name]) for name in spans.dtype.names})
+    return texts.mapInArrow(pack, _PARCELS)
 
-    parcels = texts.mapInArrow(deal, "bucket long, runs binary")
-    return parcels.groupBy("bucket").applyInArrow(compare, "id long, version int, start long, end long")
 
+def _dealt_within_ranges(firsts: range, parcels: DataFrame, suffixes: Suffixes, splitters: DataFrame) -> DataFrame:
+    """The same runs under their own buckets. A range is cut into slices, and each meets that range's splitters."""
+    slices = ceil(firsts.step / _BUCKETS_PER_TASK)
+    first = (F.col("bucket") - (F.col("bucket") - firsts.start) % firsts.step).alias("bucket")
+    own = splitters.groupBy(first).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    own = own.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    parcels = parcels.withColumn("slice", F.pmod(F.hash("runs"), F.lit(slices)))
 
-def _compare_bucket(suffixes: Suffixes, parcels: pa.ChunkedArray, splitter_below: bytes | None) -> np.ndarray:
+    def deal(cell: tuple, parcels: pa.Table, splitters: pa.Table) -> pa.Table:
+        runs = np.frombuffer(b"".join(map(decompress, parcels["runs"].to_pylist())), suffixes.run_type)
+        keys = b"".join(key for keys in splitters["keys"].to_pylist() for key in keys)
+        runs, places = suffixes.deal(runs, np.frombuffer(keys, suffixes.key_type))
+        return pa.Table.from_batches([_parcels([(runs, cell[0].as_py() + places)])])
+
+    cell, tasks = ("bucket", "slice"), len(firsts) * slices
+    parcels, own = (side.repartition(tasks, *cell).groupBy(*cell) for side in (parcels, own))
+    return parcels.cogroup(own).applyInArrow(deal, _PARCELS)
+
+
+def _compare_bucket(suffixes: Suffixes, parcels: pa.ChunkedArray) -> np.ndarray:
     """The repeated spans of one bucket. A bucket of many runs is mostly copies, which are settled slice by slice."""
     slices = in_blocks((decompress(parcel.as_py()) for parcel in parcels), _RUNS_AT_ONCE * suffixes.run_type.itemsize)
     held, spans = next(slices), []
@@ -120,9 +157,6 @@ def _compare_bucket(suffixes: Suffixes, parcels: pa.ChunkedArray, splitter_below
         copies, rest = suffixes.settle_copies(runs, np.arange(len(runs)), np.zeros(len(runs), np.int64))
         held.append(runs.take(rest).tobytes())
         spans.append(copies)
-    if splitter_below:
-        # No equal string in this bucket has a smaller id than the splitter, so it is never reported here.
-        held.append(suffixes.run_of(splitter_below).tobytes())
     return np.concatenate([*spans, suffixes.repeats(np.frombuffer(b"".join(held), suffixes.run_type))])
 
 
@@ -135,18 +169,13 @@ def _pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Piece]:
                 yield doc_id, version, offset, data[offset : offset + BLOCK_SIZE + length - 1]
 
 
-def _only(wanted: range, runs: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = np.flatnonzero((buckets >= wanted.start) & (buckets < wanted.stop))
-    return runs.take(inside), buckets[inside]
-
-
 def _parcels(dealt: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """One compressed row for each bucket that these runs go to."""
     runs, buckets = map(np.concatenate, zip(*dealt))
     order = np.argsort(buckets, kind="stable")
     numbers, starts = np.unique(buckets[order], return_index=True)
     parcels = [compress(runs.take(rows).tobytes()) for rows in np.split(order, starts)[1:]]
-    return pa.record_batch({"bucket": numbers, "runs": pa.array(parcels, pa.binary())})
+    return pa.record_batch({"bucket": numbers.astype(np.int32), "runs": pa.array(parcels, pa.binary())})
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

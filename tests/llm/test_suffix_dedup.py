@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from bateia.llm import queries
+from bateia.llm import queries, suffix_dedup
 from bateia.llm.multikey import multikey_quicksort
 from bateia.llm.suffix_dedup import _splitters, remove_repeated_passages
 from bateia.llm.suffixes import Suffixes
@@ -59,19 +60,38 @@ def test_a_repeat_needs_fifty_bytes_and_a_smaller_id(spark):
 
 
 @pytest.mark.parametrize(
-    ("length", "bucket_suffixes", "min_passes"), [(50, 1_500_000, 2), (50, 3_000, 3), (12, 9_000, 1)]
+    ("length", "bucket_suffixes", "passes"), [(50, 1_500_000, 2), (50, 3_000, 3), (12, 9_000, 1)]
 )
-def test_the_result_is_that_of_brute_force_however_the_suffixes_are_dealt(spark, length, bucket_suffixes, min_passes):
+def test_the_result_is_that_of_brute_force_however_the_suffixes_are_dealt(spark, length, bucket_suffixes, passes):
     chance, shared = random.Random(5), prose(2, 60)
     rows = odd_rows() + [(9100, prose(904, 50_000)[200_000:]), (9101, "a" * 70), (None, shared)]
     for doc_id in range(240):
         start = chance.randrange(100)
         middle = [shared, shared[start : start + chance.randrange(40, 120)], "ab" * chance.randrange(60)][doc_id % 3]
         rows.append((doc_id, prose(doc_id + 10, chance.randrange(12)) + middle + prose(doc_id % 50, 12)))
-    options = {"length": length, "bucket_suffixes": bucket_suffixes, "min_passes": min_passes}
+    options = {"length": length, "bucket_suffixes": bucket_suffixes, "passes": passes}
     assert cut(documents(spark, rows), **options) == brute_force(rows, length)
 
 
+def test_more_splitters_than_a_broadcast_takes_cost_no_further_scan(spark, monkeypatch):
+    rows = [(n, prose(n, 20) + prose(n % 7, 30) + "ab" * n) for n in range(60)]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs, scans = documents(spark, rows).withColumn("text", counted.asNondeterministic()("text")), []
+    for limit in (1_000, 3):
+        monkeypatch.setattr(suffix_dedup, "MAX_BROADCAST_SPLITTERS", limit)
+        reads.value = 0
+        assert cut(docs, bucket_suffixes=320) == brute_force(rows)
+        scans.append(reads.value / len(rows))
+    # One for the sample, one for each of the two passes, and one to cut.
+    assert scans == [4, 4]
+
+
 def test_a_bucket_full_of_copies_is_settled_in_slices(spark):
     rows = [(doc_id, prose(doc_id % 3, 20) + ("x" * 52 + "y") * 700) for doc_id in range(400)]
     assert cut(documents(spark, rows, partitions=6), bucket_suffixes=10**8) == brute_force(rows)
