@@ -1,24 +1,31 @@
 """Finding credentials in text: by their known shapes, and by looking random.
 
-Every long token in a key alphabet is put to the tests in `randomness`. Testing a whole corpus at one fixed level
-would misjudge a fixed share of it, and the tests gain power with length. So the Benjamini-Hochberg procedure is
-run over all tokens of the corpus, apart for each encoding and class of length, to discover those that are not
-random. Whatever withstands it is reported. Among the tokens it clears, the expected share of truly random ones,
-that is of missed secrets, is about the false-discovery rate.
+Every token in a key alphabet that is more than a word or a number is put to the tests in `randomness`, and so are
+its pieces between separators. Testing a whole corpus at one fixed level would misjudge a fixed share of it, and the
+tests gain power with length. So the Benjamini-Hochberg procedure is run over all tokens of the corpus, apart for each
+encoding and class of length, and in both directions:
 
-The corpus is read twice and never shuffled. Only a histogram of p-values, of fixed size, is collected.
+1. On the battery's p-values it discovers the tokens that are not random. Its rate bounds the keys that are missed.
+2. Among the rest, on the p-values of `ordinary_tokens`, it discovers those that are not ordinary. These are reported,
+   and its rate bounds the false share of them. The corpus's words of that length count as tests too, so the shorter
+   a token is, the more evidence it needs. No length is ruled out beforehand.
+
+The corpus is read three times and never shuffled. Only histograms of bounded size are collected.
 """
 
 import math
 import re
-from collections import defaultdict
+import string
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bateia.llm.ordinary_tokens import OrdinaryTokens, length_class
 from bateia.llm.randomness import infer_encoding, randomness
 from bateia.llm.tasks import map_texts
 
@@ -31,43 +38,77 @@ _ASSIGNMENT = re.compile(
 )
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]+")
+_PIECES = [re.compile(pattern) for pattern in (r".+", r"[^+/]+", r"[^_-]+", r"[^+/_-]+")]
+_SIGN, _SMALL, _CAPITAL, _DIGIT = 1, 2, 4, 8
+_KINDS = {_SIGN: "+/_-", _SMALL: string.ascii_lowercase, _CAPITAL: string.ascii_uppercase, _DIGIT: string.digits}
+_KIND_OF = bytes(sum(kind for kind, members in _KINDS.items() if chr(byte) in members) for byte in range(256))
+# Even a corpus of one line is judged as if each class of length had this many ordinary tokens.
+_PRIOR_TESTS = 1_000
 _STEPS_PER_DECADE = 20
-_LAST_STEP = 30 * _STEPS_PER_DECADE
+_LAST_STEP = 20 * _STEPS_PER_DECADE
+_TESTS = "array<struct<encoding: string, size: int, not_random: int, not_ordinary: int, token: string>>"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 type Stratum = tuple[str, int]
 
 
 class Tested(NamedTuple):
-    """A token with its p-value, which is rounded up to 10 ** (-step / 20)."""
+    """A token with the p-value of the battery as a step, and its `evidence` against being ordinary."""
 
     start: int
     end: int
     stratum: Stratum
-    step: int
+    not_random: int
+    evidence: float
+
+    @property
+    def not_ordinary(self) -> int:
+        return _step(2.0 ** -max(0, int(self.evidence)))
+
+
+class Cutoffs(NamedTuple):
+    """The steps from which on a token is discovered to be not random, and to be not ordinary."""
 
+    not_random: int = 0
+    not_ordinary: int = 0
 
-def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> DataFrame:
+    def reports(self, token: Tested) -> bool:
+        return token.not_random < self.not_random and token.not_ordinary >= self.not_ordinary
+
+
+def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, miss_rate: float = 0.01) -> DataFrame:
     """Add `secrets`: spans of `kind`, `start` and `end` in code points, ordered by start.
 
     The kinds are `assign` (a value given to a name such as password), `access` (an access key id), `hex`, and
-    `random` for a token that passed the battery and is not inside one of the others. Null and empty texts have no
+    `random` for a token that the tests report and that is not inside one of the others. Null and empty texts have no
     spans. No id is read, so repeated rows and null ids need no rule. Other columns pass through, and an empty
     table gives no rows.
     """
-    cutoffs = rejection_cutoffs(docs, false_discovery_rate)
-    return docs.withColumn("secrets", map_texts(docs.sparkSession, partial(_scan, cutoffs), _SPANS))
-
-
-def rejection_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[Stratum, int]:
-    """For each encoding and class of length, the step from which on a token is found not to be random."""
-    tested = map_texts(docs.sparkSession, _steps, "array<struct<encoding: string, size: int, step: int>>")
-    counts = docs.select(F.inline(tested)).groupBy("encoding", "size", "step").count()
-    histograms = defaultdict(dict)
-    for encoding, size, step, count in counts.collect():
-        histograms[encoding, size][step] = count
-    return {stratum: benjamini_hochberg(histogram, false_discovery_rate) for stratum, histogram in histograms.items()}
+    ordinary = OrdinaryTokens.of(docs)
+    cutoffs = find_cutoffs(docs, ordinary, false_discovery_rate, miss_rate)
+    return docs.withColumn("secrets", map_texts(docs.sparkSession, partial(_scan, ordinary, cutoffs), _SPANS))
+
+
+def find_cutoffs(
+    docs: DataFrame, ordinary: OrdinaryTokens, false_discovery_rate: float, miss_rate: float
+) -> dict[Stratum, Cutoffs]:
+    """The cutoffs of each encoding and class of length. A token is one test, however often it is repeated."""
+    tests = docs.select(F.inline(map_texts(docs.sparkSession, partial(_tests, ordinary), _TESTS)))
+    tests = tests.withColumn("token", F.xxhash64("token")).distinct()
+    cells = defaultdict(list)
+    for encoding, size, *cell in tests.groupBy("encoding", "size", "not_random", "not_ordinary").count().collect():
+        cells[encoding, size].append(cell)
+    cutoffs = {}
+    for (encoding, size), own in cells.items():
+        battery, others = Counter(), Counter({0: _PRIOR_TESTS + ordinary.words[size]})
+        for not_random, _, count in own:
+            battery[not_random] += count
+        rejected_from = benjamini_hochberg(battery, miss_rate)
+        for not_random, not_ordinary, count in own:
+            others[not_ordinary if not_random < rejected_from else 0] += count
+        cutoffs[encoding, size] = Cutoffs(rejected_from, benjamini_hochberg(others, false_discovery_rate))
+    return cutoffs
 
 
 def benjamini_hochberg(histogram: dict[int, int], rate: float) -> int:
@@ -91,24 +132,52 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     return [(kind, *match.span()) for kind, own in zip(RULE_KINDS, matches) for match in own]
 
 
-def _tested(text: str) -> Iterator[Tested]:
-    for match in _TOKEN.finditer(text):
-        if encoding := infer_encoding(token := match[0]):
-            step = int(-_STEPS_PER_DECADE * math.log10(max(randomness(token, encoding), 1e-300)))
-            # A class of length spans half a doubling.
-            yield Tested(*match.span(), (encoding, int(2 * math.log2(len(token)))), min(step, _LAST_STEP))
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of the tokens, and of their pieces, in which letters touch digits or a word changes case inside."""
+    marks = text.encode("ascii", "replace").translate(_KIND_OF)
+    kinds = np.frombuffer(b"\0" + marks + b"\0", np.uint8)
+    before, own, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    changes_case = (own == _CAPITAL) & ((before == _SMALL) | (before == _CAPITAL) & (after == _SMALL))
+    is_mixed, end = (changes_case | ((before | own) > _DIGIT + _SIGN)).tobytes(), 0
+    while (place := is_mixed.find(1, end)) >= 0:
+        start, end = _TOKEN.match(text, marks.rfind(0, 0, place) + 1).span()
+        pieces = {piece.span() for pattern in _PIECES for piece in pattern.finditer(text, start, end)}
+        yield from (span for span in pieces if is_mixed.find(1, *span) >= 0)
+
 
+def _step(p_value: float) -> int:
+    """A p-value is rounded up to 10 ** (-step / 20)."""
+    return min(int(-_STEPS_PER_DECADE * math.log10(max(p_value, 1e-300))), _LAST_STEP)
 
-def _steps(texts: list[str]) -> list[list[tuple]]:
-    return [[(*token.stratum, token.step) for token in _tested(text)] for text in texts]
 
+def _tested(ordinary: OrdinaryTokens, text: str) -> Iterator[Tested]:
+    for start, end in candidates(text):
+        if encoding := infer_encoding(token := text[start:end]):
+            stratum = encoding, int(length_class(len(token)))
+            yield Tested(start, end, stratum, _step(randomness(token, encoding)), ordinary.evidence(token, encoding))
 
-def _scan(cutoffs: dict[Stratum, int], texts: list[str]) -> list[list[tuple]]:
-    return [_spans(cutoffs, text) for text in texts]
+
+def _tests(ordinary: OrdinaryTokens, texts: list[str]) -> list[list[tuple]]:
+    return [
+        [(*t.stratum, t.not_random, t.not_ordinary, text[t.start : t.end]) for t in _tested(ordinary, text)]
+        for text in texts
+    ]
+
+
+def _scan(ordinary: OrdinaryTokens, cutoffs: dict[Stratum, Cutoffs], texts: list[str]) -> list[list[tuple]]:
+    return [
+        _spans(text, [t for t in _tested(ordinary, text) if cutoffs.get(t.stratum, Cutoffs()).reports(t)])
+        for text in texts
+    ]
 
 
-def _spans(cutoffs: dict[Stratum, int], text: str) -> list[tuple[str, int, int]]:
-    random = [(RANDOM, t.start, t.end) for t in _tested(text) if t.step < cutoffs.get(t.stratum, _LAST_STEP)]
+def _spans(text: str, reported: list[Tested]) -> list[tuple[str, int, int]]:
+    random, taken = [], bytearray(len(text) if reported else 0)
+    # Of a token and its pieces the one with most evidence stays. Length counts too, as half a key is a poor find.
+    for token in sorted(reported, key=lambda token: (token.start - token.end - token.evidence, token.start)):
+        if taken.find(1, token.start, token.end) < 0:
+            taken[token.start : token.end] = b"\1" * (token.end - token.start)
+            random.append((RANDOM, token.start, token.end))
     spans, covered_to = [], 0
     # The sort is stable, so spans that start together stay in the order of their kinds.
     for kind, start, end in sorted(rule_spans(text) + random, key=lambda span: span[1]):
