@@ -1,24 +1,29 @@
 """Finding personal data: by rules, and by bootstrapping from the contexts in which the rules find it.
 
 The rules' matches are the seeds. The words around any identifier make lexical patterns, and patterns and
-identifiers form a bipartite graph over the whole corpus. As in Snowball (Agichtein and Gravano, 2000), each
-iteration scores a pattern by how reliably its identifiers are of one kind, then lets confident patterns vouch for
-the identifiers they hold. Those in turn support further patterns. So a corpus in which full phone numbers follow
-"call me on" teaches that a local number after these words is personal too.
+identifiers form a bipartite graph over the whole corpus. As in Snowball (Agichtein and Gravano, 2000) and Espresso
+(Pantel and Pennacchiotti, 2006), each iteration scores a pattern by how reliably its identifiers are of one kind, and
+an identifier by the mean confidence of all the contexts that it stands in. Accepted identifiers in turn support
+further patterns, until none is added. So a corpus in which full phone numbers follow "call me on" teaches that a
+local number after these words is personal too, while a date that once stood there is outweighed by its other uses.
 
-The text is read once to list the mentions. The graph holds distinct edges only, so a repeated page counts once.
+The text is read once to list the slots. The graph holds distinct edges only, so a repeated page counts once.
 """
 
+import logging
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bateia.llm.frames import attach, join_by_key, row_key, store
 from bateia.llm.tasks import map_texts
 
+log = logging.getLogger(__name__)
+
 RULE_KINDS = ("email", "ip", "card", "phone")
 LEARNED_PREFIX = "learned_"
 
@@ -27,8 +32,13 @@ _EMAIL = regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IDENTIFIER = re.compile(r"(?<![\w./-])(?=[\w./-]*[0-9])\w[\w./-]{4,}\w")
-_DIGIT_OR_AT = re.compile(r"[0-9@]")
+# A slot is anything but a plain word: an address with its signs spelt out, numbers in a row, or a marked token.
+_MARK = r"[0-9@_.(\[](?:(?<=[0-9@_])|(?<=\w.)(?=\w))"
+_IN_TOKEN = r"""[^\s,;:"'<>=]"""
+_SPELT = r"[\w.+-]++ [(\[]?at[)\]]? [\w-]++(?:(?: [(\[]?dot[)\]]? |\.)[\w-]++)++"
+_NUMBERS = r"[+(#]*+[0-9][0-9()./-]*+(?:(?<!\.) \(?[0-9][0-9()./-]*+)+(?!\w)"
+_SLOT = re.compile(rf"(?<!{_IN_TOKEN})(?:{_SPELT}|{_NUMBERS}|(?={_IN_TOKEN}*?{_MARK}){_IN_TOKEN}++)")
+_ANY_MARK = re.compile(_MARK)
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _CONTEXT_CHARS = 60
@@ -36,23 +46,26 @@ _MENTIONS = "array<struct<kind: string, start: long, end: long, value: string, p
 
 
 def find_personal_data(
-    docs: DataFrame, *, iterations: int = 3, min_support: int = 3, min_confidence: float = 0.6
+    docs: DataFrame, *, iterations: int | None = None, min_support: int = 3, min_confidence: float = 0.6
 ) -> DataFrame:
     """Add `personal_data`: spans of `kind`, `start` and `end` in code points, ordered by kind and then start.
 
     The kinds are `email`, `ip`, `card` and `phone` for the rules, followed by `learned_email` and so on for
-    identifiers that only their context gave away; every mention of such an identifier is reported. A pattern is
-    trusted once `min_support` distinct known identifiers of one kind make up `min_confidence` of all it holds.
+    identifiers that only their context gave away. A pattern is trusted once `min_support` distinct known identifiers
+    of one kind make up `min_confidence` of all it holds. An identifier becomes known once half its contexts are
+    trusted, and is reported in those; it is reported everywhere if its contexts have that confidence on average.
+    Learning goes on until nothing is added, or with a warning stops after so many `iterations`.
 
     Null and empty texts have no spans, rows with a null or repeated id each get their own, other columns pass
     through, and an empty table gives no rows.
     """
     found = docs.select(row_key().alias("key"), map_texts(docs.sparkSession, _mentions_in, _MENTIONS).alias("mentions"))
-    mentions = store(found.select("key", F.inline("mentions")))
-    known = bootstrap(mentions, iterations, min_support, min_confidence)
+    context = F.unhex(F.md5(F.concat_ws("\n", "value", "patterns")))
+    mentions = store(found.select("key", F.inline("mentions")).withColumn("context", context))
+    accepted = bootstrap(mentions, iterations, min_support, min_confidence)
 
     by_rule = mentions.where(F.col("kind").isNotNull())
-    learned = join_by_key(mentions.where(F.col("kind").isNull()).drop("kind"), known, "value", "mentions")
+    learned = join_by_key(mentions.where(F.col("kind").isNull()).drop("kind"), accepted, "context", "mentions")
     learned = learned.withColumn("kind", F.concat(F.lit(LEARNED_PREFIX), "kind"))
     kinds = F.lit([*RULE_KINDS, *(LEARNED_PREFIX + kind for kind in RULE_KINDS)])
     span = F.struct(F.array_position(kinds, F.col("kind")).alias("order"), "start", "end", "kind")
@@ -63,29 +76,44 @@ def find_personal_data(
     return attach(docs, spans, "personal_data")
 
 
-def bootstrap(mentions: DataFrame, iterations: int, min_support: int, min_confidence: float) -> DataFrame:
-    """Each known `value` with its `kind`, its `score` (1 for a seed) and its number of `mentions`."""
-    values = store(mentions.groupBy("value").agg(F.min("kind").alias("kind"), F.count("*").alias("mentions")))
-    seeds = values.where(F.col("kind").isNotNull()).withColumn("score", F.lit(1.0))
-    unknown = values.where(F.col("kind").isNull()).drop("kind")
-    edges = store(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
-    sizes = store(edges.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= min_support))
+def bootstrap(mentions: DataFrame, iterations: int | None, min_support: int, min_confidence: float) -> DataFrame:
+    """Each `context` in which a learned identifier is to be reported, with its `kind` and number of `mentions`.
 
-    known, n_learned = seeds, 0
-    for _ in range(iterations):
-        votes = join_by_key(edges, known, "value", "mentions").groupBy("pattern", "kind")
-        votes = votes.agg(F.sum("score").alias("mass"), F.count("*").alias("support")).join(sizes, "pattern")
+    A context is a value with the patterns around it. A known value keeps its kind, so all scores only ever rise
+    and the iteration ends.
+    """
+    totals = [F.min("kind").alias("kind"), F.count("*").alias("mentions")]
+    contexts = store(mentions.groupBy("context", "value", "patterns").agg(*totals))
+    values = store(contexts.groupBy("value").agg(F.min("kind").alias("kind"), F.count("*").alias("contexts")))
+    edges = contexts.select("context", "value", F.explode("patterns").alias("pattern"))
+    links = store(edges.select("value", "pattern").distinct())
+    sizes = store(links.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= min_support))
+
+    known, candidates = values.where(F.col("kind").isNotNull()), values.where(F.col("kind").isNull()).drop("kind")
+    for iteration in count(1):
+        votes = join_by_key(links, known, "value", "contexts").groupBy("pattern", "kind").count().join(sizes, "pattern")
         # The extra 1 keeps a pattern with few identifiers from looking certain.
-        votes = votes.withColumn("score", F.col("mass") / (F.col("size") + 1))
-        trusted = votes.where((F.col("support") >= min_support) & (F.col("score") >= min_confidence))
-        best = F.max(F.struct("score", "kind")).alias("best")
-        patterns = trusted.groupBy("pattern", "size").agg(best).select("pattern", "size", "best.*")
-        vouched = join_by_key(edges, patterns, "pattern", "size").groupBy("value").agg(best)
-        learned = store(vouched.join(unknown, "value").select("value", "mentions", "best.*"))
-        known, before, n_learned = seeds.unionByName(learned), n_learned, learned.count()
-        if n_learned == before:
+        votes = votes.withColumn("confidence", F.col("count") / (F.col("size") + 1))
+        trusted = votes.where((F.col("count") >= min_support) & (F.col("confidence") >= min_confidence))
+        trusted = trusted.groupBy("pattern", "size").agg(_best("confidence")).select("pattern", "size", "best.*")
+        vouched = join_by_key(edges, trusted, "pattern", "size").groupBy("context", "value", "kind")
+        vouched = store(vouched.agg(F.max("confidence").alias("confidence")))
+        scores = vouched.groupBy("value", "kind").agg(F.sum("confidence").alias("sum"), F.count("*").alias("trusted"))
+        scores = scores.join(candidates, "value").withColumn("score", F.round(F.col("sum") / F.col("contexts"), 9))
+        added = scores.where(2 * F.col("trusted") >= F.col("contexts")).join(known, "value", "left_anti")
+        added = store(added.groupBy("value", "contexts").agg(_best("score")).select("value", "best.kind", "contexts"))
+        if added.isEmpty():
             break
-    return known
+        known = store(known.unionByName(added))
+        if iteration == iterations:
+            log.warning("Stopped after %d iterations, though identifiers were still being learned", iteration)
+            break
+
+    learned = scores.join(known.select("value", "kind"), ["value", "kind"]).select("value", "kind", "score", "contexts")
+    placed = join_by_key(contexts.drop("kind"), learned, "value", "contexts")
+    placed = placed.join(vouched.drop("value"), ["context", "kind"], "left")
+    is_reported = F.col("confidence").isNotNull() | (F.col("score") >= min_confidence)
+    return placed.where(is_reported).select("context", "kind", "mentions")
 
 
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
@@ -103,6 +131,10 @@ def passes_luhn(digits: str) -> bool:
     return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
 
 
+def _best(score: str) -> Column:
+    return F.max(F.struct(score, "kind")).alias("best")
+
+
 def _is_card(digits: str) -> bool:
     return 13 <= len(digits) <= 19 and passes_luhn(digits)
 
@@ -113,18 +145,27 @@ def _is_octet(digits: str) -> bool:
 
 
 def _mentions_in(texts: list[str]) -> list[list[tuple]]:
-    return [list(_mentions(text)) if _DIGIT_OR_AT.search(text) else [] for text in texts]
+    return [list(_mentions(text)) if _ANY_MARK.search(text) or "dot" in text else [] for text in texts]
+
+
+def _slots(text: str) -> Iterator[tuple[int, int]]:
+    """The span of each slot, without the punctuation of the sentence around it."""
+    for match in _SLOT.finditer(text):
+        content = match[0].rstrip(".!?)]")
+        opened = 0 if ")" in content else len(content) - len(content.lstrip("(["))
+        yield match.start() + opened, match.start() + len(content)
 
 
 def _mentions(text: str) -> Iterator[tuple]:
-    """The seeds, and as candidates of no kind yet, all other tokens of six or more characters with a digit."""
+    """The seeds, and as candidates of no kind yet, the contents of all other slots."""
     spans, taken = rule_spans(text), bytearray(len(text))
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
-    spans += [(None, *match.span()) for match in _IDENTIFIER.finditer(text) if 1 not in taken[slice(*match.span())]]
+    spans += [(None, start, end) for start, end in _slots(text) if taken.find(1, start, end) < 0]
     for kind, start, end in spans:
         left = _CONTEXT_TOKEN.findall(text[max(0, start - _CONTEXT_CHARS) : start].lower())[-2:]
         right = _CONTEXT_TOKEN.findall(text[end : end + _CONTEXT_CHARS].lower())[:2]
-        windows = ([*left, "<>"], [*left[-1:], "<>", *right[:1]], ["<>", *right])
+        # One word and the end of a clause, as in "on <> .", would fit all sorts of things.
+        windows = ([*left, "<>"], [*left[-1:], "<>", *filter(str.isalpha, right[:1])], ["<>", *right])
         patterns = [" ".join(window) for window in windows if len(window) == 3 and any(map(str.isalpha, window))]
         yield kind, start, end, text[start:end].lower(), patterns

@@ -1,6 +1,8 @@
 import hashlib
+import random
 import re
 import time
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 
 from bateia.llm import pii, queries
 from bateia.llm.pii import RULE_KINDS, find_personal_data, passes_luhn, rule_spans
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows_of
 
 # All addresses and numbers here are made up for the test.
@@ -78,6 +80,71 @@ def test_seeds_teach_a_context_whose_finds_teach_the_next(spark):
     assert found() == first | {("learned_phone", "555-0999")}
 
 
+def learned_spans(spark, texts: list[str]) -> set[tuple]:
+    rows = find_personal_data(documents(spark, enumerate(texts))).collect()
+    spans = ((row.doc_id, s.kind, row.text[s.start : s.end]) for row in rows for s in row.personal_data)
+    return {span for span in spans if span[1] not in RULE_KINDS}
+
+
+def plain_bootstrap(texts: list[str]) -> tuple[set[tuple], int]:
+    """The learned spans, and in how many iterations something was learned."""
+    mentions = [(n, *mention) for n, text in enumerate(texts) for mention in pii._mentions(text)]
+    known = {value: kind for _, kind, _, _, value, _ in mentions if kind}
+    contexts, holds = defaultdict(set), defaultdict(set)
+    for *_, value, patterns in mentions:
+        contexts[value].add(tuple(patterns))
+        for pattern in patterns:
+            holds[pattern].add(value)
+
+    def confidence(patterns: tuple, kind: str) -> float:
+        votes = ((Counter(map(known.get, holds[pattern]))[kind], len(holds[pattern]) + 1) for pattern in patterns)
+        return max((count / size for count, size in votes if count >= 3 and count / size >= 0.6), default=0)
+
+    def score(value: str, kind: str) -> float:
+        return sum(confidence(patterns, kind) for patterns in contexts[value]) / len(contexts[value])
+
+    def is_vouched(value: str, kind: str) -> bool:
+        return 2 * sum(confidence(patterns, kind) > 0 for patterns in contexts[value]) >= len(contexts[value])
+
+    iterations = 0
+    while added := {v: kind for v in contexts.keys() - known for kind in RULE_KINDS if is_vouched(v, kind)}:
+        known, iterations = known | added, iterations + 1
+    return {
+        (n, f"learned_{known[value]}", texts[n][start:end])
+        for n, kind, start, end, value, patterns in mentions
+        if not kind and value in known and (confidence(patterns, known[value]) or score(value, known[value]) >= 0.6)
+    }, iterations
+
+
+def test_planted_identifiers_of_any_shape_are_found_among_hard_negatives(spark):
+    chance, lines, planted = random.Random(8), [], set()
+    for n in range(40):
+        lines += [f"call me on +1 555 010 {n:04}", f"write to user{n}@example.org"]
+        lines += [f"order number 555 7{n:03}", f"see section {n}.1 and notes_{n}.txt"]
+        lines += [f"it opened on 2024-03-{n % 28:02}", f"the meeting of 2024-03-{n % 28:02}", f"about {n % 5} days"]
+    lines += ["call me on 2024-03-21", "call me on 3", "write to notes_1.txt", "open notes_1.txt"]
+    shapes = {
+        ("call me on", "phone"): ["555 019{}", "(555) 010 018{}", "x4{}", "555.01.7{}"],
+        ("write to", "email"): ["ana{}(at)example.org", "bia{} [at] example [dot] org", "@caio{}", "davi{}@localhost"],
+    }
+    for (context, kind), forms in shapes.items():
+        for value in (form.format(mark) for form in forms for mark in ("012" if kind == "phone" else ["", "x", "y"])):
+            planted.add((len(lines), f"learned_{kind}", value))
+            lines.append(f"{context} {value}")
+    texts = [f"{prose(n, 9)} {line}{chance.choice('.,! ')} {prose(n + 999, 9)}" for n, line in enumerate(lines)]
+    assert learned_spans(spark, texts) == plain_bootstrap(texts)[0] == planted
+
+
+def test_learning_runs_to_its_end_and_one_odd_use_does_not_spread(spark):
+    texts = [f"ring a +1 555 010 {n:04}" for n in range(45)]
+    for size, (here, there) in zip([24, 13, 7, 3, 1], ["ab", "bc", "cd", "de", "ef"]):
+        texts += [f"ring {word} {size}-{n}" for n in range(size) for word in (here, there)]
+    texts += ["ring a 2024-03-21", "The shop opened on 2024-03-21."]
+    expected, iterations = plain_bootstrap(texts)
+    assert learned_spans(spark, texts) == expected and iterations == 5
+    assert {n for n, _, value in expected if value == "2024-03-21"} == {len(texts) - 2}
+
+
 def test_the_query_reports_the_rules_exactly(spark, given_tables):
     folder, expected = given_tables / "sf0.01", []
     for doc_id, text in rows_of(pq.read_table(folder / "documents.parquet"), "doc_id", "text"):
