@@ -1,33 +1,60 @@
-"""The phrases by which a text names its licence, keyed by SPDX identifier where there is one."""
+"""The wordings by which a text names its licence, keyed by SPDX identifier where there is one.
 
-# The names in common use, and the opening sentences of the licences' own standard notices.
+Words in braces tell a licence from its relatives, such as its version. A match must hold every shingle that touches
+them. A name without a version stands for a text that gives none.
+"""
+
+from collections.abc import Iterator
+from itertools import product
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met"
+)
+_BSD_MATERIALS = "the following disclaimer in the documentation and/or other materials provided with the"
+_ANY_PURPOSE = "distribute this software for any purpose with or without fee is hereby"
+_IN_ALL_COPIES = "that the above copyright notice and this permission notice appear in all copies"
+
+# Sentences of the licences' own texts and standard notices.
 _WORDINGS = {
     "Apache-2.0": [
-        "Apache License, Version 2.0",
-        "under the Apache 2.0 License",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        'Licensed under the {Apache} License, Version {2.0} (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ],
     "MIT": [
-        "under the MIT License",
-        "under the terms of the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
+        'documentation files (the "Software"), to {deal} in the Software without restriction',
+    ],
+    "BSD": [_BSD],
+    "BSD-2-Clause": [f"{_BSD_MATERIALS} distribution. {{THIS}} SOFTWARE IS PROVIDED BY", "Simplified BSD License"],
+    "BSD-3-Clause": [
+        "be used to endorse or promote products derived from this software without specific prior written permission. "
+        "{THIS} SOFTWARE IS PROVIDED BY",
+        "New BSD License",
+        "Modified BSD License",
+    ],
+    "BSD-4-Clause": [
+        "All advertising materials mentioning features or use of this software must display the following",
     ],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
+    "ISC": [f"{_ANY_PURPOSE} granted, {{provided}} {_IN_ALL_COPIES}"],
+    "0BSD": [f'{_ANY_PURPOSE} granted. {{THE}} SOFTWARE IS PROVIDED "AS IS"'],
+    "BSL-1.0": [
+        "to any person or {organization} obtaining a copy of the software and accompanying documentation covered by "
+        "this license",
     ],
-    "BSD-2-Clause": ["BSD 2-Clause License"],
-    "BSD-3-Clause": ["BSD 3-Clause License"],
-    "ISC": [
-        "under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions",
     ],
-    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
-    "Unlicense": ["This is free and unencumbered software released into the public domain"],
-    "CC0-1.0": ["CC0 1.0 Universal"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. {2.0}. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at",
+    ],
+    "Artistic-1.0": [
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain", "The Unlicense"],
     "All-Rights-Reserved": [
         "All rights reserved",
         "Todos os direitos reservados",
@@ -36,34 +63,80 @@ _WORDINGS = {
         "Alle Rechte vorbehalten",
     ],
 }
+# Licences whose names have no version, and the families with their titles and versions.
+_UNVERSIONED = ("MIT", "ISC", "BSD", "0BSD", "Zlib", "Unlicense", "WTFPL")
 _GNU = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL": (["GNU General Public License"], "1.0 2.0 3.0"),
+    "LGPL": (["GNU Lesser General Public License", "GNU Library General Public License"], "2.0 2.1 3.0"),
+    "AGPL": (["GNU Affero General Public License"], "3.0"),
+}
+_FAMILIES = _GNU | {
+    "GFDL": (["GNU Free Documentation License"], "1.1 1.2 1.3"),
+    "Apache": (["Apache License", "Apache Software License"], "1.0 1.1 2.0"),
+    "MPL": (["Mozilla Public License"], "1.0 1.1 2.0"),
+    "EPL": (["Eclipse Public License"], "1.0 2.0"),
+    "CDDL": (["Common Development and Distribution License"], "1.0 1.1"),
+    "EUPL": (["European Union Public Licence"], "1.1 1.2"),
+    "Artistic": (["Artistic License"], "1.0 2.0"),
+    "BSL": (["Boost Software License"], "1.0"),
+    "PSF": (["Python Software Foundation License"], "2.0"),
+    "OFL": (["SIL Open Font License"], "1.0 1.1"),
+    "ODbL": (["Open Database License"], "1.0"),
+    "CC0": (["Creative Commons Zero"], "1.0"),
 }
+# These also name a web server and a freedom of poets, so they count only where a text plainly speaks of a licence.
+_SERVER, _IDIOM = "Apache", "Artistic License"
 _CREATIVE_COMMONS = {
-    "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
 }
 
 
 def standard_notices() -> list[tuple[str, str]]:
     """Pairs of a licence and one wording of it."""
     notices = [(name, wording) for name, wordings in _WORDINGS.items() for wording in wordings]
-    for name, (title, version) in _GNU.items():
-        grant = f"under the terms of the {title} as published by the Free Software Foundation, either version {version}"
-        notices += [
-            (name, f"{title}, version {version}"),
-            (name, f"{title} v{version}"),
-            (name, f"{grant} of the License"),
-        ]
-    for code, title in _CREATIVE_COMMONS.items():
-        notices += [(f"CC-{code}-4.0", f"CC {code} 4.0"), (f"CC-{code}-4.0", f"Creative Commons {title} 4.0")]
-    tagged = dict.fromkeys(name for name, _ in notices if name not in ("BSD", "All-Rights-Reserved"))
-    return notices + [(name, f"SPDX-License-Identifier: {name}") for name in tagged]
+    names = [*_plain_names(), *_family_names(), *_creative_commons_names()]
+    return [*notices, *_gnu_grants(), *((name, f"{{{wording}}}") for name, wording in dict.fromkeys(names))]
+
+
+def _plain_names() -> Iterator[tuple[str, str]]:
+    for name in _UNVERSIONED:
+        yield from ((name, wording) for wording in _as_a_licence(name))
+    for clauses in "234":
+        yield from ((f"BSD-{clauses}-Clause", name) for name in (f"BSD {clauses}-Clause", f"{clauses}-Clause BSD"))
+
+
+def _family_names() -> Iterator[tuple[str, str]]:
+    for family, (titles, versions) in _FAMILIES.items():
+        yield from ((family, f"under the {title}" if title == _IDIOM else title) for title in titles)
+        for name, version in _spellings(family, versions):
+            for title, word in product([family, *titles], ["", "v", "version "]):
+                named = f"{title} {word}{version}"
+                yield from ((name, wording) for wording in (_as_a_licence(named) if title == _SERVER else [named]))
+            yield from ((name, f"version {version} of the {title}") for title in titles)
+
+
+def _creative_commons_names() -> Iterator[tuple[str, str]]:
+    for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        spelt = [" ".join(words) for words in product(*map(_CREATIVE_COMMONS.get, code.split("-")))]
+        titles = [f"creativecommons.org/licenses/{code}", *(f"Creative Commons {words}" for words in spelt)]
+        yield from ((f"CC-{code}", title) for title in (*titles, f"under CC {code}" if code == "BY" else f"CC {code}"))
+        for title, version in product([f"CC {code}", *titles], ["1.0", "2.0", "2.5", "3.0", "4.0"]):
+            yield f"CC-{code}-{version}", f"{title} {version}"
+
+
+def _gnu_grants() -> Iterator[tuple[str, str]]:
+    for family, (titles, versions) in _GNU.items():
+        for title, (name, version), word in product(titles, _spellings(family, versions), ["either ", ""]):
+            yield name, f"{{{title}}} as published by the Free Software Foundation, {word}version {{{version}}}"
+
+
+def _spellings(family: str, versions: str) -> Iterator[tuple[str, str]]:
+    for version in versions.split():
+        yield from ((f"{family}-{version}", short) for short in dict.fromkeys([version, version.removesuffix(".0")]))
+
+
+def _as_a_licence(name: str) -> list[str]:
+    return [f"{name} License", f"{name} Licence", f"{name}-licensed", f"License: {name}", f"License-Identifier: {name}"]

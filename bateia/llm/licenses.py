@@ -5,14 +5,16 @@ Texts and templates are read as shingles of three words. A template is retrieved
 to 2^s shingles is compared with windows of 2^(s+1) shingles that overlap by half, so one window holds all of it
 and their Jaccard similarity has a known floor. The number of bands follows from that floor and the collision
 probability asked for. Each collision is then verified on the words themselves, by the containment of the whole
-template.
+template and of all its distinguishing shingles. A name of one or two words is a single shingle of that size.
 
 The templates are broadcast, and the corpus is neither shuffled nor stored.
 """
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -21,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from bateia.llm.license_notices import standard_notices
-from bateia.llm.tasks import SPACE, expand, folded, lengths, map_texts, starts_of
+from bateia.llm.tasks import SPACE, code_points, expand, folded, lengths, map_texts, starts_of
 
 SHINGLE_WORDS = 3
 # Templates are broadcast, so their size is checked. All licences of the SPDX list together are about 5 MB.
@@ -30,6 +32,7 @@ _TOP_LEVEL = 4
 _SECTION = 2**_TOP_LEVEL
 _FILTER_BITS = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_SECTION_NUMBER = re.compile(r"\n[ \t\r]*+\n[ \t]*+[0-9][0-9.]*+(?<=\.)")
 _NOTICES = "array<struct<license: string, start: long, end: long, containment: double>>"
 
 
@@ -40,8 +43,20 @@ class Notice(NamedTuple):
     containment: float
 
 
-class Words(NamedTuple):
-    """The letters and digits of a text in lower case, and where each word starts and ends."""
+class Match(NamedTuple):
+    """A notice, and how many words speak for it: those matched, less those missed."""
+
+    words: int
+    notice: Notice
+
+
+@dataclass(frozen=True)
+class Words:
+    """The letters and digits of a text in lower case, and where each word starts and ends.
+
+    A version such as 2.1 is one word, and a number after letters starts a new one. So GPLv3 reads as GPL v 3.
+    The number of a section keeps its full stop, so that it cannot pass for the version of a name before it.
+    """
 
     codes: np.ndarray
     starts: np.ndarray
@@ -50,27 +65,34 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, text: str) -> "Words":
         codes = folded(text)
-        edges = np.flatnonzero(np.diff(codes != SPACE, prepend=False, append=False))
-        return cls(codes, edges[0::2], edges[1::2])
-
-    def shingles(self, first: int, stop: int) -> list[tuple[bytes, ...]]:
+        digits = np.flatnonzero(codes - ord("0") < 10)
+        gaps = digits[:-1][np.diff(digits) == 2] + 1
+        codes[gaps[code_points(text)[gaps] == ord(".")]] = ord(".")
+        codes[[heading.end() - 1 for heading in _SECTION_NUMBER.finditer(text)]] = ord(".")
+        numbers = digits[(digits > 0) & (codes[digits - 1] >= ord("a"))]
+        letters_v = numbers[(numbers > 1) & (codes[numbers - 1] == ord("v")) & (codes[numbers - 2] != SPACE)] - 1
+        edges, cuts = np.flatnonzero(np.diff(codes != SPACE, prepend=False, append=False)), np.r_[numbers, letters_v]
+        return cls(codes, *(np.sort(np.r_[side, cuts], kind="stable") for side in (edges[0::2], edges[1::2])))
+
+    def shingles(self, size: int, first: int, stop: int) -> list[tuple[bytes, ...]]:
         """The shingles within the words from `first` to before `stop`, exactly."""
         words = [self.codes[start:end].tobytes() for start, end in zip(self.starts[first:stop], self.ends[first:stop])]
-        return list(zip(*(words[place:] for place in range(SHINGLE_WORDS))))
+        return list(zip(*(words[place:] for place in range(size))))
 
-    def shingle_hashes(self) -> np.ndarray:
-        """A hash of the shingle that starts at each word but the last two."""
+    def shingle_hashes(self, size: int) -> np.ndarray:
+        """A hash of the shingle that starts at each word, as far as there is one."""
+        hashes = np.zeros(max(0, len(self.starts) - size + 1), np.uint64)
+        for place in range(size):
+            hashes = _scramble(hashes + self._hashes[place : place + len(hashes)])
+        return (hashes >> 32).astype(np.uint32)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
         letters = self.codes[self.codes != SPACE].astype(np.uint64)
         sizes = self.ends - self.starts
-        if len(sizes) < SHINGLE_WORDS:
-            return np.zeros(0, np.uint32)
         begins = starts_of(sizes)
         letters += (np.arange(len(letters)) - np.repeat(begins, sizes)).view(np.uint64) << 21
-        words = np.add.reduceat(_scramble(letters), begins)
-        hashes = np.zeros(len(words) - SHINGLE_WORDS + 1, np.uint64)
-        for place in range(SHINGLE_WORDS):
-            hashes = _scramble(hashes + words[place : place + len(hashes)])
-        return (hashes >> 32).astype(np.uint32)
+        return np.add.reduceat(_scramble(letters), begins)
 
 
 def find_licenses(
@@ -83,10 +105,11 @@ def find_licenses(
 ) -> DataFrame:
     """Add `licenses`: each notice's `license`, `start` and `end` in code points, and `containment`, by start.
 
-    `templates` are pairs of a name and a wording of three or more words, by default `standard_notices`. A notice
-    is a stretch, at most twice a template's length, that holds `containment` of its shingles; case and punctuation
-    are ignored. Of overlapping notices the most complete stays. One that is no longer than its template is
-    retrieved with `collision_probability` or more. More `rows_per_band` mean fewer checks but far more bands.
+    `templates` are pairs of a name and a wording, by default `standard_notices`. A notice is a stretch, at most twice
+    a template's length, that holds `containment` of its shingles and all that touch words in braces; case and
+    punctuation are ignored. Of overlapping notices the one with most words stays, and a name such as GPL is left out
+    of a text that also has a closer one such as GPL-3.0. A notice that is no longer than its template is retrieved
+    with `collision_probability` or more. More `rows_per_band` mean fewer checks but far more bands.
 
     Null and empty texts have no notices. No id is read, so repeated rows and null ids need no rule. Other columns
     pass through, and an empty table gives no rows.
@@ -105,19 +128,44 @@ def bands_needed(similarity: float, rows_per_band: int, probability: float) -> i
 
 
 class TemplateIndex:
-    """The band keys of every template section, kept apart by the size of window that the section is sought in."""
+    """The templates, in one index for each size of shingle."""
 
     def __init__(
         self, templates: Sequence[tuple[str, str]], containment: float, probability: float, rows_per_band: int
     ):
-        self.containment, self.names, self.shingles = containment, [name for name, _ in templates], []
+        by_size = defaultdict(list)
+        for name, wording in templates:
+            by_size[min(SHINGLE_WORDS, len(Words.of(wording).starts))].append((name, wording))
+        if 0 in by_size:
+            raise ValueError(f"A template of {by_size[0][0][0]} has no words")
+        settings = containment, probability, rows_per_band
+        self.indexes = [ShingleIndex(own, size, *settings) for size, own in by_size.items()]
+
+    def search(self, texts: list[str]) -> list[list[Notice]]:
+        words, text_starts = Words.of(" ".join(texts)), starts_of(lengths(texts) + 1)
+        found: list[list[Match]] = [[] for _ in texts]
+        for index in self.indexes:
+            for text, match in index.search(words, text_starts):
+                found[text].append(match)
+        return [_best_of_overlapping(own) for own in found]
+
+
+class ShingleIndex:
+    """The band keys of every template section, kept apart by the size of window that the section is sought in."""
+
+    def __init__(
+        self, templates: list[tuple[str, str]], size: int, containment: float, probability: float, rows_per_band: int
+    ):
+        self.size, self.containment, self.names = size, containment, [name for name, _ in templates]
+        self.shingles, self.required = [], []
         sections, floor = defaultdict(list), 0.5
-        for number, (name, wording) in enumerate(templates):
+        for number, (_, wording) in enumerate(templates):
             words = Words.of(wording)
-            self.shingles.append(frozenset(words.shingles(0, len(words.starts))))
-            if not self.shingles[-1]:
-                raise ValueError(f"A template of {name} has fewer than {SHINGLE_WORDS} words")
-            hashes = words.shingle_hashes()
+            self.shingles.append(frozenset(words.shingles(self.size, 0, len(words.starts))))
+            marked = (np.searchsorted(words.starts, braces.span()) for braces in re.finditer(r"\{[^{}]*\}", wording))
+            around = (words.shingles(self.size, max(0, a - self.size + 1), b + self.size - 1) for a, b in marked)
+            self.required.append(frozenset().union(*around))
+            hashes = words.shingle_hashes(self.size)
             for section in np.array_split(hashes, math.ceil(len(hashes) / _SECTION)):
                 level, size = (len(section) - 1).bit_length(), len(set(section))
                 sections[level].append((number, section))
@@ -126,45 +174,45 @@ class TemplateIndex:
         self.permutations = np.random.default_rng(0).integers(2**32, size=shape, dtype=np.uint32) | 1
         self.tables = {level: [self._table(own, band) for band in self.permutations] for level, own in sections.items()}
 
-    def search(self, texts: list[str]) -> list[list[Notice]]:
-        words, text_starts = Words.of(" ".join(texts)), starts_of(lengths(texts) + 1)
+    def search(self, words: Words, text_starts: np.ndarray) -> Iterator[tuple[int, Match]]:
+        """The matches in texts that were joined into `words`, each with the number of its text."""
         first_words = np.searchsorted(words.starts, text_starts)
         n_words = np.diff(first_words, append=len(words.starts))
         # Every text starts a new top-level window, so that its result does not depend on its neighbours.
-        n_shingles = np.maximum(n_words - SHINGLE_WORDS + 1, 0)
+        n_shingles = np.maximum(n_words - self.size + 1, 0)
         slots = (-(-n_shingles // _SECTION) + 1) * _SECTION
         first_slots, (doc, place) = starts_of(slots), expand(n_shingles)
         hashes = np.zeros(slots.sum(), np.uint32)
-        hashes[first_slots[doc] + place] = words.shingle_hashes()[first_words[doc] + place]
+        hashes[first_slots[doc] + place] = words.shingle_hashes(self.size)[first_words[doc] + place]
 
         places = defaultdict(set)
         for template, slot in self._collisions(hashes):
             text = np.searchsorted(first_slots, slot, "right") - 1
             places[text, template].add(int(slot - first_slots[text]))
-        found: list[list] = [[] for _ in texts]
         for (text, template), own in places.items():
             for low, high in _regions(own, 2 * len(self.shingles[template]) + 2 * _SECTION, n_words[text]):
                 offset = first_words[text] + low
-                for shared, first, last in self._verify(template, words.shingles(offset, first_words[text] + high)):
+                shingles = words.shingles(self.size, offset, first_words[text] + high)
+                for shared, first, last in self._verify(template, shingles):
                     start = int(words.starts[offset + first] - text_starts[text])
-                    end = int(words.ends[offset + last + SHINGLE_WORDS - 1] - text_starts[text])
-                    share = shared / len(self.shingles[template])
-                    found[text].append((shared, Notice(self.names[template], start, end, share)))
-        return [_best_of_overlapping(own) for own in found]
+                    end = int(words.ends[offset + last + self.size - 1] - text_starts[text])
+                    whole = len(self.shingles[template])
+                    notice = Notice(self.names[template], start, end, shared / whole)
+                    yield text, Match(2 * shared - whole + self.size - 1, notice)
 
     def _collisions(self, hashes: np.ndarray) -> set[tuple[int, int]]:
         """Each template with the start of every window that has one of its band keys."""
         collisions = set()
         for number, band in enumerate(self.permutations):
             least = _permute(hashes, band)
-            for level in range(_TOP_LEVEL + 1):
+            for level in range(max(self.tables) + 1):
                 if level in self.tables:
                     keys, table = _band_keys(np.minimum(least[:, :-1], least[:, 1:])), self.tables[level][number]
                     windows = np.flatnonzero(self._filters[level][number].take(keys.astype(np.uint16)))
                     for window, key in zip(windows.tolist(), keys[windows].tolist()):
                         if key in table:
                             collisions.update((template, window << level) for template in table[key])
-                if level < _TOP_LEVEL:
+                if level < max(self.tables):
                     least = np.minimum(least[:, 0::2], least[:, 1::2])
         return collisions
 
@@ -180,7 +228,7 @@ class TemplateIndex:
                 oldest += 1
                 if not held[dropped]:
                     del held[dropped]
-            if len(held) / len(wanted) >= self.containment:
+            if len(held) / len(wanted) >= self.containment and self.required[template] <= held.keys():
                 yield len(held), hits[oldest], place
 
     @staticmethod
@@ -234,13 +282,15 @@ def _regions(places: set[int], reach: int, size: int) -> list[list[int]]:
     return regions
 
 
-def _best_of_overlapping(found: list[tuple[int, Notice]]) -> list[Notice]:
-    """Prefer the most complete notice, then the one with the most shingles, then the shortest and first."""
+def _best_of_overlapping(found: list[Match]) -> list[Notice]:
+    """Prefer the notice with most words, then the shortest and first. A name gives way to one that extends it."""
 
-    def preference(match: tuple[int, Notice]) -> tuple:
-        shared, notice = match
-        return -notice.containment, -shared, notice.end - notice.start, notice.start, notice.license
+    def preference(match: Match) -> tuple:
+        return -match.words, match.notice.end - match.notice.start, match.notice.start, match.notice.license
 
+    names = {notice.license for _, notice in found}
+    vague = {name for name in names if any(other.startswith(f"{name}-") for other in names)}
+    found = [match for match in found if match.notice.license not in vague]
     kept, taken = [], bytearray(max((notice.end for _, notice in found), default=0))
     for _, notice in sorted(found, key=preference):
         if 1 not in taken[notice.start : notice.end]:

@@ -64,9 +64,34 @@ def test_spans_are_code_points_and_a_notice_may_repeat(spark):
     ]
 
 
-def test_a_template_needs_a_whole_shingle(spark):
-    with pytest.raises(ValueError, match="fewer than 3 words"):
-        find_licenses(documents(spark, []), [("short", "two words")])
+def test_a_template_needs_a_word(spark):
+    with pytest.raises(ValueError, match="no words"):
+        find_licenses(documents(spark, []), [("blank", "?!")])
+
+
+def test_no_licence_is_reported_under_another_version_or_as_a_relative():
+    grant = (
+        "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+        "the Free Software Foundation; either version {}, or (at your option) any later version."
+    )
+    apache = 'Licensed under the Apache License, Version {} (the "License"); you may not use this file except in '
+    cases = {
+        **{grant.format("", version): [f"GPL-{version}.0"] for version in "123"},
+        grant.format("", "4"): ["GPL"],
+        grant.format("", "2.5"): ["GPL"],
+        grant.format("Lesser ", "2.1 of the License"): ["LGPL-2.1"],
+        grant.format("Library ", "2"): ["LGPL-2.0"],
+        grant.format("Affero ", "3"): ["AGPL-3.0"],
+        apache.format("1.1") + "compliance with the License. You may obtain a copy of the License at": ["Apache-1.1"],
+        "CC BY-SA 3.0, or CC BY-SA, or https://creativecommons.org/licenses/by/2.5/": ["CC-BY-SA-3.0", "CC-BY-2.5"],
+        "License: MIT": ["MIT"],
+        "GPLv3 and LGPLv2.1+": ["GPL-3.0", "LGPL-2.1"],
+        "GNU Free Documentation License\n Version 1.3, 3 November 2008": ["GFDL-1.3"],
+        "bound by section 3 of the GNU GPL.\n\n  2. Conveying Modified Versions.": [],
+        "The MIT poet took artistic license with Apache 2.0, and cc by mail.": [],
+    }
+    found = TemplateIndex(standard_notices(), 0.8, 0.999, 1).search(list(cases))
+    assert [[notice.license for notice in own] for own in found] == list(cases.values())
 
 
 def test_the_query_finds_the_licence_lines_and_nothing_else(spark, given_tables):
