@@ -1,15 +1,15 @@
 """Extracting the article of a web page with a graphical model over its DOM tree.
 
-Every element and block of text is either content or not. A node's own evidence and the potentials between parents
+Every element and block of text either holds content or not. A node's own evidence and the potentials between parents
 and children are learned from labelled pages, and sum-product message passing gives each block its probability of
 being content. So a two-word paragraph stays because of the article around it, and a long comment goes with its
 section. Extraction is one pass over the pages, without a shuffle.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bateia.llm.frames import store
 from bateia.llm.html_layouts import labelled_layouts
-from bateia.llm.html_tree import Nodes, Page, parse
+from bateia.llm.html_tree import HINT_BITS, Nodes, Page, parse
 from bateia.llm.tasks import lengths, map_texts, starts_of
 from bateia.llm.tree_crf import TreeModel, train
 
@@ -40,7 +40,7 @@ class MainTextExtractor:
     def main_texts(self, htmls: list[str]) -> list[str]:
         pages = [parse(html) for html in htmls]
         nodes = Nodes(pages)
-        return _joined(pages, self.model.marginals(nodes.forest())[nodes.is_text] > 0.5)
+        return _joined(pages, nodes, self.model.marginals(nodes.forest()) > 0.5)
 
 
 def fit_extractor(
@@ -49,18 +49,23 @@ def fit_extractor(
     """Learn from pages with `html` and their main `text`, and from so many `layouts` made by rule.
 
     Training takes a sample, chosen by hash, of at most `max_pages` pages of up to `max_page_chars` each; that
-    bounds what is collected. Rows with a null in either column are not used.
+    bounds what is collected. Rows with a null in either column are not used. With no such page and no layouts
+    there is nothing to learn from, and the extractor keeps every block.
     """
     sample = _sample(labelled.select("html", "text").dropna(), max_pages, max_page_chars).collect()
-    return MainTextExtractor(_train([*sample, *labelled_layouts(layouts)]))
+    if examples := [*sample, *labelled_layouts(layouts)]:
+        return MainTextExtractor(_train(examples))
+    forest = Nodes([Page()]).forest()
+    return MainTextExtractor(TreeModel(np.zeros(forest.features.shape[1]), np.tile([0.0, 1.0], (forest.n_kinds, 2, 1))))
 
 
 def label_by_markup(pages: DataFrame, *, max_pages: int = 300, max_page_chars: int = 200_000) -> DataFrame:
     """Labelled pages for a crawl that has none: a sample of those that mark their article, with that `text`.
 
-    The label is what lies in an article or main element, less the menus, adverts and the like that are marked in it.
+    The label is all text of the page's one article element. Where that element holds anything that might not belong
+    to the article, the label is null. So no label rests on the names that the model takes as evidence.
     """
-    marked = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
+    marked = pages.select("html").where(F.col("html").rlike(r"(?i)<article[\s>]"))
     sample = _sample(marked, max_pages, max_page_chars)
     return store(sample.withColumn("text", map_texts(pages.sparkSession, _marked_texts, "string", column="html")))
 
@@ -75,27 +80,39 @@ def _sample(pages: DataFrame, max_pages: int, max_page_chars: int) -> DataFrame:
 def _marked_texts(htmls: list[str]) -> list[str]:
     pages = [parse(html) for html in htmls]
     nodes = Nodes(pages)
-    is_content = nodes.within(nodes.of_kind("article")) & ~np.any(list(nodes.marked_as_furniture().values()), axis=0)
-    return _joined(pages, is_content[nodes.is_text])
-
-
-def _joined(pages: list[Page], is_content: np.ndarray) -> list[str]:
-    by_page = np.split(is_content, starts_of(lengths([page.blocks for page in pages]))[1:])
-    return [BLOCK_SEPARATOR.join(compress(page.blocks, own.tolist())) for page, own in zip(pages, by_page)]
-
-
-def _train(examples: Iterable[tuple[str, str]]) -> TreeModel:
-    """A block is content if it lines up with a block of the main text, and an element if most of its text is."""
-    pages, is_content = [], []
-    for html, text in examples:
-        pages.append(page := parse(html))
-        own = np.zeros(len(page.blocks), bool)
-        for start, _, size in SequenceMatcher(
-            None, page.blocks, text.split(BLOCK_SEPARATOR), False
-        ).get_matching_blocks():
-            own[start : start + size] = True
-        is_content.append(own)
+    in_article, is_root = nodes.within(nodes.of_kind("article")), nodes.parent < 0
+    is_unsure = (nodes.hints & ~HINT_BITS["content"] > 0) | nodes.of_kind("margin") | nodes.of_kind("form")
+    is_sure = (nodes.total(nodes.of_kind("article")) == 1) & (nodes.total(is_unsure & in_article) == 0)
+    return [text if sure else None for text, sure in zip(_joined(pages, nodes, in_article), is_sure[is_root])]
+
+
+def _by_page(pages: list[Page], values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, starts_of(lengths([page.nodes for page in pages]))[1:])
+
+
+def _joined(pages: list[Page], nodes: Nodes, is_content: np.ndarray) -> list[str]:
+    return [
+        BLOCK_SEPARATOR.join(filter(None, compress(page.blocks_with(own), own[is_text].tolist())))
+        for page, own, is_text in zip(pages, _by_page(pages, is_content), _by_page(pages, nodes.is_text))
+    ]
+
+
+def _train(examples: Sequence[tuple[str, str]]) -> TreeModel:
+    """A block is content if it lines up with a block of the main text, and an element if it holds such a block.
+
+    An inline element is content if the main text has its words.
+    """
+    pages = [parse(html) for html, _ in examples]
     nodes = Nodes(pages)
-    content_chars = np.zeros_like(nodes.chars)
-    content_chars[nodes.is_text] = nodes.chars[nodes.is_text] * np.concatenate(is_content)
-    return train(nodes.forest(), 2 * nodes.total(content_chars) > nodes.total(nodes.chars))
+    is_content = nodes.is_text.copy()
+    by_page = _by_page(pages, is_content), _by_page(pages, nodes.is_text)
+    for page, (_, text), own, is_text in zip(pages, examples, *by_page):
+        for stretch, node in chain.from_iterable(page.pieces.values()):
+            own[node] |= " ".join(stretch.split()) in text
+        matcher = SequenceMatcher(None, page.blocks_with(own), text.split(BLOCK_SEPARATOR), False)
+        blocks = np.flatnonzero(is_text)
+        own[blocks] = False
+        for start, _, size in matcher.get_matching_blocks():
+            own[blocks[start : start + size]] = True
+    is_content &= nodes.is_text | is_content[nodes.parent]
+    return train(nodes.forest(), nodes.total(is_content) > 0)

@@ -2,6 +2,8 @@
 
 Pages that mark their article teach little about pages that do not. These put articles of filler words among
 menus, adverts, notices and comments in three styles of markup: semantic tags, telling class names, and bare boxes.
+The label is what the rule put into the article, whatever the names say, and names often mislead: wrappers, articles
+and their sections bear words like "sidebar", while real sidebars bear a site's own prefix.
 """
 
 import random
@@ -18,6 +20,7 @@ _PARTS = {
     "comments": ("section", ["comments", "comment-list", "discussion"]),
     "article": ("article", ["content", "post", "entry-content", "story", "main"]),
 }
+_FURNITURE = [name for part, (_, names) in _PARTS.items() if part != "article" for name in names]
 
 
 def labelled_layouts(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -37,10 +40,13 @@ class _Layout:
         columns = [self.maybe_boxed(main), self.some(self.sidebar)]
         self.chance.shuffle(columns)
         body = before + self.maybe_boxed("".join(columns)) + self.some(self.menu, self.footer, self.notice)
+        if self.chance.random() < 0.08:
+            body = f"<form>{body}</form>"
         return f"<html><body>{self.maybe_boxed(body)}</body></html>", "\n\n".join(self.blocks)
 
     def article(self) -> str:
-        title = f"<h1>{self.content(2, 12, '')}</h1>" if self.chance.random() < 0.85 else ""
+        level = self.chance.choice(["h1", "h1", "h1", "h1" if self.style == "bare" else "h2"])
+        title = f"<{level}>{self.content(2, 12, '')}</{level}>" if self.chance.random() < 0.85 else ""
         if title and self.style == "semantic" and self.chance.random() < 0.3:
             title = f"<header>{title}</header>"
         tag = self.chance.choice(["p", "p", "p", "p", "div"])
@@ -50,6 +56,12 @@ class _Layout:
 
     def passage(self, tag: str) -> str:
         pick = self.chance.random()
+        if pick > 0.9 and self.style != "bare":
+            return self.section()
+        if pick > 0.8:
+            return self.with_inline_element()
+        if pick > 0.77:
+            return f"<figure><img><figcaption>{self.content(2, 15, '')}</figcaption></figure>"
         if pick < 0.1:
             return f"<h2>{self.content(1, 8, '')}</h2><{tag}>{self.content(10, 90)}</{tag}>"
         if pick < 0.17:
@@ -64,7 +76,7 @@ class _Layout:
         if pick < 0.42:
             inserts = [self.menu, self.form, self.hidden]
             if self.style != "bare":
-                inserts += [self.advert, self.notice, self.sidebar, self.comments]
+                inserts += [*[self.advert] * 4, self.notice, self.sidebar, self.comments]
             return self.chance.choice(inserts)()
         text = self.content(1, self.chance.choice([6, 40, 150]), self.chance.choice([".", ".", ".", ""]))
         first, _, rest = text.partition(" ")
@@ -72,6 +84,25 @@ class _Layout:
             text = f"<a href=/>{first}</a> {rest}"
         return f"<{tag}>{text}</{tag}>"
 
+    def section(self) -> str:
+        names = [f'id="{self.misleading()}"', ""]
+        self.chance.shuffle(names)
+        heading = f"<h2 {names[0]}>{self.content(1, 5, '')}</h2>"
+        paragraphs = (f"<p>{self.content(4, 60)}</p>" for _ in range(self.chance.randint(1, 3)))
+        return f"<section {names[1]}>{heading}{''.join(paragraphs)}</section>"
+
+    def with_inline_element(self) -> str:
+        before, inner, after = self.words(0, 30), self.words(3, 12), self.words(0, 30)
+        unwanted = [f"class={name}" for part in ("advert", "notice", "sidebar") for name in _PARTS[part][1]]
+        wanted = ["class=comment", "class=menu", "class=header", f"class=search-{self.words(1, 1)}"]
+        unwanted += [f"class={self.words(1, 1)}-{name}" for name in _PARTS["advert"][1]]
+        name = self.chance.choice(self.chance.choice([wanted, wanted[-1:], unwanted, unwanted, ["hidden"]]))
+        self.blocks.append(" ".join(filter(None, [before, inner if name in wanted else "", after])))
+        return f"<p>{before} <span {name}>{inner}</span> {after}</p>"
+
+    def misleading(self) -> str:
+        return "-".join(self.chance.sample([self.words(1, 1), self.chance.choice(_FURNITURE)], 2))
+
     def header(self) -> str:
         tag = self.chance.choice(["div", "h1", "h2"])
         name = self.words(1, 3) if self.style != "bare" and self.chance.random() < 0.5 else self.link()
@@ -93,7 +124,7 @@ class _Layout:
         return self.part("footer", self.loose(3, 30) + self.some(self.menu))
 
     def advert(self) -> str:
-        return self.part("advert", self.chance.choice([self.loose(3, 60), self.link()]))
+        return self.part("advert", self.chance.choice([self.loose(3, 60), self.loose(1, 12), self.link()]))
 
     def notice(self) -> str:
         return self.part("notice", self.loose(8, 50) + "<button>OK</button>")
@@ -118,13 +149,17 @@ class _Layout:
             return f"<div>{inner}</div>"
         tag = tag if self.style == "semantic" else "div"
         named = tag in ("div", "section") or self.chance.random() < 0.3
-        return f'<{tag} class="{self.chance.choice(classes) if named else ""}">{inner}</{tag}>'
+        names = self.chance.choice(classes) if named else ""
+        if self.chance.random() < 0.4:
+            names = f"{names} {self.misleading()}" if name == "article" else f"{self.words(1, 1)}-{names}"
+        return f'<{tag} class="{names}">{inner}</{tag}>'
 
     def some(self, *makers) -> str:
         return "".join(make() for make in makers if self.chance.random() < 0.55)
 
     def maybe_boxed(self, inner: str) -> str:
-        return f"<div>{inner}</div>" if self.chance.random() < 0.5 else inner
+        name = self.misleading() if self.style != "bare" and self.chance.random() < 0.3 else ""
+        return f'<div class="{name}">{inner}</div>' if self.chance.random() < 0.5 else inner
 
     def loose(self, least: int, most: int) -> str:
         text = self.words(least, most) + self.chance.choice([".", ""])

@@ -1,26 +1,29 @@
-"""Reading HTML as a tree of block elements whose leaves are blocks of text, and describing its nodes."""
+"""Reading HTML as a tree of block elements, their blocks of text and marked stretches of those, and describing it."""
 
 import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import pairwise
+from operator import or_
 
 import numpy as np
 
 from bateia.llm.tasks import lengths, starts_of
 from bateia.llm.tree_crf import Forest
 
-# The block elements by the part they play. Every other element is inline and only lends its text.
+# The block elements by the part they play. Every other element is inline, and is a node only if it is marked.
 _TAGS = {
     "text": "",
+    "inline": "",
     "page": "",
-    "box": "div section center details dialog figure fieldset hgroup hr",
+    "box": "div section center details dialog fieldset hgroup hr",
     "article": "article main",
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6 summary legend",
     "paragraph": "p blockquote pre figcaption caption",
-    "list": "ul ol dl table thead tbody tfoot tr",
+    "list": "ul ol dl figure table thead tbody tfoot tr",
     "item": "li dt dd td th",
     "header": "header",
     "margin": "nav menu aside footer address",
@@ -38,7 +41,19 @@ _HINTS = {
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay newsletter subscribe "
     "signup login paywall",
     "hidden": "",
+    # A word above in a name that says something else, such as "has-sidebar" or "side-effects".
+    "doubtful": "",
+    # Such a name with a word that an article's own parts seldom bear, as in "acme-ad".
+    "suspect": "",
 }
+# The words that say only where an element is or how it is built, and so leave the meaning of a name as it is.
+_NEUTRAL = frozenset(
+    "site page global primary secondary top bottom left right inner outer inline sticky mobile desktop js box bar "
+    "block wrap wrapper container area section slot unit panel module column col list item items link links button "
+    "buttons form body posts articles stories user reader".split()
+)
+_VOID = frozenset("area base col embed img input link meta param source track wbr".split())
+_DOCUMENT = ("html", "head", "body")
 # Elements whose content is never part of an article. That of the first ones is not markup, and form controls
 # end with the block around them if they are left open.
 _RAW_TEXT = ("script", "style", "title", "textarea", "noscript", "iframe")
@@ -53,6 +68,8 @@ KINDS = {kind: number for number, kind in enumerate(_TAGS)}
 HINT_BITS = {hint: 1 << number for number, hint in enumerate(_HINTS)}
 _KIND_OF_TAG = {tag: KINDS[kind] for kind, tags in _TAGS.items() for tag in tags.split()}
 _BIT_OF_WORD = {word: HINT_BITS[hint] for hint, words in _HINTS.items() for word in words.split()}
+_CONTENT, _DOUBTFUL = HINT_BITS["content"], HINT_BITS["doubtful"]
+_SELDOM_MISLEADING = HINT_BITS["advert"] | HINT_BITS["comments"] | HINT_BITS["notice"]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A comment, a start or end tag with its name and attributes, or a declaration. Each may be cut off by the end.
 _MARKUP = re.compile(
@@ -71,10 +88,22 @@ _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 @dataclass
 class Page:
-    """`nodes` in document order as (parent, depth, kind, hints, characters, those in links), and text `blocks`."""
+    """`nodes` in document order as (parent, depth, kind, hints, characters, those in links), and text `blocks`.
+
+    A block with marked inline elements is also listed in `pieces`, under its number: its stretches of raw text, each
+    with the node that decides on it.
+    """
 
     nodes: list[tuple[int, int, int, int, int, int]] = field(default_factory=lambda: [(-1, 0, KINDS["page"], 0, 0, 0)])
     blocks: list[str] = field(default_factory=list)
+    pieces: dict[int, list[tuple[str, int]]] = field(default_factory=dict)
+
+    def blocks_with(self, is_content: np.ndarray) -> list[str]:
+        """The blocks without those of their inline nodes that are not content."""
+        blocks = list(self.blocks)
+        for number, pieces in self.pieces.items():
+            blocks[number] = " ".join("".join(text for text, node in pieces if is_content[node]).split())
+        return blocks
 
 
 def parse(markup: str) -> Page:
@@ -102,6 +131,9 @@ class _Reader:
         self.open: list[tuple[str, int]] = [("", 0)]
         self.open_tags: Counter[str] = Counter()
         self.silent, self.silent_depth = "", 0
+        # Each open inline element that is marked: its tag, how many of that tag are open, its depth, and its hints.
+        self.marks: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
+        self.marked_from: dict[int, int] = {}
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if self.silent_depth or tag in _SILENT:
@@ -115,17 +147,26 @@ class _Reader:
                 self.page.nodes.append((self.open[-1][1], len(self.open), _KIND_OF_TAG[tag], _hints(attributes), 0, 0))
                 self.open.append((tag, len(self.page.nodes) - 1))
                 self.open_tags[tag] += 1
-        elif tag == "a":
-            self.in_link = "href" in attributes.lower()
         elif tag == "br":
             self.pieces.append(" ")
+        elif tag not in _VOID and tag not in _DOCUMENT:
+            self.in_link = "href" in attributes.lower() if tag == "a" else self.in_link
+            self.open_tags[tag] += 1
+            if (hints := _hints(attributes) & ~_CONTENT) and not attributes.endswith(('"/', "'/", " /")):
+                self.marks.append((tag, self.open_tags[tag], len(self.open), hints | self.marks[-1][3]))
+                self.note_marks()
 
     def end_tag(self, tag: str) -> None:
         if self.silent_depth and tag == self.silent:
             self.silent_depth -= 1
-        elif tag == "a":
-            self.in_link = False
-        elif tag in _KIND_OF_TAG and (not self.silent_depth or self.silent in _CONTROLS and self.open_tags[tag]):
+        elif tag not in _KIND_OF_TAG:
+            self.in_link &= tag != "a"
+            if not self.silent_depth:
+                if self.marks[-1][:2] == (tag, self.open_tags[tag]):
+                    self.marks.pop()
+                    self.note_marks()
+                self.open_tags[tag] -= 1
+        elif not self.silent_depth or self.silent in _CONTROLS and self.open_tags[tag]:
             self.end_block()
             self.silent_depth = 0
             tag = self.open[-1][0] if tag in _HEADINGS and self.open[-1][0] in _HEADINGS else tag
@@ -146,11 +187,27 @@ class _Reader:
                 linked = min(self.linked, len(text))
                 self.page.nodes.append((self.open[-1][1], len(self.open), KINDS["text"], 0, len(text), linked))
                 self.page.blocks.append(text)
-            self.pieces, self.linked = [], 0
+                if any(self.marked_from.values()):
+                    self.add_inline_nodes(len(self.page.nodes) - 1)
+            self.pieces, self.linked, self.marked_from = [], 0, {0: self.marks[-1][3]}
+
+    def add_inline_nodes(self, block: int) -> None:
+        stretches = self.page.pieces[len(self.page.blocks) - 1] = []
+        for start, stop in pairwise([*sorted({0, *self.marked_from}), len(self.pieces)]):
+            text, hints = "".join(self.pieces[start:stop]), self.marked_from.get(start)
+            if is_marked := hints and text.strip():
+                self.page.nodes.append((block, len(self.open) + 1, KINDS["inline"], hints, 0, 0))
+            stretches.append((text, len(self.page.nodes) - 1 if is_marked else block))
+
+    def note_marks(self) -> None:
+        self.marked_from[len(self.pieces)] = self.marks[-1][3]
 
     def close_last(self) -> str:
         tag, _ = self.open.pop()
         self.open_tags[tag] -= 1
+        while self.marks[-1][2] > len(self.open):
+            self.marks.pop()
+            self.note_marks()
         return tag
 
 
@@ -160,13 +217,23 @@ def _hints(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id", "role"):
-            for word in _NAME_WORD.findall(value):
-                bits |= _BIT_OF_WORD.get(word.lower(), 0)
+            bits = reduce(or_, map(_hints_in_name, value.split()), bits)
         elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _UNSEEN.search(value):
             bits |= HINT_BITS["hidden"]
     return bits
 
 
+def _hints_in_name(name: str) -> int:
+    """A name is plain if all its words are known. One that holds other words too gives only a doubtful hint."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    bits = reduce(or_, (_BIT_OF_WORD.get(word, 0) for word in words), 0)
+    if not bits & ~_CONTENT:
+        return bits
+    if words - _BIT_OF_WORD.keys() - _NEUTRAL:
+        return _DOUBTFUL | (HINT_BITS["suspect"] if bits & _SELDOM_MISLEADING else 0)
+    return bits & ~_CONTENT
+
+
 class Nodes:
     """The nodes of several pages as arrays. In document order, a subtree is a range of them."""
 
@@ -187,10 +254,14 @@ class Nodes:
         running = np.concatenate([[0], np.cumsum(values)])
         return running[self.end] - running[:-1]
 
+    def above(self, marked: np.ndarray) -> np.ndarray:
+        """How many of each node's ancestors are marked."""
+        closed = np.bincount(self.end[marked], minlength=len(marked) + 1)[:-1]
+        return np.cumsum(marked - closed) - marked
+
     def within(self, marked: np.ndarray) -> np.ndarray:
         """Whether each node is marked or has a marked ancestor."""
-        closed = np.bincount(self.end[marked], minlength=len(marked) + 1)[:-1]
-        return np.cumsum(marked - closed) > 0
+        return marked | (self.above(marked) > 0)
 
     def of_kind(self, kind: str) -> np.ndarray:
         return self.kind == KINDS[kind]
@@ -198,27 +269,35 @@ class Nodes:
     def hinted(self, hint: str) -> np.ndarray:
         return self.hints & HINT_BITS[hint] > 0
 
-    def marked_as_furniture(self) -> dict[str, np.ndarray]:
-        """The nodes inside each sort of element that the markup sets apart from the article.
+    def marks(self) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The nodes that the markup itself sets apart from the article, by sort, and those that only seem to be.
 
-        Such a name does not count on an element that wraps the title and most of the page, as in class="with-sidebar".
+        A form or a named box only seems so if it holds all that looks like the page's article.
         """
-        chars = self.total(self.chars)
-        wraps_page = (
-            (self.total(self.of_kind("title")) > 0)
-            & (self.total(self.of_kind("paragraph")) > 1)
-            & (2 * chars > chars[self.root])
-        )
-        in_article = self.within(self.of_kind("article") | self.hinted("content") & ~wraps_page)
-        marks = {hint: self.hinted(hint) for hint in _HINTS if hint not in ("content", "top")}
-        marks |= {"margin": self.of_kind("margin"), "form": self.of_kind("form")}
-        marks["top"] = (self.of_kind("header") | self.hinted("top")) & ~in_article
-        return {name: self.within(marked & ~wraps_page) for name, marked in marks.items()}
+        in_section = self.within(self.of_kind("article") | self.hinted("content"))
+        firm = {hint: self.hinted(hint) for hint in ("comments", "hidden")} | {"margin": self.of_kind("margin")}
+        firm["top"] = (self.of_kind("header") | self.hinted("top")) & ~in_section
+        loose = {hint: self.hinted(hint) for hint in ("menu", "side", "advert", "notice", "doubtful")}
+        loose["form"] = self.of_kind("form")
+
+        is_open = ~self.within(np.any(list(firm.values()), axis=0))
+        is_title = self.of_kind("title") & (2 * self.total(self.linked) < self.total(self.chars))
+        leads = (self.of_kind("article") | is_title | self.hinted("content")) & is_open
+        inside, prose = self.total(leads), self.total((self.chars - self.linked) * is_open)
+        has_all_leads = inside + self.above(leads) == inside[self.root]
+        wraps = has_all_leads & ((inside > 0) | (4 * prose > 3 * prose[self.root]) & ~in_section)
+        seeming = np.any(list(loose.values()), axis=0) & wraps
+        return firm | {name: marked & ~wraps for name, marked in loose.items()}, seeming
 
     def forest(self) -> Forest:
-        """The features of every node: its tag, its text, the names on and above it, and its place in the page."""
-        furniture = self.marked_as_furniture()
-        is_clear = ~np.any(list(furniture.values()), axis=0)
+        """The features of every node: its tag, its text, its own names, and its place in the page.
+
+        Which name an element has is evidence on that element alone, and reaches what lies below by the edges. Those
+        nodes see only that something above is marked, so that a long thread cannot outvote its own name.
+        """
+        marks, seeming = self.marks()
+        doubtful = marks.pop("doubtful")
+        is_clear = ~self.within(np.any(list(marks.values()), axis=0))
         above, index = np.maximum(self.parent, self.root), np.arange(len(self.kind))
         chars, blocks = self.total(self.chars), self.total(self.is_text)
         link_share = self.total(self.linked) / np.maximum(chars, 1)
@@ -241,9 +320,23 @@ class Nodes:
         has_article = self.total(self.of_kind("article") & is_clear)[self.root] > 0
         in_article, in_story = self.within(self.of_kind("article")), self.within(is_story)
 
+        is_body = (own_prose == most[self.root]) & (own_prose > 0) & (self.parent >= 0)
+        # A section of the article opens with a heading, and most of its text is prose of its own.
+        is_section = np.roll(self.of_kind("heading"), -1) & (2 * own_prose > chars) & (link_share < 0.25)
+
         columns = [
-            *furniture.values(),
+            *marks.values(),
             is_clear,
+            seeming,
+            doubtful,
+            self.within(doubtful & ~is_section),
+            self.within(doubtful & ~is_section & self.hinted("suspect")),
+            doubtful & is_section,
+            doubtful & np.isin(self.kind, [KINDS[kind] for kind in ("title", "heading", "paragraph", "item")]),
+            is_section,
+            has_story,
+            self.total(self.of_kind("article") & is_clear) > 0,
+            self.total(is_body) > 0,
             self.hinted("content"),
             self.within(self.hinted("content")),
             in_article,
@@ -253,7 +346,7 @@ class Nodes:
             in_story,
             has_title & ~in_story,
             has_title & (titles_so_far[self.end - 1] == 0),
-            self.within((own_prose == most[self.root]) & (own_prose > 0) & (self.parent >= 0)),
+            self.within(is_body),
             own_prose[holder] / np.maximum(most[self.root], 1),
             self.total(prose) / np.maximum(self.total(prose)[self.root], 1),
             chars == 0,
@@ -267,5 +360,8 @@ class Nodes:
         shared = np.array(columns, np.float32)
         kinds = np.arange(len(KINDS))[:, None]
         own_kind, kind_above_text = self.kind == kinds, (self.kind[above] == kinds) & self.is_text
-        features = np.vstack([shared * self.is_text, shared * ~self.is_text, own_kind, kind_above_text])
+        is_inline = self.of_kind("inline")
+        inline = [self.hinted(hint) & is_inline for hint in _HINTS]
+        elements = shared * ~(self.is_text | is_inline)
+        features = np.vstack([shared * self.is_text, elements, inline, own_kind, kind_above_text])
         return Forest(self.parent, self.depth, self.kind, features.T, len(KINDS))

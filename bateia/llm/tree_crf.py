@@ -61,7 +61,11 @@ class TreeModel:
 
 
 def train(forest: Forest, labels: np.ndarray, *, penalty: float = 0.1, steps: int = 120) -> TreeModel:
-    """The weights of greatest conditional likelihood for these labels, under a Gaussian prior."""
+    """The weights of greatest conditional likelihood for these labels, under a Gaussian prior.
+
+    The potentials of a child that is no stay at zero. So a child can speak for its parent but not against it, and
+    no number of doubtful paragraphs adds up to the loss of their article.
+    """
     children = np.flatnonzero(forest.parent >= 0)
     n_features = forest.features.shape[1]
 
@@ -71,7 +75,7 @@ def train(forest: Forest, labels: np.ndarray, *, penalty: float = 0.1, steps: in
     def counts(yes: np.ndarray, given_parent: np.ndarray) -> np.ndarray:
         """How often each weight is expected to apply."""
         above, own = yes[forest.parent[children]], given_parent[children].T
-        cells = [(1 - above) * (1 - own[0]), (1 - above) * own[0], above * (1 - own[1]), above * own[1]]
+        cells = [0 * above, (1 - above) * own[0], 0 * above, above * own[1]]
         edges = np.column_stack([np.bincount(forest.kind[children], cell, forest.n_kinds) for cell in cells])
         return np.concatenate([yes @ forest.features, edges.ravel()])
 

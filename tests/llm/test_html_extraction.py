@@ -14,12 +14,14 @@ from bateia.llm.html_layouts import labelled_layouts
 from bateia.llm.html_tree import parse
 from bateia.llm.tree_crf import Forest, TreeModel
 from tests.llm.corpus import prose
+from tests.llm.pages import MISLEADING, OTHERS, labelled
 from tests.support import frame, rows_of
 
 TITLE, FIRST, SECOND, OTHER = prose(1, 6), prose(2, 66), prose(3, 44), prose(4, 77)
 MENU = "<a href=/>Home</a> <a href=/n>News</a> <a href=/c>Contact us</a>"
 BODY = f"<p>{FIRST}<p>Yes.</p><p>{SECOND}</p>"
 FRAGMENTS = "<p> </p> <li> </div> <div <h1> </h2> <svg> <script> <!-- <![ < > / = ' &# 1 word. <td> <button>".split()
+FRAGMENTS += ["<span>", "</span>", "<a href=x>", "</a>"]
 # Made-up pages, written by hand in layouts that differ from those of the training pages.
 PAGES = {
     "semantic": f"""
@@ -84,11 +86,40 @@ def test_no_markup_makes_the_reader_fail(extractor, markup):
     assert not text or set(text.split("\n\n")) <= set(parse(markup).blocks)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "<span class=ad>", "<a hidden>", " "]), max_size=30).map("".join))
+def test_the_pieces_of_a_block_add_up_to_it_however_its_marks_are_nested(extractor, markup):
+    page = parse(markup)
+    assert page.blocks_with(np.ones(len(page.nodes), bool)) == page.blocks
+    assert len(extractor.main_texts([markup])[0]) <= len("\n\n".join(page.blocks))
+
+
 @pytest.mark.parametrize("name", PAGES)
 def test_the_article_is_found_in_other_layouts(extractor, name):
     assert extractor.main_texts([PAGES[name]]) == [f"{TITLE}\n\n{FIRST}\n\nYes.\n\n{SECOND}"]
 
 
+@pytest.mark.parametrize("name", MISLEADING)
+def test_names_that_mislead_lose_no_article_and_inline_adverts_go(extractor, name):
+    page, text = labelled(MISLEADING[name])
+    assert extractor.main_texts([page]) == [text]
+
+
+def test_nine_in_ten_hand_labelled_pages_are_extracted_exactly(extractor):
+    pages, texts = zip(*map(labelled, OTHERS.values()))
+    assert np.mean([got == wanted for got, wanted in zip(extractor.main_texts(pages), texts)]) >= 0.9
+
+
+def test_a_page_is_labelled_by_its_markup_only_where_no_name_has_a_say(spark):
+    pages = ["<nav>x</nav><article>a</article>", "<article>b<p class=ad>c</article>", "<article>d<article>e"]
+    assert rows_of(label_by_markup(frame(spark, "html string", zip(pages))), "text") == [("a",), (None,), (None,)]
+
+
+def test_with_nothing_to_learn_from_every_block_stays(spark):
+    extractor = fit_extractor(frame(spark, "html string, text string", [(None, "a")]), layouts=0)
+    assert extractor.main_texts(["<nav>a</nav><p>b", ""]) == ["a\n\nb", ""]
+
+
 def test_most_held_out_layouts_are_extracted_exactly(extractor):
     pages, texts = zip(*labelled_layouts(300, seed=1))
     assert np.mean([got == wanted for got, wanted in zip(extractor.main_texts(pages), texts)]) > 0.85
