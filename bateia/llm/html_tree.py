@@ -286,6 +286,7 @@ class Nodes:
         inside, prose = self.total(leads), self.total((self.chars - self.linked) * is_open)
         has_all_leads = inside + self.above(leads) == inside[self.root]
         wraps = has_all_leads & ((inside > 0) | (4 * prose > 3 * prose[self.root]) & ~in_section)
+        wraps |= self.of_kind("form") & (inside > 0) & (2 * prose > prose[self.root])
         seeming = np.any(list(loose.values()), axis=0) & wraps
         return firm | {name: marked & ~wraps for name, marked in loose.items()}, seeming
 

@@ -60,8 +60,9 @@ def find_personal_data(
     through, and an empty table gives no rows.
     """
     found = docs.select(row_key().alias("key"), map_texts(docs.sparkSession, _mentions_in, _MENTIONS).alias("mentions"))
-    context = F.unhex(F.md5(F.concat_ws("\n", "value", "patterns")))
-    mentions = store(found.select("key", F.inline("mentions")).withColumn("context", context))
+    # Values travel as digests, which bounds their size.
+    digests = {"value": F.unhex(F.md5("value")), "context": F.unhex(F.md5(F.concat_ws("\n", "value", "patterns")))}
+    mentions = store(found.select("key", F.inline("mentions")).withColumns(digests))
     accepted = bootstrap(mentions, iterations, min_support, min_confidence)
 
     by_rule = mentions.where(F.col("kind").isNotNull())

@@ -19,6 +19,8 @@ MISLEADING = {
         <div class="sidebar"><p>{TALK}</p></div></div><footer>© The Paper</footer>""",
     "a form around the page": f"""
         <form action="/x"><nav>{MENU}</nav><article><h2>⟦Bridge news⟧</h2>{BODY}</article></form>""",
+    "such a form below the title": f"""
+        <h1>⟦The bridge will stay⟧</h1><form><article><h2>⟦Bridge news⟧</h2>{BODY}</article></form>""",
     "a category that sounds like furniture": f"""
         <article class="post category-social"><h1>⟦Bridge news⟧</h1>{BODY}</article>
         <section class="comments">{POSTS}</section>""",
