@@ -69,14 +69,17 @@ class Run:
         self.lake.bronze.exists()
         return self.lake.bronze.name
 
+    @property
+    def indexed(self) -> IndexedBronze:
+        return IndexedBronze(self.lake.bronze, self.lake.arrival_index)
+
     @cached_property
     def dated_source(self) -> IndexedBronze | str:
         """Bronze for a load of some dates: the lakehouse's own through its index, any other by name."""
         if self.args.source or self.args.source_path:
             return self.source
-        bronze = IndexedBronze(self.lake.bronze, self.lake.arrival_index)
-        bronze.catch_up()
-        return bronze
+        self.indexed.catch_up()
+        return self.indexed
 
     @property
     def bronze(self) -> DataFrame:
@@ -149,14 +152,14 @@ def _backfill_json(run: Run):
     lines = as_loaded(read_uploads(run.spark, run.args.path), run.lake.uploaded_files)
     gained = backfill_fields(lines, run.lake.bronze, *((fields, names) if fields or names else ()))
     if names.keys() & DATE_PARTS:
-        IndexedBronze(run.lake.bronze, run.lake.arrival_index).refresh(arrival_days(lines))
+        run.indexed.refresh(arrival_days(lines))
     return gained
 
 
 @_command("index", _option("--rebuild", action="store_true", help="count all arrival days again"))
 def _index(run: Run):
     """Bring the index of Bronze's arrival days up to date, and show it."""
-    bronze = IndexedBronze(run.lake.bronze, run.lake.arrival_index)
+    bronze = run.indexed
     if run.args.rebuild:
         bronze.refresh(day for (day,) in bronze.table.partitions().collect())
     bronze.catch_up()
@@ -198,6 +201,14 @@ def _reload(run: Run):
     layers.reload_dates(run.dated_source, run.lake.silver, run.lake.gold, run.lookups, run.period)
 
 
+@_command("reload-late", _option("--arrived-since", type=date.fromisoformat, help="compare only dates with newer rows"))
+def _reload_late(run: Run):
+    """Rebuild the dates whose late rows the daily load has left out."""
+    run.indexed.catch_up()
+    late = layers.reload_late_dates(run.indexed, run.lake.silver, run.lake.gold, run.lookups, run.args.arrived_since)
+    return {"dates": len(late.dates)}
+
+
 @_command("repair-gold")
 def _repair_gold(run: Run):
     """Rebuild the dates on which Gold differs from Silver."""
@@ -279,8 +290,7 @@ def _erase(run: Run):
 @_command("withdraw", *(_option(name, type=datetime.fromisoformat, required=True) for name in ("--since", "--until")))
 def _withdraw(run: Run):
     """Take what arrived in a span of UTC time, its end excluded, back out of all layers and the customer table."""
-    lake, bronze = run.lake, IndexedBronze(run.lake.bronze, run.lake.arrival_index)
-    tables = (bronze, lake.silver, lake.gold, lake.customers, lake.withdrawn_rows)
+    tables = (run.indexed, run.lake.silver, run.lake.gold, run.lake.customers, run.lake.withdrawn_rows)
     return asdict(withdraw_arrivals(*tables, run.lookups, run.args.since, run.args.until))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bateia.jobs.logs import logged
 from bateia.operators.guards import RowCountError
-from bateia.operators.skew import join_null_safe
+from bateia.operators.skew import MAX_BROADCAST_ROWS, join_null_safe
 from bateia.session import checkpoint
 from bateia.sources.journal import Mode
 from bateia.sources.tables import Table
@@ -51,9 +51,8 @@ def _rewrite(table: Table, rows: DataFrame, wanted: DataFrame, tasks: int) -> No
     """Spread each partition over its wanted number of files by where its rows lie now, which has no hot value."""
     keys = list(table.partition_by)
     located = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    # `wanted` has one narrow row for each of the partitions that were just collected.
     arranged = (
-        join_null_safe(located, F.broadcast(wanted), keys)
+        join_null_safe(located, F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted, keys)
         .repartition(tasks, *keys, F.pmod("_place", "_files"))
         .select(rows.columns)
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bateia.functions.dates import wall_clock
 from bateia.operators.periods import Days, Period
 from bateia.schemas import RECEIVED_AT
+from bateia.sources.arrivals import arrived_on
 from bateia.sources.tables import Table
 
 _TOPIC = "coverage"
@@ -22,11 +23,16 @@ _ALL_DATES, _NULL_DATE = "", "null"
 
 
 @contextmanager
-def covering(silver: Table, bronze: DataFrame, period: Period | Days | None = None) -> Iterator[DataFrame]:
-    """Yield `bronze` as it is now, for a block that replaces `period` (or all) of Silver by it, and note that."""
+def covering(
+    silver: Table, bronze: DataFrame, period: Period | Days | None = None, *, newest_day: date | None = None
+) -> Iterator[DataFrame]:
+    """Yield `bronze` as it is now, for a block that replaces `period` (or all) of Silver by it, and note that.
+
+    If Bronze's `newest_day` of arrival is known, only that day is read to find the last arrival.
+    """
     last = None
     if RECEIVED_AT in bronze.columns:
-        last = bronze.agg(F.max(F.col(RECEIVED_AT).try_cast("timestamp_ntz"))).first()[0]
+        last = newest_day and _last_arrival(arrived_on(bronze, [newest_day])) or _last_arrival(bronze)
     if last is None:
         yield bronze
     else:
@@ -45,6 +51,10 @@ def is_uncovered(silver: Table, since: datetime) -> Column:
     return uncovered.otherwise(True)
 
 
+def _last_arrival(bronze: DataFrame) -> datetime | None:
+    return bronze.agg(F.max(F.col(RECEIVED_AT).try_cast("timestamp_ntz"))).first()[0]
+
+
 def _as_fields(period: Period | Days | None) -> list[tuple]:
     if period is None:
         return [(_ALL_DATES, _ALL_DATES)]

@@ -5,6 +5,7 @@ or restarting it after a stop at any point, gives the same tables.
 """
 
 import logging
+from contextlib import AbstractContextManager
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from bateia.quality.checks import Limits, gold_against_silver, lacks_category, r
 from bateia.quality.deliveries import DAILY_LOAD_HOUR
 from bateia.schemas import RECEIVED_AT, SILVER_SCHEMA
 from bateia.session import checkpoint
-from bateia.sources.arrivals import arrived_between
+from bateia.sources.arrivals import arrived_between, newest_arrival_day
 from bateia.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def run_etl(
     With `limits`, the quality gate runs on the stored Silver and a failed check stops the job before Gold.
     """
     with logged(job_name):
-        with covering(silver, _read_source(silver, source_table)) as bronze:
+        with _covering_all(silver, source_table) as bronze:
             keep = _evolved_columns(bronze, silver)
             sales = clean_sales(bronze, lookups, keep=keep)
             log.info("Writing Silver to %s", silver.name)
@@ -63,7 +64,7 @@ def run_etl(
 
 def load_silver(source_table: str, silver: Table, lookups: Lookups, *, strict: bool = False) -> None:
     """Clean all of Bronze into Silver. With `strict`, a source that has changed its layout stops the job."""
-    with logged("load Silver"), covering(silver, _read_source(silver, source_table)) as bronze:
+    with logged("load Silver"), _covering_all(silver, source_table) as bronze:
         silver.overwrite(_for_table(bronze, silver, lookups, strict=strict))
 
 
@@ -102,7 +103,7 @@ def load_previous_day(
     """
     yesterday = Period.previous_day(run_date)
     with logged(f"daily load of {yesterday.start}"):
-        bronze = rows_dated(source, silver, yesterday)
+        bronze = _rows_dated(source, silver, yesterday)
         if RECEIVED_AT in bronze.columns:
             bronze = arrived_between(bronze, datetime.min, _scheduled_at(run_date) - datetime.resolution)
         if bronze.isEmpty():
@@ -141,7 +142,32 @@ def reload_dates(
             _read_source(silver, source)
         else:
             require_non_empty(source.entries(), source.index.name)
-        replace_dates(rows_dated(source, silver, period), silver, gold, lookups, period)
+        replace_dates(_rows_dated(source, silver, period), silver, gold, lookups, period)
+
+
+def reload_late_dates(
+    bronze: IndexedBronze, silver: Table, gold: Table, lookups: Lookups, arrived_since: date | None = None
+) -> Days:
+    """The backfill that finds its own dates: those of which Bronze has another number of rows than Silver.
+
+    The daily load leaves late rows out, and this takes them in. Only dates that got rows from `arrived_since` on are
+    compared, by the index and by the row counts in Silver's file footers. Silver says what is left to do and is
+    written last, so after a stop run it again. Returns the dates that it rebuilt.
+    """
+    with logged("reload of dates with late rows"):
+        silver.declare(SILVER_SCHEMA)
+        totals = bronze.entries().groupBy("data").agg(F.sum("line_count"), F.max("arrival_day").alias("last"))
+        recent = totals.where(F.col("last") >= arrived_since) if arrived_since else totals
+        expected = dict(recent.drop("last").collect())
+        stored = dict(silver.read().where(Days(expected).contains()).groupBy("data").count().collect())
+        late = Days(day for day, lines in expected.items() if stored.get(day) != lines)
+        log.info("Rebuilding %s", late)
+        if late.dates:
+            with covering(silver, bronze.rows_dated(late), late) as rows:
+                sales = _for_table(rows, silver, lookups)
+                gold.overwrite(daily_kpis(sales), late.contains())
+            silver.overwrite(sales, late.contains())
+        return late
 
 
 def replace_dates(bronze: DataFrame, silver: Table, gold: Table, lookups: Lookups, period: Period | Days) -> None:
@@ -150,13 +176,6 @@ def replace_dates(bronze: DataFrame, silver: Table, gold: Table, lookups: Lookup
         store_layers(_for_table(covered, silver, lookups), silver, gold, period)
 
 
-def rows_dated(source: IndexedBronze | str, target: Table, period: Period | Days) -> DataFrame:
-    """The Bronze rows of `period`: through the index if there is one, else by a filter on the named table."""
-    if isinstance(source, str):
-        return bronze_dated_in(target.spark.table(source), period)
-    return source.rows_dated(period)
-
-
 def repair_gold(silver: Table, gold: Table) -> list[date | None]:
     """Rebuild from Silver the dates on which Gold's totals differ from it, and only those. Returns the dates.
 
@@ -192,6 +211,13 @@ def append_with_new_columns(batch_id: str, bronze: DataFrame, silver: Table, loo
         silver.append_once(batch_id, to_silver(bronze, lookups, keep=source_drift(bronze).added))
 
 
+def _rows_dated(source: IndexedBronze | str, target: Table, period: Period | Days) -> DataFrame:
+    """The Bronze rows of `period`: through the index if there is one, else by a filter on the named table."""
+    if isinstance(source, str):
+        return bronze_dated_in(target.spark.table(source), period)
+    return source.rows_dated(period)
+
+
 def _scheduled_at(run_date: date) -> datetime:
     return datetime.combine(run_date, time(DAILY_LOAD_HOUR))
 
@@ -206,6 +232,11 @@ def _evolved_columns(bronze: DataFrame, silver: Table) -> list[str]:
     return [name for name in added if silver.exists() and name in silver.read().columns]
 
 
+def _covering_all(silver: Table, source_table: str) -> AbstractContextManager[DataFrame]:
+    bronze = _read_source(silver, source_table)
+    return covering(silver, bronze, newest_day=newest_arrival_day(silver.spark, source_table))
+
+
 def _read_source(target: Table, source_table: str) -> DataFrame:
     log.info("Reading Bronze from %s", source_table)
     return require_non_empty(target.spark.table(source_table), source_table)

@@ -3,12 +3,13 @@
 from collections.abc import Collection, Iterable
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.dates import month_of, wall_clock
 from bateia.functions.lists import is_listed
 from bateia.schemas import RECEIVED_AT
+from bateia.sources.catalog import list_partitions
 
 
 def with_arrival_keys(rows: DataFrame, partition_by: Iterable[str]) -> DataFrame:
@@ -42,5 +43,14 @@ def arrived_on(rows: DataFrame, days: Collection[date | None]) -> DataFrame:
     return arrived_on(with_arrival_keys(rows, ["arrival_day"]), days).drop("arrival_day")
 
 
+def newest_arrival_day(spark: SparkSession, table: str) -> date | None:
+    """The last partition that the catalog lists, if the table is partitioned by arrival day."""
+    if "arrival_day" not in spark.table(table).columns:
+        return None
+    if not any(column.isPartition and column.name == "arrival_day" for column in spark.catalog.listColumns(table)):
+        return None
+    return list_partitions(spark, table, {"arrival_day": "date"}).agg(F.max("arrival_day")).first()[0]
+
+
 def _keys_of(arrival: Column) -> dict[str, Column]:
     return {"arrival_day": F.to_date(arrival), "arrival_month": month_of(F.to_date(arrival))}

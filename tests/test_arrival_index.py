@@ -6,10 +6,11 @@ import pytest
 
 from bateia.jobs import layers
 from bateia.jobs.arrival_index import IndexedBronze
+from bateia.jobs.coverage import covering
 from bateia.operators.guards import EmptyDatasetError
 from bateia.operators.periods import Days, Period
 from bateia.plans.lookups import Lookups
-from bateia.sources.arrivals import with_arrival_keys
+from bateia.sources.arrivals import newest_arrival_day, with_arrival_keys
 from bateia.sources.tables import Table
 from tests.support import Stopped, bronze_of, data_files, forget, rows_of, sale, spoil_all_but, stop_at
 
@@ -66,6 +67,27 @@ def test_a_backfill_of_scattered_dates_opens_only_their_days(lake, bronze):
     assert rows_of(lake.silver.read(), "data") == [(MON,), (None,)]
 
 
+def test_late_rows_are_found_by_their_counts_and_taken_in_across_a_stop(spark, lake, bronze, monkeypatch):
+    layers.reload_dates(bronze, lake.silver, lake.gold, Lookups(), Period(MON, MON))
+    layers.load_previous_day(bronze, lake.silver, lake.gold, Lookups(), WED)
+    monday, job = data_files(lake.silver)[f"data={MON}"], (bronze, lake.silver, lake.gold, Lookups())
+    stop_at(monkeypatch, Table, "overwrite", lambda table, *_: table == lake.silver)
+    with pytest.raises(Stopped):
+        layers.reload_late_dates(*job, arrived_since=WED)
+    assert [layers.reload_late_dates(*job, since).dates for since in (WED, None, None)] == [{TUE}, {None}, set()]
+    assert data_files(lake.silver)[f"data={MON}"] == monday
+
+    layers.load_arrivals(bronze.table.name, lake.silver, lake.gold, Lookups(), LATE)
+    assert rows_of(lake.gold.read(), "data", "total_itens_vendidos") == [(MON, 1), (TUE, 1111), (None, 1)]
+
+
+def test_a_full_load_finds_the_last_arrival_in_the_newest_day_alone(spark, lake, bronze):
+    spoil_all_but(bronze.table, *folders(LATE))
+    with covering(lake.silver, bronze.table.read(), newest_day=newest_arrival_day(spark, bronze.table.name)):
+        pass
+    assert [note.fields[-1] for note in lake.silver.journal.notes("coverage")] == ["2024-01-31 01:00:00"]
+
+
 @pytest.mark.parametrize("table", ["table", "index"])
 def test_a_restart_counts_no_row_twice(spark, bronze, monkeypatch, table):
     stop_at(monkeypatch, Table, "_refresh", lambda written, partitions: written == getattr(bronze, table))

@@ -104,6 +104,7 @@ def test_uploads_of_both_formats_are_loaded_backfilled_checked_and_withdrawn(run
     assert "cupom: 1" in run("backfill-json", uploads / "json", *changes)
     assert "|2024-01-15|2024-01-15 |2" in run("index")
     run("daily")
+    assert "dates: 0" in run("reload-late")
     assert "id_venda fixes canal_venda: 1 of 1" in run("consistency")
     assert "rows: 1" in run("withdraw", "--since", "2024-01-15T12:00", "--until", "2024-01-16")
     assert rows_of(lake.silver.read(), "canal_venda") == [("Site",)]
