@@ -45,51 +45,62 @@ class _Layout:
         return f"<html><body>{self.maybe_boxed(body)}</body></html>", "\n\n".join(self.blocks)
 
     def article(self) -> str:
-        level = self.chance.choice(["h1", "h1", "h1", "h1" if self.style == "bare" else "h2"])
+        level = self.chance.choice(["h1", "h1", "h1", "h2"])
         title = f"<{level}>{self.content(2, 12, '')}</{level}>" if self.chance.random() < 0.85 else ""
         if title and self.style == "semantic" and self.chance.random() < 0.3:
             title = f"<header>{title}</header>"
         tag = self.chance.choice(["p", "p", "p", "p", "div"])
         body = f"<{tag}>{self.content(3, 120)}</{tag}>"
-        body += "".join(self.passage(tag) for _ in range(self.chance.choice([0, 1, 2, 4, 6, 10])))
-        return self.part("article", title + (self.maybe_boxed(body) if self.style != "bare" or not title else body))
+        body += "".join(self.passage(tag) for _ in range(self.chance.choice([0, 1, 2, 4, 6, 10, 16])))
+        if self.style == "bare":
+            return self.maybe_boxed(title + body)
+        return self.part("article", title + self.maybe_boxed(body))
 
     def passage(self, tag: str) -> str:
-        pick = self.chance.random()
-        if pick > 0.9 and self.style != "bare":
-            return self.section()
-        if pick > 0.8:
-            return self.with_inline_element()
-        if pick > 0.77:
-            return f"<figure><img><figcaption>{self.content(2, 15, '')}</figcaption></figure>"
-        if pick < 0.1:
-            return f"<h2>{self.content(1, 8, '')}</h2><{tag}>{self.content(10, 90)}</{tag}>"
-        if pick < 0.17:
-            return "<ul>" + "".join(f"<li>{self.content(1, 15, '')}</li>" for _ in range(3)) + "</ul>"
-        if pick < 0.21:
-            rows = (f"<tr><td>{self.content(1, 4, '')}<td>{self.content(1, 4, '')}" for _ in range(2))
-            return f"<table>{''.join(rows)}</table>"
-        if pick < 0.26:
-            return f"<blockquote><p>{self.content(5, 40)}</p></blockquote>"
-        if pick < 0.3:
-            return f"<div><p>{self.content(5, 90)}</p><p>{self.content(5, 90)}</p></div>"
-        if pick < 0.42:
-            inserts = [self.menu, self.form, self.hidden]
-            if self.style != "bare":
-                inserts += [*[self.advert] * 4, self.notice, self.sidebar, self.comments]
-            return self.chance.choice(inserts)()
+        makers = {
+            lambda: f"<{tag}>{self.sentences()}</{tag}>": 34,
+            lambda: f"<h2>{self.content(1, 8, '')}</h2><{tag}>{self.content(10, 90)}</{tag}>": 8,
+            lambda: f"<blockquote><p>{self.content(5, 40)}</p></blockquote>": 3,
+            lambda: f"<div><p>{self.content(5, 90)}</p><p>{self.content(5, 90)}</p></div>": 3,
+            lambda: f"<figure><img><figcaption>{self.content(2, 15, '')}</figcaption></figure>": 2,
+            lambda: self.maybe_boxed(f"<pre>{self.content(2, 200, '')}</pre>", named=False): 5,
+            self.listing: 9,
+            self.table: 4,
+            self.section: 10,
+            self.with_inline_element: 8,
+            self.insert: 14,
+        }
+        return self.chance.choices(list(makers), makers.values())[0]()
+
+    def sentences(self) -> str:
         text = self.content(1, self.chance.choice([6, 40, 150]), self.chance.choice([".", ".", ".", ""]))
         first, _, rest = text.partition(" ")
-        if pick < 0.55 and len(rest) > 30:
-            text = f"<a href=/>{first}</a> {rest}"
-        return f"<{tag}>{text}</{tag}>"
+        return f"<a href=/>{first}</a> {rest}" if self.chance.random() < 0.3 and len(rest) > 2 * len(first) else text
+
+    def listing(self, nested: bool = False) -> str:
+        def item() -> str:
+            inner = self.chance.choice(["{}", "<p>{}</p>"]).format(self.sentences())
+            return inner + (self.listing(nested=True) if not nested and self.chance.random() < 0.2 else "")
+
+        return "<ul>" + "".join(f"<li>{item()}</li>" for _ in range(self.chance.randint(1, 4))) + "</ul>"
 
-    def section(self) -> str:
-        names = [f'id="{self.misleading()}"', ""]
+    def table(self) -> str:
+        rows = (f"<tr><td>{self.content(1, 4, '')}<td>{self.content(1, 4, '')}" for _ in range(2))
+        return f"<table>{''.join(rows)}</table>"
+
+    def section(self, nested: bool = False) -> str:
+        names = [f"{self.chance.choice(['id', 'id', 'class'])}={self.misleading()}" if self.style != "bare" else "", ""]
         self.chance.shuffle(names)
-        heading = f"<h2 {names[0]}>{self.content(1, 5, '')}</h2>"
-        paragraphs = (f"<p>{self.content(4, 60)}</p>" for _ in range(self.chance.randint(1, 3)))
-        return f"<section {names[1]}>{heading}{''.join(paragraphs)}</section>"
+        inner = f"<h2 {names[0]}>{self.content(1, 5, '')}</h2>"
+        inner += "".join(f"<p>{self.content(4, 60)}</p>" for _ in range(self.chance.randint(1, 3)))
+        inner += "".join(self.section(nested=True) for _ in range(0 if nested else self.chance.choice([0, 0, 2])))
+        return f"<section {names[1]}>{inner}</section>"
+
+    def insert(self) -> str:
+        inserts = [self.menu, self.form, self.hidden]
+        if self.style != "bare":
+            inserts += [*[self.advert] * 4, self.notice, self.sidebar, self.comments]
+        return self.chance.choice(inserts)()
 
     def with_inline_element(self) -> str:
         before, inner, after = self.words(0, 30), self.words(3, 12), self.words(0, 30)
@@ -157,9 +168,12 @@ class _Layout:
     def some(self, *makers) -> str:
         return "".join(make() for make in makers if self.chance.random() < 0.55)
 
-    def maybe_boxed(self, inner: str) -> str:
-        name = self.misleading() if self.style != "bare" and self.chance.random() < 0.3 else ""
-        return f'<div class="{name}">{inner}</div>' if self.chance.random() < 0.5 else inner
+    def maybe_boxed(self, inner: str, named: bool = True) -> str:
+        if self.chance.random() < (0.25 if self.style == "bare" else 0.5):
+            return inner
+        if self.style == "bare":
+            return self.chance.choice([f"<div>{inner}</div>", f"<table><tr><td>{inner}</td></tr></table>"])
+        return f'<div class="{self.misleading() if named and self.chance.random() < 0.3 else ""}">{inner}</div>'
 
     def loose(self, least: int, most: int) -> str:
         text = self.words(least, most) + self.chance.choice([".", ""])

@@ -82,6 +82,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in _RAW_TEXT}
 # Python refuses to convert a very long number, and eight digits are already beyond Unicode.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
+_MAIN_ROLE = re.compile(r"""\srole\s*+=\s*+["']?main\b""", re.I)
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
@@ -144,7 +145,8 @@ class _Reader:
             while self.open[-1][0] == "p" or self.open[-1][0] in _CLOSES.get(tag, ()):
                 self.close_last()
             if tag != "hr":
-                self.page.nodes.append((self.open[-1][1], len(self.open), _KIND_OF_TAG[tag], _hints(attributes), 0, 0))
+                kind = _KIND_OF_TAG["main" if attributes and _MAIN_ROLE.search(attributes) else tag]
+                self.page.nodes.append((self.open[-1][1], len(self.open), kind, _hints(attributes), 0, 0))
                 self.open.append((tag, len(self.page.nodes) - 1))
                 self.open_tags[tag] += 1
         elif tag == "br":
@@ -217,7 +219,9 @@ def _hints(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id", "role"):
-            bits = reduce(or_, map(_hints_in_name, value.split()), bits)
+            named = reduce(or_, map(_hints_in_name, value.split()), 0)
+            # An id is often just a heading's words, for links to point at.
+            bits |= 0 if (name, named) == ("id", _DOUBTFUL) else named
         elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _UNSEEN.search(value):
             bits |= HINT_BITS["hidden"]
     return bits
@@ -302,19 +306,26 @@ class Nodes:
         above, index = np.maximum(self.parent, self.root), np.arange(len(self.kind))
         chars, blocks = self.total(self.chars), self.total(self.is_text)
         link_share = self.total(self.linked) / np.maximum(chars, 1)
-        prose = (self.chars - self.linked) * is_clear
+        # A reader's post opens with a name in a box of its own, and a thread consists mostly of such posts.
+        is_name = self.of_kind("box") & (blocks == 1) & (chars < 40)
+        is_post = np.roll(is_name, -1) & (blocks > 1) & (blocks <= 4) & (self.total(self.of_kind("paragraph")) > 0)
+        is_post &= self.total(self.of_kind("title") | self.of_kind("heading")) == 0
+        is_thread = 4 * np.bincount(above, chars * is_post, len(index)) > 3 * chars
+        prose = (self.chars - self.linked) * (is_clear & ~self.within(is_thread))
         ends_sentence = np.zeros(len(index), bool)
         ends_sentence[self.is_text] = [block.endswith((".", "!", "?", "。", '"', "”")) for block in self.blocks]
 
         # The body is the container with the most prose in its own blocks. The story is the least subtree that has
-        # the page's title and some prose besides.
+        # the page's title and a fair share of its prose besides.
         is_container = np.isin(self.kind, [KINDS[kind] for kind in ("page", "box", "article")])
+        is_container |= np.bincount(above, self.of_kind("paragraph") | self.of_kind("title"), len(index)) > 1
         holder = np.where(is_container[above], above, above[above])
         own_prose = np.bincount(holder, prose, len(index))
         most = np.zeros(len(index))
         np.maximum.at(most, self.root, own_prose)
         in_title = self.within(self.of_kind("title")) & is_clear & (link_share < 0.5)
-        has_story = (self.total(in_title) > 0) & (self.total(prose * ~in_title) > 0)
+        besides = self.total(prose * ~in_title)
+        has_story = (self.total(in_title) > 0) & (8 * besides > besides[self.root])
         is_story = has_story & (np.bincount(above, has_story & (self.parent >= 0), len(index)) == 0)
         titles_so_far = np.cumsum(in_title) - np.cumsum(in_title)[self.root]
         has_title = self.total(in_title)[self.root] > 0
@@ -335,6 +346,9 @@ class Nodes:
             doubtful & is_section,
             doubtful & np.isin(self.kind, [KINDS[kind] for kind in ("title", "heading", "paragraph", "item")]),
             is_section,
+            self.within(is_section),
+            self.within(is_thread),
+            self.within(is_post),
             has_story,
             self.total(self.of_kind("article") & is_clear) > 0,
             self.total(is_body) > 0,

@@ -6,7 +6,7 @@ whole level of all trees at once.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -60,12 +60,13 @@ class TreeModel:
         return yes, given_parent, partition.sum()
 
 
-def train(forest: Forest, labels: np.ndarray, *, penalty: float = 0.1, steps: int = 120) -> TreeModel:
+def train(forest: Forest, labels: np.ndarray, *, penalty: float = 0.1, steps: int = 200) -> TreeModel:
     """The weights of greatest conditional likelihood for these labels, under a Gaussian prior.
 
     The potentials of a child that is no stay at zero. So a child can speak for its parent but not against it, and
     no number of doubtful paragraphs adds up to the loss of their article.
     """
+    forest = replace(forest, features=forest.features.astype(float))
     children = np.flatnonzero(forest.parent >= 0)
     n_features = forest.features.shape[1]
 

@@ -40,6 +40,12 @@ MISLEADING = {
     "adverts under names of the site's own": f"""
         <article><h1>⟦Bridge news⟧</h1><p>⟦{A} ⟪<span class="tp-advert">Buy now.</span>⟫⟧</p>
         <div class="google-ad">Buy this thing now, please.</div><p id="legal-note">⟦{B}⟧</p></article>""",
+    "the site's name as the only first-level title": f"""
+        <table><tr><td><h1>The Toolkit</h1><h2>Manual</h2></table><table><tr><td>{MENU}<td>{BODY}
+        <ul><li><p>⟦{C}⟧</p><pre>⟦make install⟧</pre></ul></table>""",
+    "a manual that is all sections": f"""
+        <header><h1>Manual</h1></header><div role="main"><h2>⟦Streams⟧</h2><section><h3>⟦Reading⟧</h3>{BODY}</section>
+        <section><h3>⟦Writing⟧</h3><ul><li>⟦<a href="/t">data</a> is what to write⟧</ul><p>⟦{C}⟧</p></section></div>""",
     "highlighted code": f"""
         <article><h1>⟦Loops⟧</h1><p>⟦{A}⟧</p><pre>⟦x += 1 <span class="token comment"># count it</span>⟧</pre>
         <p>⟦Try a <em class="search-term">bridge</em> next time.⟧</p></article>""",
