@@ -115,13 +115,12 @@ def _bounded_tries(fingerprints: DataFrame, max_distance: int, max_size: int) ->
     A trie holds the fingerprints whose bits under `mask` are `prefix`. Only the masks are collected; their
     number depends on `max_distance` and the depth of the splitting, never on the rows.
     """
-    spark = fingerprints.sparkSession
     entries, masks, tries = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while True:
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance + 1)]
-        entries = entries.join(F.broadcast(spark.createDataFrame(splits, "mask long, finer long")), "mask").select(
-            F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("prefix"), "fingerprint"
-        )
+        finer = (F.lit(_finer_masks(mask, max_distance + 1)).cast("array<long>") for mask in masks)
+        splits = F.map_from_arrays(F.lit(masks).cast("array<long>"), F.array(*finer))
+        entries = entries.select(F.explode(splits[F.col("mask")]).alias("mask"), "fingerprint")
+        entries = entries.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
         if tries:
             entries = store(entries.distinct())
         large = store(entries.groupBy(*_TRIE).count().where(F.col("count") > max_size).drop("count"))
