@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bateia.llm.frames import store, unused_name
@@ -95,15 +95,18 @@ class QualityModel:
         return docs.withColumn("score", map_texts(docs.sparkSession, self.predict, "double"))
 
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows that score `threshold` or more, with their columns as they were."""
+        """The rows that `score` gives `threshold` or more, repeated ones too, with their columns as they were."""
         name = unused_name(docs, "score")
         scored = docs.withColumn(name, map_texts(docs.sparkSession, self.predict, "double"))
         return scored.where(F.col(name) >= threshold).drop(name)
 
     def predict(self, texts: list[str]) -> np.ndarray:
+        return self.from_statistics(np.array(_statistics(texts)))
+
+    def from_statistics(self, statistics: np.ndarray) -> np.ndarray:
         if self.features is None:
-            return np.full(len(texts), 0.5)
-        return np.interp(self.features(np.array(_statistics(texts))) @ self.weights, self.scores, self.probabilities)
+            return np.full(len(statistics), 0.5)
+        return np.interp(self.features(statistics) @ self.weights, self.scores, self.probabilities)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, *, n_features: int = 384, seed: int = 0) -> QualityModel:
@@ -111,9 +114,38 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, n_features: int = 3
 
     Labels with a null id or value are ignored, and several labels of one id count as their mean.
     """
+    return _fit(docs.select("doc_id", _described(docs).alias("statistics")), labels, n_features, seed)
+
+
+def fit_and_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`doc_id` and `score` of each row, as by `fit_quality_model` and `score`, but reading the texts only once."""
+    described = store(docs.select("doc_id", _described(docs).alias("statistics")))
+    return described.select("doc_id", _own_scores(described, "statistics", labels).alias("score"))
+
+
+def fit_and_keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """As `fit_quality_model` and `keep_good`, but the statistics are computed once and stored beside the rows."""
+    name = unused_name(docs, "statistics")
+    described = store(docs.withColumn(name, _described(docs)))
+    return described.withColumn(name, _own_scores(described, name, labels)).where(F.col(name) >= threshold).drop(name)
+
+
+def _described(docs: DataFrame) -> Column:
+    return map_texts(docs.sparkSession, _statistics, "array<double>")
+
+
+def _own_scores(described: DataFrame, column: str, labels: DataFrame) -> Column:
+    model = _fit(described.select("doc_id", F.col(column).alias("statistics")), labels)
+
+    def score(statistics: pa.Array) -> pa.Array:
+        return pa.array(model.from_statistics(_as_matrix(statistics)))
+
+    return F.arrow_udf(score, "double")(column)
+
+
+def _fit(described: DataFrame, labels: DataFrame, n_features: int = 384, seed: int = 0) -> QualityModel:
+    """The statistics are made before the join with the labels, so that no text is shuffled."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    # The statistics are made before the join, so that no text is shuffled.
-    described = docs.select("doc_id", map_texts(docs.sparkSession, _statistics, "array<double>").alias("statistics"))
     fold = F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS)).alias("fold")
     examples = store(described.join(known, "doc_id").select("statistics", "label", fold))
     if examples.isEmpty():
