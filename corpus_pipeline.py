@@ -12,7 +12,8 @@ from bateia.llm import bpe
 from bateia.llm.decontamination import drop_contaminated
 from bateia.llm.exact_dedup import DigestIndex
 from bateia.llm.frames import store
-from bateia.llm.queries import INDEX_BATCHES, public_vocabulary, quality_model, read_table
+from bateia.llm.quality import fit_and_keep_good
+from bateia.llm.queries import INDEX_BATCHES, public_vocabulary, read_table, training_labels
 from bateia.llm.simhash import drop_near_duplicates
 from bateia.session import new_scratch_folder, scratch_scope
 from bateia.sources.files import Folder
@@ -23,7 +24,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null or empty text is scored as one without words, and equal texts all stay or all go.
     """
-    return quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
+    return fit_and_keep_good(docs, training_labels(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
