@@ -105,9 +105,11 @@ def test_names_that_mislead_lose_no_article_and_inline_adverts_go(extractor, nam
     assert extractor.main_texts([page]) == [text]
 
 
-def test_nine_in_ten_hand_labelled_pages_are_extracted_exactly(extractor):
+def test_no_hand_labelled_page_loses_a_block_and_nine_in_ten_are_exact(extractor):
     pages, texts = zip(*map(labelled, OTHERS.values()))
-    assert np.mean([got == wanted for got, wanted in zip(extractor.main_texts(pages), texts)]) >= 0.9
+    results = list(zip(extractor.main_texts(pages), texts))
+    assert all(set(wanted.split("\n\n")) <= set(got.split("\n\n")) for got, wanted in results)
+    assert np.mean([got == wanted for got, wanted in results]) >= 0.9
 
 
 def test_a_page_is_labelled_by_its_markup_only_where_no_name_has_a_say(spark):
