@@ -8,7 +8,7 @@
 
 A collision can make a fingerprint look frequent, but never rare. Occurrences share a pointer only if their words
 are equal, and the last sum parts what collided between chunks, so the counts are exact whatever the hash does.
-A phrase sends one record from a chunk however often it stands there, so no common phrase makes a large group.
+A phrase sends one record from a chunk however often it stands there, so the commonest has one for every 4 MB of text.
 """
 
 import math
@@ -80,7 +80,7 @@ def count_phrases(
 
     hashing = partial(_fingerprints, max_words, tasks * _BUCKETS_PER_TASK, fingerprint_bits)
     with session_settings(spark, _FEW_ROWS):
-        records = chunks.mapInArrow(hashing, "bucket long, chunk long, records binary").repartition(tasks, "bucket")
+        records = chunks.mapInArrow(hashing, "bucket int, chunk long, records binary").repartitionById(tasks, "bucket")
         pointers = store(records.groupBy("bucket").applyInArrow(frequent, "chunk long, pointers binary"))
         found = chunks.groupBy("chunk").cogroup(pointers.groupBy("chunk"))
         found = found.applyInArrow(spelt, "lang string, phrase binary, count long")
@@ -199,7 +199,7 @@ def _fingerprints(
             order = np.argsort(bucket, kind="stable")
             heads = run_starts(bucket[order])
             packets = as_binary(records.take(order), np.r_[heads, len(order)])
-            columns = {"bucket": bucket[order[heads]].astype(np.int64), "chunk": np.full(len(heads), number)}
+            columns = {"bucket": bucket[order[heads]].astype(np.int32), "chunk": np.full(len(heads), number)}
             yield pa.record_batch({**columns, "records": packets})
 
 
