@@ -25,6 +25,7 @@ from bateia.plans.silver import to_silver
 from bateia.schemas import GOLD_COLUMNS, GOLD_KEYS, RECEIVED_AT
 from bateia.session import cached
 from bateia.sources.arrivals import arrived_between
+from bateia.sources.lakehouse import AS_SNAPSHOT
 from bateia.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -57,9 +58,12 @@ def withdraw_arrivals(
     Afterwards the touched dates and customers are as a fresh load of the remaining rows would make them, and those
     left without rows are gone. No other date is written, and of Bronze only the newest arrival day and those of the
     touched dates are opened. Silver is scanned once for the touched customers, whose sales may be of any date.
+    Other tables made from these four must be built again.
     """
     if end <= start:
         raise ValueError(f"The span ends at {end}, which is not after its start at {start}")
+    if customers.partition_by != AS_SNAPSHOT:
+        raise ValueError(f"{customers.name} must be kept as a snapshot, so that it can be replaced from its own rows")
     last = end - datetime.resolution
     stays = ~F.coalesce(F.col(RECEIVED_AT).between(wall_clock(start), wall_clock(last)), F.lit(False))
     on_days = F.col("arrival_day").between(start.date(), last.date())

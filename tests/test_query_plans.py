@@ -14,7 +14,8 @@ from bateia.plans.silver import bronze_dated_in
 from bateia.quality import checks
 from bateia.reports import products, sales
 from bateia.reports.refresh import refresh_reports
-from bateia.session import session_settings, shared_folder
+from bateia.session import new_scratch_folder, scratch_scope, session_settings, shared_folder
+from bateia.sources.files import Folder
 from tests.support import plan_of, rows_of, sale, silver_of
 
 TODAY = date(2024, 3, 21)
@@ -94,6 +95,15 @@ def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path):
             assert shared_folder(spark) == str(tmp_path)
 
 
+def test_a_scope_frees_the_scratch_folders_made_in_it_and_no_others(spark):
+    outside = Folder(spark, new_scratch_folder(spark))
+    with scratch_scope(spark):
+        inside = Folder(spark, new_scratch_folder(spark))
+        for folder in (inside, outside):
+            folder.touch("rows")
+    assert outside.has("rows") and not inside.has("rows")
+
+
 def test_products_too_rare_for_a_pair_are_removed_before_pairing(spark, monkeypatch):
     paired = []
     monkeypatch.setattr(
