@@ -40,8 +40,8 @@ class SortedLists:
         weights, seen, unread = exact(queries), exact(np.zeros((size, width))), np.ones((size, width), bool)
         members, alive, depth = np.arange(size), allowed, 0
         while (alive.sum(axis=1) > k).any():
-            # Bounds are compared each time that two thirds of what was left have been read.
-            entries = slice(depth, depth := size - (size - depth) // 3)
+            # Bounds are compared each time that five sixths of what was left have been read.
+            entries = slice(depth, depth := size - (size - depth) // 6)
             np.put_along_axis(seen, self.owners[entries], exact(self.values[entries]), axis=0)
             np.put_along_axis(unread, self.owners[entries], False, axis=0)
             frontier = exact(np.abs(self.values[depth]) if depth < size else np.zeros(width))

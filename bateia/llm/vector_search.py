@@ -27,7 +27,6 @@ BLOCK_COMPONENTS = 2**21
 BLOCKS_PER_WAVE = 2
 _NARROWEST = 64
 _SMALLEST_SHARD = 1_000
-_CELL = ("block", "shard")
 _HITS = "query_id long, query long, vec_id long, score long, order string"
 
 
@@ -60,13 +59,13 @@ def top_inner_products(
 
     waves = []
     for first in range(0, blocks, BLOCKS_PER_WAVE):
-        last = min(first + BLOCKS_PER_WAVE, blocks) - 1
-        asked = queries.withColumn("block", _dealt(blocks)).where(F.col("block").between(first, last))
-        asked = asked.withColumn("shard", _each_of(0, shards - 1))
-        offered = vectors.withColumn("shard", _dealt(shards)).withColumn("block", _each_of(first, last))
-        # Partitions are not left to adaptive execution, which would size them by their bytes and not by their work.
-        tasks = 2 * shards * (last - first + 1)
-        asked, offered = (side.repartition(tasks, *_CELL).groupBy(*_CELL) for side in (asked, offered))
+        in_wave, block = min(BLOCKS_PER_WAVE, blocks - first), _dealt(blocks) - first
+        cells = shards * in_wave
+        asked = queries.where(block.between(0, in_wave - 1))
+        asked = asked.withColumn("cell", F.explode(F.sequence(block * shards, (block + 1) * shards - 1)))
+        offered = vectors.withColumn("cell", F.explode(F.sequence(_dealt(shards), F.lit(cells - 1), F.lit(shards))))
+        # Each cell is a task. Adaptive execution would size tasks by their bytes and not by their work.
+        asked, offered = (side.repartitionById(cells, "cell").groupBy("cell") for side in (asked, offered))
         hits = asked.cogroup(offered).applyInArrow(search, _HITS)
         best = top_k_per_group(hits, ["query"], [F.desc("score"), F.desc("order"), F.asc("vec_id")], k, "rank")
         score = F.when(F.col("order").isNull(), F.col("score")).alias("score")
@@ -92,10 +91,6 @@ def _dealt(parts: int) -> Column:
     return F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int")
 
 
-def _each_of(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
-
-
 def _search_shard(asked: pa.Table, offered: pa.Table, k: int, scale: float) -> pa.Table:
     ids, query_ids = offered["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
     found = [(np.zeros(0, np.int64),) * 3]

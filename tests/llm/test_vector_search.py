@@ -50,7 +50,7 @@ def test_reading_stops_once_no_outsider_can_qualify():
     vectors = np.random.default_rng(0).integers(-3, 3, (900, 8)).astype(float)
     vectors[[5, 700]] = 100
     _, best, depth = SortedLists(vectors).winners(np.ones((1, 8)), 2, np.ones((1, 900), bool))
-    assert list(best) == [5, 700] and depth == 600
+    assert list(best) == [5, 700] and depth == 750
 
 
 @pytest.mark.parametrize("block_components", [64 * 8, 2**21])
