@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from copy import copy
 from urllib.parse import unquote
 
@@ -87,6 +88,17 @@ class Folder:
         """Create an empty marker file. Having no content, it cannot be left half written."""
         self._file_system.create(self._inside(name), True).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which gets its name only once it is complete."""
+        draft = self._inside(f".{name}")
+        with closing(self._file_system.create(draft, True)) as stream:
+            stream.write(text.encode())
+        self._move(draft, self._inside(name))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._file_system.open(self._inside(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_into(self, target: "Folder", paths: Iterable[str]) -> None:
         """Move those of these relative `paths` that exist to the same places below `target`, replacing nothing."""
 

@@ -6,13 +6,17 @@ staging folder, which is then marked ready; publishing a ready folder can be rep
     <table>/.journal/staged/<attempt>.<change>/            the rows, then a marker that names the mode
     <table>/.journal/applied/<change>                      the change has been published
     <table>/.journal/notes/<topic>/<number>,<field>,...    what a job wants its next runs to know
+    <table>/.journal/columns/<number>                      the table's columns, for a catalog that has lost them
 """
 
+import json
 import uuid
 from dataclasses import dataclass
 from enum import Enum
 from urllib.parse import quote, unquote
 
+from pyspark.sql.types import StructType
+
 from bateia.sources.files import Folder
 
 
@@ -43,6 +47,7 @@ class Journal:
         self._staged = table_folder.child(".journal/staged")
         self._applied = table_folder.child(".journal/applied")
         self._notes = table_folder.child(".journal/notes")
+        self._columns = table_folder.child(".journal/columns")
 
     def begin(self, change_id: str, mode: Mode) -> Change:
         """A change with a fresh staging folder, so that a broken earlier attempt cannot mix with it."""
@@ -71,6 +76,15 @@ class Journal:
         folder = self._notes.child(topic)
         return [Note([*map(unquote, name.split(",")[1:])], folder.modified_at(name)) for name in folder.names()]
 
+    def columns(self) -> StructType | None:
+        """The columns as last noted, if they ever were."""
+        versions = self._columns.visible_names()
+        return StructType.fromJson(json.loads(self._columns.read_text(versions[-1]))) if versions else None
+
+    def note_columns(self, schema: StructType) -> None:
+        if schema != self.columns():
+            self._columns.write_text(f"{len(self._columns.visible_names()):09}", schema.json())
+
     def staging_folders(self) -> dict[Folder, str]:
         """The staging folders that stopped runs have left, finished or not, each with the id of its change."""
         return {self._staged.child(name): unquote(name.partition(".")[2]) for name in self._staged.names()}

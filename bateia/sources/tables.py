@@ -64,16 +64,17 @@ class Table:
         return Table(self.spark, f"{self.name}_{suffix}", f"{self._folder.path}_{suffix}")
 
     def declare(self, schema: StructType) -> None:
-        """Create the table without rows, or add to it the columns of `schema` that it lacks. No file is written."""
+        """Create the table without rows, or add to it the columns of `schema` that it lacks. No row is written."""
         self.finish_pending()
         self.exists()
         self._fit_catalog(schema)
+        self.journal.note_columns(self._stored(self.read().schema))
 
     def exists(self) -> bool:
         """Whether the table can be read. Files that the catalog does not know yet are registered."""
         if self._in_catalog():
             return True
-        if not self._folder.holds_data():
+        if not self.journal.columns() and not self._folder.holds_data():
             return False
         self._register_files()
         return True
@@ -246,7 +247,9 @@ class Table:
         return StructType([*data, *(StructType.fromDDL(keys) if keys else ())])
 
     def _register_files(self) -> None:
-        self._fit_catalog(self.spark.read.option("mergeSchema", True).parquet(self.location).schema)
+        """Only for files that were written by other means must each be opened to learn the columns."""
+        schema = self.journal.columns() or self.spark.read.option("mergeSchema", True).parquet(self.location).schema
+        self._fit_catalog(schema)
         catalog.refresh(self.spark, self.name, partitioned=bool(self.partition_by))
 
     def _fit_catalog(self, schema: StructType) -> None:

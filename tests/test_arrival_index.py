@@ -55,7 +55,7 @@ def test_a_batch_opens_only_its_own_days_and_counts_once(spark, bronze):
 
 
 def test_the_daily_load_opens_only_yesterdays_arrival_days_and_takes_what_came_early(lake, bronze):
-    spoil_all_but(bronze.table, *folders(NEW_YEAR, TUE, WED))
+    spoil_all_but(forget(bronze.table), *folders(NEW_YEAR, TUE, WED))
     assert layers.load_previous_day(bronze, lake.silver, lake.gold, Lookups(), WED)
     assert not layers.load_previous_day(bronze, lake.silver, lake.gold, Lookups(), date(2024, 1, 18))
     assert rows_of(lake.gold.read(), "data", "total_itens_vendidos") == [(TUE, 111)]

@@ -88,7 +88,13 @@ def test_a_table_with_only_the_null_date_keeps_its_type(table, numbers):
 
 def test_a_table_without_rows_can_be_read(table, numbers):
     table.overwrite(numbers())
-    assert table.read().isEmpty() and table.files().isEmpty()
+    assert table.read().isEmpty() and table.files().isEmpty() and forget(table).read().isEmpty()
+
+
+def test_files_written_by_other_means_give_a_table_its_columns(table, numbers):
+    numbers((1, ONE)).write.partitionBy("data").parquet(table.location)
+    table.append(numbers((2, TWO)).withColumnRenamed("number", "other"))
+    assert rows_of(forget(table).read()) == [(1, None, ONE), (None, 2, TWO)]
 
 
 def test_awkward_partition_values_and_locations(spark, lake):
