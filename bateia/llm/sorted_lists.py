@@ -3,15 +3,29 @@
 Each dimension is a list of the vectors by falling magnitude of that component, which serves weights of either sign.
 All lists are read side by side. What has been read of a vector gives a partial score, and each unread component is
 no larger than the next entry of its list, which bounds the score from below and from above. A vector whose upper
-bound is under the k-th highest lower bound is out for good. Reading stops once only k are left for every query, and
-the scores of just those are then completed.
+bound is under the k-th highest lower bound is out for good. The outsiders, which no list has shown yet, share one
+upper bound and cost nothing. Reading stops once they are out and only k vectors are left for every query, and the
+scores of just those are then completed.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 _QUERIES_AT_ONCE = 48
+# Bounds are compared when the entries have fallen to these shares of the first ones, and at the end of the lists.
+_LEVELS = np.array([1 / 16, 1 / 128, 1 / 1024, 0])
+
+
+class _Reading(NamedTuple):
+    """What the lists have shown down to a `depth`: the `frontier` is next, and `newcomers` were met in this stretch."""
+
+    depth: int
+    seen: np.ndarray
+    unread: np.ndarray
+    frontier: np.ndarray
+    newcomers: np.ndarray
 
 
 class SortedLists:
@@ -21,6 +35,10 @@ class SortedLists:
         self.vectors = vectors
         self.owners = np.argsort(-np.abs(vectors), axis=0)
         self.values = np.take_along_axis(vectors, self.owners, axis=0)
+        heights = (np.abs(self.values) / vectors.shape[1]).sum(axis=1)
+        depths = np.searchsorted(-heights, -_LEVELS * heights.max(initial=0))
+        self._depths = sorted({*depths.tolist(), len(vectors)})
+        self._readings: list[_Reading] = []
 
     def search(
         self, queries: np.ndarray, k: int, barred: tuple[np.ndarray, np.ndarray]
@@ -36,26 +54,46 @@ class SortedLists:
 
     def winners(self, queries: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         """The pairs of a query and one of its `k` best `allowed` vectors, and the depth to which lists were read."""
-        exact, (size, width) = self._exact_form(queries), self.vectors.shape
-        weights, seen, unread = exact(queries), exact(np.zeros((size, width))), np.ones((size, width), bool)
-        members, alive, depth = np.arange(size), allowed, 0
-        while (alive.sum(axis=1) > k).any():
-            # Bounds are compared each time that five sixths of what was left have been read.
-            entries = slice(depth, depth := size - (size - depth) // 6)
-            np.put_along_axis(seen, self.owners[entries], exact(self.values[entries]), axis=0)
-            np.put_along_axis(unread, self.owners[entries], False, axis=0)
-            frontier = exact(np.abs(self.values[depth]) if depth < size else np.zeros(width))
-
-            # Scores count in steps of `size`, less the vector's place, so that no two are equal.
-            partial = (size * weights) @ seen[members].T - members
-            slack = (size * np.abs(weights) * frontier) @ unread[members].T.astype(seen.dtype)
-            lower = np.where(alive, partial - slack, -np.inf)
-            alive = alive & (partial + slack >= np.partition(lower, -k, axis=1)[:, [-k]])
+        exact = self._exact_form(queries)
+        # Scores count in steps of the number of vectors, less the vector's place, so that no two are equal.
+        weights = len(self.vectors) * exact(queries)
+        members, alive = np.zeros(0, np.int64), np.zeros((len(queries), 0), bool)
+        admits_outsiders = np.ones((len(queries), 1), bool)
+        for depth, seen, unread, frontier, newcomers in self._read():
+            if admits_outsiders.any():
+                members = np.r_[members, newcomers]
+                alive = np.hstack([alive, allowed.take(newcomers, axis=1) & admits_outsiders])
+            if len(members) < k:
+                continue
+            reach = np.abs(weights) * exact(frontier)
+            partial = weights @ exact(seen[members]).T - members
+            slack = reach @ unread[members].T.astype(weights.dtype)
+            to_beat = np.partition(np.where(alive, partial - slack, -np.inf), -k, axis=1)[:, [-k]]
+            alive &= partial + slack >= to_beat
+            admits_outsiders &= reach.sum(axis=1, keepdims=True) >= to_beat
             wanted = alive.any(axis=0)
             members, alive = members[wanted], alive[:, wanted]
+            if not admits_outsiders.any() and (alive.sum(axis=1) <= k).all():
+                break
         query, member = np.nonzero(alive)
         return query, members[member], depth
 
+    def _read(self) -> Iterator[_Reading]:
+        """The lists, stretch by stretch. Each is read when the first queries need it, and kept for later ones."""
+        for step, depth in enumerate(self._depths):
+            if step == len(self._readings):
+                self._readings.append(self._read_down_to(depth))
+            yield self._readings[step]
+
+    def _read_down_to(self, depth: int) -> _Reading:
+        size, width = shape = self.vectors.shape
+        start, seen, unread = self._readings[-1][:3] if self._readings else (0, np.zeros(shape), np.ones(shape, bool))
+        was_outsider, seen, unread = unread.all(axis=1), seen.copy(), unread.copy()
+        np.put_along_axis(seen, self.owners[start:depth], self.values[start:depth], axis=0)
+        np.put_along_axis(unread, self.owners[start:depth], False, axis=0)
+        frontier = np.abs(self.values[depth]) if depth < size else np.zeros(width)
+        return _Reading(depth, seen, unread, frontier, np.flatnonzero(was_outsider & ~unread.all(axis=1)))
+
     def _exact_form(self, queries: np.ndarray):
         """A conversion to numbers in which all bounds are exact: doubles where they will do, else Python integers."""
         largest = int(np.abs(queries).max(initial=1)) * int(np.abs(self.values[:1]).max(initial=1))

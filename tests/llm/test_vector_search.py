@@ -50,7 +50,7 @@ def test_reading_stops_once_no_outsider_can_qualify():
     vectors = np.random.default_rng(0).integers(-3, 3, (900, 8)).astype(float)
     vectors[[5, 700]] = 100
     _, best, depth = SortedLists(vectors).winners(np.ones((1, 8)), 2, np.ones((1, 900), bool))
-    assert list(best) == [5, 700] and depth == 750
+    assert list(best) == [5, 700] and depth == 2
 
 
 @pytest.mark.parametrize("block_components", [64 * 8, 2**21])
@@ -83,3 +83,35 @@ def test_a_query_without_candidates_has_no_rows(spark, asked, offered):
 def test_the_query_matches_its_sql(spark, given_tables):
     folder = given_tables / "sf0.1"
     assert rows_of(queries.nearest_vectors(spark, str(folder))) == rows_of(run_sql(folder, sql.NEAREST_VECTORS))
+
+
+@pytest.mark.parametrize("k", [1, 5, 700])
+@pytest.mark.parametrize("shape", ["dense", "sparse", "heavy-tailed", "negative", "zero", "huge"])
+def test_no_outsider_is_lost_whatever_the_lists_look_like(shape, k):
+    chance = np.random.default_rng(3)
+    normal = chance.normal(size=(600, 8))
+    is_set = chance.random(normal.shape) < 0.02
+    vectors = {
+        "dense": 30 * normal,
+        "sparse": 30 * normal * is_set,
+        "heavy-tailed": 30 * normal * chance.pareto(0.7, (600, 1)),
+        "negative": -30 * np.abs(normal) * is_set,
+        "zero": 0 * normal,
+        "huge": 1e300 * normal * is_set,
+    }[shape].round()
+    weights = np.vstack([chance.integers(-9, 10, (20, 8)), np.zeros(8), np.ones(8)])
+    allowed = chance.random((len(weights), 600)) < 0.9
+    allowed[0] = False
+    query, vector, _ = SortedLists(vectors).winners(weights, k, allowed)
+    for number, row in enumerate(weights):
+        scores = [sum(int(w) * int(x) for w, x in zip(row, other)) for other in vectors]
+        best = sorted(np.flatnonzero(allowed[number]), key=lambda place: (-scores[place], place))[:k]
+        assert sorted(vector[query == number]) == sorted(best)
+
+
+def test_sparse_lists_are_read_only_as_far_as_they_hold_values():
+    chance = np.random.default_rng(4)
+    vectors = chance.integers(1, 200, (20_000, 16)) * (chance.random((20_000, 16)) < 0.01)
+    weights = chance.integers(-9, 10, (30, 16)).astype(float)
+    query, _, depth = SortedLists(vectors.astype(float)).winners(weights, 5, np.ones((30, 20_000), bool))
+    assert len(query) == 150 and depth < 300
