@@ -8,7 +8,10 @@
 
 A collision can make a fingerprint look frequent, but never rare. Occurrences share a pointer only if their words
 are equal, and the last sum parts what collided between chunks, so the counts are exact whatever the hash does.
-A phrase sends one record from a chunk however often it stands there, so the commonest has one for every 4 MB of text.
+
+A phrase sends one record from a chunk however often it stands there, but a common one stands in every chunk. So the
+fingerprints that a few chunks already prove frequent are salted: their records go to a bucket chosen by their chunk,
+with a mark that lets them pass. That sample decides only where records travel. Every occurrence is still counted.
 """
 
 import math
@@ -19,9 +22,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from bateia.llm.frames import shuffle_partitions, store, whole_text
 from bateia.llm.tasks import SPACE, as_binary, compress, decompress, edges_of, from_binary, run_starts, ship_library
@@ -39,6 +44,9 @@ _RECORD = np.dtype([("fingerprint", "<u4"), ("place", "<u4"), ("count", "<u2")])
 _POINTER = np.dtype([("place", "<u4"), ("count", "<u2")])
 _RECORDS_PER_BUCKET = 2_000_000
 _BUCKETS_PER_TASK = 4
+# One chunk in so many is sampled, up to a bound, and at most 8 MB of fingerprints are salted.
+_CHUNKS_PER_SAMPLE, _MAX_SAMPLED_CHUNKS, _MAX_SALTED = 32, 256, 1_000_000
+_KNOWN_FREQUENT = 0
 # A row is a whole chunk, so Spark's usual thousands of rows to a batch would not fit in memory.
 _FEW_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "4", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
@@ -78,8 +86,9 @@ def count_phrases(
     def spelt(chunk: pa.Table, packets: pa.Table) -> pa.Table:
         return _read_phrases(chunk, packets, max_words)
 
-    hashing = partial(_fingerprints, max_words, tasks * _BUCKETS_PER_TASK, fingerprint_bits)
     with session_settings(spark, _FEW_ROWS):
+        common = spark.sparkContext.broadcast(_common_hashes(chunks, max_words, min_count, fingerprint_bits))
+        hashing = partial(_fingerprints, max_words, tasks * _BUCKETS_PER_TASK, fingerprint_bits, common)
         records = chunks.mapInArrow(hashing, "bucket int, chunk long, records binary").repartitionById(tasks, "bucket")
         pointers = store(records.groupBy("bucket").applyInArrow(frequent, "chunk long, pointers binary"))
         found = chunks.groupBy("chunk").cogroup(pointers.groupBy("chunk"))
@@ -182,10 +191,10 @@ def _pack(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
     yield from map(chunk_of, sizes)
 
 
-def _fingerprints(
-    max_words: int, buckets: int, bits: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One packet of records for each chunk and bucket. Half of a hash names the bucket, the other half travels."""
+def _hashed_chunks(
+    max_words: int, bits: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each chunk's number, and the hash, place and count of its distinct n-grams."""
     for batch in batches:
         for lang, number, text in zip(batch["lang"].to_pylist(), batch["chunk"].to_pylist(), batch["text"]):
             chunk, parts = Chunk.unpack(text), []
@@ -193,14 +202,39 @@ def _fingerprints(
                 raise ValueError(f"A text is too long to point into at phrases of up to {max_words} words")
             for size, hashes, starts, counts in chunk.distinct_grams(max_words):
                 hashes = _mixed(hashes + np.uint64(xxh64_intdigest(lang.encode()))) & np.uint64(2**bits - 1)
-                records = np.rec.fromarrays([hashes, starts * max_words + size - 1, counts], dtype=_RECORD)
-                parts.append((((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets)), records))
-            bucket, records = map(np.concatenate, zip(*parts))
-            order = np.argsort(bucket, kind="stable")
-            heads = run_starts(bucket[order])
-            packets = as_binary(records.take(order), np.r_[heads, len(order)])
-            columns = {"bucket": bucket[order[heads]].astype(np.int32), "chunk": np.full(len(heads), number)}
-            yield pa.record_batch({**columns, "records": packets})
+                parts.append((hashes, (starts * max_words + size - 1).astype(np.uint32), counts.astype(np.uint16)))
+            yield number, *map(np.concatenate, zip(*parts))
+
+
+def _common_hashes(chunks: DataFrame, max_words: int, min_count: int, bits: int) -> np.ndarray:
+    """The hashes that are frequent in a bounded sample of the chunks, and so in the corpus."""
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, hashes, _, counts in _hashed_chunks(max_words, bits, batches):
+            yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts.astype(np.int32)})
+
+    wanted = min(_MAX_SAMPLED_CHUNKS, math.ceil(chunks.count() / _CHUNKS_PER_SAMPLE))
+    numbers = [row.chunk for row in chunks.select("chunk").orderBy(F.xxhash64("chunk")).take(wanted)]
+    grams = chunks.where(F.col("chunk").isin(numbers)).mapInArrow(counted, "hash long, count int")
+    summed = grams.groupBy("hash").agg(F.count("*").alias("chunks"), F.sum("count").alias("count"))
+    common = summed.where(F.col("count") >= min_count).orderBy(F.desc("chunks"), "hash").limit(_MAX_SALTED)
+    return common.select("hash").toArrow()["hash"].to_numpy().view(np.uint64)
+
+
+def _fingerprints(
+    max_words: int, buckets: int, bits: int, common: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One packet of records for each chunk and bucket. Half of a hash names the bucket, the other half travels."""
+    for number, hashes, places, counts in _hashed_chunks(max_words, bits, batches):
+        is_common = pc.is_in(hashes, pa.array(common.value)).to_numpy(zero_copy_only=False)
+        hashes[is_common] = xxh32_intdigest(str(number).encode()) << 32 | _KNOWN_FREQUENT
+        records = np.rec.fromarrays([hashes, places, counts], dtype=_RECORD)
+        bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        heads = run_starts(bucket[order])
+        packets = as_binary(records.take(order), np.r_[heads, len(order)])
+        columns = {"bucket": bucket[order[heads]].astype(np.int32), "chunk": np.full(len(heads), number)}
+        yield pa.record_batch({**columns, "records": packets})
 
 
 def _frequent_pointers(packets: pa.Table, min_count: int) -> pa.Table:
@@ -209,6 +243,7 @@ def _frequent_pointers(packets: pa.Table, min_count: int) -> pa.Table:
     runs = np.r_[run_starts(records["fingerprint"][order]), len(order)]
     is_frequent = np.empty(len(order), bool)
     is_frequent[order] = np.repeat(np.diff(edges_of(records["count"][order])[runs]) >= min_count, np.diff(runs))
+    is_frequent |= records["fingerprint"] == _KNOWN_FREQUENT
     pointers = np.rec.fromarrays([records[name][is_frequent] for name in _POINTER.names], dtype=_POINTER)
     edges = edges_of(is_frequent)[edges]
     return pa.table({"chunk": packets["chunk"], "pointers": as_binary(pointers, edges)}).filter(np.diff(edges) > 0)

@@ -2,11 +2,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from bateia.llm import phrases as counting
 from bateia.llm import queries, sql
 from bateia.llm.collocations import find_collocations, rank_collocations
 from bateia.llm.phrases import Chunk, PhraseCounts, count_phrases
+from bateia.llm.tasks import compress
 from tests.llm.corpus import odd_rows, run_sql
 from tests.support import frame, rows_of
 
@@ -61,6 +64,15 @@ def test_counts_are_exact_whatever_collides(spark, chunk_bytes, fingerprint_bits
     assert rows_of(counts.phrases) == sorted(expected)
 
 
+def test_a_phrase_of_every_chunk_is_spread_over_the_buckets(spark):
+    text = compress(Chunk.of([b"cookies. " * 5]).data.tobytes())
+    chunks = frame(spark, "lang string, chunk long, text binary", [("en", number, text) for number in range(400)])
+    common = spark.sparkContext.broadcast(counting._common_hashes(chunks, 3, 10, 64))
+    packets = pa.Table.from_batches(counting._fingerprints(3, 40, 64, common, chunks.toArrow().to_batches()))
+    assert len(packets) == 400 and max(Counter(packets["bucket"].to_pylist()).values()) <= 25
+    assert len(counting._frequent_pointers(packets[:1], 10)) == 1
+
+
 def test_words_with_one_polynomial_are_told_apart():
     # A Thue-Morse word and its complement collide modulo 2 ** 64 at every odd base.
     first, second = (bytes(letters[n.bit_count() % 2] for n in range(2048)) for letters in (b"ab", b"ba"))
