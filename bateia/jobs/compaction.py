@@ -4,7 +4,7 @@ import logging
 import math
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bateia.jobs.logs import logged
@@ -17,47 +17,67 @@ from bateia.sources.tables import Table
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024**2
+# Copies of one line compress to almost nothing, so by bytes alone one task might get any number of them.
+TARGET_FILE_ROWS = 10_000_000
+_WHOLE = "_whole_table"
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each partition that has several files of, on average, under half of `target_bytes`.
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, target_rows: int = TARGET_FILE_ROWS) -> DataFrame:
+    """Rewrite each partition whose files hold, on average, under half of `target_bytes`, and could be fewer.
 
+    A new file has about `target_bytes` or `target_rows`, whichever is less. A table without partitions counts as one.
     The new files are staged and counted before they replace the old ones, and a run that stops while
     replacing is finished by the next write. Returns each partition's `files_before` and `files_after`.
     """
     keys = list(table.partition_by)
     with logged(f"compaction of {table.name}"):
         table.finish_pending()
-        before = checkpoint(_file_counts(table))
+        before = after = checkpoint(_file_counts(table))
         files, size = F.col("files"), F.col("bytes")
         crowded = before.where((files > 1) & (size / files < target_bytes / 2))
-        wanted = crowded.select(*keys, F.ceil(size / target_bytes).alias("_files"), "bytes")
-        if partitions := wanted.collect():
-            log.info("Rewriting %d partitions", len(partitions))
-            rows = table.read().where(table.in_partitions(partitions))
-            tasks = math.ceil(sum(partition.bytes for partition in partitions) / target_bytes)
-            _rewrite(table, rows, wanted.drop("bytes"), max(tasks, table.spark.sparkContext.defaultParallelism))
-        after = checkpoint(_file_counts(table)) if partitions else before
-        return join_null_safe(
-            before.select(*keys, files.alias("files_before")), after.select(*keys, files.alias("files_after")), keys
-        )
+        if candidates := crowded.collect():
+            counts = _rows_in(table, candidates).groupBy(*_grouping(keys)).agg(F.count("*").alias("rows"))
+            full_files = F.greatest(size / target_bytes, F.col("rows") / target_rows)
+            sized = join_null_safe(crowded, counts, keys or [_WHOLE], "left").withColumn("_share", full_files)
+            wanted = checkpoint(sized.withColumn("_files", F.ceil("_share")).where(F.col("_files") < files))
+            if partitions := wanted.collect():
+                log.info("Rewriting %d partitions", len(partitions))
+                _rewrite(table, partitions, wanted)
+                after = checkpoint(_file_counts(table))
+        old, new = before.withColumnRenamed("files", "files_before"), after.withColumnRenamed("files", "files_after")
+        return join_null_safe(old, new, keys or [_WHOLE]).select(*keys, "files_before", "files_after")
+
+
+def _grouping(keys: list[str]) -> list[Column | str]:
+    return keys or [F.lit(True).alias(_WHOLE)]
 
 
 def _file_counts(table: Table) -> DataFrame:
-    return table.files().groupBy(*table.partition_by).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    by_partition = table.files().groupBy(*_grouping(list(table.partition_by)))
+    return by_partition.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
 
+def _rows_in(table: Table, partitions: list[Row]) -> DataFrame:
+    return table.read().where(table.in_partitions(partitions))
 
-def _rewrite(table: Table, rows: DataFrame, wanted: DataFrame, tasks: int) -> None:
+
+def _rewrite(table: Table, partitions: list[Row], wanted: DataFrame) -> None:
     """Spread each partition over its wanted number of files by where its rows lie now, which has no hot value."""
-    keys = list(table.partition_by)
+    keys, rows = list(table.partition_by), _rows_in(table, partitions)
+    tasks = math.ceil(sum(partition["_share"] for partition in partitions))
     located = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    arranged = (
-        join_null_safe(located, F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted, keys)
-        .repartition(tasks, *keys, F.pmod("_place", "_files"))
-        .select(rows.columns)
-    )
-    with table.change(f"compaction-{uuid.uuid4().hex}", Mode.REPLACE_PARTITIONS, rows.schema) as staging:
-        arranged.write.parquet(staging, partitionBy=keys, compression="snappy")
+    if keys:
+        sizes = wanted.select(*keys, "_files")
+        located = join_null_safe(located, F.broadcast(sizes) if len(partitions) <= MAX_BROADCAST_ROWS else sizes, keys)
+        tasks = max(tasks, table.spark.sparkContext.defaultParallelism)
+        # The files of a partition go to consecutive tasks, so no two of them meet in one.
+        task = F.pmod(F.xxhash64(*keys), F.lit(tasks)) + F.pmod("_place", "_files")
+    else:
+        task = F.col("_place")
+    arranged = located.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int")).select(rows.columns)
+    mode = Mode.REPLACE_PARTITIONS if keys else Mode.REPLACE_ALL
+    with table.change(f"compaction-{uuid.uuid4().hex}", mode, rows.schema) as staging:
+        arranged.write.parquet(staging, partitionBy=keys or None, compression="snappy")
         staged = table.spark.read.schema(rows.schema).parquet(staging)
         _require_same_counts(rows, staged, keys)
 

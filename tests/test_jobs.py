@@ -318,6 +318,34 @@ def test_a_large_date_of_equal_rows_is_compacted_into_several_files(spark, lake)
     assert before == 40 and 2 <= after <= 4 and table.read().count() == 400
 
 
+def test_copies_that_compress_to_nothing_are_still_spread_by_their_number(spark, lake):
+    table = lake.table("copies", {"data": "date"})
+    for day, files in ((MON, 40), (WED, 4)):
+        copies = spark.range(40_000, numPartitions=files).select(F.lit("copy").alias("text"))
+        copies.write.parquet(f"{table.location}/data={day}")
+    assert rows_of(compaction.compact(table, target_rows=10_000)) == [(MON, 40, 4), (WED, 4, 4)]
+    sizes = [rows for (rows,) in rows_of(table.read().groupBy("_metadata.file_path").count(), "count")]
+    assert sum(sizes) == 80_000 and max(sizes) < 11_000
+
+    files = data_files(table)
+    compaction.compact(table, target_rows=10_000)
+    assert data_files(table) == files
+
+
+def test_a_table_without_partitions_is_compacted_across_a_stop(spark, lake, monkeypatch):
+    table = lake.table("log")
+    assert rows_of(compaction.compact(table)) == []
+    for start in range(0, 30, 10):
+        table.append(spark.range(start, start + 10, numPartitions=2))
+    assert rows_of(compaction.compact(table)) == [(6, 1)]
+    table.append(spark.range(30, 40, numPartitions=2))
+    stop_at(monkeypatch, Table, "_publish")
+    with pytest.raises(Stopped):
+        compaction.compact(table)
+    assert rows_of(compaction.compact(table)) == [(1, 1)]
+    assert rows_of(table.read()) == [(number,) for number in range(40)]
+
+
 def test_compaction_keeps_the_old_files_if_the_counts_differ(fragmented, monkeypatch):
     files, check = data_files(fragmented), compaction._require_same_counts
     monkeypatch.setattr(compaction, "_require_same_counts", lambda old, new, keys: check(old, new.distinct(), keys))
