@@ -79,6 +79,16 @@ class Table:
         self._register_files()
         return True
 
+    def rescan(self) -> None:
+        """Make the catalog list just the partition folders that exist, after others have added or removed some."""
+        self.finish_pending()
+        if self.exists():
+            catalog.refresh(self.spark, self.name, partitioned=bool(self.partition_by))
+            if keys := list(self.partition_by):
+                folders = set(self._folder.paths_at_depth(len(keys)))
+                if gone := [row for row in self._listed(None) if row["_folder"] not in folders]:
+                    catalog.drop_partitions(self.spark, self.name, keys, gone)
+
     def read(self, columns: Sequence[str] = ()) -> DataFrame:
         """The table by its catalog name: `columns` in that order, or all of them with partition keys last."""
         self.exists()
@@ -91,13 +101,13 @@ class Table:
         return catalog.list_partitions(self.spark, self.name, self.partition_by).drop("_folder")
 
     def files(self) -> DataFrame:
-        """The partition values, `path` and `length` of each data file, listed by the executors."""
+        """The partition values, `path`, `length` and `modificationTime` of each data file. None is opened."""
         schema = self._stored(StructType.fromDDL(_FILE_LISTING))
         if self._folder.holds_data():
             listing = self.spark.read.format("binaryFile").schema(schema).load(self.location)
         else:
             listing = self.spark.createDataFrame([], schema)
-        return listing.select(*self.partition_by, "path", "length")
+        return listing.select(*self.partition_by, "path", "length", "modificationTime")
 
     def retired_files(self) -> DataFrame:
         """The `path`, `length` and `modificationTime` of the files that have left the table and can be expired."""

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable
 from datetime import date, datetime
 from pathlib import Path
@@ -114,10 +115,12 @@ def data_files(table: Table) -> dict[str, set[str]]:
 
 
 def spoil_all_but(table: Table, *folders: str) -> None:
-    """Overwrite the files of all other partitions with made-up rubbish, so that opening one of them fails."""
+    """Fill the files of all other partitions with made-up rubbish. They are listed as before, but fail to open."""
     for path in Path(table.location).glob("[!._]*/part-*"):
         if path.parent.name not in folders:
-            path.write_bytes(b"spoiled")
+            listed = path.stat()
+            path.write_bytes(b"?" * listed.st_size)
+            os.utime(path, ns=(listed.st_atime_ns, listed.st_mtime_ns))
 
 
 def forget(table: Table) -> Table:

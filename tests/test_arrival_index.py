@@ -1,6 +1,7 @@
 """The index from sale dates to arrival days: what it lists, and which files its users open."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -113,5 +114,34 @@ def test_catching_up_builds_the_index_and_then_opens_only_the_newest_days(spark,
     assert rows_of(bronze.entries()) == ENTRIES
 
 
+def test_a_repair_finds_what_others_wrote_or_took_and_opens_only_those_days(spark, lake, bronze, tmp_path):
+    assert rows_of(bronze.repair()) == []
+    new_day = date(2024, 1, 5)
+    for day, sold in ((MON, MON), (new_day, WED)):
+        bronze_of(spark, arriving(day, sold)).write.parquet(f"{lake.bronze.location}/arrival_day={day}", "append")
+    Path(lake.bronze.location, *folders(TUE)).rename(tmp_path / "archived")
+    spoil_all_but(bronze.table, *folders(MON, new_day))
+
+    assert rows_of(bronze.repair()) == [(MON, MON, 1, 2), (TUE, TUE, 1, 0), (WED, new_day, 0, 1)]
+    assert bronze.rows_dated(Days([MON, WED])).count() == 3
+    assert (TUE,) not in rows_of(bronze.table.partitions())
+
+    stored = sorted(Path(lake.root).rglob("*"))
+    assert rows_of(bronze.repair()) == []
+    assert sorted(Path(lake.root).rglob("*")) == stored
+
+
+def test_a_repair_that_stops_trusts_no_day_that_it_has_not_counted(spark, lake, bronze, monkeypatch):
+    bronze_of(spark, arriving(TUE, MON)).write.parquet(f"{lake.bronze.location}/arrival_day={TUE}", "overwrite")
+    stop_at(monkeypatch, Table, "_save", lambda written, *_: written == bronze.index)
+    with pytest.raises(Stopped):
+        bronze.repair()
+    assert rows_of(bronze.repair()) == [(MON, TUE, 0, 1), (TUE, TUE, 1, 0)]
+
+
+def test_a_bronze_that_was_never_written_needs_no_repair(lake):
+    assert rows_of(IndexedBronze(lake.bronze, lake.arrival_index).repair()) == []
+
+
 def test_chosen_dates_fall_into_runs():
     assert Days([TUE, None, LATE, MON, WED]).periods() == [Period(MON, WED), Period(LATE, LATE)]
