@@ -6,13 +6,17 @@ to do and is changed last. Every earlier step can be repeated, so after a stop t
 """
 
 import logging
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bateia.functions.dates import wall_clock
+from bateia.functions.lists import is_listed
+from bateia.functions.text import quoted
 from bateia.jobs.arrival_index import IndexedBronze
 from bateia.jobs.layers import replace_dates
 from bateia.jobs.logs import logged
@@ -24,7 +28,7 @@ from bateia.plans.lookups import Lookups
 from bateia.plans.silver import to_silver
 from bateia.schemas import GOLD_COLUMNS, GOLD_KEYS, RECEIVED_AT
 from bateia.session import cached
-from bateia.sources.arrivals import arrived_between
+from bateia.sources.arrivals import arrived_between, arrived_on
 from bateia.sources.lakehouse import AS_SNAPSHOT
 from bateia.sources.tables import Table
 
@@ -42,6 +46,35 @@ class Withdrawal:
     dates: int
     customers: int
 
+    def __add__(self, other: "Withdrawal") -> "Withdrawal":
+        return Withdrawal(self.rows + other.rows, self.dates + other.dates, self.customers + other.customers)
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """Some deliveries: the `days` of their arrival, and how to take `only` their rows from a table, or all others."""
+
+    days: Collection[date]
+    only: Callable[[DataFrame], DataFrame]
+    without: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def between(cls, start: datetime, end: datetime, known_days: Iterable[date | None]) -> "Deliveries":
+        """What was received from `start` until before `end`, on any of the days that have rows."""
+        last = end - datetime.resolution
+        inside = F.coalesce(F.col(RECEIVED_AT).between(wall_clock(start), wall_clock(last)), F.lit(False))
+        days = [day for day in known_days if day and start.date() <= day <= last.date()]
+        return cls(days, lambda rows: arrived_between(rows, start, last), lambda rows: rows.where(~inside))
+
+    @classmethod
+    def listed_in(cls, keys: DataFrame, days: Collection[date]) -> "Deliveries":
+        """The rows that match a row of `keys` in all its columns. The caller bounds `keys`, as they are broadcast."""
+
+        def matched(how: str, rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(keys), keys.columns, how).select(*map(quoted, rows.columns))
+
+        return cls(days, partial(matched, "left_semi"), partial(matched, "left_anti"))
+
 
 def withdraw_arrivals(
     bronze: IndexedBronze,
@@ -53,37 +86,51 @@ def withdraw_arrivals(
     start: datetime,
     end: datetime,
 ) -> Withdrawal:
-    """Move the rows received from `start` until before `end` to `quarantine`, and take them out of all four tables.
+    """`withdraw` the rows that were received from `start` until before `end`."""
+    if end <= start:
+        raise ValueError(f"The span ends at {end}, which is not after its start at {start}")
+    with logged(f"withdrawal of what arrived from {start} until {end}"):
+        bronze.table.finish_pending()
+        deliveries = Deliveries.between(start, end, (day for (day,) in bronze.table.partitions().collect()))
+        return withdraw(deliveries, bronze, silver, gold, customers, quarantine, lookups)
+
+
+def withdraw(
+    deliveries: Deliveries,
+    bronze: IndexedBronze,
+    silver: Table,
+    gold: Table,
+    customers: Table,
+    quarantine: Table,
+    lookups: Lookups,
+) -> Withdrawal:
+    """Move the rows of `deliveries` to `quarantine`, and take them out of all four tables.
 
     Afterwards the touched dates and customers are as a fresh load of the remaining rows would make them, and those
     left without rows are gone. No other date is written, and of Bronze only the newest arrival day and those of the
     touched dates are opened. Silver is scanned once for the touched customers, whose sales may be of any date.
     Other tables made from these four must be built again.
     """
-    if end <= start:
-        raise ValueError(f"The span ends at {end}, which is not after its start at {start}")
     if customers.partition_by != AS_SNAPSHOT:
         raise ValueError(f"{customers.name} must be kept as a snapshot, so that it can be replaced from its own rows")
-    last = end - datetime.resolution
-    stays = ~F.coalesce(F.col(RECEIVED_AT).between(wall_clock(start), wall_clock(last)), F.lit(False))
-    on_days = F.col("arrival_day").between(start.date(), last.date())
-    with logged(f"withdrawal of what arrived from {start} until {end}"):
-        bronze.catch_up()
-        for table in (silver, gold, customers):
-            table.finish_pending()
-        faulty = arrived_between(bronze.table.read(), start, last)
-        quarantine.declare(faulty.schema)
-        rows_per_date, n_customers = dict(to_silver(faulty, lookups).groupBy("data").count().collect()), 0
-        if rows_per_date:
-            quarantine.append(faulty.exceptAll(arrived_between(quarantine.read(faulty.columns), start, last)))
-            dates = Days(rows_per_date)
-            replace_dates(bronze.rows_dated(dates).where(stays), silver, gold, lookups, dates)
-            n_customers = _rebuild_customers(faulty, silver, customers)
-            bronze.table.overwrite_in_place(_LABEL, bronze.table.read().where(on_days & stays), on_days)
-        bronze.refresh(bronze.days_with(on_days))
-        withdrawal = Withdrawal(sum(rows_per_date.values()), len(rows_per_date), n_customers)
-        log.info("%s", withdrawal)
-        return withdrawal
+    bronze.catch_up()
+    for table in (silver, gold, customers):
+        table.finish_pending()
+    on_days = is_listed("arrival_day", deliveries.days)
+    faulty = deliveries.only(bronze.table.read().where(on_days))
+    quarantine.declare(faulty.schema)
+    rows_per_date, n_customers = dict(to_silver(faulty, lookups).groupBy("data").count().collect()), 0
+    if rows_per_date:
+        moved_before = deliveries.only(arrived_on(quarantine.read(faulty.columns), deliveries.days))
+        quarantine.append(faulty.exceptAll(moved_before))
+        dates = Days(rows_per_date)
+        replace_dates(deliveries.without(bronze.rows_dated(dates)), silver, gold, lookups, dates)
+        n_customers = _rebuild_customers(faulty, silver, customers)
+        bronze.table.overwrite_in_place(_LABEL, deliveries.without(bronze.table.read().where(on_days)), on_days)
+    bronze.refresh(bronze.days_with(on_days))
+    withdrawal = Withdrawal(sum(rows_per_date.values()), len(rows_per_date), n_customers)
+    log.info("%s", withdrawal)
+    return withdrawal
 
 
 def gold_after_withdrawals(silver: Table, gold: Table, quarantine: Table, lookups: Lookups) -> DataFrame:
