@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 from bateia.jobs import compaction, erasure, labels, layers, marts, merges, refills, replays, states, versions
 from bateia.jobs.arrival_index import IndexedBronze
 from bateia.jobs.backfills import backfill_fields
+from bateia.jobs.corrections import withdraw_superseded
 from bateia.jobs.new_uploads import PARSERS, UploadTables, as_loaded, load_new_files, load_upload_folder
 from bateia.jobs.withdrawals import withdraw_arrivals
 from bateia.learning import jobs as learning
@@ -166,6 +167,12 @@ def _index(run: Run):
     return bronze.entries().orderBy("data", "arrival_day")
 
 
+@_command("repair-index")
+def _repair_index(run: Run):
+    """Count again the arrival days whose files have changed by any means, and show the entries that were wrong."""
+    return run.indexed.repair().orderBy("data", "arrival_day")
+
+
 @_command("etl", _option("--gate", action="store_true", help="stop before Gold if a quality check fails"))
 def _etl(run: Run):
     """Build Silver and Gold from all of Bronze."""
@@ -253,10 +260,12 @@ def _rollback(run: Run):
     versions.roll_back(run.lake.gold, run.lake.gold_versions, run.args.version, run.period)
 
 
-@_command("compact", _option("table", choices=["bronze", "silver", "gold"]))
+@_command("compact", _option("table", choices=["bronze", "silver", "gold", "manifest"]))
 def _compact(run: Run):
-    """Merge a layer's small files, and show the partitions that changed."""
-    return compaction.compact(getattr(run.lake, run.args.table)).where("files_before != files_after")
+    """Merge the small files of a layer or of the manifest of uploads, and show the partitions that changed."""
+    uploads, name = UploadTables.of(run.lake), run.args.table
+    tables = [uploads.manifest, uploads.contents] if name == "manifest" else [getattr(run.lake, name)]
+    return reduce(DataFrame.union, map(compaction.compact, tables)).where("files_before != files_after")
 
 
 @_command("customers")
@@ -294,6 +303,13 @@ def _withdraw(run: Run):
     return asdict(withdraw_arrivals(*tables, run.lookups, run.args.since, run.args.until))
 
 
+@_command("withdraw-superseded")
+def _withdraw_superseded(run: Run):
+    """Take the earlier versions of files that were uploaded again with other content back out of all layers."""
+    tables = (UploadTables.of(run.lake), run.lake.silver, run.lake.gold, run.lake.customers, run.lake.withdrawn_rows)
+    return asdict(withdraw_superseded(*tables, run.lookups))
+
+
 @_command("validate")
 def _validate(run: Run):
     """Split Silver into valid and quarantined lines, and show the failures per rule."""
