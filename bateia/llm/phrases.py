@@ -21,8 +21,8 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -191,31 +191,32 @@ def _pack(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
     yield from map(chunk_of, sizes)
 
 
-def _hashed_chunks(
-    max_words: int, bits: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each chunk's number, and the hash, place and count of its distinct n-grams."""
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Scalar]]:
     for batch in batches:
-        for lang, number, text in zip(batch["lang"].to_pylist(), batch["chunk"].to_pylist(), batch["text"]):
-            chunk, parts = Chunk.unpack(text), []
-            if len(chunk) * max_words > np.iinfo(_RECORD["place"]).max:
-                raise ValueError(f"A text is too long to point into at phrases of up to {max_words} words")
-            for size, hashes, starts, counts in chunk.distinct_grams(max_words):
-                hashes = _mixed(hashes + np.uint64(xxh64_intdigest(lang.encode()))) & np.uint64(2**bits - 1)
-                parts.append((hashes, (starts * max_words + size - 1).astype(np.uint32), counts.astype(np.uint16)))
-            yield number, *map(np.concatenate, zip(*parts))
+        yield from zip(batch["lang"].to_pylist(), batch["chunk"].to_pylist(), batch["text"])
+
+
+def _hashed(lang: str, text: pa.Scalar, max_words: int, bits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each size, the hash, place and count of a chunk's distinct n-grams."""
+    chunk = Chunk.unpack(text)
+    if len(chunk) * max_words > np.iinfo(_RECORD["place"]).max:
+        raise ValueError(f"A text is too long to point into at phrases of up to {max_words} words")
+    for size, hashes, starts, counts in chunk.distinct_grams(max_words):
+        hashes = _mixed(hashes + np.uint64(xxh64_intdigest(lang.encode()))) & np.uint64(2**bits - 1)
+        yield hashes, starts * max_words + size - 1, counts
 
 
 def _common_hashes(chunks: DataFrame, max_words: int, min_count: int, bits: int) -> np.ndarray:
-    """The hashes that are frequent in a bounded sample of the chunks, and so in the corpus."""
+    """The hashes whose repeats within a bounded sample of the chunks already make them frequent."""
 
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, _, counts in _hashed_chunks(max_words, bits, batches):
-            yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts.astype(np.int32)})
+    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, _, text in _rows(batches):
+            for hashes, _, counts in _hashed(lang, text, max_words, bits):
+                yield pa.record_batch({"hash": hashes[counts > 1].view(np.int64), "count": counts[counts > 1]})
 
     wanted = min(_MAX_SAMPLED_CHUNKS, math.ceil(chunks.count() / _CHUNKS_PER_SAMPLE))
     numbers = [row.chunk for row in chunks.select("chunk").orderBy(F.xxhash64("chunk")).take(wanted)]
-    grams = chunks.where(F.col("chunk").isin(numbers)).mapInArrow(counted, "hash long, count int")
+    grams = chunks.where(F.col("chunk").isin(numbers)).mapInArrow(repeated, "hash long, count long")
     summed = grams.groupBy("hash").agg(F.count("*").alias("chunks"), F.sum("count").alias("count"))
     common = summed.where(F.col("count") >= min_count).orderBy(F.desc("chunks"), "hash").limit(_MAX_SALTED)
     return common.select("hash").toArrow()["hash"].to_numpy().view(np.uint64)
@@ -225,11 +226,14 @@ def _fingerprints(
     max_words: int, buckets: int, bits: int, common: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One packet of records for each chunk and bucket. Half of a hash names the bucket, the other half travels."""
-    for number, hashes, places, counts in _hashed_chunks(max_words, bits, batches):
-        is_common = pc.is_in(hashes, pa.array(common.value)).to_numpy(zero_copy_only=False)
-        hashes[is_common] = xxh32_intdigest(str(number).encode()) << 32 | _KNOWN_FREQUENT
-        records = np.rec.fromarrays([hashes, places, counts], dtype=_RECORD)
-        bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    salted = pd.Index(common.value)
+    for lang, number, text in _rows(batches):
+        parts = []
+        for hashes, places, counts in _hashed(lang, text, max_words, bits):
+            hashes[salted.get_indexer(hashes) >= 0] = xxh32_intdigest(str(number).encode()) << 32 | _KNOWN_FREQUENT
+            records = np.rec.fromarrays([hashes, places, counts], dtype=_RECORD)
+            parts.append((((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets)), records))
+        bucket, records = map(np.concatenate, zip(*parts))
         order = np.argsort(bucket, kind="stable")
         heads = run_starts(bucket[order])
         packets = as_binary(records.take(order), np.r_[heads, len(order)])
