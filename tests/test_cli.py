@@ -108,3 +108,18 @@ def test_uploads_of_both_formats_are_loaded_backfilled_checked_and_withdrawn(run
     assert "id_venda fixes canal_venda: 1 of 1" in run("consistency")
     assert "rows: 1" in run("withdraw", "--since", "2024-01-15T12:00", "--until", "2024-01-16")
     assert rows_of(lake.silver.read(), "canal_venda") == [("Site",)]
+
+
+def test_a_corrected_file_replaces_its_first_version(run, lake, tmp_path):
+    file = tmp_path / "uploads" / "sales.csv"
+    for hour, units in ((11, 70), (12, 7)):
+        upload(file, sale(quantidade=units))
+        os.utime(file, (datetime(2024, 1, 15, hour, tzinfo=UTC).timestamp(),) * 2)
+        run("ingest", "csv", file.parent)
+    assert "|2           |1" in run("compact", "manifest")
+    assert "rows: 1" in run("withdraw-superseded")
+    assert rows_of(lake.gold.read(), "total_itens_vendidos") == [(7,)]
+    assert "new files: 0" in run("ingest", "csv", file.parent)
+
+    pq.write_table(arrow_table([sale()], BRONZE_SCHEMA), f"{lake.bronze.location}/arrival_day=2024-01-15/other.parquet")
+    assert "|2024-01-15|2024-01-15 |1            |2" in run("repair-index")
