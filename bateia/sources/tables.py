@@ -149,7 +149,8 @@ class Table:
         readable until the new ones are complete, and `rows` are computed once. After a stop, call it again.
         """
         if not self.partition_by:
-            self._require_nothing_else_is_lost(where)
+            if where is not None:
+                raise ValueError(f"{self.name} has no partitions to select")
             with self.change(f"overwrite-{uuid.uuid4().hex}", Mode.REPLACE_ALL, rows.schema) as staging:
                 self._save(rows, staging)
             return
@@ -220,6 +221,8 @@ class Table:
         """Yield a staging path to write rows to, in partition folders; publish them if the block ends well."""
         if mode in (Mode.REPLACE_PARTITIONS, Mode.OVERWRITE_PARTITIONS) and not self.partition_by:
             raise ValueError(f"{self.name} has no partitions to replace")
+        if mode is Mode.REPLACE_ALL and not self.partition_by:
+            self._require_nothing_else_is_lost()
         self.declare(schema)
         change = self.journal.begin(change_id, mode)
         try:
@@ -302,10 +305,8 @@ class Table:
             self._folder.move_into(retired, [partition["_folder"] for partition in partitions])
             catalog.drop_partitions(self.spark, self.name, list(self.partition_by), partitions)
 
-    def _require_nothing_else_is_lost(self, where: Column | None) -> None:
+    def _require_nothing_else_is_lost(self) -> None:
         """Overwriting an unpartitioned table replaces all in its folder, so that must hold only the table."""
-        if where is not None:
-            raise ValueError(f"{self.name} has no partitions to select")
         if foreign := [name for name in self._folder.visible_names() if not name.startswith("part-")]:
             raise ValueError(f"{self.location} holds files that are not part of {self.name}: {foreign[:5]}")
 

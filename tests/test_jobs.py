@@ -346,6 +346,15 @@ def test_a_table_without_partitions_is_compacted_across_a_stop(spark, lake, monk
     assert rows_of(table.read()) == [(number,) for number in range(40)]
 
 
+def test_compaction_refuses_a_folder_that_holds_more_than_the_table(spark, lake):
+    table = lake.table("log")
+    table.append(spark.range(10, numPartitions=2))
+    spark.range(1).write.parquet(f"{table.location}/other")
+    with pytest.raises(ValueError, match="not part of"):
+        compaction.compact(table)
+    assert spark.read.parquet(f"{table.location}/other").count() == 1
+
+
 def test_compaction_keeps_the_old_files_if_the_counts_differ(fragmented, monkeypatch):
     files, check = data_files(fragmented), compaction._require_same_counts
     monkeypatch.setattr(compaction, "_require_same_counts", lambda old, new, keys: check(old, new.distinct(), keys))
