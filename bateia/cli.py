@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, reduce
 from importlib import import_module
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from bateia.jobs import compaction, erasure, labels, layers, marts, merges, refills, replays, states, versions
+from bateia.jobs.after_load import publish_changed_dates, update_check_counts
 from bateia.jobs.arrival_index import IndexedBronze
 from bateia.jobs.backfills import backfill_fields
 from bateia.jobs.corrections import withdraw_superseded
@@ -86,6 +87,18 @@ class Run:
     def bronze(self) -> DataFrame:
         return standardise_names(self.spark.table(self.source))
 
+    @property
+    def bronze_counts(self) -> DataFrame:
+        """Rows whose line counts add up to Bronze's: its index, or one row if it has none."""
+        if isinstance(self.dated_source, IndexedBronze):
+            return self.dated_source.entries()
+        return self.bronze.groupBy().count().toDF(checks.LINE_COUNT)
+
+    @property
+    def settled_before(self) -> datetime | None:
+        minutes = self.args.settle_minutes
+        return datetime.now(UTC).replace(tzinfo=None) - timedelta(minutes=minutes) if minutes else None
+
     @property
     def period(self) -> Period:
         return Period(self.args.start, self.args.end)
@@ -113,6 +126,8 @@ def _option(name: str, **settings) -> tuple[str, dict]:
 
 _PERIOD = [_option(name, type=date.fromisoformat, required=True) for name in ("--start", "--end")]
 _FORMAT = _option("format", choices=sorted(PARSERS))
+_SETTLE = _option("--settle-minutes", type=float, help="leave files that were modified this recently for a later run")
+_CHANGED_ONLY = _option("--changed-only", action="store_true", help="open only the dates changed since the last run")
 _BATCH = [_option("path", help="Parquet files"), _option("--batch-id", required=True, help="applied only once")]
 _SCHEDULE = [
     _option("path", help="the folder that files arrive in"),
@@ -121,16 +136,20 @@ _SCHEDULE = [
 ]
 
 
-@_command("ingest", _FORMAT, _option("path", help="uploaded text files"))
+@_command("ingest", _FORMAT, _option("path", help="uploaded text files"), _SETTLE)
 def _ingest(run: Run):
     """Load the uploaded files that are new into Bronze, setting malformed lines aside."""
-    return {"new files": load_new_files({run.args.format: run.args.path}, UploadTables.of(run.lake))}
+    folders = {run.args.format: run.args.path}
+    return {"new files": load_new_files(folders, UploadTables.of(run.lake), settled_before=run.settled_before)}
 
 
-@_command("ingest-all", _option("path", help="holds the folders csv and json"), _option("--run-number", type=int))
+@_command(
+    "ingest-all", _option("path", help="holds the folders csv and json"), _option("--run-number", type=int), _SETTLE
+)
 def _ingest_all(run: Run):
     """Load the new files of both formats in one run."""
-    return {"new files": load_upload_folder(run.args.path, UploadTables.of(run.lake), run.args.run_number)}
+    tables, number = UploadTables.of(run.lake), run.args.run_number
+    return {"new files": load_upload_folder(run.args.path, tables, number, settled_before=run.settled_before)}
 
 
 @_command("replay")
@@ -186,10 +205,11 @@ def _load_silver(run: Run):
     layers.load_silver(run.source, run.lake.silver, run.lookups, strict=run.args.strict)
 
 
-@_command("publish-gold", _option("--max-null-share", type=float, default=0.25))
+@_command("publish-gold", _option("--max-null-share", type=float, default=0.25), _CHANGED_ONLY)
 def _publish_gold(run: Run):
     """Build Gold from the dates of Silver that pass the quality rules, and show those held back."""
-    layers.publish_gold(run.lake.silver, run.lake.gold, run.lake.verdicts, run.args.max_null_share)
+    publish = publish_changed_dates if run.args.changed_only else layers.publish_gold
+    publish(run.lake.silver, run.lake.gold, run.lake.verdicts, run.args.max_null_share)
     return run.lake.verdicts.read().where("NOT published").orderBy("data")
 
 
@@ -405,17 +425,27 @@ def _customers_by_state(run: Run):
     return customers.count_by_state(run.lake.customers.read())
 
 
-@_command("check", _option("name", choices=["freshness", "categories", "states", "counts", "gold", "gate"]))
+@_command(
+    "check", _option("name", choices=["freshness", "categories", "states", "counts", "gold", "gate"]), _CHANGED_ONLY
+)
 def _check(run: Run):
     """Run a quality check on the stored layers. `gate` runs them together and fails if one does."""
-    silver, today = run.lake.silver.read(), run.args.today
+    today, changed_only = run.args.today, run.args.changed_only
+    if changed_only and run.args.name == "gold":
+        raise ValueError("The check of Gold has to read all dates; run it without --changed-only")
+    silver = update_check_counts(run.lake.silver, run.lake.check_counts) if changed_only else run.lake.silver.read()
+    weight = checks.LINE_COUNT if changed_only else None
+
+    def bronze() -> DataFrame:
+        return run.bronze_counts if changed_only else run.bronze
+
     return {
-        "freshness": lambda: checks.freshness(silver, today),
-        "categories": lambda: checks.null_categories(silver),
-        "states": lambda: checks.invalid_states(silver),
-        "counts": lambda: checks.row_counts({"bronze": run.bronze, "silver": silver}),
+        "freshness": lambda: checks.freshness(silver, today, weight),
+        "categories": lambda: checks.null_categories(silver, weight),
+        "states": lambda: checks.invalid_states(silver, weight),
+        "counts": lambda: checks.row_counts({"bronze": bronze(), "silver": silver}, weight),
         "gold": lambda: checks.gold_against_silver(silver, run.lake.gold.read()).where("NOT in_sync").orderBy("data"),
-        "gate": lambda: checks.run_gate(run.bronze, silver, today, stop_on_failure=True),
+        "gate": lambda: checks.run_gate(bronze(), silver, today, stop_on_failure=True, weight=weight),
     }[run.args.name]()
 
 

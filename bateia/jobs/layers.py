@@ -8,7 +8,7 @@ import logging
 from contextlib import AbstractContextManager
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bateia.functions.money import sum_money
@@ -75,21 +75,27 @@ def publish_gold(silver: Table, gold: Table, verdicts: Table, max_null_share: fl
     `verdicts` gets each date's counts, its verdict and what Gold then holds for it.
     """
     with logged("publish Gold"):
-        sales = require_non_empty(silver.read(), silver.name)
-        counts = sales.groupBy("data").agg(
-            F.count("*").alias("line_count"),
-            F.count_if(lacks_category()).alias("null_categories"),
-            F.count_if(F.col("uf_cliente").isNull()).alias("null_states"),
-        )
-        passes = F.greatest("null_categories", "null_states") <= max_null_share * F.col("line_count")
-        dates = checkpoint(counts.withColumn("published", passes))
-        held = dates.where(~F.col("published")).select("data").collect()
-        log.info("Holding back %d dates", len(held))
-        gold.overwrite(daily_kpis(sales.where(~silver.in_partitions(held))))
-
-        totals = [F.count("*").alias("gold_rows"), sum_money("faturamento_total").alias("revenue")]
-        stored = gold.read().groupBy("data").agg(*totals)
-        verdicts.overwrite(join_null_safe(dates, stored, ["data"], "left").fillna(0, ["gold_rows"]))
+        require_non_empty(silver.read(), silver.name)
+        verdicts.overwrite(publish_dates(silver, gold, max_null_share, F.lit(True)))
+
+
+def publish_dates(silver: Table, gold: Table, max_null_share: float, where: Column) -> DataFrame:
+    """Apply the rules of `publish_gold` to the dates that `where` selects, and return their verdicts."""
+    sales = silver.read().where(where)
+    counts = sales.groupBy("data").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(lacks_category()).alias("null_categories"),
+        F.count_if(F.col("uf_cliente").isNull()).alias("null_states"),
+    )
+    passes = F.greatest("null_categories", "null_states") <= max_null_share * F.col("line_count")
+    dates = checkpoint(counts.withColumn("published", passes))
+    held = dates.where(~F.col("published")).select("data").collect()
+    log.info("Holding back %d dates", len(held))
+    gold.overwrite(daily_kpis(sales.where(~silver.in_partitions(held))), where)
+
+    totals = [F.count("*").alias("gold_rows"), sum_money("faturamento_total").alias("revenue")]
+    stored = gold.read().where(where).groupBy("data").agg(*totals)
+    return join_null_safe(dates, stored, ["data"], "left").fillna(0, ["gold_rows"])
 
 
 def load_previous_day(

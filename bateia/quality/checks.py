@@ -1,4 +1,7 @@
-"""The checks to run after a load, one by one or together as a gate before Gold."""
+"""The checks to run after a load, one by one or together as a gate before Gold.
+
+Where a check takes a `weight`, that names a column which says for how many lines each row stands, as in `condensed`.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -12,6 +15,9 @@ from bateia.operators.periods import Period
 from bateia.operators.skew import join_null_safe
 from bateia.plans.gold import kpis_of_lines, roll_up
 
+LINE_COUNT = "line_count"
+_CHECKED = ("categoria_produto", "produto", "uf_cliente")
+
 
 class QualityGateError(RuntimeError):
     """A check of the quality gate failed and the run was asked to stop in that case."""
@@ -38,25 +44,41 @@ def has_invalid_state() -> Column:
     return F.col("uf_cliente").isNull() | (F.length("uf_cliente") != 2)
 
 
-def freshness(silver: DataFrame, today: date) -> DataFrame:
+def condensed(silver: DataFrame) -> DataFrame:
+    """One row, with their `LINE_COUNT`, for all lines of a date that no check can tell apart."""
+    faults = {
+        "lacks_category": lacks_category(),
+        "product": F.when(lacks_category(), F.col("produto")),
+        "has_invalid_state": has_invalid_state(),
+        "state": F.when(has_invalid_state(), F.col("uf_cliente")),
+    }
+    # Counting comes first, as an aggregate that keeps text would sort all lines.
+    alike = silver.withColumn("produto", faults["product"]).groupBy("data", *_CHECKED).count()
+    examples = (F.min(name).alias(name) for name in _CHECKED)
+    kinds = alike.withColumns(faults).groupBy("data", *faults)
+    return kinds.agg(*examples, F.sum("count").alias(LINE_COUNT)).drop(*faults)
+
+
+def freshness(silver: DataFrame, today: date, weight: str | None = None) -> DataFrame:
     """One row with the number of lines dated yesterday, which today's load should have delivered."""
-    return silver.where(Period.previous_day(today).contains()).agg(F.count("*").alias("registros_hoje"))
+    return silver.where(Period.previous_day(today).contains()).agg(_lines(weight).alias("registros_hoje"))
 
 
-def null_categories(silver: DataFrame) -> DataFrame:
+def null_categories(silver: DataFrame, weight: str | None = None) -> DataFrame:
     """The products that still have lines without a category, worst first."""
-    counts = silver.where(lacks_category()).groupBy("produto").agg(F.count("*").alias("qtd_nulos"))
+    counts = silver.where(lacks_category()).groupBy("produto").agg(_lines(weight).alias("qtd_nulos"))
     return counts.orderBy(F.desc("qtd_nulos"), F.asc_nulls_last("produto"))
 
 
-def invalid_states(silver: DataFrame) -> DataFrame:
+def invalid_states(silver: DataFrame, weight: str | None = None) -> DataFrame:
     """The number of lines for each invalid state code."""
-    return silver.where(has_invalid_state()).groupBy("uf_cliente").agg(F.count("*").alias("qtd"))
+    return silver.where(has_invalid_state()).groupBy("uf_cliente").agg(_lines(weight).alias("qtd"))
 
 
-def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
+def row_counts(layers: Mapping[str, DataFrame], weight: str | None = None) -> DataFrame:
     """The row count of each named table, one below the other. Bronze and Silver should have the same."""
-    counts = (rows.select(F.lit(name).alias("camada"), F.count("*").alias("total")) for name, rows in layers.items())
+    total = _lines(weight).alias("total")
+    counts = (rows.select(F.lit(name).alias("camada"), total) for name, rows in layers.items())
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -80,18 +102,24 @@ def gold_against_silver(silver: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def run_gate(
-    bronze: DataFrame, silver: DataFrame, today: date, limits: Limits = Limits(), *, stop_on_failure: bool = False
+    bronze: DataFrame,
+    silver: DataFrame,
+    today: date,
+    limits: Limits = Limits(),
+    *,
+    stop_on_failure: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Five checks from one pass over each layer, each with its `observed` count and whether it `passed`.
 
     With `stop_on_failure`, a failed check raises `QualityGateError`. No row is ever dropped or changed.
     """
     counts = silver.select(
-        bronze.select(F.count("*")).scalar().alias("bronze_rows"),
-        F.count("*").alias("silver_rows"),
-        F.count_if(Period.previous_day(today).contains()).alias("previous_day_rows"),
-        F.count_if(lacks_category()).alias("null_categories"),
-        F.count_if(has_invalid_state()).alias("invalid_states"),
+        bronze.select(_lines(weight)).scalar().alias("bronze_rows"),
+        _lines(weight).alias("silver_rows"),
+        _lines(weight, Period.previous_day(today).contains()).alias("previous_day_rows"),
+        _lines(weight, lacks_category()).alias("null_categories"),
+        _lines(weight, has_invalid_state()).alias("invalid_states"),
     ).withColumn("row_count_difference", F.col("bronze_rows") - F.col("silver_rows"))
     passes = {
         "bronze_rows": F.col("bronze_rows") >= limits.min_bronze_rows,
@@ -111,3 +139,10 @@ def run_gate(
     if failed := [f"{check.check_name} is {check.observed}" for check in results if not check.passed]:
         raise QualityGateError(f"Quality gate failed: {', '.join(failed)}")
     return silver.sparkSession.createDataFrame(results, report.schema)
+
+
+def _lines(weight: str | None, where: Column | None = None) -> Column:
+    """Aggregate: the number of lines, or of those `where` a test holds."""
+    if weight is None:
+        return F.count("*") if where is None else F.count_if(where)
+    return F.coalesce(F.sum(weight if where is None else F.when(where, F.col(weight))), F.lit(0))

@@ -50,6 +50,7 @@ class Lakehouse:
     quarantined_lines = _Entry("silver_quarantine", BY_DATE)
     standardized_lines = _Entry("silver_standardized", BY_DATE)
     replaced_spellings = _Entry("silver_replaced_spellings")
+    check_counts = _Entry("silver_check_counts", BY_DATE)
     conflicts = _Entry("silver_conflicts")
     customer_days = _Entry("silver_customer_days", BY_MONTH)
 

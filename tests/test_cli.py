@@ -123,3 +123,16 @@ def test_a_corrected_file_replaces_its_first_version(run, lake, tmp_path):
 
     pq.write_table(arrow_table([sale()], BRONZE_SCHEMA), f"{lake.bronze.location}/arrival_day=2024-01-15/other.parquet")
     assert "|2024-01-15|2024-01-15 |1            |2" in run("repair-index")
+
+
+def test_changed_dates_are_checked_and_published(run, lake, tmp_path):
+    upload(tmp_path / "uploads" / "sales.csv", sale(), sale())
+    assert "new files: 0" in run("ingest", "csv", tmp_path / "uploads", "--settle-minutes", 30)
+    run("ingest", "csv", tmp_path / "uploads")
+    with pytest.raises(QualityGateError, match="row_count_difference is 2"):
+        run("check", "gate", "--changed-only")
+    run("load-silver")
+    assert "|previous_day_rows   |2" in run("check", "gate", "--changed-only")
+    assert "|bronze|2" in run("check", "counts", "--changed-only", "--source-path", lake.bronze.location)
+    run("publish-gold", "--changed-only")
+    assert rows_of(lake.gold.read(), "total_itens_vendidos") == [(2,)]
