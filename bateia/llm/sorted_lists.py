@@ -9,16 +9,19 @@ scores of just those are then completed.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 _QUERIES_AT_ONCE = 48
 # Bounds are compared when the entries have fallen to these shares of the first ones, and at the end of the lists.
 _LEVELS = np.array([1 / 16, 1 / 128, 1 / 1024, 0])
+_LEADERS_PER_RANK = 8
 
 
-class _Reading(NamedTuple):
+@dataclass(frozen=True)
+class _Reading:
     """What the lists have shown down to a `depth`: the `frontier` is next, and `newcomers` were met in this stretch."""
 
     depth: int
@@ -27,6 +30,29 @@ class _Reading(NamedTuple):
     frontier: np.ndarray
     newcomers: np.ndarray
 
+    def contenders(self, queries: np.ndarray, k: int, allowed: np.ndarray, highest: np.ndarray) -> np.ndarray:
+        """The newcomers that are not out at once for all queries, given the `highest` magnitude in each list.
+
+        The k-th lower bound of any few vectors is one to beat. So all get an upper bound, but only the leader of each
+        of a few stripes gets a lower one. Both are taken in single precision, with a margin beyond its worst error.
+        """
+        stripes = _LEADERS_PER_RANK * k
+        if not (length := len(self.newcomers) // stripes):
+            return self.newcomers
+        reach = np.abs(queries) * self.frontier
+        at_most, at_least = (np.hstack([queries, sign * reach]).astype(np.float32) for sign in (1, -1))
+        upper = at_most @ self._shown.T
+        leaders = upper[:, : stripes * length].reshape(-1, stripes, length).argmax(axis=2) + length * np.arange(stripes)
+        lower = np.einsum("qld,qd->ql", self._shown[leaders], at_least)
+        lower[~np.take_along_axis(allowed, self.newcomers[leaders], axis=1)] = -np.inf
+        margin = 4 * (queries.shape[1] + 2) * np.finfo(np.float32).eps * (np.abs(queries) @ highest)
+        to_beat = (np.partition(lower, -k, axis=1)[:, -k] - margin).astype(np.float32)
+        return self.newcomers[(upper >= to_beat[:, None]).any(axis=0)]
+
+    @cached_property
+    def _shown(self) -> np.ndarray:
+        return np.hstack([self.seen[self.newcomers], self.unread[self.newcomers]], dtype=np.float32)
+
 
 class SortedLists:
     """The lists of some `vectors`, which are doubles without a fraction. Ties go to the earlier vector."""
@@ -59,15 +85,18 @@ class SortedLists:
         weights = len(self.vectors) * exact(queries)
         members, alive = np.zeros(0, np.int64), np.zeros((len(queries), 0), bool)
         admits_outsiders = np.ones((len(queries), 1), bool)
-        for depth, seen, unread, frontier, newcomers in self._read():
+        for reading in self._read():
             if admits_outsiders.any():
+                newcomers = reading.newcomers
+                if weights.dtype != object:
+                    newcomers = reading.contenders(queries, k, allowed, np.abs(self.values[0]))
                 members = np.r_[members, newcomers]
                 alive = np.hstack([alive, allowed.take(newcomers, axis=1) & admits_outsiders])
             if len(members) < k:
                 continue
-            reach = np.abs(weights) * exact(frontier)
-            partial = weights @ exact(seen[members]).T - members
-            slack = reach @ unread[members].T.astype(weights.dtype)
+            reach = np.abs(weights) * exact(reading.frontier)
+            partial = weights @ exact(reading.seen[members]).T - members
+            slack = reach @ reading.unread[members].T.astype(weights.dtype)
             to_beat = np.partition(np.where(alive, partial - slack, -np.inf), -k, axis=1)[:, [-k]]
             alive &= partial + slack >= to_beat
             admits_outsiders &= reach.sum(axis=1, keepdims=True) >= to_beat
@@ -76,7 +105,7 @@ class SortedLists:
             if not admits_outsiders.any() and (alive.sum(axis=1) <= k).all():
                 break
         query, member = np.nonzero(alive)
-        return query, members[member], depth
+        return query, members[member], reading.depth
 
     def _read(self) -> Iterator[_Reading]:
         """The lists, stretch by stretch. Each is read when the first queries need it, and kept for later ones."""
@@ -87,8 +116,11 @@ class SortedLists:
 
     def _read_down_to(self, depth: int) -> _Reading:
         size, width = shape = self.vectors.shape
-        start, seen, unread = self._readings[-1][:3] if self._readings else (0, np.zeros(shape), np.ones(shape, bool))
-        was_outsider, seen, unread = unread.all(axis=1), seen.copy(), unread.copy()
+        start, seen, unread = 0, np.zeros(shape), np.ones(shape, bool)
+        if self._readings:
+            last = self._readings[-1]
+            start, seen, unread = last.depth, last.seen.copy(), last.unread.copy()
+        was_outsider = unread.all(axis=1)
         np.put_along_axis(seen, self.owners[start:depth], self.values[start:depth], axis=0)
         np.put_along_axis(unread, self.owners[start:depth], False, axis=0)
         frontier = np.abs(self.values[depth]) if depth < size else np.zeros(width)

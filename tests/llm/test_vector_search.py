@@ -115,3 +115,14 @@ def test_sparse_lists_are_read_only_as_far_as_they_hold_values():
     weights = chance.integers(-9, 10, (30, 16)).astype(float)
     query, _, depth = SortedLists(vectors.astype(float)).winners(weights, 5, np.ones((30, 20_000), bool))
     assert len(query) == 150 and depth < 300
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 5), st.sampled_from([3, 2**12, 2**24, 2**30]))
+def test_copies_and_scores_too_close_for_single_precision_are_ranked_exactly(seed, k, magnitude):
+    chance = np.random.default_rng(seed)
+    vectors = chance.integers(-magnitude, magnitude, 7) + chance.integers(-1, 2, (400, 7))
+    weights, allowed = chance.integers(-99, 100, (1, 7)), chance.random((1, 400)) < chance.choice([0.02, 0.5, 1])
+    _, found, _ = SortedLists(vectors.astype(float)).winners(weights.astype(float), k, allowed)
+    ranked = np.argsort(-(vectors @ weights[0]), kind="stable")
+    assert sorted(found) == sorted(ranked[allowed[0, ranked]][:k])
