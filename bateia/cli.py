@@ -16,6 +16,7 @@ from bateia.jobs import compaction, erasure, labels, layers, marts, merges, refi
 from bateia.jobs.after_load import publish_changed_dates, update_check_counts
 from bateia.jobs.arrival_index import IndexedBronze
 from bateia.jobs.backfills import backfill_fields
+from bateia.jobs.changed_files import load_changed_files
 from bateia.jobs.corrections import withdraw_superseded
 from bateia.jobs.new_uploads import PARSERS, UploadTables, as_loaded, load_new_files, load_upload_folder
 from bateia.jobs.withdrawals import withdraw_arrivals
@@ -127,7 +128,7 @@ def _option(name: str, **settings) -> tuple[str, dict]:
 _PERIOD = [_option(name, type=date.fromisoformat, required=True) for name in ("--start", "--end")]
 _FORMAT = _option("format", choices=sorted(PARSERS))
 _SETTLE = _option("--settle-minutes", type=float, help="leave files that were modified this recently for a later run")
-_CHANGED_ONLY = _option("--changed-only", action="store_true", help="open only the dates changed since the last run")
+_CHANGED_ONLY = _option("--changed-only", action="store_true", help="open only what has changed since the last run")
 _BATCH = [_option("path", help="Parquet files"), _option("--batch-id", required=True, help="applied only once")]
 _SCHEDULE = [
     _option("path", help="the folder that files arrive in"),
@@ -199,10 +200,18 @@ def _etl(run: Run):
     layers.run_etl(run.args.job_name, run.source, run.lake.silver, run.lake.gold, run.lookups, **gate)
 
 
-@_command("load-silver", _option("--strict", action="store_true", help="fail if the source's layout has changed"))
+@_command(
+    "load-silver",
+    _option("--strict", action="store_true", help="fail if the source's layout has changed"),
+    _CHANGED_ONLY,
+)
 def _load_silver(run: Run):
-    """Build Silver from all of Bronze."""
-    layers.load_silver(run.source, run.lake.silver, run.lookups, strict=run.args.strict)
+    """Build Silver from all of Bronze, or bring it up to date from the files that have changed."""
+    if not run.args.changed_only:
+        return layers.load_silver(run.source, run.lake.silver, run.lookups, strict=run.args.strict)
+    if run.args.source or run.args.source_path:
+        raise ValueError("--changed-only follows the files of the lakehouse's own Bronze, so it takes no other source")
+    return asdict(load_changed_files(run.lake.bronze, run.lake.silver, run.lookups, strict=run.args.strict))
 
 
 @_command("publish-gold", _option("--max-null-share", type=float, default=0.25), _CHANGED_ONLY)

@@ -26,6 +26,12 @@ def listing_digests(table: Table) -> DataFrame:
     return table.files().groupBy(*table.partition_by).agg(F.bit_xor(file).alias("digest"))
 
 
+def dates_that_differ(now: DataFrame, then: DataFrame) -> Days:
+    """The dates of the rows that only one of two sets of digests has. The calendar bounds their number."""
+    unmatched = now.unionByName(then).groupBy(now.columns).count().where("count = 1")
+    return Days(day for (day,) in unmatched.select("data").distinct().collect())
+
+
 @contextmanager
 def changed_dates(source: Table, target: Table, rule: str = "") -> Iterator[Days]:
     """Yield the dates for which the block has to derive `target` from `source` again.
@@ -40,9 +46,7 @@ def changed_dates(source: Table, target: Table, rule: str = "") -> Iterator[Days
         table.rescan()
     of_source, remembered = checkpoint(_listed(source, "source", rule)), target.companion("listings")
     remembered.declare(of_source.schema)
-    now_and_then = of_source.union(_listed(target, "target", rule)).unionByName(remembered.read())
-    unmatched = now_and_then.groupBy(of_source.columns).count().where("count = 1")
-    dates = Days(day for (day,) in unmatched.select("data").distinct().collect())
+    dates = dates_that_differ(of_source.union(_listed(target, "target", rule)), remembered.read())
     log.info("%s of %s are out of date", dates, target.name)
     yield dates
     if dates.dates:

@@ -65,7 +65,7 @@ def run_etl(
 def load_silver(source_table: str, silver: Table, lookups: Lookups, *, strict: bool = False) -> None:
     """Clean all of Bronze into Silver. With `strict`, a source that has changed its layout stops the job."""
     with logged("load Silver"), _covering_all(silver, source_table) as bronze:
-        silver.overwrite(_for_table(bronze, silver, lookups, strict=strict))
+        silver.overwrite(cleaned_for(bronze, silver, lookups, strict=strict))
 
 
 def publish_gold(silver: Table, gold: Table, verdicts: Table, max_null_share: float = 0.25) -> None:
@@ -170,7 +170,7 @@ def reload_late_dates(
         log.info("Rebuilding %s", late)
         if late.dates:
             with covering(silver, bronze.rows_dated(late), late) as rows:
-                sales = _for_table(rows, silver, lookups)
+                sales = cleaned_for(rows, silver, lookups)
                 gold.overwrite(daily_kpis(sales), late.contains())
             silver.overwrite(sales, late.contains())
         return late
@@ -179,7 +179,7 @@ def reload_late_dates(
 def replace_dates(bronze: DataFrame, silver: Table, gold: Table, lookups: Lookups, period: Period | Days) -> None:
     """Make these Bronze rows the whole content of their `period` in both layers."""
     with covering(silver, bronze, period) as covered:
-        store_layers(_for_table(covered, silver, lookups), silver, gold, period)
+        store_layers(cleaned_for(covered, silver, lookups), silver, gold, period)
 
 
 def repair_gold(silver: Table, gold: Table) -> list[date | None]:
@@ -217,6 +217,11 @@ def append_with_new_columns(batch_id: str, bronze: DataFrame, silver: Table, loo
         silver.append_once(batch_id, to_silver(bronze, lookups, keep=source_drift(bronze).added))
 
 
+def cleaned_for(bronze: DataFrame, silver: Table, lookups: Lookups, *, strict: bool = False) -> DataFrame:
+    """These Bronze rows as that Silver stores them, with the added columns that it has taken on."""
+    return to_silver(bronze, lookups, keep=_evolved_columns(bronze, silver), strict=strict)
+
+
 def _rows_dated(source: IndexedBronze | str, target: Table, period: Period | Days) -> DataFrame:
     """The Bronze rows of `period`: through the index if there is one, else by a filter on the named table."""
     if isinstance(source, str):
@@ -228,10 +233,6 @@ def _scheduled_at(run_date: date) -> datetime:
     return datetime.combine(run_date, time(DAILY_LOAD_HOUR))
 
 
-def _for_table(bronze: DataFrame, silver: Table, lookups: Lookups, *, strict: bool = False) -> DataFrame:
-    return to_silver(bronze, lookups, keep=_evolved_columns(bronze, silver), strict=strict)
-
-
 def _evolved_columns(bronze: DataFrame, silver: Table) -> list[str]:
     """The source's added columns that Silver has taken on, which a reload must not wipe."""
     added = [name for name in source_drift(bronze).added if name not in SILVER_SCHEMA.names]

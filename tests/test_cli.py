@@ -131,7 +131,7 @@ def test_changed_dates_are_checked_and_published(run, lake, tmp_path):
     run("ingest", "csv", tmp_path / "uploads")
     with pytest.raises(QualityGateError, match="row_count_difference is 2"):
         run("check", "gate", "--changed-only")
-    run("load-silver")
+    assert "new_files: 1" in run("load-silver", "--changed-only", "--strict")
     assert "|previous_day_rows   |2" in run("check", "gate", "--changed-only")
     assert "|bronze|2" in run("check", "counts", "--changed-only", "--source-path", lake.bronze.location)
     run("publish-gold", "--changed-only")
