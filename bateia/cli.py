@@ -19,6 +19,7 @@ from bateia.jobs.backfills import backfill_fields
 from bateia.jobs.changed_files import load_changed_files
 from bateia.jobs.corrections import withdraw_superseded
 from bateia.jobs.new_uploads import PARSERS, UploadTables, as_loaded, load_new_files, load_upload_folder
+from bateia.jobs.upkeep import compact_layer
 from bateia.jobs.withdrawals import withdraw_arrivals
 from bateia.learning import jobs as learning
 from bateia.operators.periods import Period
@@ -293,8 +294,11 @@ def _rollback(run: Run):
 def _compact(run: Run):
     """Merge the small files of a layer or of the manifest of uploads, and show the partitions that changed."""
     uploads, name = UploadTables.of(run.lake), run.args.table
-    tables = [uploads.manifest, uploads.contents] if name == "manifest" else [getattr(run.lake, name)]
-    return reduce(DataFrame.union, map(compaction.compact, tables)).where("files_before != files_after")
+    if name == "manifest":
+        files = compaction.compact(uploads.manifest).union(compaction.compact(uploads.contents))
+    else:
+        files = compact_layer(run.lake, getattr(run.lake, name))
+    return files.where("files_before != files_after")
 
 
 @_command("customers")

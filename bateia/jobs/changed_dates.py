@@ -2,17 +2,18 @@
 
 Streams, appends, reloads, erasures and other tools all write Silver, and none of them leaves word of where. But every
 write makes new files, so a digest of a date's file listing changes whenever its rows may have. A compaction changes
-it too, which costs that date one needless run.
+it too, which costs that date one needless run unless it happens inside `keeping_digests`.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bateia.operators.periods import Days
+from bateia.operators.skew import join_null_safe
 from bateia.session import checkpoint
 from bateia.sources.lakehouse import BY_DATE
 from bateia.sources.tables import Table
@@ -26,6 +27,11 @@ def listing_digests(table: Table) -> DataFrame:
     return table.files().groupBy(*table.partition_by).agg(F.bit_xor(file).alias("digest"))
 
 
+def listings_of(target: Table) -> Table:
+    """Where `changed_dates` remembers the digests of `target` and of its source."""
+    return target.companion("listings")
+
+
 def dates_that_differ(now: DataFrame, then: DataFrame) -> Days:
     """The dates of the rows that only one of two sets of digests has. The calendar bounds their number."""
     unmatched = now.unionByName(then).groupBy(now.columns).count().where("count = 1")
@@ -44,7 +50,7 @@ def changed_dates(source: Table, target: Table, rule: str = "") -> Iterator[Days
         raise ValueError(f"{source.name} and {target.name} must both be partitioned by date")
     for table in (source, target):
         table.rescan()
-    of_source, remembered = checkpoint(_listed(source, "source", rule)), target.companion("listings")
+    of_source, remembered = checkpoint(_listed(source, "source", rule)), listings_of(target)
     remembered.declare(of_source.schema)
     dates = dates_that_differ(of_source.union(_listed(target, "target", rule)), remembered.read())
     log.info("%s of %s are out of date", dates, target.name)
@@ -53,5 +59,21 @@ def changed_dates(source: Table, target: Table, rule: str = "") -> Iterator[Days
         remembered.overwrite(of_source.union(_listed(target, "target", rule)).hint("rebalance"))
 
 
+@contextmanager
+def keeping_digests(table: Table, holders: Iterable[Table]) -> Iterator[None]:
+    """For a block that rewrites files of `table` but changes no row: swap its old digests for the new in `holders`."""
+    before = checkpoint(listing_digests(table))
+    yield
+    after = listing_digests(table).withColumnRenamed("digest", "new")
+    swaps = checkpoint(join_null_safe(before, after, ["data"]).where("digest != new"))
+    if swaps.isEmpty():
+        return
+    for holder in holders:
+        holder.finish_pending()
+        if holder.exists():
+            rows = join_null_safe(holder.read(), swaps, ["data", "digest"], "left")
+            holder.overwrite(rows.withColumn("digest", F.coalesce("new", "digest")).drop("new").hint("rebalance"))
+
+
 def _listed(table: Table, side: str, rule: str) -> DataFrame:
     return listing_digests(table).withColumns({"side": F.lit(side), "rule": F.lit(rule)})

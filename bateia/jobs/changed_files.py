@@ -3,18 +3,21 @@
 A load by date cannot do that cheaply: nearly every delivery has a few lines without a date, so rebuilding the null
 date opens all of history. This load instead keeps a table of which Bronze file gave how many lines to which date.
 The lines of new files are appended, however late they are. Only a date that has lost a file, or that another job has
-written in Silver, is built again, from just the files that hold it.
+written in Silver, is built again, from the arrival days that hold it.
 
 A stopped run looks like such another job to the next one, so no line is lost or doubled.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bateia.functions.lists import is_listed
 from bateia.jobs.changed_dates import dates_that_differ, listing_digests
 from bateia.jobs.coverage import covering
 from bateia.jobs.layers import cleaned_for
@@ -56,8 +59,7 @@ def load_changed_files(bronze: Table, silver: Table, lookups: Lookups, *, strict
         for table in (bronze, silver):
             table.rescan()
         files = require_non_empty(checkpoint(_listing(bronze)), bronze.name)
-        origins, as_left, digests = silver.companion("origins"), silver.companion("as_loaded"), listing_digests(silver)
-        origins.declare(StructType.fromDDL(_ORIGIN))
+        origins, as_left, digests = _origins(silver), digests_as_loaded(silver), listing_digests(silver)
         as_left.declare(digests.schema)
 
         new = checkpoint(files.join(origins.read(), "_file", "left_anti"))
@@ -86,6 +88,32 @@ def load_changed_files(bronze: Table, silver: Table, lookups: Lookups, *, strict
         return load
 
 
+def digests_as_loaded(silver: Table) -> Table:
+    """Where the load remembers the files that it left in each date."""
+    return silver.companion("as_loaded")
+
+
+@contextmanager
+def keeping_origins(bronze: Table, silver: Table) -> Iterator[None]:
+    """For a block that rewrites Bronze files but changes no row: the days that were fully loaded still count as so."""
+    origins, before, key = _origins(silver), checkpoint(_listing(bronze)), ["_file", "arrival_day"]
+    unmatched = before.select(key).union(origins.read(key).distinct()).groupBy(key).count().where("count = 1")
+    was_loaded = ~is_listed("arrival_day", (day for (day,) in unmatched.select("arrival_day").distinct().collect()))
+    yield
+    after = _listing(bronze)
+    new = checkpoint(after.where(was_loaded).join(before, "_file", "left_anti"))
+    if not new.isEmpty():
+        replaced = before.where(was_loaded).join(after, "_file", "left_anti")
+        kept = origins.read().join(replaced, "_file", "left_anti")
+        origins.overwrite(kept.unionByName(_origins_of(_rows_in(bronze, new), new)).hint("rebalance"))
+
+
+def _origins(silver: Table) -> Table:
+    origins = silver.companion("origins")
+    origins.declare(StructType.fromDDL(_ORIGIN))
+    return origins
+
+
 def _listing(bronze: Table) -> DataFrame:
     files = bronze.files().withColumn("name", F.substring_index("path", "/", -1))
     return files.withColumn("_file", _file_key(F.col("name"), "length", "modificationTime")).drop("path")
