@@ -24,10 +24,11 @@ from bateia.jobs.layers import cleaned_for
 from bateia.jobs.logs import logged
 from bateia.operators.guards import require_non_empty
 from bateia.operators.periods import Days
+from bateia.operators.schema import enforce_schema
 from bateia.operators.skew import join_per_key
 from bateia.plans.lookups import Lookups
-from bateia.plans.silver import conform_bronze, with_sale_date
-from bateia.schemas import RECEIVED_AT
+from bateia.plans.silver import with_sale_date
+from bateia.schemas import RECEIVED_AT, SALE_SCHEMA
 from bateia.session import checkpoint
 from bateia.sources.arrivals import arrived_on
 from bateia.sources.lakehouse import BY_ARRIVAL_DAY, BY_DATE
@@ -133,7 +134,7 @@ def _rows_in(bronze: Table, files: DataFrame) -> DataFrame:
 
 def _origins_of(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The lines and last arrival of each date in each of `files`. A file without rows counts none for the null date."""
-    sales = with_sale_date(conform_bronze(rows, keep=["_file", RECEIVED_AT]))
+    sales = with_sale_date(enforce_schema(rows, SALE_SCHEMA, keep=["_file", RECEIVED_AT]))
     last = F.max(F.col(RECEIVED_AT).try_cast("timestamp_ntz")).alias(RECEIVED_AT)
     counts = sales.groupBy("_file", "data").agg(F.count("*").alias("line_count"), last)
     return files.select("_file", "arrival_day", "name").join(counts, "_file", "left").fillna(0, ["line_count"])
