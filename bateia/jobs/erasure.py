@@ -15,7 +15,7 @@ from bateia.functions.dates import wall_clock
 from bateia.functions.text import fingerprint
 from bateia.jobs.logs import logged
 from bateia.jobs.marts import load_customers
-from bateia.operators.skew import look_up
+from bateia.operators.skew import look_up_rare
 from bateia.plans.customers import identified
 from bateia.plans.lookups import Lookups
 from bateia.plans.silver import to_silver
@@ -100,7 +100,7 @@ def _erase_silver(
 ) -> int:
     rows, keys = silver.read(), list(silver.partition_by)
     with cached(_expired_anonymous_lines(rows, bronze, lookups, cutoff)) as anonymous:
-        of_customers = _with_expiry(identified(rows), accounts).where("_expired")
+        of_customers = _with_expiry(identified(rows).select("id_cliente", *keys), accounts).where("_expired")
         partitions = _count_per_partition(of_customers.select(keys).union(anonymous.select(keys)), silver)
         if partitions:
             touched = rows.where(silver.in_partitions(partitions))
@@ -140,7 +140,8 @@ def _is_anonymous_but_personal() -> Column:
 
 
 def _with_expiry(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    return look_up(rows, accounts, "id_cliente", "_expired", F.col("lines"))
+    """Add `_expired`: true for the rows of expired customers, and else null."""
+    return look_up_rare(rows, accounts.where("_expired"), "id_cliente", "_expired", F.col("lines"))
 
 
 def _blanked(rows: DataFrame, where: Column) -> DataFrame:

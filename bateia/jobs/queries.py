@@ -102,7 +102,7 @@ def erase_expired_customers(
     """The stored Silver, after the personal data of expired customers has been erased from the stored layers."""
     data, lakehouse = SalesData(spark, folder), Lakehouse.scratch(spark)
     bronze, silver, customers = lakehouse.bronze, lakehouse.silver, lakehouse.customers
-    bronze.overwrite(with_arrival_keys(data.bronze, bronze.partition_by))
+    bronze.copy_from(with_arrival_keys(data.bronze, bronze.partition_by))
     silver.overwrite(data.silver)
     marts.load_customers(silver.read(), customers)
     erasure.erase_expired(bronze, silver, customers, data.lookups, today, retention_days)
