@@ -6,6 +6,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bateia.operators.sizing import tasks_for
+
+_SALTS = 256
+
 
 def every_subset(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
     """The groupings of a cube, from all dimensions down to none."""
@@ -25,26 +29,31 @@ def distinct_subtotals(
     further aggregates, which must add up from group to group.
 
     Spark's own grouping sets would shuffle every row once per grouping. Here the rows are reduced to one per
-    value and finest group, which also tames a hot value. One of them is then marked as the value's first in
-    each coarser group, and marks can simply be summed.
+    value, finest group and salt, which also tames a hot value. One of them is then marked as the value's first in
+    each group, and marks can simply be summed. `rows` are counted at once, to give both steps tasks of a bounded size.
     """
     dimensions, sums = list(groupings[0]), sums or {}
     shared = [dimension for dimension in dimensions if all(dimension in grouping for grouping in groupings)]
     present = F.col(column).isNotNull()
     firsts = {}
-    for grouping in groupings:
-        left_out = [dimension for dimension in dimensions if dimension not in grouping]
-        level = sum(2 ** dimensions[::-1].index(dimension) for dimension in left_out)
-        in_group = Window.partitionBy(column, *grouping).orderBy(*left_out)
-        firsts[level] = present & (F.row_number().over(in_group) == 1) if left_out else present
+    for chain in _chains(groupings):
+        order = list(dict.fromkeys(dimension for grouping in (*reversed(chain), dimensions) for dimension in grouping))
+        for grouping in chain:
+            kept, left_out = order[: len(grouping)], order[len(grouping) :]
+            level = sum(2 ** dimensions[::-1].index(dimension) for dimension in left_out)
+            in_group = Window.partitionBy(column, *kept).orderBy(*left_out, "_salt")
+            firsts[level] = present & (F.row_number().over(in_group) == 1)
 
     def totals() -> list[Column]:
         return [F.sum(total).alias(total) for total in (*sums, *(f"_first_{level}" for level in firsts))]
 
+    tasks, reduced_by = tasks_for(rows), [column, *dimensions, "_salt"]
     finest = (
-        rows.groupBy(column, *dimensions)
+        rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        .repartition(tasks, *reduced_by)
+        .groupBy(*reduced_by)
         .agg(F.count("*"), *(total.alias(alias) for alias, total in sums.items()))
-        .repartition(column, *shared)
+        .repartition(tasks, column, *shared)
         .withColumns({f"_first_{level}": first.cast("int") for level, first in firsts.items()})
         .groupBy(*dimensions)
         .agg(*totals())
@@ -53,3 +62,18 @@ def distinct_subtotals(
     subtotals = finest.groupingSets(groupings, *dimensions).agg(rolled_up, *totals())
     distinct = F.coalesce(*(F.when(F.col("rolled_up") == level, F.col(f"_first_{level}")) for level in firsts))
     return subtotals.select("rolled_up", *dimensions, *sums, distinct.alias(name))
+
+
+def _chains(groupings: Sequence[Sequence[str]]) -> list[list[Sequence[str]]]:
+    """The groupings in runs where each is part of the one before it, so that one sort serves a whole run.
+
+    The first and finest grouping fits any run. It joins the last, since Spark evaluates its window last.
+    """
+    chains = []
+    for grouping in sorted(groupings[1:], key=len, reverse=True):
+        if chain := next((chain for chain in chains if set(grouping) <= set(chain[-1])), None):
+            chain.append(grouping)
+        else:
+            chains.append([grouping])
+    *others, last = chains or [[]]
+    return [*others, [groupings[0], *last]]

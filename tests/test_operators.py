@@ -1,6 +1,7 @@
 """The distributed operators against brute force, with thresholds low enough to take their large-data paths."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
@@ -8,13 +9,13 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from bateia.operators import skew
+from bateia.operators import sizing, skew
 from bateia.operators.components import connected_components, link_by_shared_values
 from bateia.operators.cooccurrence import shared_baskets, sized_baskets
 from bateia.operators.ranking import exact_median, running_totals
 from bateia.operators.subtotals import distinct_subtotals, every_subset
 from bateia.session import session_settings
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -130,3 +131,15 @@ def test_distinct_subtotals_equal_sparks_own_cube(as_if_large):
     ours = distinct_subtotals(table, every_subset("abc"), "id", "ids", {"lines": F.count("*")})
     sparks = table.cube(*"abc").agg(F.grouping_id().alias("rolled_up"), F.count("*"), F.count_distinct("id"))
     assert rows_of(ours) == rows_of(sparks.select("rolled_up", *"abc", *sparks.columns[-2:]))
+
+
+def test_a_cube_sorts_three_times_in_as_many_tasks_as_its_rows_need(as_if_large, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    tasks = as_if_large.sparkContext.defaultParallelism + 9
+    table = as_if_large.range(10 * tasks).selectExpr("id % 7 AS id", "id % 2 AS a", "id % 3 AS b", "id % 5 AS c")
+    ours = distinct_subtotals(table, every_subset("abc"), "id", "ids")
+    plan = plan_of(ours)
+    assert len(re.findall(r"\bSort \[", plan)) == 3
+    assert re.findall(r"Exchange hashpartitioning\(id#.*, (\d+)\)", plan) == [str(tasks)] * 2
+    sparks = table.cube(*"abc").agg(F.grouping_id().alias("rolled_up"), F.count_distinct("id").alias("ids"))
+    assert rows_of(ours) == rows_of(sparks.select(ours.columns))
