@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bateia.jobs.logs import logged
 from bateia.operators.guards import require_non_empty
 from bateia.operators.periods import Period
+from bateia.operators.sizing import small_tasks
 from bateia.plans import star
 from bateia.plans.customers import customer_table
 from bateia.plans.gold import version_history
@@ -81,7 +82,8 @@ def check_consistency(
     silver: DataFrame, conflicts: Table, rules: Sequence[tuple[str, str]] = consistency.SILVER_DEPENDENCIES
 ) -> dict[tuple[str, str], tuple[int, int]]:
     """Store the keys that break a rule. Returns for each rule how many keys were tested and how many break it."""
-    with logged("check across rows"), cached(consistency.values_per_key(silver, rules)) as keys:
+    keys = consistency.values_per_key(silver, rules)
+    with logged("check across rows"), small_tasks(silver, len(rules)), cached(keys):
         conflicts.overwrite(consistency.conflicts(keys))
         counted = {row[:2]: row[2:] for row in consistency.keys_per_rule(keys).collect()}
         report = {tuple(rule): counted.get(tuple(rule), (0, 0)) for rule in rules}

@@ -4,11 +4,29 @@ Adaptive execution sizes tasks by compressed bytes. Narrow rows compress so well
 millions of them, and each hash table or sort in it holds them all.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
+from bateia.session import session_settings
+
 ROWS_PER_TASK = 500_000
+_BYTES_PER_TASK = "8m"
 
 
 def tasks_for(rows: DataFrame, copies: int = 1) -> int:
     """How many tasks so many `copies` of `rows` need, and at least one for each core. The rows are counted."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() * copies // ROWS_PER_TASK))
+
+
+def small_tasks(rows: DataFrame, copies: int = 1) -> AbstractContextManager[None]:
+    """Size the scans and shuffles of a block for aggregates that have a group for nearly every copy of a row.
+
+    A task still reads at least one row group of a Parquet file.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": _BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _BYTES_PER_TASK,
+        "spark.sql.shuffle.partitions": str(tasks_for(rows, copies)),
+    }
+    return session_settings(rows.sparkSession, settings)

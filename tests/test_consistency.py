@@ -2,7 +2,9 @@
 
 from datetime import date
 
+from bateia.jobs import marts
 from bateia.jobs.marts import check_consistency
+from bateia.operators import sizing
 from bateia.quality.consistency import values_per_key
 from tests.support import plan_of, rows_of, sale, silver_of
 
@@ -35,3 +37,15 @@ def test_all_rules_share_one_scan_and_need_no_window(spark, odd_tables):
     bronze = spark.read.parquet(f"{odd_tables}/vendas_bronze.parquet")
     plan = plan_of(values_per_key(bronze, [("id_venda", "ano"), ("id_produto", "produto")]))
     assert plan.count("FileScan") == 1 and "Window" not in plan
+
+
+def test_the_aggregates_get_as_many_tasks_as_their_rows_need(spark, lake, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    plans, cached = [], marts.cached
+    monkeypatch.setattr(marts, "cached", lambda keys: plans.append(plan_of(keys)) or cached(keys))
+    before, sales = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism + 9
+    rows = spark.range(5 * sales).selectExpr("id DIV 5 AS sale", "id AS line", "1 AS shop")
+    report = check_consistency(rows, lake.conflicts, [("sale", "line"), ("sale", "shop")])
+    assert list(report.values()) == [(sales, sales), (sales, 0)]
+    assert plans[0].count(f", {sales}), ENSURE_REQUIREMENTS") == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
