@@ -155,6 +155,8 @@ def test_a_history_in_which_nobody_returns(spark):
 
 
 def test_scoring_in_a_session_that_has_observed_a_metric(spark):
+    # Spark cannot serialize a session once it has observed a metric, so the shared one is left alone.
+    spark = spark.newSession()
     spark.range(1).observe(Observation(), F.count("*").alias("rows")).collect()
     bought = [(1, date(2023, 1, 5)), (1, date(2023, 12, 5)), (2, date(2023, 2, 5)), (2, date(2023, 12, 6))]
     days = frame(spark, "id_cliente bigint, data date", bought)
